@@ -12,8 +12,8 @@ from pricetide.schemas import RAW
 from pricetide.session import small_frame
 from pricetide.sources.dataset import read_feed
 from pricetide.sources.lake import VERSION, Lake, UnreadableLake
-from pricetide.sources.replay import write_lake
-from pricetide.storage.workspace import new_folder, new_table, scratch_folder
+from pricetide.sources.replay import lake_folder
+from pricetide.storage.workspace import new_folder, new_table
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +23,7 @@ OLD_EXPORT_TIME = datetime(2025, 6, 5, 8, tzinfo=timezone.utc)
 
 def lake_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a CSV export of the lake's folder holds; no rows, and a logged error, if its log is refused."""
-    with scratch_folder(spark, "lake") as scratch:
-        folder = f"{scratch}/prices"
-        write_lake(Lake.from_dataset(spark, data_dir), folder)
+    with lake_folder(Lake.from_dataset(spark, data_dir)) as folder:
         try:
             return history.delta_to_csv(spark, folder, new_folder(spark, "export")).read()
         except UnreadableLake as refusal:

@@ -1,11 +1,6 @@
 SELECT product_name, sale_price, ingest_timestamp_utc, ecommerce_name
 FROM lake_rows
-WHERE data_file IN (
-        SELECT data_file
-        FROM file_actions SEMI JOIN lake_commits USING (commit_version)
-        GROUP BY data_file
-        HAVING first(is_add ORDER BY commit_version DESC, is_add DESC)
-    )
+WHERE data_file IN (SELECT data_file FROM committed_files)
     AND (
         SELECT max(commit_version) - min(commit_version) + 1 = count(*)
             AND coalesce(arg_max(min_reader_version, commit_version), 1) <= 1

@@ -72,6 +72,14 @@ def write_lake(lake: Lake, path: str) -> None:
             files.move(spark, f"{drafts}/{folder}/{part}", f"{path}/_delta_log/{int(folder.split('=')[1]):020d}.json")
 
 
+@contextmanager
+def lake_folder(lake: Lake) -> Iterator[str]:
+    """A scratch folder that holds the lake in Delta format for the length of the `with` block."""
+    with scratch_folder(lake.rows.sparkSession, "lake") as scratch:
+        write_lake(lake, f"{scratch}/prices")
+        yield f"{scratch}/prices"
+
+
 def _commit_lines(commits: DataFrame) -> DataFrame:
     info = _line("commitInfo", timestamp=F.unix_millis("committed_at"), operation=F.col("operation"))
     protocol = _line("protocol", minReaderVersion=F.col("min_reader_version"), minWriterVersion=F.lit(2))

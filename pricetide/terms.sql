@@ -123,6 +123,13 @@ file_actions AS (
     FROM (SELECT *, unnest(['add', 'remove']) AS kind FROM lake_actions)
     WHERE data_file IS NOT NULL
 ),
+-- The files that are live by the actions of committed versions, and the rows that are live by the whole log.
+committed_files AS (
+    SELECT data_file
+    FROM file_actions SEMI JOIN lake_commits USING (commit_version)
+    GROUP BY data_file
+    HAVING first(is_add ORDER BY commit_version DESC, is_add DESC)
+),
 live_rows AS (
     SELECT product_name, sale_price, ingest_timestamp_utc, ecommerce_name
     FROM lake_rows
