@@ -27,12 +27,16 @@ UNCATEGORIZED = "other"
 
 # Pack sizes are hashed into this many slots, so that a word's profile has a bounded size.
 SIZE_SLOTS = 2048
+# A title with more words than this shares the same weight among them.
+USUAL_WORDS = 10
 # A word's concentration is damped as if this many more pairs of its uses had differed in size.
 DAMPING = 40
 # How many times more concentrated than the whole catalog a category word must be.
 MIN_LIFT = 4
+# A size counts as usual for a category from this share of its products on.
+USUAL_SIZE_SHARE = 0.05
 # How alike two words' sizes and prices must be, from 0 to 1, to share a category.
-MIN_LIKENESS = 0.65
+MIN_LIKENESS = 0.75
 
 
 def categorize(feed: DataFrame, vocabulary_size: int = 2000) -> DataFrame:
@@ -42,13 +46,14 @@ def categorize(feed: DataFrame, vocabulary_size: int = 2000) -> DataFrame:
     likely for its pack size and price. There are at most `vocabulary_size` category words, and so categories.
     """
     products = materialize(_products(feed))
-    uses = products.select(KEY, "brand", "slot", "log_price", F.posexplode("words").alias("position", "category_word"))
+    # Some sellers append long lists of search terms, so long titles and late words count for less.
+    weight = (USUAL_WORDS / F.greatest(F.size("words"), F.lit(USUAL_WORDS))).alias("weight")
+    uses = products.select("*", weight, F.posexplode("words").alias("position", "category_word"))
     vocabulary = small_frame(
         feed.sparkSession,
         _group_words(_word_profiles(products, uses, vocabulary_size)),
         "category_word string, category string, concentration double",
     )
-    # Words early in a title count more, since some sellers append long lists of search terms.
     evidence = F.col("concentration") / F.sqrt(F.col("position") + 2)
     choice = first_by(F.struct("category", "category_word"), -evidence, "category_word")
     chosen = uses.join(F.broadcast(vocabulary), "category_word").groupBy(KEY).agg(choice.alias("choice"))
@@ -90,17 +95,22 @@ def _products(feed: DataFrame) -> DataFrame:
 
 def _word_profiles(products: DataFrame, uses: DataFrame, vocabulary_size: int) -> pd.DataFrame:
     """The commonest concentrated words with their number of brands per size slot, strongest first."""
-    brands = F.count_distinct("brand").cast("double").alias("brands")
     total = F.sum("brands")
     concentration = F.sum(F.col("brands") * (F.col("brands") - 1)) / (total * (total - 1) + DAMPING)
-    baseline = products.dropna(subset="slot").groupBy("slot").agg(brands).agg(concentration).scalar()
-
-    cells = uses.dropna(subset="slot").groupBy("category_word", "slot").agg(brands, F.avg("log_price").alias("level"))
+    catalog = products.dropna(subset="slot").groupBy("slot").agg(F.count_distinct("brand").cast("double").alias("brands"))
+    baseline = catalog.agg(concentration).scalar()
+
+    cells = (
+        uses.dropna(subset="slot")
+        .groupBy("category_word", "slot", "brand")
+        .agg(F.max("weight").alias("weight"), F.avg("log_price").alias("level"))
+        .groupBy("category_word", "slot")
+        .agg(F.sum("weight").alias("brands"), F.avg("level").alias("level"))
+    )
     words = cells.groupBy("category_word").agg(
         total.alias("support"),
         concentration.alias("concentration"),
-        F.collect_list(F.struct("slot", "brands")).alias("profile"),
-        (F.sum(F.col("level") * F.col("brands")) / total).alias("log_price"),
+        F.collect_list(F.struct("slot", "brands", "level")).alias("profile"),
     )
     concentrated = words.where(F.col("concentration") > MIN_LIFT * baseline)
     strength = F.col("support") * F.col("concentration") ** 2
@@ -108,18 +118,20 @@ def _word_profiles(products: DataFrame, uses: DataFrame, vocabulary_size: int) -
 
 
 def _group_words(words: pd.DataFrame) -> list[tuple[str, str, float]]:
-    """Each word joins the likest of the stronger words that founded a category, or else founds one."""
-    if words.empty:
-        return []
-    profiles = np.zeros((len(words), SIZE_SLOTS))
-    for row, profile in enumerate(words["profile"]):
-        profiles[row, [cell["slot"] for cell in profile]] = [cell["brands"] for cell in profile]
-    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
-    log_prices = words["log_price"].to_numpy()
+    """Each word joins the likest of the stronger words that founded a category, or else founds one.
 
+    Likeness is the share of the word's uses that come in one of the founder's usual sizes, reduced
+    by how far their prices differ at those sizes.
+    """
+    shares, levels = np.zeros((2, len(words), SIZE_SLOTS))
     founders, founder_of = [], []
-    for row in range(len(words)):
-        likeness = profiles[founders] @ profiles[row] * np.exp(-((log_prices[founders] - log_prices[row]) ** 2))
+    for row, word in enumerate(words.itertuples()):
+        slots, brands, level = (np.array([cell[name] for cell in word.profile]) for name in ("slot", "brands", "level"))
+        shares[row, slots], levels[row, slots] = brands / word.support, level
+        cells = np.ix_(founders, slots)
+        covered = shares[row, slots] * np.minimum(shares[cells] / USUAL_SIZE_SHARE, 1)
+        price_gap = (covered * (levels[cells] - level)).sum(axis=1)
+        likeness = covered.sum(axis=1) * np.exp(-(price_gap**2))
         if founders and likeness.max() >= MIN_LIKENESS:
             founder_of.append(founders[likeness.argmax()])
         else:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pricetide.plans.prices.series import KEY_TEXT, PRICE_DAY
 from pricetide.schemas import KEY, LISTING, PRICE, SHOP, SHOPS
 from pricetide.storage.workspace import materialize
 
+# The price model has a coefficient for this many of the commonest words.
+VOCABULARY_SIZE = 2**18
 # Ridge penalty: every word is treated as if this many more listings had shown it to have no effect.
 WORD_PRIOR = 1.0
 # A listing with fewer offers than this counts for less, since a lone price may be a crawling error.
@@ -44,12 +47,12 @@ def predict_first_prices(feed: DataFrame, learn_before: date) -> DataFrame:
         return listings.select(*LISTING, "first_price", F.lit(None).cast("double").alias("predicted_price")).limit(0)
 
     tokens = listings.withColumn("tokens", F.array_append(words(KEY_TEXT), F.col(SHOP)))
-    slots = min(2**20, 2 ** (8 * count).bit_length())
-    featured = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True).transform(tokens)
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
     ridge = LinearRegression(
         weightCol="weight", regParam=WORD_PRIOR / count, standardization=False, solver="l-bfgs", maxIter=30
     )
-    predicted = ridge.fit(featured.where(F.isnotnull("label"))).transform(featured.where(F.isnull("label")))
+    model = Pipeline(stages=[vectorizer, ridge]).fit(tokens.where(F.isnotnull("label")))
+    predicted = model.transform(tokens.where(F.isnull("label")))
     price = F.exp(F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction")))
     return predicted.select(*LISTING, "first_price", price.alias("predicted_price"))
 

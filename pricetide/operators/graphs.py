@@ -1,4 +1,10 @@
-"""Connected components and greedy matching over edge lists."""
+"""Connected components and greedy matching over edges (`block`, `id_a`, `id_b`).
+
+No node is in more than one block, so blocks are solved side by side, each within one task. A block
+with too many edges for that is first shrunk by passes that only join and aggregate. The functions
+that run inside tasks are nested, so that they are shipped by value and executors do not need this
+package.
+"""
 
 from __future__ import annotations
 
@@ -10,78 +16,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.relational import first_per_key, union_batches
-from pricetide.operators.skew import join_lookup
-from pricetide.storage.workspace import materialize, scratch_folder
+from pricetide.storage.workspace import materialize
 
-# A block with up to this many edges is matched by a single task, in a few seconds.
-MAX_EDGES_PER_TASK = 2_000_000
+# A task solves a block of this many edges in a few seconds and a few hundred megabytes.
+MAX_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label both ends of all edges (`id_a`, `id_b`): `id` and `component`, the id of one of its members.
+def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+    """Label both ends of all edges: `id` and `component`, which is the id of one of its members.
 
-    In each pass every node merges into its neighbour of smallest hash, and the edges are renamed
-    accordingly. With a fresh hash per pass the graph shrinks by a constant factor whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Neighbours are
-    only ever aggregated, so a node may have any number of them.
+    In a large block every node merges into its neighbour of smallest hash, and the edges are renamed
+    accordingly. With a fresh hash per pass the block shrinks by a constant factor whatever its shape
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    with scratch_folder(edges.sparkSession, "components") as scratch:
-        edges = materialize(edges.select("id_a", "id_b"), scratch)
-        merges = []
-        for seed in itertools.count():
-            merged = materialize(_merge_targets(edges, seed), scratch)
-            merges.append(merged)
-            edges = materialize(_contract(edges, merged), scratch)
-            if edges.isEmpty():
-                break
-        labels = merges.pop()
-        for merged in reversed(merges):
-            joined = merged.join(labels.toDF("component", "final"), "component", "left")
-            labels = joined.select("id", F.coalesce("final", "component").alias("component"))
-        return materialize(labels)
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ("id_a", "id_b")]
-    offers = edges.select(F.explode(F.array("id_a", "id_b")).alias("id"), F.least(*ends).alias("offer"))
-    return offers.groupBy("id").agg(F.min("offer")["id"].alias("component"))
-
-
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    renamed = edges.join(merged.toDF("id_a", "a"), "id_a").join(merged.toDF("id_b", "b"), "id_b")
-    between = renamed.where(F.col("a") != F.col("b"))
-    return between.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
+    solved, merges = [], []
+    for seed in itertools.count():
+        small, large = _split_by_size(edges.select("block", "id_a", "id_b"), max_edges_per_task)
+        solved.append(_union_find(small))
+        if large is None:
+            break
+        merges.append(materialize(_merge_targets(large, seed)))
+        edges = _contract(large, merges[-1])
+
+    labels = materialize(solved.pop())
+    while merges:
+        merged = merges.pop().join(labels.toDF("component", "final"), "component", "left")
+        labels = materialize(solved.pop().union(merged.select("id", F.coalesce("final", "component"))))
+    return labels
 
 
 def greedy_matching(
     edges: DataFrame, order: Sequence[Column | str], max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
-    """The edges that a walk in `order` accepts if it takes each whose two ends are still free.
+    """The edges that a walk in `order`, which has no ties, accepts if it takes each whose ends are both free.
 
-    Edges join a left `id_a` to a right `id_b`; no node is in more than one `block`, and `order`
-    has no ties. Blocks are walked side by side. A block too large for one task is first shrunk:
-    an edge that is the best of both its ends is sure to be accepted, and rules out its neighbours.
+    `id_a` is a left and `id_b` a right node. In a large block, an edge that is the best of both its
+    ends is sure to be accepted, and rules out its neighbours.
     """
     accepted = []
     while True:
-        edges = materialize(edges)
-        large_blocks = materialize(edges.groupBy("block").count().where(F.col("count") > max_edges_per_task))
-        accepted.append(_walk(edges.join(large_blocks, "block", "left_anti"), order))
-        if large_blocks.isEmpty():
+        small, large = _split_by_size(edges, max_edges_per_task)
+        accepted.append(_walk(small, order))
+        if large is None:
             return union_batches(accepted)
-        edges = edges.join(large_blocks, "block", "left_semi")
-        best_left, best_right = (first_per_key(edges, [end], *order) for end in ("id_a", "id_b"))
+        best_left, best_right = (first_per_key(large, [end], *order) for end in ("id_a", "id_b"))
         sure = materialize(best_left.join(best_right, ["id_a", "id_b"], "left_semi"))
         accepted.append(sure)
-        edges = edges.join(sure, "id_a", "left_anti").join(sure, "id_b", "left_anti")
+        edges = large.join(sure, "id_a", "left_anti").join(sure, "id_b", "left_anti")
+
+
+def _split_by_size(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the blocks within the limit, and those of the larger blocks if there are any."""
+    edges = materialize(edges)
+    large = materialize(edges.groupBy("block").count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return edges, None
+    return edges.join(large, "block", "left_anti"), edges.join(large, "block", "left_semi")
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ("id_a", "id_b")]
+    offers = edges.select(F.explode(F.array("id_a", "id_b")).alias("id"), F.least(*ends).alias("offer"))
+    return offers.groupBy("id").agg(F.min("offer")["id"].alias("component"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    renamed = edges.join(merged.toDF("id_a", "a"), "id_a").join(merged.toDF("id_b", "b"), "id_b")
+    between = renamed.where(F.col("a") != F.col("b"))
+    return between.select("block", F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
+
+
+def _union_find(edges: DataFrame) -> DataFrame:
+    def root(parents: dict, node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        labels = []
+        for _, block in itertools.groupby(rows, key=lambda row: row[0]):
+            parents = {}
+            for _, a, b in block:
+                parents[root(parents, a)] = root(parents, b)
+            labels += [{"id": node, "component": root(parents, node)} for node in parents]
+            if len(labels) >= 10_000:
+                yield pa.RecordBatch.from_pylist(labels)
+                labels = []
+        if labels:
+            yield pa.RecordBatch.from_pylist(labels)
+
+    schema = edges.select("id_a", "id_b").toDF("id", "component").schema
+    return edges.repartition("block").sortWithinPartitions("block").mapInArrow(label, schema)
 
 
 def _walk(edges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_left, taken_right = set(), set()
+        current, taken_left, taken_right = None, set(), set()
         for batch in batches:
             verdicts = []
-            for left, right in zip(batch["id_a"].to_pylist(), batch["id_b"].to_pylist(), strict=True):
+            for block, left, right in zip(*batch.select(["block", "id_a", "id_b"]).to_pydict().values(), strict=True):
+                if block != current:
+                    current, taken_left, taken_right = block, set(), set()
                 is_free = left not in taken_left and right not in taken_right
                 verdicts.append(is_free)
                 if is_free:
@@ -89,4 +126,4 @@ def _walk(edges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
                     taken_right.add(right)
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    return edges.repartition("block").sortWithinPartitions(*order).mapInArrow(accept, edges.schema)
+    return edges.repartition("block").sortWithinPartitions("block", *order).mapInArrow(accept, edges.schema)

@@ -4,45 +4,107 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.bitmaps import bitmap_of, most_shared
 from pricetide.functions.ordering import first_by
+from pricetide.operators.relational import compute_once, first_per_key
+from pricetide.operators.skew import join_lookup
+from pricetide.storage.workspace import materialize
+
+HASHES_PER_BAND = 6
 
 
 def nearest_sets(
-    probes: DataFrame, targets: DataFrame, threshold: float, recall: float = 0.95, hashes_per_band: int = 6
+    sets: DataFrame, threshold: float, recall: float = 0.95, tolerance: float = 0.05, max_bucket_size: int = 1000
 ) -> DataFrame:
     """For each probe, the most similar target found with a Jaccard similarity of at least `threshold`.
 
-    Both frames have a unique `id` and `tokens`, an array without repeats, and are read twice. A pair
-    right at the threshold is found with probability `recall`, and a closer pair more surely. The
-    result has `probe_id`, `target_id` and their exact `similarity`.
+    `sets` has a unique `id`, `is_probe`, and `tokens`, a non-empty array of distinct 64-bit hashes;
+    it is read several times. A pair right at the threshold shares a bucket with probability `recall`,
+    and a closer pair more surely. The result has `probe_id`, `target_id` and their exact `similarity`.
+
+    A crowd of near-copies fills buckets beyond `max_bucket_size` targets. These are never paired up
+    in full. Their probes try the smallest target, and an exact search on rare tokens then finds any
+    other that is better by `tolerance`.
+    """
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))
+    entries = materialize(_summaries(sets, bands)).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    probes, targets = entries.where("is_probe").withColumn("wanted", F.lit(threshold)), entries.where("NOT is_probe")
+    crowds = materialize(targets.groupBy("bucket").count().where(F.col("count") > max_bucket_size))
+    candidates = _promising(probes, targets.join(crowds, "bucket", "left_anti"))
+    if crowds.isEmpty():
+        return _best(candidates, sets, threshold)
+
+    crowded = materialize(entries.join(crowds, "bucket", "left_semi"))
+    smallest = first_per_key(crowded.where("NOT is_probe"), ["bucket"], "size", "id")
+    found = materialize(_best(candidates.union(_promising(probes, materialize(smallest))), sets, threshold))
+    to_beat = found.select(F.col("probe_id").alias("id"), (F.col("similarity") + tolerance).alias("wanted"))
+    members = crowded.select("id", "size", "bitmap").distinct().join(sets, "id").join(to_beat, "id", "left")
+    better = _rare_token_candidates(materialize(members.fillna(threshold, ["wanted"])))
+    return _best(better.union(found.select("probe_id", "target_id")), sets, threshold)
+
+
+def _summaries(sets: DataFrame, bands: int) -> DataFrame:
+    """Each set's `size`, `bitmap` and `buckets`. Two sets share a bucket if all of a band's minima agree.
+
+    Every token is rehashed over a hundred times, which numpy does some ten times faster than
+    generated code. Multiplying by an odd number permutes the 64-bit token hashes.
     """
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
-    probe_buckets = _buckets(probes, bands, hashes_per_band).toDF("probe_id", "probe_size", "bucket")
-    target_buckets = _buckets(targets, bands, hashes_per_band).toDF("target_id", "target_size", "bucket")
-    sizes_fit = F.least("probe_size", "target_size") / F.greatest("probe_size", "target_size") >= threshold
-    candidates = probe_buckets.join(target_buckets, "bucket").where(sizes_fit).select("probe_id", "target_id").distinct()
-
-    pairs = candidates.join(probes.select(F.col("id").alias("probe_id"), F.col("tokens").alias("a")), "probe_id").join(
-        targets.select(F.col("id").alias("target_id"), F.col("tokens").alias("b")), "target_id"
+    multipliers = np.random.default_rng(0).integers(-(2**63), 2**63, (bands, HASHES_PER_BAND)) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(tokens: pa.Array) -> pa.Array:
+        hashes, offsets = tokens.flatten().to_numpy(), tokens.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        keys = np.zeros((len(tokens), bands), np.int64)
+        for (band, _), multiplier in np.ndenumerate(multipliers):
+            keys[:, band] = keys[:, band] * multiplier + np.minimum.reduceat(hashes * multiplier, starts)
+        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands), keys.ravel())
+
+    summary = {"size": F.size("tokens"), "bitmap": bitmap_of("tokens"), "buckets": buckets("tokens")}
+    return sets.withColumns(summary).select("id", "is_probe", *summary)
+
+
+def _promising(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs within a bucket whose bitmaps allow the similarity that the probe has `wanted`."""
+    shared = most_shared("p", "t")
+    at_most = shared / (F.col("p.size") + F.col("t.size") - shared)
+    pairs = probes.alias("p").join(targets.alias("t"), "bucket").where(at_most >= F.col("p.wanted"))
+    return pairs.select(F.col("p.id").alias("probe_id"), F.col("t.id").alias("target_id"))
+
+
+def _rare_token_candidates(members: DataFrame) -> DataFrame:
+    """Every pair that can reach its probe's `wanted` similarity.
+
+    A target of a given size may lack only so many of the probe's tokens, so it must hold one of
+    the rarest that many plus one.
+    """
+    tokens = members.withColumn("token", F.explode("tokens")).drop("tokens")
+    targets = tokens.where("NOT is_probe")
+    probes = join_lookup(tokens.where("is_probe"), targets.groupBy("token").count(), ["token"], "left")
+    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "token")) - 1
+    size, wanted = F.col("size"), F.col("wanted") - 1e-9
+    least, most = F.ceil(wanted * size), F.floor((size - F.col("rarer")) * (1 + wanted) / wanted - size)
+    probes = probes.withColumn("rarer", rarer).where(F.isnotnull("count") & (least <= most))
+    probes = probes.withColumn("target_size", F.explode(F.sequence(least, most)))
+    return _promising(
+        probes.withColumn("bucket", F.xxhash64("token", F.col("target_size").cast("int"))),
+        targets.withColumn("bucket", F.xxhash64("token", "size")),
     )
-    shared = F.size(F.array_intersect("a", "b"))
-    scored = pairs.withColumn("similarity", shared / (F.size("a") + F.size("b") - shared))
+
+
+def _best(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    tokens = sets.select("id", "tokens")
+    pairs = candidates.distinct().join(tokens.toDF("probe_id", "a"), "probe_id")
+    pairs = pairs.join(tokens.toDF("target_id", "b"), "target_id")
+    pairs = compute_once(pairs, "shared", F.size(F.array_intersect("a", "b")))
+    similarity = F.col("shared") / (F.size("a") + F.size("b") - F.col("shared"))
     return (
-        scored.where(F.col("similarity") >= threshold)
+        pairs.where(similarity >= threshold)
         .groupBy("probe_id")
-        .agg(
-            first_by("target_id", -F.col("similarity"), "target_id").alias("target_id"),
-            F.max("similarity").alias("similarity"),
-        )
+        .agg(first_by("target_id", -similarity, "target_id").alias("target_id"), F.max(similarity).alias("similarity"))
     )
-
-
-def _buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """One row per set and band. Two sets share a band's bucket if all its minimum hashes agree."""
-    banded = sets.withColumn("band", F.explode(F.lit(list(range(bands)))))
-    tokens = banded.select("id", "band", F.explode("tokens").alias("token"))
-    minima = [F.min(F.xxhash64("token", "band", F.lit(i))) for i in range(hashes_per_band)]
-    return tokens.groupBy("id", "band").agg(F.count("*"), F.xxhash64(*minima)).drop("band")

@@ -2,75 +2,103 @@
 
 Order all tokens from rare to common. Two sets that overlap enough must have their first two shared
 tokens among their few rarest, so sets are joined on pairs of those (Wang, Li and Feng, "Can we beat
-the prefix filtering?", 2012). Sizes, positions and a 64-bit summary of each set then rule out most
+the prefix filtering?", 2012). Sizes, positions and a bitmap of each set then rule out most
 candidates inside the join, and the rest are verified on the whole sets.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.bitmaps import bitmap_of, most_shared
+from pricetide.operators.relational import compute_once
 from pricetide.operators.skew import join_lookup
+from pricetide.session import small_frame
 from pricetide.storage.workspace import materialize
 
 # Larger sets would have too many token pairs, and are joined on single rare tokens instead.
 MAX_PAIRED_SIZE = 24
+# Larger sets would have too many subsets to be linked through them.
+MAX_ENUMERATED_SIZE = 13
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, across: str | None = None) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: Fraction, across: str | None = None, min_size: int = 1) -> DataFrame:
     """All pairs within a block whose Jaccard similarity is at least `threshold`, which must exceed 1/2.
 
     `sets` has a unique `id`, a `block`, and `tokens`, a non-empty array without repeats. With
     `across`, the name of a boolean column, only sets that differ in it are paired, and `id_a` is the
-    one where it is true; otherwise `id_a` is the smaller id. The result has `block`, `id_a`, `id_b`,
-    `shared` and `similarity`.
+    one where it is true; otherwise `id_a` is the smaller id. Pairs of two sets below `min_size` are
+    not looked for. The result has `block`, `id_a`, `id_b`, `shared` and `similarity`.
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The threshold must be above 1/2 and at most 1")
     side = F.col(across) if across else F.lit(True)
+    sets = sets.where(F.size("tokens") >= math.ceil(threshold * min_size))
     ranked = materialize(_rarest_first(sets.select("id", "block", side.alias("side"), "tokens")))
-    candidates = _candidates(ranked, threshold, partner_side=~F.col("side") if across else F.col("side"))
-
-    a, b = (ranked.select(F.col("id").alias(f"id_{end}"), F.struct("*").alias(end)) for end in "ab")
-    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
-    either = F.size("a.tokens") + F.size("b.tokens") - shared
-    is_close = shared * threshold.denominator >= either * threshold.numerator
-    in_order = F.col("a.side") if across else F.col("id_a") < F.col("id_b")
-    return (
-        candidates.join(a, "id_a")
-        .join(b, "id_b")
-        .where(is_close)
-        .select(
-            "a.block",
-            F.when(in_order, F.col("id_a")).otherwise(F.col("id_b")).alias("id_a"),
-            F.when(in_order, F.col("id_b")).otherwise(F.col("id_a")).alias("id_b"),
-            shared.alias("shared"),
-            (shared / either).alias("similarity"),
-        )
+    pairs = (
+        _candidates(ranked, threshold, min_size, partner_side=~F.col("side") if across else F.col("side"))
+        .join(ranked.select(F.col("id").alias("id_a"), F.col("tokens").alias("a"), "block", "side"), "id_a")
+        .join(ranked.select(F.col("id").alias("id_b"), F.col("tokens").alias("b")), "id_b")
     )
+    pairs = compute_once(pairs, "shared", F.size(F.array_intersect("a", "b")))
+    sizes = F.size("a") + F.size("b")
+    in_order = F.col("side") if across else F.col("id_a") < F.col("id_b")
+    return pairs.where(F.col("shared") >= _needed(sizes, threshold)).select(
+        "block",
+        F.when(in_order, F.col("id_a")).otherwise(F.col("id_b")).alias("id_a"),
+        F.when(in_order, F.col("id_b")).otherwise(F.col("id_a")).alias("id_b"),
+        "shared",
+        (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"),
+    )
+
+
+def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Just enough close pairs (`block`, `id_a`, `id_b`) to connect what all the pairs of `similar_sets` connect.
+
+    Two sets are close if they have a large enough subset in common, and then both are also close to
+    the smallest set that holds this subset. Linking each set to that one keeps the links linear in
+    the number of sets, however many near-copies there are. Only long sets are paired up.
+    """
+    omissions = [
+        (size, size - count, sum(1 << position for position in omitted))
+        for size in range(1, MAX_ENUMERATED_SIZE + 1)
+        for count in range(size - math.ceil(threshold * size) + 1)
+        for omitted in combinations(range(size), count)
+    ]
+    masks = F.broadcast(small_frame(sets.sparkSession, omissions, "size int, shared int, mask int"))
+    short = sets.select("id", "block", F.size("tokens").alias("size"), F.sort_array("tokens").alias("tokens"))
+    kept = [F.when(F.col("mask").bitwiseAND(1 << at) == 0, F.get("tokens", at)) for at in range(MAX_ENUMERATED_SIZE)]
+    # Hash functions skip nulls, so equal subsets hash alike wherever their gaps are.
+    digest = {f"hash{seed}": F.xxhash64(F.lit(seed), "block", *kept) for seed in range(2)}
+    subsets = short.join(masks, "size").withColumns(digest).select("id", "block", "size", "shared", *digest)
+
+    hubs = subsets.groupBy(*digest).agg(F.count("*").alias("holders"), F.min(F.struct("size", "id")).alias("hub"))
+    is_close = F.col("shared") >= _needed(F.col("size") + F.col("hub.size"), threshold)
+    spokes = join_lookup(subsets, hubs.where(F.col("holders") > 1), digest).where(is_close)
+    links = spokes.select("block", F.col("id").alias("id_a"), F.col("hub.id").alias("id_b")).where("id_a != id_b")
+    return links.union(similar_sets(sets, threshold, min_size=MAX_ENUMERATED_SIZE + 1).select(*links.columns))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their tokens ordered by frequency in the block, and a `bitmap` of hashed tokens."""
     tokens = sets.withColumn("token", F.explode("tokens")).drop("tokens")
     counted = join_lookup(tokens, tokens.groupBy("block", "token").count(), ["block", "token"])
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("token"), 64))
-    return counted.groupBy("id", "block", "side").agg(
-        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"), F.bit_or(bit).alias("bitmap")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    ranked = counted.groupBy("id", "block", "side").agg(in_order.alias("tokens"))
+    return ranked.withColumn("bitmap", bitmap_of("tokens"))
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, partner_side: Column) -> DataFrame:
+def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int, partner_side: Column) -> DataFrame:
     """Distinct (`id_a`, `id_b`) that may be close enough, the smaller set first."""
     smaller = _signatures(ranked, 2 * threshold / (1 + threshold), Fraction(1), F.col("side")).alias("a")
-    larger = _signatures(ranked, threshold, threshold, partner_side).alias("b")
-    sizes = F.col("a.size") + F.col("b.size")
-    differing_bits = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
-    most_shared = F.least("a.room", "b.room", F.floor((sizes - differing_bits) / 2))
-    is_promising = most_shared >= _ceil(sizes, threshold / (1 + threshold))
+    larger = _signatures(ranked.where(F.size("tokens") >= min_size), threshold, threshold, partner_side).alias("b")
+    needed = _needed(F.col("a.size") + F.col("b.size"), threshold)
+    is_promising = F.least("a.room", "b.room", most_shared("a", "b")) >= needed
     in_size_order = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
     pairs = smaller.join(larger, "signature").where(is_promising & in_size_order)
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
@@ -98,6 +126,11 @@ def _signatures(ranked: DataFrame, min_share: Fraction, min_partner: Fraction, s
     )
 
 
+def _needed(sizes: Column, threshold: Fraction) -> Column:
+    """How many tokens two sets with these many tokens between them must share to be close."""
+    return _ceil(sizes, threshold / (1 + threshold))
+
+
 def _ceil(count: Column, share: Fraction) -> Column:
     """`count` times `share`, rounded up, in whole numbers so that no borderline pair is lost."""
     return F.call_function("div", count * share.numerator + share.denominator - 1, F.lit(share.denominator)).cast("int")

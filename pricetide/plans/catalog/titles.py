@@ -11,7 +11,7 @@ from pricetide.functions import names
 from pricetide.operators.graphs import connected_components, greedy_matching
 from pricetide.operators.minhash import nearest_sets
 from pricetide.operators.relational import compute_once, first_per_key
-from pricetide.operators.similarity import similar_sets
+from pricetide.operators.similarity import similar_sets, spanning_links
 from pricetide.operators.skew import join_lookup
 from pricetide.schemas import KEY, NAME, SHOP, SHOPS
 from pricetide.storage.workspace import materialize
@@ -60,7 +60,7 @@ def product_groups(feed: DataFrame, threshold: Fraction = Fraction(7, 10)) -> Da
     sizes = F.filter("tokens", lambda word: word.rlike(r"\d"))
     titles = titles.withColumn("block", F.concat_ws(" ", "block", sizes))
     titles = titles.withColumnRenamed("id", KEY).withColumn("id", _digest(F.array_prepend("tokens", F.col("block"))))
-    links = similar_sets(materialize(titles.select("id", "block", "tokens").distinct()), threshold)
+    links = spanning_links(materialize(titles.select("id", "block", "tokens").distinct()), threshold)
 
     labelled = titles.join(connected_components(links), "id", "left")
     labelled = labelled.select(KEY, F.coalesce("component", "id").alias("component"))
@@ -83,10 +83,10 @@ def one_to_one_matches(feed: DataFrame, threshold: Fraction = Fraction(3, 5)) ->
 def nearest_names(feed: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For titles that only the first shop shows, the second shop's closest spelling by character trigrams."""
     trigrams = F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1)
-    titles = distinct_titles(feed).where(F.length("text") >= 3)
-    titles = materialize(titles.withColumn("tokens", F.array_distinct(F.transform(trigrams, lambda t: F.xxhash64(t)))))
-    nearest = nearest_sets(titles.where(F.col("in_01") & ~F.col("in_02")), titles.where("in_02"), threshold)
-    return nearest.toDF("key_01", "key_02", "similarity")
+    tokens = F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64(trigram)))
+    titles = distinct_titles(feed).where((F.length("text") >= 3) & (F.col("in_01") | F.col("in_02")))
+    sets = materialize(titles.select("id", (~F.col("in_02")).alias("is_probe"), tokens.alias("tokens")))
+    return nearest_sets(sets, threshold).toDF("key_01", "key_02", "similarity")
 
 
 def _word_sets(titles: DataFrame) -> DataFrame:

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import raw_hash
 from pricetide.operators.relational import dedup_by_key, project_columns
-from pricetide.schemas import HASHED, KEY, NAME, OBSERVATION, PRICE, STAMP
+from pricetide.schemas import HASHED, KEY, NAME, OBSERVATION, PRICE, RAW, STAMP
+from pricetide.session import small_frame
 from pricetide.sinks.csv_files import BATCH, batch_split_export
-from pricetide.sources.csv_files import csv_scan_inferred, csv_scan_typed
+from pricetide.sources.csv_files import csv_scan_inferred
 from pricetide.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def read_batches(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Unite CSV files, folders of them and earlier exports in one scan, with names from their header."""
-    paths = [paths] if isinstance(paths, str) else paths
-    exports = {path: Table(spark, path) for path in paths}
-    current = [found for path, export in exports.items() for found in (export.folders() if export.exists() else [path])]
-    rows = csv_scan_inferred(spark, current, text_columns=OBSERVATION)
-    return rows if rows.columns else csv_scan_typed(spark, current)
+    current = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        export = Table(spark, path)
+        current += export.folders() if export.exists() else [path]
+    try:
+        return csv_scan_inferred(spark, current, text_columns=OBSERVATION)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        log.warning("There are no CSV files in %s", paths)
+        return small_frame(spark, [], RAW)
 
 
 def with_raw_hash(raw: DataFrame, leading: Sequence[str] = ()) -> DataFrame:

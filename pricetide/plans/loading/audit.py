@@ -9,10 +9,11 @@ from pricetide.functions.names import name_key
 from pricetide.functions.ordering import first_by, newest, smallest
 from pricetide.functions.stamps import is_unreadable, try_parse_timestamp
 from pricetide.operators.incremental import high_water_mark
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.relational import compute_once
 from pricetide.plans.cleaning import clean_prices
 from pricetide.plans.loading.daily import new_prices
 from pricetide.schemas import INGEST_DATE, KEY, LISTING, NAME, PRICE, SHOP, STAMP, TIME
+from pricetide.storage.workspace import materialize
 
 
 def load_change_report(drop: DataFrame, stored: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def load_loss_audit(feed: DataFrame, stored: DataFrame) -> DataFrame:
     Rows are 'refused' with their day, have 'no_time' or are 'late'. The rest compete per product:
     one is 'loaded', those of its shop are 'superseded', and the others are 'lost_to_other_shop'.
     """
-    rows = join_lookup(feed, _day_marks(feed, stored), [INGEST_DATE]).withColumn("_time", try_parse_timestamp(STAMP))
+    rows = feed.join(F.broadcast(materialize(_day_marks(feed, stored))), INGEST_DATE)
+    rows = compute_once(rows, "_time", try_parse_timestamp(STAMP))
     dropped_as = (
         F.when(F.col("refused"), "refused")
         .when(F.isnull("_time"), "no_time")

@@ -83,6 +83,8 @@ def price_load(
             stored = table_materialize(rows, target, **{LOADED_THROUGH: day.isoformat()})
             return reported(LoadReport(day, FULL, profile.rows, stored.count() if dedup else profile.rows))
         kept = upsert_listings(target, new_prices(rows, target.read(), latest_by), **progress(target, day))
+        if not kept and target.read().dropna(subset=TIME).isEmpty():
+            log.warning("%s has no time to compare with, so nothing loads until a full refresh", target.name)
         return reported(LoadReport(day, INCREMENTAL, profile.rows, kept))
     except BaseException:
         log.error("The load of %s into %s stopped; it is safe to run it again", day, target.path)

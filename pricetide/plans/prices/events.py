@@ -57,7 +57,7 @@ def outliers(feed: DataFrame, factor: float = 4, min_rows: int = 5) -> DataFrame
     # The median lies between a listing's extremes, so only listings with a wide range can have outliers.
     is_suspect = (F.count("*") >= min_rows) & (F.max(PRICE) > factor * F.min(PRICE))
     suspects = offers.groupBy(*LISTING).agg(is_suspect.alias("is_suspect")).where("is_suspect")
-    offers = join_lookup(offers, suspects, LISTING, "left_semi")
+    offers = materialize(join_lookup(offers, suspects, LISTING, "left_semi"))
     judged = join_lookup(offers, exact_median(offers, LISTING, PRICE, "median_price"), LISTING)
     median = F.col("median_price")
     direction = F.when(F.col(PRICE) > factor * median, "high").when(F.col(PRICE) < median / factor, "low")

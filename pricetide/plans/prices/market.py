@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.names import first_word
+from pricetide.functions.names import first_word, text_key
 from pricetide.functions.pack_sizes import pack_size
 from pricetide.operators.medians import exact_median
 from pricetide.operators.relational import compute_once
@@ -38,8 +38,8 @@ def assortment_churn(feed: DataFrame) -> DataFrame:
 
 def brand_rollup(feed: DataFrame) -> DataFrame:
     """Current price levels by brand and shop, by brand, by shop and overall, with exact medians."""
-    listings = series.offers(feed).groupBy(*LISTING, first_word(KEY_TEXT).alias("brand"))
-    current = materialize(listings.agg(series.closing_price().alias(PRICE)))
+    listings = series.offers(feed).groupBy(KEY_TEXT, SHOP).agg(series.closing_price().alias(PRICE))
+    current = materialize(listings.select(text_key(KEY_TEXT).alias(KEY), first_word(KEY_TEXT).alias("brand"), SHOP, PRICE))
     groups = [
         F.struct(
             F.lit(level).alias("group_level"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.names import name_key
 from pricetide.functions.stamps import stamp_day, try_parse_timestamp, utc_day
 from pricetide.operators.quality import check_suite
+from pricetide.operators.skew import join_lookup
 from pricetide.plans.cleaning import clean_prices
 from pricetide.plans.quality.price_table import PRICE_TABLE_CHECKS
 from pricetide.schemas import INGEST_DATE, KEY, LISTING, NAME, OBSERVATION, PRICE, SHOP, SHOPS, STAMP, TIME
@@ -20,9 +21,15 @@ def daily_check_trend(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_price_conflicts(feed: DataFrame) -> DataFrame:
-    """Observations delivered with several prices, where de-duplication would keep one by chance."""
+    """Observations delivered with several prices, where de-duplication would keep one by chance.
+
+    Distinct counts are costly and conflicts are rare, so a first pass over hashes finds the suspects.
+    """
     price = F.when(~F.isnan(PRICE), F.col(PRICE))
-    groups = feed.groupBy(*OBSERVATION).agg(
+    hashed = feed.withColumn("_hash", F.xxhash64(*OBSERVATION))
+    suspects = hashed.groupBy("_hash").agg((F.min(price) < F.max(price)).alias("varies")).where("varies")
+    suspect_rows = join_lookup(hashed, suspects, ["_hash"], "left_semi")
+    groups = suspect_rows.groupBy(*OBSERVATION).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(price).alias("price_count"),
         F.min(price).alias("min_price"),

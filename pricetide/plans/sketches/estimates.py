@@ -60,11 +60,11 @@ def frequent_names(feed: DataFrame, one_in: int = 2000, buckets_per_hit: int = 1
     the titles of those buckets. No frequent title is missed.
     """
     texts = compute_once(feed.where(F.isnotnull(NAME)), KEY_TEXT, key_text(NAME))
-    bucket = F.pmod(F.hash(KEY_TEXT), one_in * buckets_per_hit)
-    counters = texts.groupBy(bucket.alias("bucket")).count().toArrow().to_pandas()
-    total = int(counters["count"].sum())
-    full_buckets = counters["bucket"][counters["count"] * one_in >= total].tolist()
-    counted = texts.where(bucket.isin(full_buckets)).groupBy(KEY_TEXT).agg(F.count("*").alias("approx_rows"))
+    texts = texts.withColumn("bucket", F.pmod(F.hash(KEY_TEXT), one_in * buckets_per_hit))
+    counters = materialize(texts.groupBy("bucket").count())
+    total = counters.agg(F.sum("count")).first()[0] or 0
+    full_buckets = F.broadcast(counters.where(F.col("count") * one_in >= total))
+    counted = texts.join(full_buckets, "bucket", "left_semi").groupBy(KEY_TEXT).agg(F.count("*").alias("approx_rows"))
     return counted.where(F.col("approx_rows") * one_in >= total).select(text_key(KEY_TEXT).alias(KEY), "*")
 
 

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.stamps import LABEL_FORMAT, STAMP_FORMAT, batch_label
 from pricetide.operators.relational import batch_filter
-from pricetide.sources.csv_files import READ_OPTIONS
+from pricetide.sources.csv_files import DIALECT, READ_OPTIONS
 from pricetide.storage.table import FileFormat, Table
 
 BATCH = "batch"
 
 WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
+    **DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Files with quoted line breaks cannot be split for reading, so they are kept to about 100 MB.

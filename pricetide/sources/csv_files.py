@@ -22,10 +22,12 @@ from pyspark.sql.types import (
 from pricetide.schemas import INGEST_DATE, RAW
 from pricetide.storage import files
 
+# A quote inside a field is doubled. Left unset, the last option is NUL, which would vanish from quoted text.
+DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 READ_OPTIONS = {
-    "header": "true",
+    **DIALECT,
     "pathGlobFilter": "*.csv",
-    "escape": '"',
     # Titles hold line breaks. This makes a file the unit of work, so producers should keep files moderate.
     "multiLine": "true",
     # With the default, a quoted empty field would be read as null too.

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.csv_records import BYTE_ORDER_MARK
 from pricetide.schemas import FEED, INGEST_DATE
 from pricetide.sinks.csv_files import WRITE_OPTIONS
 from pricetide.sources.lake import DATA_FILE, VERSION, Lake, file_actions
@@ -39,8 +40,9 @@ def daily_drops(feed: DataFrame) -> Iterator[str]:
 def write_uploads(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add uploads to a landing folder in parts. Line numbers that the archive skips become empty lines."""
     part = Window.partitionBy(FILE, F.floor(F.col(LINE_NO) / lines_per_part)).orderBy(LINE_NO)
-    skipped = F.coalesce(F.col(LINE_NO) - F.lag(LINE_NO).over(part) - 1, F.lit(0)).cast("int")
-    text = F.concat(F.repeat(F.lit("\n"), skipped), LINE)
+    skipped = (F.col(LINE_NO) - F.lag(LINE_NO).over(part) - 1).cast("int")
+    # Readers drop a file's leading byte-order mark, so each part gets one and the text keeps its own.
+    text = F.concat(F.coalesce(F.repeat(F.lit("\n"), skipped), F.lit(BYTE_ORDER_MARK)), LINE)
     placed = lines.select(FILE, F.first(LINE_NO).over(part).alias(FIRST_LINE), LINE_NO, text.alias(LINE))
     in_order = placed.sortWithinPartitions(FILE, FIRST_LINE, LINE_NO).drop(LINE_NO)
     in_order.write.mode("append").partitionBy(FILE, FIRST_LINE).text(root, lineSep="\r\n")

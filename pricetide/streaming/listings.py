@@ -6,13 +6,13 @@ import math
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.stamps import HOUR, period_number, utc_day
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import PRICE_DAY
-from pricetide.schemas import INGEST_DATE, KEY, LISTING, PRICE, SHOP, SHOPS, TIME
+from pricetide.schemas import INGEST_DATE, KEY, LISTING, PRICE, SHOP, TIME
 from pricetide.storage.workspace import materialize, scratch_folder
 from pricetide.streaming.job import StreamJob, distinct_values, lacks
 
@@ -85,29 +85,38 @@ class Undercuts(StreamJob):
             reach = math.ceil(self.hours / 24)
             offer_days = _shifted(distinct_values(series.offers(batch), PRICE_DAY), range(reach + 1))
             points = self.points.read(partitions=_shifted(offer_days, range(-reach, 1)))
-            pairs = self._pairs(points).where(F.col(PRICE_DAY).isin(offer_days))
-            self.pairs.replace_partitions(pairs, offer_days, batch_id=batch_id)
+            self.pairs.replace_partitions(self._pairs(points, offer_days), offer_days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop(PRICE_DAY)
 
-    def _pairs(self, points: DataFrame) -> DataFrame:
-        """A range join as an equi-join on time slots, which also spreads a hot product over many tasks."""
+    def _pairs(self, points: DataFrame, offer_days: list[date]) -> DataFrame:
+        """A point goes to every day that it can be a rival on, so that each product-day is paired on its own."""
         span = self.hours * HOUR
-        points = points.groupBy(*LISTING, TIME).agg(F.min(PRICE).alias(PRICE))
-        slot, in_first_shop = period_number(TIME, span), F.col(SHOP) == SHOPS[0]
-        offers = points.withColumns({"slot": slot, "side": in_first_shop}).withColumnRenamed(TIME, "offer_time")
-        rivals = points.select(
-            KEY,
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
-            (~in_first_shop).alias("side"),
-            F.col(TIME).alias("rival_time"),
-            F.col(PRICE).alias("rival_price"),
+        second = F.unix_seconds(TIME)
+        days = F.sequence(utc_day(TIME), utc_day(F.timestamp_seconds(second + span)))
+        points = (
+            points.withColumn(PRICE_DAY, F.explode(days))
+            .where(F.col(PRICE_DAY).isin(offer_days))
+            .repartition(KEY, PRICE_DAY)
+            .groupBy(*LISTING, PRICE_DAY, TIME)
+            .agg(F.min(PRICE).alias(PRICE))
+        )
+        hours_before = Window.partitionBy(KEY, PRICE_DAY).orderBy(second).rangeBetween(-span, 0)
+        pairs = (
+            points.withColumn("recent", F.collect_list(F.struct(SHOP, TIME, PRICE)).over(hours_before))
+            .where(F.col(PRICE_DAY) == utc_day(TIME))
+            .withColumn("rival", F.explode("recent"))
+        )
+        rival = F.col("rival")
+        return pairs.where((rival[SHOP] != F.col(SHOP)) & (F.col(PRICE) < rival[PRICE])).select(
+            *LISTING,
+            F.col(TIME).alias("offer_time"),
+            rival[TIME].alias("rival_time"),
+            PRICE,
+            rival[PRICE].alias("rival_price"),
+            PRICE_DAY,
         )
-        is_recent = (F.unix_seconds("offer_time") - F.unix_seconds("rival_time")).between(0, span)
-        pairs = offers.join(rivals, [KEY, "slot", "side"]).where(is_recent & (F.col(PRICE) < F.col("rival_price")))
-        day = utc_day("offer_time").alias(PRICE_DAY)
-        return pairs.select(*LISTING, "offer_time", "rival_time", PRICE, "rival_price", day)
 
 
 class ListingSpells(StreamJob):

@@ -54,7 +54,7 @@ class LakeTotals(StreamJob):
     """Follows the lake's log and keeps totals per stamp and shop. Versions must arrive whole and in order.
 
     A maximum cannot be taken back, so subtotals are kept per live file. A commit drops those of the
-    files it touches and reads only the files it adds. `lake_rows` holds the rows of all data files.
+    files it touches and totals only the files it adds. `lake_rows` holds the rows of all data files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lake_rows: DataFrame) -> None:
@@ -72,8 +72,9 @@ class LakeTotals(StreamJob):
             with scratch_folder(self.spark, "actions") as scratch:
                 touched = materialize(last_actions(batch), scratch)
                 untouched = self.subtotals.read().join(touched, DATA_FILE, "left_anti")
-                added = self.lake_rows.join(touched.where("is_add"), DATA_FILE, "left_semi")
-                self.subtotals.replace(untouched.unionByName(_file_subtotals(added)), batch_id=batch_id)
+                # Catalyst moves this join below the aggregation whenever the file list can be broadcast.
+                added = _file_subtotals(self.lake_rows).join(touched.where("is_add"), DATA_FILE, "left_semi")
+                self.subtotals.replace(untouched.unionByName(added), batch_id=batch_id)
         if lacks(self.totals, batch_id):
             self.totals.replace(_batch_totals(self.subtotals.read()), batch_id=batch_id)
 
