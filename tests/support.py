@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricetide.definitions import sql_definition, with_terms
+from pricetide.schemas import RAW
 from pricetide.sources.dataset import TABLES
+from pricetide.storage.table import Table
+
+HEADER = ",".join(RAW.names)
 
 
 def dataset(scale: str) -> str:
@@ -39,6 +46,31 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_file(path: Path, *lines: str, end: str = "\n") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + end for line in lines).encode())
+    return str(path)
+
+
+def write_drop(root: Path, day: str, *lines: str, name: str = "crawl.csv") -> None:
+    """Add a CSV file with the usual header to a day's folder."""
+    write_file(root / f"ingest_date={day}" / name, HEADER, *lines)
+
+
+@contextmanager
+def failing_publish(table_name: str, after: int = 0) -> Iterator[None]:
+    """Stop a job as a crash would: when it is about to publish the named table, after `after` successes."""
+    publish, calls = Table.publish, itertools.count()
+
+    def publish_or_fail(table: Table, *arguments, **options) -> None:
+        if table.name == table_name and next(calls) >= after:
+            raise OSError("simulated crash")
+        publish(table, *arguments, **options)
+
+    with mock.patch.object(Table, "publish", publish_or_fail), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
