@@ -24,6 +24,7 @@ from pricetide.sources import landing
 from pricetide.sources.csv_files import csv_scan_typed
 from pricetide.sources.lake import UnreadableLake
 from pricetide.storage.table import Table
+from pricetide.storage.workspace import clean_up
 from pricetide.streaming import ingest, listings, monitors
 from pricetide.streaming.sources import feed_stream
 
@@ -49,10 +50,16 @@ _PATHS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command. A caller that brings its own session also decides when to clean up."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricetide").setLevel(logging.INFO)
-    return 0 if arguments.run(spark or build_session(arguments.master), arguments) else 1
+    session = spark or build_session(arguments.master)
+    try:
+        return 0 if arguments.run(session, arguments) else 1
+    finally:
+        if spark is None:
+            clean_up(session)
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:

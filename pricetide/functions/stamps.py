@@ -44,6 +44,11 @@ def batch_label(stamp: Column | str) -> Column:
     return F.translate(_wall_clock(stamp).cast("string"), " -:", "T")
 
 
+def later(time: Column | str, seconds: int) -> Column:
+    """A time of whole seconds moved on. Adding an interval of days would follow the session's summer time."""
+    return F.timestamp_seconds(F.unix_seconds(time) + seconds)
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """How many whole periods of the given length lie between the epoch and a time."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -26,13 +26,15 @@ def sum_before(value: Column | str, keys: Sequence[str], order: Sequence[str]) -
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], chunk: str, order: str, name: str) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], chunk: str, order: str, name: str, **of_key: Column) -> DataFrame:
     """Number each key's rows from 1 by (`chunk`, `order`) without sorting a whole key in one task.
 
     Rows are numbered inside their chunk, which the caller keeps to a bounded size, and shifted by
-    the sizes of the key's earlier chunks. Keys and chunks must not be null.
+    the sizes of the key's earlier chunks. Keys and chunks must not be null. The `of_key` columns,
+    which depend on the key alone, are added too, and worked out once per chunk instead of per row.
     """
     place = [*keys, chunk]
     offsets = df.groupBy(*place).count().select(*place, sum_before("count", keys, [chunk]).alias("_offset"))
     inside = F.row_number().over(Window.partitionBy(*place).orderBy(order))
-    return df.join(offsets, place).select(*df.columns, (F.col("_offset") + inside).alias(name))
+    joined = df.join(offsets.withColumns(of_key), place)
+    return joined.select(*df.columns, *of_key, (F.col("_offset") + inside).alias(name))

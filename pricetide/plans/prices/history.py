@@ -5,25 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.stamps import DAY, period_number
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import PRICE_DAY
 from pricetide.schemas import LISTING, PRICE, TIME
 
 
-def price_intervals(feed: DataFrame) -> DataFrame:
-    """The history that the upsert overwrites: each run of an unchanged price with its validity interval."""
-    listing = Window.partitionBy(*LISTING)
-    in_time = listing.orderBy(TIME)
-    points = series.price_points(feed).withColumns(
+def price_intervals(feed: DataFrame, period_days: int = series.PERIOD_DAYS) -> DataFrame:
+    """The history that the upsert overwrites: each run of an unchanged price with its validity interval.
+
+    Runs are found per period. Only a period's first and last run can continue beyond it, so only
+    those meet the listing's other periods to be stitched together.
+    """
+    pieces = _runs(series.price_points(feed).withColumn("period", period_number(TIME, period_days * DAY)))
+    is_inside = F.isnotnull("previous_price") & F.isnotnull("valid_to")
+    in_time = Window.partitionBy(*LISTING, "period").orderBy("valid_from")
+    pieces = (
+        pieces.withColumn("period", F.when(is_inside, F.col("period")))
+        .withColumns(
+            {
+                "previous_price": F.coalesce("previous_price", F.lag(PRICE).over(in_time)),
+                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time)),
+            }
+        )
+        .withColumn("run", F.count_if(F.col(PRICE) != F.col("previous_price")).over(in_time))
+    )
+    runs = pieces.groupBy(*LISTING, "period", "run").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
+        F.min(PRICE).alias(PRICE),
+        F.min_by("previous_price", "valid_from").alias("previous_price"),
+        F.sum("times_seen").alias("times_seen"),
+    )
+    return runs.drop("period", "run")
+
+
+def _runs(points: DataFrame) -> DataFrame:
+    """The runs within each period. Its first has no `previous_price` yet, and its last no `valid_to`."""
+    period = Window.partitionBy(*LISTING, "period")
+    in_time = period.orderBy(TIME)
+    points = points.withColumns(
         {
             "previous_price": F.lag(PRICE).over(in_time),
             "position": F.row_number().over(in_time),
-            "past_end": F.count("*").over(listing) + 1,
+            "past_end": F.count("*").over(period) + 1,
         }
     )
-    run_starts = points.where(~F.col(PRICE).eqNullSafe(F.col("previous_price")))
-    return run_starts.select(
+    return points.where(~F.col(PRICE).eqNullSafe(F.col("previous_price"))).select(
         *LISTING,
+        "period",
         F.col(TIME).alias("valid_from"),
         F.lead(TIME).over(in_time).alias("valid_to"),
         PRICE,

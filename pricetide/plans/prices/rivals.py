@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.stamps import HOUR
+from pricetide.functions.stamps import DAY, HOUR, later, period_number
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import PRICE_DAY
 from pricetide.schemas import KEY, PRICE, SHOP, SHOPS, TIME
@@ -36,11 +36,17 @@ def price_gaps(feed: DataFrame) -> DataFrame:
     )
 
 
-def rival_prices(feed: DataFrame, max_age_hours: int = 72) -> DataFrame:
-    """Every price with the other shop's most recent price for the product, if that is recent enough."""
+def rival_prices(feed: DataFrame, max_age_hours: int = 72, period_days: int = series.PERIOD_DAYS) -> DataFrame:
+    """Every price with the other shop's most recent price for the product, if that is recent enough.
+
+    Each period is worked on by itself, with a copy of the prices from the hours before it.
+    """
+    max_age, period = max_age_hours * HOUR, period_days * DAY
+    own_period = period_number(TIME, period)
     lowest = [F.min(F.when(F.col(SHOP) == shop, F.col(PRICE))).alias(shop) for shop in SHOPS]
     points = series.offers(feed).groupBy(KEY, TIME).agg(*lowest)
-    so_far = Window.partitionBy(KEY).orderBy(TIME).rowsBetween(Window.unboundedPreceding, 0)
+    points = points.withColumn("period", F.explode(F.sequence(own_period, period_number(later(TIME, max_age), period))))
+    so_far = Window.partitionBy(KEY, "period").orderBy(TIME).rowsBetween(Window.unboundedPreceding, 0)
 
     def side(shop: str) -> Column:
         rival = RIVALS[shop]
@@ -48,8 +54,9 @@ def rival_prices(feed: DataFrame, max_age_hours: int = 72) -> DataFrame:
         last_seen = F.last(seen, ignorenulls=True).over(so_far)
         return F.struct(F.lit(shop).alias(SHOP), F.col(shop).alias(PRICE), last_seen.alias("rival"))
 
-    sides = points.select(KEY, TIME, F.array(*map(side, SHOPS)).alias("sides")).select(KEY, TIME, F.inline("sides"))
-    is_recent = F.unix_seconds(TIME) - F.unix_seconds("rival.rival_time") <= max_age_hours * HOUR
+    points = points.withColumn("sides", F.array(*map(side, SHOPS))).where(F.col("period") == own_period)
+    sides = points.select(KEY, TIME, F.inline("sides"))
+    is_recent = F.unix_seconds(TIME) - F.unix_seconds("rival.rival_time") <= max_age
     priced = sides.where(F.isnotnull(PRICE)).withColumn("rival", F.when(is_recent, F.col("rival")))
     return priced.select(KEY, SHOP, TIME, PRICE, "rival.*")
 

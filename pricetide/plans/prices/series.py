@@ -1,8 +1,9 @@
 """The views of the feed that price analytics start from.
 
 One generic title can hold a large share of all rows, so nothing here or downstream opens a window
-over feed rows. They are first aggregated to one row per listing and crawl time, or per listing and
-day. The length of such a series follows the calendar, not the number of rows.
+over feed rows. They are first aggregated to one row per listing and day, or per listing and crawl
+time, and series of crawl times are cut into periods. The length of a series then follows the
+calendar, not the number of rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pricetide.schemas import KEY, LISTING, MAX_PRICE, NAME, PRICE, SHOP, SHOPS,
 KEY_TEXT = "key_text"
 PRICE_DAY = "price_day"
 
+# Even a listing that is stamped every second has only 1.2 million times in a period.
+PERIOD_DAYS = 14
+
 
 def sightings(feed: DataFrame) -> DataFrame:
     """Rows that show a listing: a name, a crawled shop and a readable stamp, whatever the price.

@@ -15,8 +15,8 @@ from pricetide.storage.workspace import materialize
 
 # 2^14 registers: 8 kB per sketch and a standard error of 0.8%.
 HLL_BITS = 14
-# 2^13 sampled keys: 64 kB per sketch and a standard error of at most 0.006 in an overlap.
-THETA_BITS = 13
+# 2^12 sampled keys: 32 kB per sketch and a standard error of at most 0.008 in an overlap.
+THETA_BITS = 12
 # A rank error of at most 0.1%.
 QUANTILE_ACCURACY = 1000
 
@@ -82,8 +82,8 @@ def assortment_overlap(feed: DataFrame) -> DataFrame:
         .withColumn("day_b", F.explode("later"))
         .join(days.toDF(SHOP, "day_b", "b"), [SHOP, "day_b"])
     )
-    either = F.theta_union("a", "b", THETA_BITS)
+    pairs = compute_once(pairs.repartition("day_a", "day_b"), "either", F.theta_union("a", "b", THETA_BITS))
     # Cutting the intersection down to the union's sample makes the ratio a plain share of that sample.
-    both = F.theta_intersection(F.theta_intersection("a", "b"), either)
-    overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
+    both = F.theta_intersection(F.theta_intersection("a", "b"), "either")
+    overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")
     return pairs.select(SHOP, "day_a", "day_b", overlap.alias("approx_overlap"))

@@ -15,7 +15,7 @@ from pricetide.plans.cleaning import with_hex_keys
 from pricetide.plans.exports.batches import read_batches, with_raw_hash
 from pricetide.plans.exports.queries import EXPORTED_CRAWLS
 from pricetide.plans.lake import history
-from pricetide.plans.loading.daily import TIE_BREAK
+from pricetide.plans.loading.daily import EXTERNAL_TABLE, TIE_BREAK
 from pricetide.plans.loading.queries import NEXT_CRAWL, REFRESH_DAY
 from pricetide.plans.quality.price_table import PRICE_TABLE_CHECKS
 from pricetide.schemas import (
@@ -56,11 +56,11 @@ def daily_partition_scan(spark: SparkSession, data_dir: str, ingest_date: date =
 
 
 def external_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest CSV drop, read through the external table `newest_price_drop`, which stays queryable."""
-    root = new_folder(spark, "drops")
-    replay.write_daily_drops(read_feed(spark, data_dir), root)
-    days = csv_files.delivered_days(spark, root)
-    return csv_files.external_table(spark, "newest_price_drop", csv_files.day_folder(root, days[-1]) if days else root)
+    """The newest CSV drop, read through the daily load's external table."""
+    with replay.daily_drops(read_feed(spark, data_dir)) as root:
+        days = csv_files.delivered_days(spark, root)
+        folder = csv_files.day_folder(root, days[-1]) if days else root
+        return materialize(csv_files.external_table(spark, EXTERNAL_TABLE, folder))
 
 
 def delta_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from pricetide.functions.paths import relative_path
 from pricetide.operators.relational import union_batches
 from pricetide.operators.skew import join_lookup
-from pricetide.session import small_frame
+from pricetide.session import bundled_listing, small_frame
 from pricetide.sources.dataset import read_table
 from pricetide.storage import files
 
@@ -95,7 +95,8 @@ def delta_scan(
     if not named:
         return small_frame(spark, [], schema)
     all_named = len(named) <= max_named_files
-    rows = reader.parquet(*named) if all_named else reader.parquet(path)
+    with bundled_listing(spark):
+        rows = reader.parquet(*named) if all_named else reader.parquet(path)
     if all_named and not partition_columns:
         return rows
 

@@ -1,7 +1,7 @@
 """The landing folder of hand-made uploads, read as numbered lines of text.
 
 An upload is normally one file, known by its path below the landing folder. A large one may instead
-come in parts, as `file_path=<percent-encoded path>/first_line=<n>/<any name>`.
+come in parts, as `part=<percent-encoded path>@<number of its first line>/<any name>`.
 """
 
 from __future__ import annotations
@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.paths import percent_decode, relative_path
 from pricetide.operators.skew import number_rows
+from pricetide.session import bundled_listing
 from pricetide.storage import files
 
 FILE = "file_path"
 LINE_NO = "line_no"
 LINE = "line_text"
-FIRST_LINE = "first_line"
+PART = "part"
 
 # Only LF and CRLF end a line; left to itself Spark would also split at a lone CR inside a title.
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_PART = rf"\A{FILE}=([^/]*)/{FIRST_LINE}=(-?\d+)/[^/]+\z"
+_PART_PATH = rf"\A{PART}=([^/]*)@(-?\d+)/[^/]+\z"
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every upload: `file_path`, `line_no` from 1, and `line_text`."""
-    return number_lines(_with_position(spark.read.options(**_TEXT_OPTIONS).text(root)), root)
+    with bundled_listing(spark):
+        return number_lines(_with_position(spark.read.options(**_TEXT_OPTIONS).text(root)), root)
 
 
 def stream_text(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,15 +40,16 @@ def stream_text(spark: SparkSession, root: str, max_files_per_trigger: int | Non
 
 def number_lines(text: DataFrame, root: str) -> DataFrame:
     """Give scanned text its upload's path and its line numbers, one file split at a time."""
-    in_read_order = text.withColumn("_order", F.monotonically_increasing_id())
-    numbered = number_rows(in_read_order, ["_source"], "_split", "_order", LINE_NO)
     path = relative_path("_source", files.absolute_path(text.sparkSession, root))
-    first_line = F.regexp_extract(path, _PART, 2).try_cast("long")
-    return numbered.select(
-        F.when(first_line.isNull(), path).otherwise(percent_decode(F.regexp_extract(path, _PART, 1))).alias(FILE),
-        (F.col(LINE_NO) + F.coalesce(first_line - 1, F.lit(0))).alias(LINE_NO),
-        F.regexp_replace("value", r"\r\z", "").alias(LINE),
-    )
+    upload, first_line = (F.regexp_extract(path, _PART_PATH, group) for group in (1, 2))
+    of_source = {
+        FILE: F.when(first_line == "", path).otherwise(percent_decode(upload)),
+        "_lines_before": F.coalesce(first_line.try_cast("long") - 1, F.lit(0)),
+    }
+    in_read_order = text.withColumn("_order", F.monotonically_increasing_id())
+    numbered = number_rows(in_read_order, ["_source"], "_split", "_order", LINE_NO, **of_source)
+    line_no = F.col("_lines_before") + F.col(LINE_NO)
+    return numbered.select(FILE, line_no.alias(LINE_NO), F.regexp_replace("value", r"\r\z", "").alias(LINE))
 
 
 def _with_position(text: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.csv_records import BYTE_ORDER_MARK
 from pricetide.schemas import FEED, INGEST_DATE
+from pricetide.session import bundled_listing
 from pricetide.sinks.csv_files import WRITE_OPTIONS
 from pricetide.sources.lake import DATA_FILE, VERSION, Lake, file_actions
-from pricetide.sources.landing import FILE, FIRST_LINE, LINE, LINE_NO
+from pricetide.sources.landing import FILE, LINE, LINE_NO, PART
 from pricetide.storage import files
 from pricetide.storage.workspace import scratch_folder
 
@@ -43,9 +44,9 @@ def write_uploads(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_P
     skipped = (F.col(LINE_NO) - F.lag(LINE_NO).over(part) - 1).cast("int")
     # Readers drop a file's leading byte-order mark, so each part gets one and the text keeps its own.
     text = F.concat(F.coalesce(F.repeat(F.lit("\n"), skipped), F.lit(BYTE_ORDER_MARK)), LINE)
-    placed = lines.select(FILE, F.first(LINE_NO).over(part).alias(FIRST_LINE), LINE_NO, text.alias(LINE))
-    in_order = placed.sortWithinPartitions(FILE, FIRST_LINE, LINE_NO).drop(LINE_NO)
-    in_order.write.mode("append").partitionBy(FILE, FIRST_LINE).text(root, lineSep="\r\n")
+    folder = F.concat_ws("@", FILE, F.first(LINE_NO).over(part))
+    in_order = lines.select(folder.alias(PART), LINE_NO, text.alias(LINE)).sortWithinPartitions(PART, LINE_NO)
+    in_order.drop(LINE_NO).write.mode("append").partitionBy(PART).text(root, lineSep="\r\n")
 
 
 def write_lake(lake: Lake, path: str) -> None:
@@ -55,7 +56,8 @@ def write_lake(lake: Lake, path: str) -> None:
     """
     spark = lake.rows.sparkSession
     lake.rows.hint("rebalance", DATA_FILE).write.partitionBy(DATA_FILE).parquet(path)
-    written = spark.read.schema(lake.rows.schema).parquet(path)
+    with bundled_listing(spark):
+        written = spark.read.schema(lake.rows.schema).parquet(path)
     parts = written.select(DATA_FILE, "_metadata.file_path", "_metadata.file_size").distinct()
 
     first_version = lake.commits.agg(F.min(VERSION)).first()[0] or 0

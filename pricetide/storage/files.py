@@ -33,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those that match a glob, without fetching the others."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
     stream = system.open(location)

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pricetide.session import small_frame
+from pricetide.session import bundled_listing, small_frame
 from pricetide.storage import files
 
 _WRITE = "write"
@@ -72,10 +72,8 @@ class Table:
 
     def current(self) -> Version:
         """The published version; number 0 if there is none yet."""
-        names = [name for name in files.list_names(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        newest = files.last_match(self.spark, f"{self.path}/_versions/[0-9]*.json")
+        return Version(**json.loads(files.read_text(self.spark, newest))) if newest else Version()
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -102,13 +100,11 @@ class Table:
             folders = [folder for folder in folders if posixpath.basename(folder) in wanted]
         if not folders:
             return small_frame(self.spark, [], schema)
-        return (
-            self.spark.read.format(self.file_format.name)
-            .schema(StructType([*schema, StructField(_WRITE, StringType())]))
-            .options(basePath=self.path, **self.file_format.read_options)
-            .load([f"{self.path}/{folder}" for folder in folders])
-            .select(*[f"`{name}`" for name in schema.names])
-        )
+        reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
+        reader = reader.format(self.file_format.name).options(basePath=self.path, **self.file_format.read_options)
+        with bundled_listing(self.spark):
+            rows = reader.load([f"{self.path}/{folder}" for folder in folders])
+        return rows.select(*[f"`{name}`" for name in schema.names])
 
     def draft(self, rows: DataFrame, **notes) -> Version:
         """Write `rows` as the next version without showing it to readers yet."""

@@ -15,6 +15,9 @@ from pricetide.storage.table import Table
 
 SETTING = "spark.checkpoint.dir"
 
+# Everything that this process puts in the shared folder goes below a folder of this name.
+_RUN = f"pricetide-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -30,7 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return posixpath.join(shared_folder(spark), f"pricetide-{purpose}-{uuid.uuid4().hex}")
+    return posixpath.join(shared_folder(spark), _RUN, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Remove the working folders that this process has made. Call it once no result will be read again."""
+    system, location = files.resolve(spark, posixpath.join(shared_folder(spark), _RUN))
+    system.delete(location, True)
 
 
 def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> Table:

@@ -8,11 +8,13 @@ micro-batches are reduced before they meet it and where it can be queried.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pricetide.session import settings
 from pricetide.storage.table import Table
 
 
@@ -20,6 +22,8 @@ class StreamJob(ABC):
     """A streaming query whose progress and tables live together in one `folder`."""
 
     output_mode = "append"
+    # Session settings that this job's query runs with.
+    query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -41,7 +45,8 @@ class StreamJob(ABC):
         """Start or resume the job, with a trigger as for `DataStreamWriter.trigger`."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with settings(self.spark, self.query_settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

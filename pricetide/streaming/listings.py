@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.stamps import HOUR, period_number, utc_day
+from pricetide.functions.stamps import HOUR, later, period_number, utc_day
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import PRICE_DAY
 from pricetide.schemas import INGEST_DATE, KEY, LISTING, PRICE, SHOP, TIME
@@ -93,8 +93,7 @@ class Undercuts(StreamJob):
     def _pairs(self, points: DataFrame, offer_days: list[date]) -> DataFrame:
         """A point goes to every day that it can be a rival on, so that each product-day is paired on its own."""
         span = self.hours * HOUR
-        second = F.unix_seconds(TIME)
-        days = F.sequence(utc_day(TIME), utc_day(F.timestamp_seconds(second + span)))
+        days = F.sequence(utc_day(TIME), utc_day(later(TIME, span)))
         points = (
             points.withColumn(PRICE_DAY, F.explode(days))
             .where(F.col(PRICE_DAY).isin(offer_days))
@@ -102,7 +101,7 @@ class Undercuts(StreamJob):
             .groupBy(*LISTING, PRICE_DAY, TIME)
             .agg(F.min(PRICE).alias(PRICE))
         )
-        hours_before = Window.partitionBy(KEY, PRICE_DAY).orderBy(second).rangeBetween(-span, 0)
+        hours_before = Window.partitionBy(KEY, PRICE_DAY).orderBy(F.unix_seconds(TIME)).rangeBetween(-span, 0)
         pairs = (
             points.withColumn("recent", F.collect_list(F.struct(SHOP, TIME, PRICE)).over(hours_before))
             .where(F.col(PRICE_DAY) == utc_day(TIME))

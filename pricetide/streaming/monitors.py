@@ -17,10 +17,12 @@ from pricetide.streaming.job import StreamJob, lacks
 class QualityWindows(StreamJob):
     """Counts rows and check violations per shop over sliding windows of crawl time.
 
-    There is one counter row per window and shop, so this state is left to Spark's state store.
+    There is one counter row per window and shop, so this state is left to Spark's state store, and
+    a few partitions hold it however large the cluster is.
     """
 
     output_mode = "update"
+    query_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours") -> None:
         super().__init__(spark, folder)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.plans.cleaning import with_hex_keys
 from pricetide.schemas import INGEST_DATE
+from pricetide.session import bundled_listing
 from pricetide.sources.dataset import read_feed, read_table
 from pricetide.sources.lake import VERSION, Lake
 from pricetide.sources.landing import FILE, stream_text
@@ -33,7 +34,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, deliveries: int =
     """The lines accepted and quarantined from every CSV upload."""
     lines = read_table(spark, data_dir, "landing_lines")
     upload_day = F.regexp_extract(FILE, r"\d{4}-\d\d-\d\d", 0)
-    with scratch_folder(spark, "landing") as root:
+    with scratch_folder(spark, "landing") as root, bundled_listing(spark):
         job = LandingIngest(spark, new_folder(spark, "stream"), root)
         for delivery in _deliveries(lines, upload_day, deliveries):
             write_uploads(delivery, root)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from pricetide.session import build_session
+from pricetide.storage.workspace import clean_up
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    clean_up(session)
     session.stop()
 
 

@@ -3,11 +3,12 @@ from __future__ import annotations
 import pytest
 
 from pricetide.plans.landing import inspection, readers
+from pricetide.session import settings
 from pricetide.sources.dataset import read_table
 from pricetide.sources.landing import read_lines
 from pricetide.sources.replay import write_uploads
 from pricetide.storage.table import Table
-from tests.support import HEADER, assert_rows, failing_publish, rows, settings, write_file
+from tests.support import HEADER, assert_rows, failing_publish, rows, write_file
 
 GOOD = "Soap,5,2025-03-01 3:03:30,ecommerce_01"
 BAD_PRICE = "Soap,five,2025-03-01 3:03:30,ecommerce_01"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pricetide.operators.incremental import merge_upsert
 from pricetide.operators.skew import join_lookup
 from pricetide.reports import dataset_queries
-from tests.support import dataset, physical_plan, settings
+from pricetide.session import settings
+from tests.support import dataset, physical_plan
 
 QUERIES = dataset_queries()
 
