@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.models import categories, linking, matching, pricing
 from pricetide.plans.cleaning import with_hex_keys
 from pricetide.schemas import KEY
-from pricetide.sources.dataset import read_feed, read_table
+from pricetide.sources.dataset import read_feed, read_spread_feed, read_table
 
 # Where learning ends and scoring begins.
 NEW_LISTINGS_FROM = date(2025, 6, 15)
@@ -24,12 +24,12 @@ def match_model(spark: SparkSession, data_dir: str, learn_before: datetime = NEW
 
 def price_from_name_model(spark: SparkSession, data_dir: str, learn_before: date = NEW_LISTINGS_FROM) -> DataFrame:
     """The first price of each new listing, next to the price that its title suggests."""
-    return with_hex_keys(pricing.predict_first_prices(read_feed(spark, data_dir), learn_before))
+    return with_hex_keys(pricing.predict_first_prices(read_spread_feed(spark, data_dir), learn_before))
 
 
 def price_change_model(spark: SparkSession, data_dir: str, learn_before: date = NEW_PRICES_FROM) -> DataFrame:
     """The probability that each listing changes price by the next day."""
-    return with_hex_keys(pricing.predict_changes(read_feed(spark, data_dir), learn_before))
+    return with_hex_keys(pricing.predict_changes(read_spread_feed(spark, data_dir), learn_before))
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,80 +6,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.plans.cleaning import with_hex_keys
 from pricetide.plans.prices import events, history, indexes, market, rivals
-from pricetide.sources.dataset import read_feed
+from pricetide.sources.dataset import read_feed, read_spread_feed
 from pricetide.storage.workspace import new_table
 
 
 def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's prices with their validity intervals, stored as a table and read back."""
     table = new_table(spark, "price_history")
-    table.replace(history.price_intervals(read_feed(spark, data_dir)))
+    table.replace(history.price_intervals(read_spread_feed(spark, data_dir)))
     return with_hex_keys(table.read())
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's first, last, lowest and highest price of every day."""
-    return with_hex_keys(history.daily_bars(read_feed(spark, data_dir)))
+    return with_hex_keys(history.daily_bars(read_spread_feed(spark, data_dir)))
 
 
 def daily_price_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price on every calendar day, carried over missed crawls for up to a week."""
-    return with_hex_keys(history.filled_prices(read_feed(spark, data_dir)))
+    return with_hex_keys(history.filled_prices(read_spread_feed(spark, data_dir)))
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily price against the listing's previous week."""
-    return with_hex_keys(history.rolling_stats(read_feed(spark, data_dir)))
+    return with_hex_keys(history.rolling_stats(read_spread_feed(spark, data_dir)))
 
 
 def top_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's ten steepest overnight price cuts of every day."""
-    return with_hex_keys(events.top_drops(read_feed(spark, data_dir)))
+    return with_hex_keys(events.top_drops(read_spread_feed(spark, data_dir)))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that pass the range check but are far from their listing's median."""
-    return with_hex_keys(events.outliers(read_feed(spark, data_dir)))
+    return with_hex_keys(events.outliers(read_spread_feed(spark, data_dir)))
 
 
 def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a listing is more than a tenth below its regular price."""
-    return with_hex_keys(events.promotion_episodes(read_feed(spark, data_dir)))
+    return with_hex_keys(events.promotion_episodes(read_spread_feed(spark, data_dir)))
 
 
 def cross_shop_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shop is cheaper for each product that both sell."""
-    return with_hex_keys(rivals.price_gaps(read_feed(spark, data_dir)))
+    return with_hex_keys(rivals.price_gaps(read_spread_feed(spark, data_dir)))
 
 
 def rival_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with the other shop's latest price of the three days before."""
-    return with_hex_keys(rivals.rival_prices(read_feed(spark, data_dir)))
+    return with_hex_keys(rivals.rival_prices(read_spread_feed(spark, data_dir)))
 
 
 def price_follow_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast one shop follows the other's price moves."""
-    return rivals.follow_lags(read_feed(spark, data_dir))
+    return rivals.follow_lags(read_spread_feed(spark, data_dir))
 
 
 def shop_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's price level as a daily chained index."""
-    return indexes.chained_index(read_feed(spark, data_dir))
+    return indexes.chained_index(read_spread_feed(spark, data_dir))
 
 
 def fixed_effects_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's price level estimated from all days at once, free of chain drift."""
-    return indexes.fixed_effects_index(read_feed(spark, data_dir))
+    return indexes.fixed_effects_index(read_spread_feed(spark, data_dir))
 
 
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each shop adds, drops and brings back from day to day."""
-    return market.assortment_churn(read_feed(spark, data_dir))
+    return market.assortment_churn(read_spread_feed(spark, data_dir))
 
 
 def brand_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current price levels by brand and shop, with subtotals and a grand total."""
-    return market.brand_rollup(read_feed(spark, data_dir))
+    return market.brand_rollup(read_spread_feed(spark, data_dir))
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:

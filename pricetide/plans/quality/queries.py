@@ -9,7 +9,7 @@ from pricetide.plans.cleaning import with_hex_keys
 from pricetide.plans.quality import feed_health, price_table
 from pricetide.schemas import LISTING, MAX_PRICE, MIN_PRICE, PRICE, SHOP, SHOPS
 from pricetide.session import small_frame
-from pricetide.sources.dataset import read_feed, read_stored_prices, working_copy
+from pricetide.sources.dataset import read_feed, read_spread_feed, read_stored_prices, working_copy
 from pricetide.storage.workspace import new_table
 
 
@@ -49,7 +49,7 @@ def price_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_check_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks applied to every daily drop."""
-    return feed_health.daily_check_trend(read_feed(spark, data_dir))
+    return feed_health.daily_check_trend(read_spread_feed(spark, data_dir))
 
 
 def duplicate_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,10 @@ def daily_drops(feed: DataFrame) -> Iterator[str]:
 
 def write_uploads(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add uploads to a landing folder in parts. Line numbers that the archive skips become empty lines."""
-    part = Window.partitionBy(FILE, F.floor(F.col(LINE_NO) / lines_per_part)).orderBy(LINE_NO)
+    # Creating files costs more than filling them, so the tasks are not to be merged for holding few bytes.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.withColumn("chunk", F.floor(F.col(LINE_NO) / lines_per_part)).repartition(tasks, FILE, "chunk")
+    part = Window.partitionBy(FILE, "chunk").orderBy(LINE_NO)
     skipped = (F.col(LINE_NO) - F.lag(LINE_NO).over(part) - 1).cast("int")
     # Readers drop a file's leading byte-order mark, so each part gets one and the text keeps its own.
     text = F.concat(F.coalesce(F.repeat(F.lit("\n"), skipped), F.lit(BYTE_ORDER_MARK)), LINE)

@@ -41,7 +41,9 @@ SHUFFLES = {
 
 
 def plan_of(spark, name: str) -> str:
-    return physical_plan(QUERIES[name](spark, dataset("sf0.001")))
+    """The plan for a feed with more file splits than cores."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        return physical_plan(QUERIES[name](spark, dataset("sf0.001")))
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
