@@ -44,7 +44,7 @@ from pricetide.storage.workspace import materialize, new_folder, new_table
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV drops as the export jobs read them: names from the header, and the price's type inferred."""
     with replay.daily_drops(read_feed(spark, data_dir)) as root:
-        return materialize(read_batches(spark, root))
+        return materialize(read_batches(spark, root).withColumn(PRICE, F.col(PRICE).cast("double")))
 
 
 def daily_partition_scan(spark: SparkSession, data_dir: str, ingest_date: date = REFRESH_DAY) -> DataFrame:

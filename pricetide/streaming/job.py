@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,6 @@ def lacks(table: Table, batch_id: int) -> bool:
     return table.current().notes.get("batch_id", -1) < batch_id
 
 
-def distinct_values(df: DataFrame, column: str) -> list:
+def distinct_values(df: DataFrame, column: Column | str) -> list:
     """The values of a column that has few of them, such as days."""
     return [value for (value,) in df.select(column).distinct().collect()]

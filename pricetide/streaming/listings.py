@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.stamps import HOUR, later, period_number, utc_day
+from pricetide.functions.stamps import DAY, HOUR, later, period_number
 from pricetide.plans.prices import series
-from pricetide.plans.prices.series import PRICE_DAY
 from pricetide.schemas import INGEST_DATE, KEY, LISTING, PRICE, SHOP, TIME
 from pricetide.storage.workspace import materialize, scratch_folder
 from pricetide.streaming.job import StreamJob, distinct_values, lacks
 
+EPOCH_DAY = "epoch_day"
+
 _LISTING = f"{KEY} binary, {SHOP} string"
 _POINT = f"{_LISTING}, {TIME} timestamp, {PRICE} double"
 
@@ -69,42 +69,39 @@ class Undercuts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 12) -> None:
         super().__init__(spark, folder)
-        self.hours = hours
-        self.points = self.table("price_points", f"{_POINT}, {PRICE_DAY} date", PRICE_DAY)
-        self.pairs = self.table(
-            "undercuts",
-            f"{_LISTING}, offer_time timestamp, rival_time timestamp, "
-            f"{PRICE} double, rival_price double, {PRICE_DAY} date",
-            PRICE_DAY,
-        )
+        self.span = hours * HOUR
+        self.points = self.table("price_points", f"{_POINT}, {EPOCH_DAY} bigint", EPOCH_DAY)
+        times = "offer_time timestamp, rival_time timestamp"
+        pair = f"{_LISTING}, {times}, {PRICE} double, rival_price double, {EPOCH_DAY} bigint"
+        self.pairs = self.table("undercuts", pair, EPOCH_DAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        day = period_number(TIME, DAY).alias(EPOCH_DAY)
         if lacks(self.points, batch_id):
-            self.points.append(series.price_points(batch).withColumn(PRICE_DAY, utc_day(TIME)), batch_id=batch_id)
+            self.points.append(series.price_points(batch).select("*", day), batch_id=batch_id)
         if lacks(self.pairs, batch_id):
-            reach = math.ceil(self.hours / 24)
-            offer_days = _shifted(distinct_values(series.offers(batch), PRICE_DAY), range(reach + 1))
+            reach = math.ceil(self.span / DAY)
+            offer_days = _shifted(distinct_values(series.offers(batch), day), range(reach + 1))
             points = self.points.read(partitions=_shifted(offer_days, range(-reach, 1)))
             self.pairs.replace_partitions(self._pairs(points, offer_days), offer_days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.pairs.read().drop(PRICE_DAY)
+        return self.pairs.read().drop(EPOCH_DAY)
 
-    def _pairs(self, points: DataFrame, offer_days: list[date]) -> DataFrame:
+    def _pairs(self, points: DataFrame, offer_days: list[int]) -> DataFrame:
         """A point goes to every day that it can be a rival on, so that each product-day is paired on its own."""
-        span = self.hours * HOUR
-        days = F.sequence(utc_day(TIME), utc_day(later(TIME, span)))
+        own_day = period_number(TIME, DAY)
         points = (
-            points.withColumn(PRICE_DAY, F.explode(days))
-            .where(F.col(PRICE_DAY).isin(offer_days))
-            .repartition(KEY, PRICE_DAY)
-            .groupBy(*LISTING, PRICE_DAY, TIME)
+            points.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, period_number(later(TIME, self.span), DAY))))
+            .where(F.col(EPOCH_DAY).isin(offer_days))
+            .repartition(KEY, EPOCH_DAY)
+            .groupBy(*LISTING, EPOCH_DAY, TIME)
             .agg(F.min(PRICE).alias(PRICE))
         )
-        hours_before = Window.partitionBy(KEY, PRICE_DAY).orderBy(F.unix_seconds(TIME)).rangeBetween(-span, 0)
+        hours_before = Window.partitionBy(KEY, EPOCH_DAY).orderBy(F.unix_seconds(TIME)).rangeBetween(-self.span, 0)
         pairs = (
             points.withColumn("recent", F.collect_list(F.struct(SHOP, TIME, PRICE)).over(hours_before))
-            .where(F.col(PRICE_DAY) == utc_day(TIME))
+            .where(F.col(EPOCH_DAY) == own_day)
             .withColumn("rival", F.explode("recent"))
         )
         rival = F.col("rival")
@@ -114,7 +111,7 @@ class Undercuts(StreamJob):
             rival[TIME].alias("rival_time"),
             PRICE,
             rival[PRICE].alias("rival_price"),
-            PRICE_DAY,
+            EPOCH_DAY,
         )
 
 
@@ -156,5 +153,5 @@ def _united(pieces: DataFrame, spell: Column) -> DataFrame:
     ).drop("spell")
 
 
-def _shifted(days: Iterable[date], offsets: range) -> list[date]:
-    return sorted({day + timedelta(days=offset) for day in days for offset in offsets})
+def _shifted(days: Iterable[int], offsets: range) -> list[int]:
+    return sorted({day + offset for day in days for offset in offsets})

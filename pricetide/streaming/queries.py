@@ -96,7 +96,7 @@ def _run_on_feed(
 
 def _deliveries(rows: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
     """All rows, cut into at most `count` runs of whole days or versions, in order of `arrival`."""
-    units = sorted(distinct_values(rows.select(arrival.alias("arrival")), "arrival"))
+    units = sorted(distinct_values(rows, arrival))
     size = max(1, math.ceil(len(units) / count))
     for start in range(0, len(units), size):
         run = units[start : start + size]

@@ -112,6 +112,8 @@ def _feed(chance: random.Random) -> list[tuple]:
             rows.append((chance.choice(NAMES), chance.choice(PRICES), stamp, chance.choice(SHOPS), folder, file_name))
     rows.append(("Early Balm", 30.0, "2025-06-04 9:00:00", "ecommerce_01", date(2025, 6, 3), "early.csv"))
     rows.append(("New Aqua Balm 10g", 30.0, "2025-06-21 9:00:00", "ecommerce_02", date(2025, 6, 21), "new.csv"))
+    for placeholder in ("0001-01-02 00:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"):
+        rows.append(("Soap", 5.0, placeholder, "ecommerce_01", date(2025, 6, 9), "placeholders.csv"))
     return rows + chance.sample(rows, 60)
 
 
