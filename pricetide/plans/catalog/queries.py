@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.plans.catalog import keys, titles
+from pricetide.plans.catalog import keys, renames, titles
 from pricetide.plans.cleaning import with_hex_keys
 from pricetide.schemas import KEY
 from pricetide.sources.dataset import read_feed, read_stored_prices
@@ -48,3 +48,8 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second shop's closest spelling for titles that only the first shop shows."""
     return with_hex_keys(titles.nearest_names(read_feed(spark, data_dir)), "key_01", "key_02")
+
+
+def renamed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that a shop renamed, so that their price history can be carried over to the new key."""
+    return with_hex_keys(renames.renamed_listings(read_feed(spark, data_dir)), "old_key", "new_key")

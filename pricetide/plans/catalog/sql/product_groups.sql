@@ -1,5 +1,6 @@
 WITH RECURSIVE numbered AS (
-    SELECT name_key, list_sort(list_distinct(list_filter(words, lambda w: regexp_matches(w, '\d')))) AS sizes FROM titles
+    SELECT name_key, list_sort(list_distinct(list_filter(words, lambda w: regexp_matches(w, '\d')))) AS sizes
+    FROM titles
 ),
 links AS (
     SELECT key_a, key_b

@@ -46,7 +46,7 @@ def suffix_variants(feed: DataFrame, min_base_words: int = 3) -> DataFrame:
 
 def similar_pairs(feed: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """All pairs of titles of one brand that share at least `threshold` of their words."""
-    pairs = similar_sets(_word_sets(distinct_titles(feed)), threshold)
+    pairs = similar_sets(word_sets(distinct_titles(feed)), threshold)
     return pairs.select("id_a", "id_b", "shared", "similarity").toDF("key_a", "key_b", "shared_words", "similarity")
 
 
@@ -56,7 +56,7 @@ def product_groups(feed: DataFrame, threshold: Fraction = Fraction(7, 10)) -> Da
     Titles with the very same words are stood in for by one of them, so that no number of copies
     produces pairs.
     """
-    titles = _word_sets(distinct_titles(feed)).withColumn("tokens", F.sort_array("tokens"))
+    titles = word_sets(distinct_titles(feed)).withColumn("tokens", F.sort_array("tokens"))
     sizes = F.filter("tokens", lambda word: word.rlike(r"\d"))
     titles = titles.withColumn("block", F.concat_ws(" ", "block", sizes))
     titles = titles.withColumnRenamed("id", KEY).withColumn("id", _digest(F.array_prepend("tokens", F.col("block"))))
@@ -75,7 +75,7 @@ def one_to_one_matches(feed: DataFrame, threshold: Fraction = Fraction(3, 5)) ->
     """
     titles = distinct_titles(feed)
     equal = titles.where(F.col("in_01") & F.col("in_02")).select("id", "id", F.lit(1.0))
-    candidates = similar_sets(_word_sets(titles.where(F.col("in_01") != F.col("in_02"))), threshold, across="in_01")
+    candidates = similar_sets(word_sets(titles.where(F.col("in_01") != F.col("in_02"))), threshold, across="in_01")
     similar = greedy_matching(candidates, [-F.col("similarity"), "id_a", "id_b"]).select("id_a", "id_b", "similarity")
     return similar.union(equal).toDF("key_01", "key_02", "similarity")
 
@@ -89,7 +89,8 @@ def nearest_names(feed: DataFrame, threshold: float = 0.7) -> DataFrame:
     return nearest_sets(sets, threshold).toDF("key_01", "key_02", "similarity")
 
 
-def _word_sets(titles: DataFrame) -> DataFrame:
+def word_sets(titles: DataFrame) -> DataFrame:
+    """Add what a similarity join needs of a `text`: its brand as `block` and its distinct words as `tokens`."""
     return titles.withColumns({"block": names.first_word("text"), "tokens": F.array_distinct(names.words("text"))})
 
 
