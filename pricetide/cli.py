@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from pricetide.plans.exports import batches
-from pricetide.plans.lake.history import delta_to_csv
+from pricetide.plans.lake.history import delta_to_csv, row_changes
 from pricetide.plans.landing import inspection, readers
 from pricetide.plans.loading import daily, merges, routine
 from pricetide.plans.loading.catch_up import catch_up
@@ -22,7 +22,7 @@ from pricetide.schemas import FEED, KEY, LISTING
 from pricetide.session import build_session
 from pricetide.sources import landing
 from pricetide.sources.csv_files import csv_scan_typed
-from pricetide.sources.lake import UnreadableLake
+from pricetide.sources.lake import VERSION, Lake, UnreadableLake
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import clean_up
 from pricetide.streaming import ingest, listings, monitors
@@ -57,6 +57,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     session = spark or build_session(arguments.master)
     try:
         return 0 if arguments.run(session, arguments) else 1
+    except (FileNotFoundError, UnreadableLake) as refusal:
+        log.error("%s", refusal)
+        return 1
     finally:
         if spark is None:
             clean_up(session)
@@ -65,15 +68,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Load one day's drop into the price table."""
     job = routine.load_and_check if args.check else daily.price_load
-    latest_by = LISTING if args.keep_every_shop else [KEY]
-    table = Table(spark, args.table)
-    report = job(spark, args.drops, table, args.date, full_refresh=args.full_refresh, latest_by=latest_by, dedup=args.dedup)
+    report = job(
+        spark,
+        args.drops,
+        Table(spark, args.table),
+        args.date,
+        full_refresh=args.full_refresh,
+        latest_by=LISTING if args.keep_every_shop else [KEY],
+        dedup=args.dedup,
+        split_files=args.split_files,
+    )
     return report.succeeded
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> bool:
     """Load all drops that are waiting, in order."""
-    return not catch_up(spark, args.drops, Table(spark, args.table), args.days_per_commit)
+    return not catch_up(spark, args.drops, Table(spark, args.table), args.days_per_commit, args.split_files)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
@@ -110,11 +120,13 @@ def _dedup_split(spark: SparkSession, args: Namespace) -> bool:
 
 def _export_lake(spark: SparkSession, args: Namespace) -> bool:
     """Export a snapshot of a Delta-format table as CSV."""
-    try:
-        print(*delta_to_csv(spark, args.lake, args.out, args.version).folders(), sep="\n")
-    except UnreadableLake as refusal:
-        log.error("The lake was not exported: %s", refusal)
-        return False
+    print(*delta_to_csv(spark, args.lake, args.out, args.version).folders(), sep="\n")
+    return True
+
+
+def _lake_changes(spark: SparkSession, args: Namespace) -> bool:
+    """Store the rows that each version of a Delta-format table inserted and deleted."""
+    Table(spark, args.out, partition_by=VERSION).replace(row_changes(Lake.from_folder(spark, args.lake)))
     return True
 
 
@@ -172,7 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--dedup", action="store_true", help="keep one row per listing when building the table")
     load.add_argument("--keep-every-shop", action="store_true", help="update all shops' prices of a product")
     load.add_argument("--check", action="store_true", help="validate the table afterwards")
-    command("catch-up", _catch_up, "drops", "table").add_argument("--days-per-commit", type=int, default=31)
+    resume = command("catch-up", _catch_up, "drops", "table")
+    resume.add_argument("--days-per-commit", type=int, default=31, help="how many days to publish at once")
+    for loader in (load, resume):
+        loader.add_argument("--split-files", action="store_true", help="for huge files without breaks in titles")
     command("backfill", _backfill, "drops", "table")
     command("check", _check, "table")
     command("repair", _repair, "table", "out")
@@ -181,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         split.add_argument("paths", nargs="+", help="CSV files, folders of them, or earlier exports")
         split.add_argument("--stamp", action="append", help="exact stamp of a batch to write; all by default")
     command("export-lake", _export_lake, "lake", "out").add_argument("--version", type=int, help="latest by default")
+    command("lake-changes", _lake_changes, "lake", "out")
     command("audit-uploads", _audit_uploads, "uploads", "out")
     command("load-uploads", _load_uploads, "uploads", "out")
 

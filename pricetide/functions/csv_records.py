@@ -1,6 +1,6 @@
 """Strict reading of single CSV lines.
 
-Spark's CSV parser repairs stray and unclosed quotes silently. Jobs that must judge every line of a
+Spark's CSV parser repairs stray and unclosed quotes silently. Jobs that must check every line of a
 hand-made upload use these expressions instead.
 """
 

@@ -97,8 +97,8 @@ def _word_profiles(products: DataFrame, uses: DataFrame, vocabulary_size: int) -
     """The commonest concentrated words with their number of brands per size slot, strongest first."""
     total = F.sum("brands")
     concentration = F.sum(F.col("brands") * (F.col("brands") - 1)) / (total * (total - 1) + DAMPING)
-    catalog = products.dropna(subset="slot").groupBy("slot").agg(F.count_distinct("brand").cast("double").alias("brands"))
-    baseline = catalog.agg(concentration).scalar()
+    sizes = products.dropna(subset="slot").groupBy("slot")
+    baseline = sizes.agg(F.count_distinct("brand").cast("double").alias("brands")).agg(concentration).scalar()
 
     cells = (
         uses.dropna(subset="slot")

@@ -92,7 +92,8 @@ def letter_pairs(text: Column | str) -> Column:
 
 
 def _filler(pairs: DataFrame) -> DataFrame:
-    terms = pairs.withColumn("shared", F.array_intersect("a", "b")).withColumn("term", F.explode(F.array_union("a", "b")))
+    pairs = pairs.withColumn("shared", F.array_intersect("a", "b"))
+    terms = pairs.withColumn("term", F.explode(F.array_union("a", "b")))
     one_sided = F.count_if(F.col("are_alike") & ~F.array_contains("shared", F.col("term")))
     judged = terms.groupBy("term").agg((one_sided >= F.greatest(FILLER_SHARE * F.count("*"), F.lit(2))).alias("filler"))
     is_size = F.col("term").contains(" ")
@@ -119,8 +120,10 @@ def _associate(examples: DataFrame, min_share: float) -> DataFrame:
     sources = examples.select(F.explode("source").alias("term"), "target")
     together = sources.select("term", F.explode("target").alias("item")).groupBy("term", "item").count()
     term_counts = sources.groupBy("term").agg(F.count("*").alias("term_count"))
-    item_counts = examples.select(F.explode("target").alias("item")).groupBy("item").agg(F.count("*").alias("item_count"))
+    items = examples.select(F.explode("target").alias("item"))
+    item_counts = items.groupBy("item").agg(F.count("*").alias("item_count"))
     frequent = together.join(term_counts, "term").where(F.col("count") >= min_share * F.col("term_count"))
     dice = 2 * F.col("count") / (F.col("term_count") + F.col("item_count"))
     scored = frequent.join(item_counts, "item").withColumn("best", F.max(dice).over(Window.partitionBy("term")))
-    return scored.where(dice > F.col("best") / 2).groupBy("term").agg(F.sort_array(F.collect_list("item")).alias("meaning"))
+    kept = scored.where(dice > F.col("best") / 2)
+    return kept.groupBy("term").agg(F.sort_array(F.collect_list("item")).alias("meaning"))

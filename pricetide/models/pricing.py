@@ -72,7 +72,9 @@ def predict_changes(feed: DataFrame, learn_before: date) -> DataFrame:
     )
     days = materialize(daily.select(*LISTING, PRICE_DAY, "changed", feature_array(_history_features())))
     training = days.where(F.date_add(PRICE_DAY, 1) < learn_before).withColumnRenamed("changed", "label").dropna()
-    forest = RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=40, featureSubsetStrategy="0.6", seed=1)
+    forest = RandomForestClassifier(
+        numTrees=12, maxDepth=7, minInstancesPerNode=40, featureSubsetStrategy="0.6", seed=1
+    )
     scored = with_probability(forest, training, days.where(F.col(PRICE_DAY) >= learn_before), "change_probability")
     return scored.drop("features")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.skew import join_lookup
 from pricetide.sinks.csv_files import csv_export
-from pricetide.sources.lake import DATA_FILE, VERSION, Lake, delta_scan, file_actions, last_actions
+from pricetide.sources.lake import DATA_FILE, VERSION, Lake, delta_scan, last_actions
 from pricetide.storage.table import Table
 
 
@@ -54,12 +54,11 @@ def _file_transitions(lake: Lake) -> DataFrame:
 
     An action logged under a version that was never committed shows with the next commit.
     """
-    actions = file_actions(lake.log)
     committed = lake.commits.select(VERSION, F.col(VERSION).alias("commit"))
-    versions = actions.select(VERSION).distinct().join(committed, VERSION, "full")
+    versions = lake.actions.select(VERSION).distinct().join(committed, VERSION, "full")
     next_commits = versions.withColumn("commit", F.min("commit").over(Window.orderBy(F.desc(VERSION)))).dropna()
 
-    states = last_actions(actions.join(next_commits, VERSION), "commit")
+    states = last_actions(lake.actions.join(next_commits, VERSION), "commit")
     was_live = F.lag("is_add", default=False).over(Window.partitionBy(DATA_FILE).orderBy("commit"))
     sign = F.col("is_add").cast("int") - was_live.cast("int")
     return states.select(DATA_FILE, F.col("commit").alias(VERSION), sign.alias("sign")).where(F.col("sign") != 0)

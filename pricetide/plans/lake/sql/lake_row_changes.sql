@@ -8,7 +8,8 @@ live AS (
     HAVING first(is_add ORDER BY a.commit_version DESC, is_add DESC)
 ),
 snapshots AS (
-    SELECT step, product_name, sale_price, ingest_timestamp_utc, ecommerce_name FROM live JOIN lake_rows USING (data_file)
+    SELECT step, product_name, sale_price, ingest_timestamp_utc, ecommerce_name
+    FROM live JOIN lake_rows USING (data_file)
 ),
 previous AS (SELECT * REPLACE (step + 1 AS step) FROM snapshots),
 inserted AS (SELECT * FROM snapshots EXCEPT ALL SELECT * FROM previous),

@@ -7,6 +7,7 @@ reduced side by side, and merged together.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -19,33 +20,38 @@ from pricetide.plans.cleaning import clean_prices
 from pricetide.plans.loading import daily
 from pricetide.plans.loading.drops import DropProfile, inspect_drops, read_drops
 from pricetide.schemas import CLEAN, INGEST_DATE, KEY, LISTING, SHOP, TIME
-from pricetide.sources.csv_files import delivered_days
+from pricetide.sources.csv_files import SPLIT_FILES, delivered_days
 from pricetide.storage.table import Table
 
+log = logging.getLogger(__name__)
 
-def catch_up(spark: SparkSession, root: str, target: Table, days_per_commit: int = 31) -> list[daily.LoadReport]:
+
+def catch_up(
+    spark: SparkSession, root: str, target: Table, days_per_commit: int = 31, split_files: bool = False
+) -> list[daily.LoadReport]:
     """Load, in order, every drop after the last day that the table has; return the days it had to skip.
 
     Progress is published together with the rows every `days_per_commit` days, so a restart resumes
-    after the last published day.
+    after the last published day. `split_files` is as for the daily load.
     """
     done = target.current().notes.get(daily.LOADED_THROUGH, "")
     waiting = [day for day in delivered_days(spark, root) if day.isoformat() > done]
     skipped = []
     while waiting and not target.exists():
-        first_load = daily.price_load(spark, root, target, waiting.pop(0))
+        first_load = daily.price_load(spark, root, target, waiting.pop(0), split_files=split_files)
         if not first_load.succeeded:
             skipped.append(first_load)
+    options = SPLIT_FILES if split_files else {}
     for start in range(0, len(waiting), days_per_commit):
-        skipped += _load_days(spark, root, target, waiting[start : start + days_per_commit])
+        skipped += _load_days(root, target, waiting[start : start + days_per_commit], **options)
     return skipped
 
 
-def _load_days(spark: SparkSession, root: str, target: Table, days: Sequence[date]) -> list[daily.LoadReport]:
-    profiles = inspect_drops(spark, root, days)
-    marks = _marks(target.read(), {day: profile for day, profile in profiles.items() if not profile.defect})
+def _load_days(root: str, target: Table, days: Sequence[date], **options) -> list[daily.LoadReport]:
+    profiles = inspect_drops(target.spark, root, days, **options)
+    marks = _marks(target, {day: profile for day, profile in profiles.items() if not profile.defect})
     if marks:
-        rows = clean_prices(read_drops(spark, root, list(marks)), keep=[INGEST_DATE])
+        rows = clean_prices(read_drops(target.spark, root, list(marks), **options), keep=[INGEST_DATE])
         daily.upsert_listings(target, _net_changes(rows, marks), **daily.progress(target, max(marks)))
     return [
         daily.reported(daily.LoadReport(day, daily.REFUSED, profile.rows, reason=profile.defect))
@@ -54,12 +60,15 @@ def _load_days(spark: SparkSession, root: str, target: Table, days: Sequence[dat
     ]
 
 
-def _marks(stored: DataFrame, profiles: Mapping[date, DropProfile]) -> dict[date, int]:
+def _marks(target: Table, profiles: Mapping[date, DropProfile]) -> dict[date, int]:
     """The high-water mark, in microseconds, met by each day that has anything to load."""
-    mark = high_water_mark(stored, TIME).select(F.unix_micros("high_water_mark")).first()[0]
+    mark = high_water_mark(target.read(), TIME).select(F.unix_micros("high_water_mark")).first()[0]
+    if mark is None:
+        log.warning(daily.NO_MARK, target.name)
+        return {}
     marks = {}
     for day, profile in sorted(profiles.items()):
-        if mark is not None and profile.newest_micros is not None and profile.newest_micros > mark:
+        if profile.newest_micros is not None and profile.newest_micros > mark:
             marks[day], mark = mark, profile.newest_micros
     return marks
 

@@ -21,7 +21,7 @@ from pricetide.plans.cleaning import clean_prices
 from pricetide.plans.loading.drops import inspect_drops
 from pricetide.schemas import KEY, LISTING, NAME, PRICE, SHOP, TIME
 from pricetide.sinks.catalog import table_materialize
-from pricetide.sources.csv_files import day_folder, external_table, has_drop
+from pricetide.sources.csv_files import SPLIT_FILES, day_folder, external_table, has_drop
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import materialize, scratch_folder
 
@@ -31,6 +31,7 @@ EXTERNAL_TABLE = "daily_price_drop"
 LOADED_THROUGH = "loaded_through"
 
 FULL, INCREMENTAL, MISSING, REFUSED = "full", "incremental", "missing", "refused"
+NO_MARK = "%s has no time to compare with, so nothing loads until a full refresh"
 
 # A whole crawl shares one time, so ties are the rule. Breaking them makes every run repeatable.
 TIE_BREAK = (SHOP, PRICE, NAME)
@@ -61,30 +62,33 @@ def price_load(
     run_started_at: datetime | None = None,
     latest_by: Sequence[str] = (KEY,),
     dedup: bool = False,
+    split_files: bool = False,
 ) -> LoadReport:
     """Load `root/ingest_date=<day>/*.csv` into `target`; the day defaults to the run's UTC start day.
 
     The table is rebuilt from that day if it does not exist or `full_refresh` is set, and updated
     incrementally otherwise. `dedup` makes a rebuild keep one row per listing. Adding the shop to
-    `latest_by` makes an incremental load keep every shop's price.
+    `latest_by` makes an incremental load keep every shop's price. `split_files` lets many tasks share
+    a large file, but refuses titles with line breaks.
     """
+    options = SPLIT_FILES if split_files else {}
     started = (run_started_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     day = ingest_date or started.date()
     if not has_drop(spark, root, day):
         return reported(LoadReport(day, MISSING, reason=f"no CSV files in {day_folder(root, day)}"))
     try:
-        drop = external_table(spark, EXTERNAL_TABLE, day_folder(root, day), run_started_at=started)
-        profile = inspect_drops(spark, root, [day])[day]
+        drop = external_table(spark, EXTERNAL_TABLE, day_folder(root, day), run_started_at=started, **options)
+        profile = inspect_drops(spark, root, [day], **options)[day]
         if profile.defect:
             return reported(LoadReport(day, REFUSED, profile.rows, reason=profile.defect))
         rows = clean_prices(drop)
         if full_refresh or not target.exists():
             rows = latest_per_key(rows, LISTING, TIME, TIE_BREAK) if dedup else rows
             stored = table_materialize(rows, target, **{LOADED_THROUGH: day.isoformat()})
-            return reported(LoadReport(day, FULL, profile.rows, stored.count() if dedup else profile.rows))
+            return reported(LoadReport(day, FULL, profile.rows, stored.count()))
         kept = upsert_listings(target, new_prices(rows, target.read(), latest_by), **progress(target, day))
         if not kept and target.read().dropna(subset=TIME).isEmpty():
-            log.warning("%s has no time to compare with, so nothing loads until a full refresh", target.name)
+            log.warning(NO_MARK, target.name)
         return reported(LoadReport(day, INCREMENTAL, profile.rows, kept))
     except BaseException:
         log.error("The load of %s into %s stopped; it is safe to run it again", day, target.path)
@@ -129,7 +133,7 @@ def progress(target: Table, day: date) -> dict[str, str]:
 def reported(report: LoadReport) -> LoadReport:
     """Log an outcome, as an error if the day was not loaded, and pass it on."""
     if report.succeeded:
-        log.info("%s load of %s kept %d of %d rows", report.status, report.load_date, report.rows_loaded, report.rows_read)
+        log.info("%s: %s load of %d of %d rows", report.load_date, report.status, report.rows_loaded, report.rows_read)
     else:
         log.error("The drop of %s is %s: %s", report.load_date, report.status, report.reason)
     return report

@@ -42,10 +42,10 @@ def read_drops(spark: SparkSession, root: str, days: Sequence[date], schema: Str
     return csv_scan_typed(spark, [day_folder(root, day) for day in days], schema, basePath=root, **options)
 
 
-def inspect_drops(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, DropProfile]:
+def inspect_drops(spark: SparkSession, root: str, days: Sequence[date], **options) -> dict[date, DropProfile]:
     """Profile the given days in one scan. Counting the prices makes Spark parse, and so check, them."""
     schema = StructType([*FEED, StructField(_MALFORMED, StringType())])
-    rows = read_drops(spark, root, days, schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED)
+    rows = read_drops(spark, root, days, schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED, **options)
     time = try_parse_timestamp(STAMP)
     per_day = rows.groupBy(INGEST_DATE).agg(
         F.count("*"), F.count(PRICE), F.count(_MALFORMED), F.count(STAMP) - F.count(time), F.unix_micros(F.max(time))

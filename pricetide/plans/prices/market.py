@@ -39,7 +39,7 @@ def assortment_churn(feed: DataFrame) -> DataFrame:
 def brand_rollup(feed: DataFrame) -> DataFrame:
     """Current price levels by brand and shop, by brand, by shop and overall, with exact medians."""
     listings = series.offers(feed).groupBy(KEY_TEXT, SHOP).agg(series.closing_price().alias(PRICE))
-    current = materialize(listings.select(text_key(KEY_TEXT).alias(KEY), first_word(KEY_TEXT).alias("brand"), SHOP, PRICE))
+    current = materialize(listings.withColumns({KEY: text_key(KEY_TEXT), "brand": first_word(KEY_TEXT)}).drop(KEY_TEXT))
     groups = [
         F.struct(
             F.lit(level).alias("group_level"),

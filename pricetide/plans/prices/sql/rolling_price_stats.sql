@@ -9,5 +9,6 @@ SELECT
     avg(p.price) AS prior_mean,
     coalesce(d.price < min(p.price), false) AS is_new_low
 FROM daily_prices d
-LEFT JOIN daily_prices p ON p.name_key = d.name_key AND p.shop = d.shop AND p.seen_on BETWEEN d.seen_on - 7 AND d.seen_on - 1
+LEFT JOIN daily_prices p
+    ON p.name_key = d.name_key AND p.shop = d.shop AND p.seen_on BETWEEN d.seen_on - 7 AND d.seen_on - 1
 GROUP BY d.name_key, d.shop, d.seen_on, d.price

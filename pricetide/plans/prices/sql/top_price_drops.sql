@@ -1,7 +1,9 @@
 SELECT
     d.shop AS ecommerce_name,
     d.seen_on AS price_day,
-    CAST(row_number() OVER (PARTITION BY d.shop, d.seen_on ORDER BY d.price / p.price, d.name_key) AS INTEGER) AS drop_rank,
+    CAST(row_number() OVER (
+        PARTITION BY d.shop, d.seen_on ORDER BY d.price / p.price, d.name_key
+    ) AS INTEGER) AS drop_rank,
     d.name_key AS product_name_sha256,
     p.price AS previous_price,
     d.price AS sale_price,

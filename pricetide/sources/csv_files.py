@@ -33,8 +33,13 @@ READ_OPTIONS = {
     # With the default, a quoted empty field would be read as null too.
     "nullValue": "<null:0f6c1d7e-unquoted-empty-field>",
     "mode": "FAILFAST",
+    # Lines with too few or too many fields would go unnoticed whenever only some columns are read.
+    "columnPruning": "false",
 }
 
+# For feeds whose titles never hold line breaks: a large file is then read by many tasks.
+SPLIT_FILES = {"multiLine": "false"}
+
 
 def csv_scan_typed(spark: SparkSession, paths: str | Sequence[str], schema: StructType = RAW, **options) -> DataFrame:
     """Read `*.csv` files by position, skipping each header. A malformed value that is read fails the query."""
@@ -65,7 +70,12 @@ def daily_partition_scan(
 
 
 def external_table(
-    spark: SparkSession, name: str, path: str, schema: StructType = RAW, run_started_at: datetime | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType = RAW,
+    run_started_at: datetime | None = None,
+    **options,
 ) -> DataFrame:
     """Create or replace the catalog table `name` over a folder's CSV files, and return its rows.
 
@@ -78,7 +88,9 @@ def external_table(
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     started = run_started_at or datetime.now(timezone.utc)
     description = f"CSV drop read by the run that started at {started.isoformat()}"
-    return spark.catalog.createTable(name, path, "csv", schema, description, **READ_OPTIONS)
+    # The catalog would look for a relative path in its warehouse folder, and find an empty table.
+    location = files.qualified(spark, path)
+    return spark.catalog.createTable(name, location, "csv", schema, description, **{**READ_OPTIONS, **options})
 
 
 def day_folder(root: str, day: date) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.functions.paths import relative_path
-from pricetide.operators.relational import union_batches
+from pricetide.operators.relational import first_per_key, union_batches
 from pricetide.operators.skew import join_lookup
 from pricetide.session import bundled_listing, small_frame
 from pricetide.sources.dataset import read_table
@@ -29,13 +29,14 @@ DATA_FILE = "data_file"
 # Later protocols add column mapping and deletion vectors, which change what a data file means.
 MAX_READER_VERSION = 1
 
-# Up to this many live files are named to the scan. Beyond it, the folder is scanned and joined to the log.
+# Up to this many files are named to the scan. Beyond it, the folder is scanned and joined to the log.
 MAX_NAMED_FILES = 200_000
 
 _FILE_ACTIONS = "add struct<path: string, partitionValues: map<string, string>>, remove struct<path: string>"
 _LOG = (
     f"{_FILE_ACTIONS}, protocol struct<minReaderVersion: int>, "
-    "metaData struct<schemaString: string, partitionColumns: array<string>>"
+    "metaData struct<schemaString: string, partitionColumns: array<string>>, "
+    "commitInfo struct<timestamp: bigint, operation: string>"
 )
 
 
@@ -45,20 +46,38 @@ class UnreadableLake(ValueError):
 
 @dataclass(frozen=True)
 class Lake:
-    """The lake's whole history as tables: its commits, its log lines, and the rows of every data file."""
+    """The lake's history as tables.
+
+    `commits` has a `commit_version`, `committed_at` and `operation`; `actions` is as `file_actions`
+    gives them; and `rows` holds the rows of every `data_file`, live or not.
+    """
 
     commits: DataFrame
-    log: DataFrame
+    actions: DataFrame
     rows: DataFrame
 
     @classmethod
     def from_dataset(cls, spark: SparkSession, data_dir: str) -> Lake:
-        return cls(*(read_table(spark, data_dir, name) for name in ("lake_commits", "lake_actions", "lake_rows")))
+        commits, log, rows = (read_table(spark, data_dir, f"lake_{name}") for name in ("commits", "actions", "rows"))
+        return cls(commits, file_actions(log), rows)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, path: str) -> Lake:
+        """The history of a Delta-format folder, which must still have all its commits and data files."""
+        log = _read_log(spark, path, use_checkpoints=False)
+        commits = log.groupBy(VERSION).agg(
+            F.timestamp_millis(F.max("commitInfo.timestamp")).alias("committed_at"),
+            F.max("commitInfo.operation").alias("operation"),
+        )
+        actions = _adds_and_removes(log)
+        rows = _read_data(path, log, actions.where("is_add"), MAX_NAMED_FILES, with_file=True)
+        plain_name = relative_path(DATA_FILE, files.absolute_path(spark, path))
+        return cls(commits, actions.select(VERSION, plain_name.alias(DATA_FILE), "is_add"), rows)
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The rows of the files that are live at `version`, by default after the whole log."""
-        log = self.log if version is None else self.log.where(F.col(VERSION) <= version)
-        live = last_actions(file_actions(log)).where("is_add").select(DATA_FILE)
+        actions = self.actions if version is None else self.actions.where(F.col(VERSION) <= version)
+        live = last_actions(actions).where("is_add").select(DATA_FILE)
         return join_lookup(self.rows, live, [DATA_FILE], "left_semi").drop(DATA_FILE)
 
 
@@ -69,50 +88,59 @@ def file_actions(log: DataFrame) -> DataFrame:
 
 
 def last_actions(actions: DataFrame, *by: str) -> DataFrame:
-    """Per file and `by`, whether the action of the highest version is an add. An add wins within a version."""
-    is_add = F.max_by("is_add", 2 * F.col(VERSION) + F.col("is_add").cast("int"))
-    return actions.groupBy(DATA_FILE, *by).agg(is_add.alias("is_add"))
+    """Per file and `by`, the action of the highest version. An add wins within a version."""
+    return first_per_key(actions, [DATA_FILE, *by], -F.col(VERSION), ~F.col("is_add"))
 
 
 def delta_scan(
     spark: SparkSession, path: str, version: int | None = None, max_named_files: int = MAX_NAMED_FILES
 ) -> DataFrame:
     """The rows of a Delta-format folder at `version`, by default the latest, with its logged schema."""
-    log = _read_log(spark, f"{path}/_delta_log", version)
-    reader_version, metadata = log.agg(_last_stated("protocol.minReaderVersion"), _last_stated("metaData")).first()
-    if (reader_version or 1) > MAX_READER_VERSION:
-        raise UnreadableLake(f"{path} needs reader protocol {reader_version}")
-    if metadata is None:
-        raise UnreadableLake(f"The log of {path} states no schema")
-    schema = StructType.fromJson(json.loads(metadata.schemaString))
-    partition_columns = metadata.partitionColumns or []
-    stored_columns = StructType([column for column in schema if column.name not in partition_columns])
-    reader = spark.read.schema(stored_columns).option("recursiveFileLookup", "true")
-
-    actions = _adds_and_removes(log)
-    live = last_actions(actions).where("is_add").select(DATA_FILE)
-    named = [_location(path, row[DATA_FILE]) for row in live.take(max_named_files + 1)]
+    log = _read_log(spark, path, version)
+    return _read_data(path, log, last_actions(_adds_and_removes(log)).where("is_add"), max_named_files)
+
+
+def _read_data(path: str, log: DataFrame, adds: DataFrame, max_named_files: int, with_file: bool = False) -> DataFrame:
+    """The rows of the files that `adds` name, with their logged partition values and, if asked, their file."""
+    spark = log.sparkSession
+    schema, partition_columns = _logged_schema(path, log)
+    columns = [DATA_FILE, *schema.names] if with_file else schema.names
+    adds = adds.dropDuplicates([DATA_FILE])
+    named = [_location(path, name) for (name,) in adds.select(DATA_FILE).take(max_named_files + 1)]
     if not named:
-        return small_frame(spark, [], schema)
+        return small_frame(spark, [], schema).withColumn(DATA_FILE, F.lit("")).select(*columns)
+
     all_named = len(named) <= max_named_files
+    reader = spark.read.schema(StructType([column for column in schema if column.name not in partition_columns]))
     with bundled_listing(spark):
-        rows = reader.parquet(*named) if all_named else reader.parquet(path)
-    if all_named and not partition_columns:
+        rows = reader.parquet(*(named if all_named else [path]), recursiveFileLookup=True)
+    if all_named and not partition_columns and not with_file:
         return rows
 
     root = files.absolute_path(spark, path)
-    added = actions.where("is_add").join(live, DATA_FILE, "left_semi").dropDuplicates([DATA_FILE])
-    added = added.select(relative_path(DATA_FILE, root).alias("_file"), F.col("partition_values").alias("_values"))
-    rows = join_lookup(rows.withColumn("_file", relative_path("_metadata.file_path", root)), added, ["_file"])
-    logged = {name: F.nullif(F.col("_values")[name], F.lit("")).cast(schema[name].dataType) for name in partition_columns}
-    return rows.withColumns(logged).select(*schema.names)
+    rows = rows.withColumn(DATA_FILE, relative_path("_metadata.file_path", root))
+    adds = adds.select(relative_path(DATA_FILE, root).alias(DATA_FILE), "partition_values")
+    values = {name: F.nullif(F.col("partition_values")[name], F.lit("")) for name in partition_columns}
+    typed_values = {name: value.cast(schema[name].dataType) for name, value in values.items()}
+    return join_lookup(rows, adds, [DATA_FILE]).withColumns(typed_values).select(*columns)
+
+
+def _logged_schema(path: str, log: DataFrame) -> tuple[StructType, list[str]]:
+    """The latest schema and partition columns, provided that the latest protocol can be read."""
+    reader_version, metadata = log.agg(_last_stated("protocol.minReaderVersion"), _last_stated("metaData")).first()
+    if (reader_version or 1) > MAX_READER_VERSION:
+        raise UnreadableLake(f"{path} needs reader protocol {reader_version}")
+    if metadata is None:
+        raise UnreadableLake(f"The log of {path} states no schema")
+    return StructType.fromJson(json.loads(metadata.schemaString)), metadata.partitionColumns or []
 
 
-def _read_log(spark: SparkSession, folder: str, version: int | None) -> DataFrame:
+def _read_log(spark: SparkSession, path: str, version: int | None = None, use_checkpoints: bool = True) -> DataFrame:
     """The newest complete checkpoint up to `version` and the commits after it."""
+    folder = f"{path}/_delta_log"
     names = files.list_names(spark, folder)
     commits = {int(name[:20]): name for name in names if re.fullmatch(r"\d{20}\.json", name)}
-    checkpoints = _complete_checkpoints(names)
+    checkpoints = _complete_checkpoints(names) if use_checkpoints else {}
     if version is None:
         version = max([*commits, *checkpoints], default=0)
     start = max((number for number in checkpoints if number <= version), default=-1)

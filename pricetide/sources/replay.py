@@ -16,7 +16,7 @@ from pricetide.functions.csv_records import BYTE_ORDER_MARK
 from pricetide.schemas import FEED, INGEST_DATE
 from pricetide.session import bundled_listing
 from pricetide.sinks.csv_files import WRITE_OPTIONS
-from pricetide.sources.lake import DATA_FILE, VERSION, Lake, file_actions
+from pricetide.sources.lake import DATA_FILE, VERSION, Lake
 from pricetide.sources.landing import FILE, LINE, LINE_NO, PART
 from pricetide.storage import files
 from pricetide.storage.workspace import scratch_folder
@@ -53,7 +53,7 @@ def write_uploads(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_P
 
 
 def write_lake(lake: Lake, path: str) -> None:
-    """Write a lake as a Delta-format folder, with its versions counted from 0.
+    """Write an archived lake as a Delta-format folder, with its versions counted from 0.
 
     An archived data file becomes one or more Parquet files, and its log actions are repeated for each.
     """
@@ -66,7 +66,7 @@ def write_lake(lake: Lake, path: str) -> None:
     first_version = lake.commits.agg(F.min(VERSION)).first()[0] or 0
     first_schema = F.when(F.col(VERSION) == first_version, lake.rows.drop(DATA_FILE).schema.json())
     commits = lake.commits.withColumn("schema_json", F.coalesce("schema_json", first_schema))
-    actions = file_actions(lake.log).join(commits.select(VERSION, "committed_at"), VERSION).join(parts, DATA_FILE)
+    actions = lake.actions.join(commits.select(VERSION, "committed_at"), VERSION).join(parts, DATA_FILE)
     lines = _commit_lines(commits).unionByName(_action_lines(actions))
 
     # The format asks for one file per version, under a name that Spark's writer cannot give it.

@@ -13,11 +13,12 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.operators.relational import union_batches
 from pricetide.plans.cleaning import with_hex_keys
-from pricetide.schemas import INGEST_DATE
+from pricetide.schemas import INGEST_DATE, SHOP, SHOPS
 from pricetide.session import bundled_listing
 from pricetide.sources.dataset import read_feed, read_table
-from pricetide.sources.lake import VERSION, Lake
+from pricetide.sources.lake import VERSION
 from pricetide.sources.landing import FILE, stream_text
 from pricetide.sources.replay import write_daily_drops, write_uploads
 from pricetide.storage.workspace import new_folder, scratch_folder
@@ -44,10 +45,9 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, deliveries: int =
 
 def stream_lake_totals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The lake's totals per batch and shop, kept current through its whole log."""
-    lake = Lake.from_dataset(spark, data_dir)
-    job = LakeTotals(spark, new_folder(spark, "stream"), lake.rows)
+    job = LakeTotals(spark, new_folder(spark, "stream"), read_table(spark, data_dir, "lake_rows"))
     with scratch_folder(spark, "log") as root:
-        for delivery in _deliveries(lake.log, F.col(VERSION), deliveries):
+        for delivery in _deliveries(read_table(spark, data_dir, "lake_actions"), F.col(VERSION), deliveries):
             delivery.write.parquet(root, mode="append")
             job.drain(lake_log_stream(spark, root))
     return job.result()
@@ -79,8 +79,14 @@ def stream_listing_spells(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def stream_undercuts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Every price that is below one the other shop asked in the twelve hours before."""
-    return with_hex_keys(_run_on_feed(Undercuts, spark, data_dir, deliveries))
+    """Every price that is below one the other shop asked in the twelve hours before, from a stream per shop."""
+    job = Undercuts(spark, new_folder(spark, "stream"))
+    with scratch_folder(spark, "drops") as root:
+        for delivery in _deliveries(read_feed(spark, data_dir), F.col(INGEST_DATE), deliveries):
+            for shop in SHOPS:
+                write_daily_drops(delivery.where(F.col(SHOP) == shop), f"{root}/{shop}", "parquet")
+            job.drain(union_batches(feed_stream(spark, f"{root}/{shop}", "parquet") for shop in SHOPS))
+    return with_hex_keys(job.result())
 
 
 def _run_on_feed(

@@ -124,7 +124,8 @@ def _stored_prices(chance: random.Random) -> list[tuple]:
         (plain_key(name), chance.choice([name] * 9 + [None]), *map(chance.choice, (PRICES, SHOPS, times)))
         for name in names
     ]
-    return rows + rows[:6]
+    shops = ["ecommerce_01", "ecommerce_01", "ecommerce_99"]
+    return rows + rows[:6] + [(plain_key("Soap"), "soap", 100.0, shop, times[0]) for shop in shops]
 
 
 def _landing_lines(chance: random.Random) -> list[tuple]:
@@ -148,12 +149,14 @@ def _lake(chance: random.Random, feed: list[tuple]) -> dict[str, list[tuple]]:
         (version, utc("2025-06-01 08:00:00") + timedelta(days=version - 3), chance.choice(["WRITE", None]), None, None)
         for version in range(4, 10)
     ]
-    lines = [json.dumps({kind: {"path": path}}) for kind in ("add", "add", "remove") for path in [*data_files[1:], "gone"]]
+    logged_files = [*data_files[1:], "gone"]
+    lines = [json.dumps({kind: {"path": path}}) for kind in ("add", "add", "remove") for path in logged_files]
     lines += ['{"commitInfo": {}}', '{"add": {"path": null}}', "not json"]
+    archived = feed[:60] + feed[300:330]
     return {
         "lake_commits": [(3, utc("2025-06-01 08:00:00"), "WRITE", 1, RAW.json()), *commits],
         "lake_actions": sorted({(chance.randint(2, 10), chance.choice(lines)) for _ in range(50)}),
-        "lake_rows": [(chance.choice(data_files), *row[:4]) for row in chance.choices(feed[:60] + feed[300:330], k=200)],
+        "lake_rows": [(chance.choice(data_files), *row[:4]) for row in chance.choices(archived, k=200)],
     }
 
 

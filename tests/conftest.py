@@ -7,6 +7,14 @@ from pricetide.storage.workspace import clean_up
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
+# The inputs are tiny, so starting each job quickly matters more than optimized code or rich tracebacks.
+QUICK_START = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +22,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
-            "spark.driver.memory": "2g",
+            **QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

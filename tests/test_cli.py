@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from pricetide.cli import main
@@ -11,13 +13,15 @@ from tests.support import assert_rows, write_drop
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Runs a command line in which `@name` stands for a path in the test's folder."""
+    """Runs a command line in which `@name` stands for a relative path to the test's folder."""
     write_drop(tmp_path / "drops", "2025-03-01", *["Soap,5,2025-03-01 3:03:30,ecommerce_01"] * 2)
-    write_drop(tmp_path / "drops", "2025-03-02", "Soap,6,2025-03-02 3:03:30,ecommerce_01", "Late,7,2025-01-01 0:0:0,ecommerce_02")
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+    second_day = ["Soap,6,2025-03-02 3:03:30,ecommerce_01", "Late,7,2025-01-01 0:0:0,ecommerce_02"]
+    write_drop(tmp_path / "drops", "2025-03-02", *second_day)
+    return lambda line: main([word.replace("@", f"{os.path.relpath(tmp_path)}/") for word in line.split()], spark)
 
 
 def test_the_life_of_a_price_table(spark, run, tmp_path, capsys):
+    assert run("check --table @prices") == 1
     assert run("load --drops @drops --table @prices --date 2020-01-01") == 1
     assert run("load --drops @drops --table @prices --date 2025-03-01 --check") == 1
     assert run("check --table @prices") == 1
@@ -40,6 +44,7 @@ def test_exports_print_their_folders(run, capsys, command):
 def test_lake_export(spark, run, awkward_data, tmp_path):
     write_lake(Lake.from_dataset(spark, awkward_data), str(tmp_path / "lake"))
     assert run("export-lake --lake @lake --out @export --version 1") == 0
+    assert run("lake-changes --lake @lake --out @changes") == 0
     assert run("export-lake --lake @drops --out @export") == 1
 
 

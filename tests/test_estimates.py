@@ -21,7 +21,8 @@ def data_dir(request, awkward_data, tmp_path_factory):
     chance, feed = random.Random(0), []
     for offset in range(4):
         day = date(2025, 6, 7) + timedelta(days=offset)
-        products = [*range(offset * 9000, offset * 9000 + 25000), *(int(chance.paretovariate(0.7)) for _ in range(5000))]
+        popular = [int(chance.paretovariate(0.7)) for _ in range(5000)]
+        products = [*range(offset * 9000, offset * 9000 + 25000), *popular]
         feed += [(f"item {n}", chance.lognormvariate(5, 1), f"{day} 3:00:00", SHOPS[0], day, "f.csv") for n in products]
     return write_dataset(tmp_path_factory.mktemp("many"), price_feed=feed)
 
@@ -49,7 +50,8 @@ def test_distinct_products_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_real_prices_within_half_a_percent_of_their_rank(spark, data_dir):
-    exact = grouped(select(data_dir, f"SELECT shop, ingest_date, price FROM feed WHERE isfinite(price) AND shop IN {SHOPS}"))
+    finite = f"SELECT shop, ingest_date, price FROM feed WHERE isfinite(price) AND shop IN {SHOPS}"
+    exact = grouped(select(data_dir, finite))
     found = rows(queries.approx_price_quantiles(spark, data_dir))
     assert len(found) == 5 * len(exact)
     for shop, day, level, row_count, estimate in found:

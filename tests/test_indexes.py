@@ -30,7 +30,9 @@ def test_fixed_effects_index_equals_the_full_regression(spark, awkward_data, sou
 
 def test_days_that_no_listing_connects_have_no_fixed_effects_index(spark, tmp_path):
     offers = [("a", 1, 10.0), ("a", 2, 20.0), ("b", 2, 5.0), ("b", 4, 10.0), ("c", 3, 7.0), ("c", 5, 7.0)]
-    feed = [(name, price, f"2025-06-0{day} 3:00:00", SHOPS[0], date(2025, 6, 9), "f.csv") for name, day, price in offers]
+    arrival = date(2025, 6, 9), "crawl.csv"
+    feed = [(name, price, f"2025-06-0{day} 3:00:00", SHOPS[0], *arrival) for name, day, price in offers]
     data_dir = write_dataset(tmp_path, price_feed=feed)
-    assert [row[-1] for row in rows(fixed_effects_price_index(spark, data_dir))] == pytest.approx([50, 100, None, 200, None])
-    assert [row[-1] for row in rows(shop_price_index(spark, data_dir))] == pytest.approx([50, 100, 100, 100, 100])
+    fixed, chained = (rows(query(spark, data_dir)) for query in (fixed_effects_price_index, shop_price_index))
+    assert [row[-1] for row in fixed] == pytest.approx([50, 100, None, 200, None])
+    assert [row[-1] for row in chained] == pytest.approx([50, 100, 100, 100, 100])

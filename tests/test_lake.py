@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from pricetide.plans.lake import archive, queries
-from pricetide.plans.lake.history import delta_to_csv
+from pricetide.plans.lake.history import delta_to_csv, row_changes, snapshot_as_of
 from pricetide.sources.dataset import read_feed
 from pricetide.sources.lake import MAX_NAMED_FILES, Lake, UnreadableLake, delta_scan
 from tests.awkward import awkward_tables
@@ -63,6 +63,18 @@ def test_only_live_files_are_read_with_the_logged_schema(spark, lake, max_named_
     assert_rows(delta_scan(spark, str(lake), 0, max_named_files), [("a",), ("b",)])
 
 
+def test_history_of_a_folder(spark, lake):
+    def at(day):
+        return {"commitInfo": {"timestamp": int(utc(day).timestamp() * 1000), "operation": "WRITE"}}
+
+    commit(lake, 0, at("2025-03-01"), metadata("name string"), add("a.parquet"), add("c%20%5B1%5D.parquet"))
+    commit(lake, 1, at("2025-03-03"), remove("c%20%5B1%5D.parquet"), add("b.parquet"))
+    history = Lake.from_folder(spark, str(lake))
+    assert_rows(snapshot_as_of(history, utc("2025-03-02")), [(0, "a"), (0, "c")])
+    changes = [(0, "insert", 1, "a"), (0, "insert", 1, "c"), (1, "insert", 1, "b"), (1, "delete", 1, "c")]
+    assert_rows(row_changes(history), changes)
+
+
 def test_partition_values_come_from_the_log(spark, lake):
     commit(lake, 0, metadata("day int, name string", "day"), add("a.parquet", day="7"), add("b.parquet", day=None))
     assert_rows(delta_scan(spark, str(lake)), [(7, "a"), (None, "b")])

@@ -10,7 +10,7 @@ from pricetide.plans.loading.daily import EXTERNAL_TABLE, price_load, price_load
 from pricetide.plans.loading.routine import load_and_check
 from pricetide.plans.quality.price_table import repair, validate
 from pricetide.schemas import CLEAN, KEY, LISTING, NAME, PRICE, RAW
-from pricetide.session import small_frame
+from pricetide.session import settings, small_frame
 from pricetide.sources.csv_files import daily_partition_scan
 from pricetide.sources.dataset import read_stored_prices, working_copy
 from pricetide.storage.table import Table
@@ -115,6 +115,15 @@ def test_a_bad_day_is_reported_and_changes_nothing(spark, drops, loaded, caplog,
     assert loaded.current() == before
 
 
+def test_split_files_load_the_same_rows_and_still_notice_short_lines(spark, drops, table):
+    write_drop(drops, "2025-03-03", "Balm,1,2025-03-03 3:03:30,ecommerce_01", "Soap,1,2025-03-03 3:03:30")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        skipped = catch_up(spark, str(drops), table, split_files=True)
+        assert spark.table(EXTERNAL_TABLE).rdd.getNumPartitions() > 1
+    assert [report.load_date for report in skipped] == [THIRD]
+    assert_rows(table.read().drop(KEY), AFTER_TWO_DAYS)
+
+
 def test_a_stopped_load_is_reported_and_can_be_repeated(spark, drops, loaded, caplog):
     with failing_publish("prices"):
         price_load(spark, str(drops), loaded, SECOND)

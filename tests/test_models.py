@@ -78,7 +78,8 @@ def test_change_probabilities_beat_the_constant_share(spark):
     assert [row[:4] for row in found] == [row for row in outcomes if row[2] >= date(2025, 6, 22)]
     share = mean(changed for _, _, day, changed in outcomes if day < date(2025, 6, 21) and changed is not None)
     known = [row[3:] for row in found if row[3] is not None]
-    assert mean((p - changed) ** 2 for changed, p in known) < 0.95 * mean((share - changed) ** 2 for changed, _ in known)
+    error = mean((probability - changed) ** 2 for changed, probability in known)
+    assert error < 0.95 * mean((share - changed) ** 2 for changed, _ in known)
 
 
 def test_price_models_do_not_look_ahead(spark):
@@ -158,11 +159,13 @@ def test_links_agree_with_verdicts_that_were_held_out(spark):
         a, b = (set(re.findall(r"[a-z]+|[\d.]+", name.lower())) for name in (linked, confirmed))
         return a <= b or b <= a
 
-    verdicts = [linked is not None and agree(linked, name) for linked, name in rows(judged.select("linked_name", "name_02"))]
+    pairs = rows(judged.select("linked_name", "name_02"))
+    verdicts = [linked is not None and agree(linked, confirmed) for linked, confirmed in pairs]
     assert len(verdicts) > 100 and mean(verdicts) > 0.9
 
 
 def test_every_awkward_thai_title_gets_one_row(spark, awkward_data):
-    expected = f"SELECT DISTINCT raw_name, shop FROM feed WHERE shop IN {SHOPS} AND regexp_matches(raw_name, '\\p{{Thai}}')"
+    is_thai = r"regexp_matches(raw_name, '\p{Thai}')"
+    expected = f"SELECT DISTINCT raw_name, shop FROM feed WHERE shop IN {SHOPS} AND {is_thai}"
     links = queries.thai_english_linking(spark, awkward_data)
     assert_rows(links.select("product_name", "ecommerce_name"), select(awkward_data, expected))

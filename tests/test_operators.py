@@ -47,7 +47,9 @@ def test_merge_equals_sql_merge(spark, target, source):
         for name, content in (("target", target), ("source", source)):
             connection.execute(f"CREATE TABLE {name} (key VARCHAR, value INTEGER)")
             connection.executemany(f"INSERT INTO {name} VALUES (?, ?)", content)
-        connection.execute("MERGE INTO target USING source USING (key) WHEN MATCHED THEN UPDATE WHEN NOT MATCHED THEN INSERT")
+        connection.execute(
+            "MERGE INTO target USING source USING (key) WHEN MATCHED THEN UPDATE WHEN NOT MATCHED THEN INSERT"
+        )
         expected = connection.sql("FROM target").fetchall()
     assert_rows(merge_upsert(pairs(spark, *target), pairs(spark, *source), ["key"]), expected)
 
@@ -66,7 +68,8 @@ def test_latest_per_key_puts_nulls_last_and_nan_after_numbers(spark):
 
 
 def test_dedup_keeps_whole_rows(spark):
-    frame = small_frame(spark, [("a", 2, "x"), ("a", 1, "y"), ("a", None, "w"), ("A", 3, "z")], "k string, n int, s string")
+    rows = [("a", 2, "x"), ("a", 1, "y"), ("a", None, "w"), ("A", 3, "z")]
+    frame = small_frame(spark, rows, "k string, n int, s string")
     assert_rows(relational.dedup_by_key(frame, ["k"], ["n"]), [("a", 1, "y"), ("A", 3, "z")])
     survivors = relational.dedup_by_key(frame, ["k"]).collect()
     assert len(survivors) == 2 and set(survivors) <= set(frame.collect())
@@ -85,7 +88,8 @@ def test_preview_without_an_order_is_a_plain_limit(spark):
 
 def test_range_check_finds_nan_although_file_statistics_hide_it(spark, tmp_path):
     stored = [(None, None, price, None, None) for price in (0.0, NAN, 10000.0, None)]
-    assert_rows(check_price_range(spark, write_dataset(tmp_path, stored_prices=stored)), [(None, None, NAN, None, None)])
+    data_dir = write_dataset(tmp_path, stored_prices=stored)
+    assert_rows(check_price_range(spark, data_dir), [(None, None, NAN, None, None)])
 
 
 def test_suite_runs_checks_that_cannot_share_a_scan(spark):
@@ -103,7 +107,11 @@ def test_suite_runs_checks_that_cannot_share_a_scan(spark):
 
 def test_exact_median_equals_sorting(spark):
     chance = random.Random(0)
-    draws = [lambda: chance.choice([1.0, 2.0, 900.0]), lambda: 100 + chance.random() / 50, lambda: chance.uniform(-9, 9)]
+    draws = [
+        lambda: chance.choice([1.0, 2.0, 900.0]),
+        lambda: 100 + chance.random() / 50,
+        lambda: chance.uniform(-9, 9),
+    ]
     groups = {key: [draws[key % 3]() for _ in range(key // 3 + 1)] for key in range(60)}
     frame = small_frame(spark, [(key, value) for key in groups for value in groups[key]], "key int, value double")
     expected = [(key, statistics.median(values)) for key, values in groups.items()]

@@ -74,9 +74,8 @@ def test_each_task_keeps_only_its_own_top_drops(spark):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
-    return spark.range(90_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.md5(F.col("id").cast("string")).alias("value")
-    )
+    rows = spark.range(90_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
 
 
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, skewed):

@@ -63,7 +63,8 @@ def walk(candidates):
 @pytest.mark.parametrize("threshold", [Fraction(11, 20), Fraction(3, 5), Fraction(7, 10), Fraction(1)])
 def test_similar_sets_finds_exactly_the_close_pairs(spark, threshold):
     sets = families(seed=1)
-    expected = [(a, b, len(sets[a] & sets[b]), float(jaccard(sets[a], sets[b]))) for a, b in close_pairs(sets, threshold)]
+    pairs = close_pairs(sets, threshold)
+    expected = [(a, b, len(sets[a] & sets[b]), float(jaccard(sets[a], sets[b]))) for a, b in pairs]
     assert_rows(similar_sets(set_frame(spark, sets), threshold).drop("block"), expected)
 
 

@@ -51,6 +51,11 @@ def test_crashes_within_and_after_every_micro_batch_change_nothing(spark, awkwar
         assert_matches_definition(spark, query, awkward_data, deliveries=2)
 
 
+@pytest.mark.parametrize("query", [queries.stream_price_drop_alerts, queries.stream_lake_totals])
+def test_one_day_or_version_per_micro_batch(spark, awkward_data, query):
+    assert_matches_definition(spark, query, awkward_data, deliveries=100)
+
+
 @pytest.mark.parametrize("job_type", [PriceUpsert, QualityWindows, Undercuts, ListingSpells])
 def test_arrival_order_does_not_matter(spark, awkward_data, tmp_path, job_type):
     feed, root = read_feed(spark, awkward_data), str(tmp_path / "drops")
@@ -72,7 +77,8 @@ def deliver(job, root, day, *lines):
 def test_a_late_row_withdraws_an_undercut(spark, tmp_path):
     job, root = Undercuts(spark, str(tmp_path / "job")), tmp_path / "drops"
     offers = ["Soap,10,2025-03-01 15:00:00,ecommerce_01", "Soap,8,2025-03-02 3:00:00,ecommerce_02"]
-    assert_rows(deliver(job, root, "2025-03-02", *offers), [(utc("2025-03-02 03:00"), utc("2025-03-01 15:00"), 8.0, 10.0)])
+    undercut = utc("2025-03-02 03:00"), utc("2025-03-01 15:00"), 8.0, 10.0
+    assert_rows(deliver(job, root, "2025-03-02", *offers), [undercut])
     assert_rows(deliver(job, root, "2025-03-09", "Soap,8,2025-03-01 15:00:00,ecommerce_01"), [])
 
 
