@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from pricetide.operators.relational import batch_filter
 from pricetide.plans.exports import batches
 from pricetide.plans.lake.history import delta_to_csv, row_changes
 from pricetide.plans.landing import inspection, readers
@@ -18,10 +19,10 @@ from pricetide.plans.loading import daily, merges, routine
 from pricetide.plans.loading.catch_up import catch_up
 from pricetide.plans.quality import price_table
 from pricetide.reports import dataset_queries
-from pricetide.schemas import FEED, KEY, LISTING
+from pricetide.schemas import FEED, KEY, LISTING, STAMP
 from pricetide.session import build_session
 from pricetide.sources import landing
-from pricetide.sources.csv_files import csv_scan_typed
+from pricetide.sources.csv_files import csv_scan_typed, daily_partition_scan
 from pricetide.sources.lake import VERSION, Lake, UnreadableLake
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import clean_up
@@ -92,6 +93,19 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _load_per_shop(spark: SparkSession, args: Namespace) -> bool:
+    """Load one day with a high-water mark per shop, writing unusable rows to the output folder."""
+    drop = daily_partition_scan(spark, args.drops, ingest_date=args.date)
+    merges.load_per_shop(drop, Table(spark, args.table), Table(spark, args.out))
+    return True
+
+
+def _force_batch(spark: SparkSession, args: Namespace) -> bool:
+    """Merge one crawl whatever its time, writing rejected rows to the output folder."""
+    crawl = batch_filter(csv_scan_typed(spark, args.drops, FEED), STAMP, args.stamp)
+    return merges.force_batch(crawl, Table(spark, args.table), Table(spark, args.out)) == 0
+
+
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the eight checks on the price table."""
     report = price_table.validate(Table(spark, args.table).read())
@@ -179,7 +193,6 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     load = command("load", _load, "drops", "table")
-    load.add_argument("--date", type=date.fromisoformat, help="the day to load; today in UTC by default")
     load.add_argument("--full-refresh", action="store_true", help="rebuild the table from this day alone")
     load.add_argument("--dedup", action="store_true", help="keep one row per listing when building the table")
     load.add_argument("--keep-every-shop", action="store_true", help="update all shops' prices of a product")
@@ -189,6 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (load, resume):
         loader.add_argument("--split-files", action="store_true", help="for huge files without breaks in titles")
     command("backfill", _backfill, "drops", "table")
+    per_shop = command("load-per-shop", _load_per_shop, "drops", "table", "out")
+    for loader in (load, per_shop):
+        loader.add_argument("--date", type=date.fromisoformat, help="the day to load; today in UTC by default")
+    force = command("force-batch", _force_batch, "drops", "table", "out")
+    force.add_argument("--stamp", required=True, help="exact stamp of the crawl")
     command("check", _check, "table")
     command("repair", _repair, "table", "out")
     for name, run in (("hash-split", _hash_split), ("dedup-split", _dedup_split)):

@@ -33,15 +33,16 @@ def nearest_sets(
     """
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))
     entries = materialize(_summaries(sets, bands)).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    probes, targets = entries.where("is_probe").withColumn("wanted", F.lit(threshold)), entries.where("NOT is_probe")
+    entries = entries.withColumn("wanted", F.lit(threshold))
+    probes, targets = entries.where("is_probe"), entries.where("NOT is_probe")
     crowds = materialize(targets.groupBy("bucket").count().where(F.col("count") > max_bucket_size))
     candidates = _promising(probes, targets.join(crowds, "bucket", "left_anti"))
     if crowds.isEmpty():
         return _best(candidates, sets, threshold)
 
     crowded = materialize(entries.join(crowds, "bucket", "left_semi"))
-    smallest = first_per_key(crowded.where("NOT is_probe"), ["bucket"], "size", "id")
-    found = materialize(_best(candidates.union(_promising(probes, materialize(smallest))), sets, threshold))
+    smallest = materialize(first_per_key(crowded.where("NOT is_probe"), ["bucket"], "size", "id"))
+    found = materialize(_best(candidates.union(_promising(crowded.where("is_probe"), smallest)), sets, threshold))
     to_beat = found.select(F.col("probe_id").alias("id"), (F.col("similarity") + tolerance).alias("wanted"))
     members = crowded.select("id", "size", "bitmap").distinct().join(sets, "id").join(to_beat, "id", "left")
     better = _rare_token_candidates(materialize(members.fillna(threshold, ["wanted"])))
@@ -73,7 +74,8 @@ def _promising(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The pairs within a bucket whose bitmaps allow the similarity that the probe has `wanted`."""
     shared = most_shared("p", "t")
     at_most = shared / (F.col("p.size") + F.col("t.size") - shared)
-    pairs = probes.alias("p").join(targets.alias("t"), "bucket").where(at_most >= F.col("p.wanted"))
+    # Size estimates do not allow for exploded rows, so neither side may be broadcast on their word.
+    pairs = probes.alias("p").join(targets.alias("t").hint("merge"), "bucket").where(at_most >= F.col("p.wanted"))
     return pairs.select(F.col("p.id").alias("probe_id"), F.col("t.id").alias("target_id"))
 
 

@@ -100,7 +100,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int, partner_s
     needed = _needed(F.col("a.size") + F.col("b.size"), threshold)
     is_promising = F.least("a.room", "b.room", most_shared("a", "b")) >= needed
     in_size_order = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
-    pairs = smaller.join(larger, "signature").where(is_promising & in_size_order)
+    # Size estimates do not allow for exploded rows, so neither side may be broadcast on their word.
+    pairs = smaller.join(larger.hint("merge"), "signature").where(is_promising & in_size_order)
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
 
 

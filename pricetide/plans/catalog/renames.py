@@ -25,15 +25,12 @@ def renamed_listings(feed: DataFrame, threshold: Fraction = Fraction(11, 20), ma
     brand, and shares `threshold` of the words. Each title has at most one successor and one
     predecessor, the most similar first.
     """
-    roles = word_sets(_lifetimes(feed)).withColumn("is_old", F.explode(F.lit([True, False])))
-    identity = names.text_key(F.concat_ws(" ", SHOP, F.col("is_old").cast("string"), "text"))
-    roles = materialize(roles.withColumns({"id": identity, "block": F.concat_ws(" ", SHOP, "block")}))
-    details = roles.select("id", F.struct(SHOP, "text", "first_day", "last_day"))
+    handovers = materialize(_handovers(word_sets(_lifetimes(feed)), max_gap_days))
+    details = handovers.select("id", F.struct("listing", SHOP, "text", "day"))
     pairs = (
-        similar_sets(roles, threshold, across="is_old")
+        similar_sets(handovers, threshold, across="is_old")
         .join(details.toDF("id_a", "old"), "id_a")
         .join(details.toDF("id_b", "new"), "id_b")
-        .where(F.datediff("new.first_day", "old.last_day").between(1, max_gap_days))
         .where(_is_same_product(names.words("old.text"), names.words("new.text")))
     )
     report = {
@@ -42,12 +39,33 @@ def renamed_listings(feed: DataFrame, threshold: Fraction = Fraction(11, 20), ma
         "new_key": names.text_key("new.text"),
         "old_text": F.col("old.text"),
         "new_text": F.col("new.text"),
-        "renamed_on": F.col("new.first_day"),
+        "renamed_on": F.col("new.day"),
     }
-    edges = pairs.withColumns(report).drop("old", "new")
+    ends = {
+        "block": F.concat_ws(" ", report[SHOP], names.first_word("old.text")),
+        "id_a": F.col("old.listing"),
+        "id_b": F.col("new.listing"),
+    }
+    edges = pairs.withColumns({**report, **ends}).drop("old", "new")
     return greedy_matching(edges, [-F.col("similarity"), "old_key", "new_key"]).select(*report, "similarity")
 
 
+def _handovers(listings: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each listing as a new title on its first `day`, and as an old title on the days after its last.
+
+    The shop and day become part of the `block`, so only titles that could replace each other are compared.
+    """
+    days = [F.col("first_day"), *[F.date_add("last_day", gap) for gap in range(1, max_gap_days + 1)]]
+    return listings.select("*", F.posexplode(F.array(*days)).alias("gap", "day")).withColumns(
+        {
+            "is_old": F.col("gap") > 0,
+            "listing": names.text_key(F.concat_ws(" ", SHOP, "text")),
+            "id": names.text_key(F.concat_ws(" ", SHOP, F.col("gap").cast("string"), "text")),
+            "block": F.concat_ws(" ", SHOP, F.col("day").cast("string"), "block"),
+        }
+    )
+
+
 def _lifetimes(feed: DataFrame) -> DataFrame:
     """The first and last stamp day of every non-empty key `text` in each shop."""
     day = stamp_day(STAMP)

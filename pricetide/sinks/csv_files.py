@@ -15,12 +15,14 @@ from pricetide.storage.table import FileFormat, Table
 
 BATCH = "batch"
 
+# Files with quoted line breaks cannot be split for reading, so they are kept to about 100 MB.
+MAX_ROWS_PER_FILE = 1_000_000
+
 WRITE_OPTIONS = {
     **DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Files with quoted line breaks cannot be split for reading, so they are kept to about 100 MB.
-    "maxRecordsPerFile": "1000000",
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
 }
 
 

@@ -15,26 +15,31 @@ from pyspark.sql import functions as F
 from pricetide.functions.csv_records import BYTE_ORDER_MARK
 from pricetide.schemas import FEED, INGEST_DATE
 from pricetide.session import bundled_listing
-from pricetide.sinks.csv_files import WRITE_OPTIONS
+from pricetide.sinks.csv_files import MAX_ROWS_PER_FILE, WRITE_OPTIONS
 from pricetide.sources.lake import DATA_FILE, VERSION, Lake
 from pricetide.sources.landing import FILE, LINE, LINE_NO, PART
 from pricetide.storage import files
 from pricetide.storage.workspace import scratch_folder
 
-LINES_PER_PART = 250_000
+MIN_ROWS_PER_FILE = 20_000
+LINES_PER_PART = 100_000
 
 
-def write_daily_drops(feed: DataFrame, root: str, file_format: str = "csv") -> None:
+def write_daily_drops(feed: DataFrame, root: str, file_format: str = "csv", **options) -> None:
     """Add feed rows to `root/ingest_date=YYYY-MM-DD/`, as CSV files with headers or as Parquet."""
     writer = feed.select(*FEED.names).hint("rebalance", INGEST_DATE).write.partitionBy(INGEST_DATE)
-    writer.options(**(WRITE_OPTIONS if file_format == "csv" else {})).save(root, file_format, mode="append")
+    writer.options(**(WRITE_OPTIONS if file_format == "csv" else {})).save(root, file_format, "append", **options)
 
 
 @contextmanager
 def daily_drops(feed: DataFrame) -> Iterator[str]:
-    """A scratch folder that holds the feed as daily CSV drops for the length of the `with` block."""
+    """A scratch folder that holds the feed as daily CSV drops for the length of the `with` block.
+
+    A CSV file is read by one task, so files are sized to give every core one from each day of a month.
+    """
+    even_share = feed.count() // (31 * feed.sparkSession.sparkContext.defaultParallelism)
     with scratch_folder(feed.sparkSession, "drops") as root:
-        write_daily_drops(feed, root)
+        write_daily_drops(feed, root, maxRecordsPerFile=min(max(even_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE))
         yield root
 
 

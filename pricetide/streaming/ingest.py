@@ -84,10 +84,10 @@ class Deduplication(StreamJob):
         if not lacks(self.seen, batch_id):
             return
         batch = batch.withColumn(STAMP_DAY, stamp_day(STAMP))
-        new = first_per_key(batch, OBSERVATION, INGEST_DATE, smallest(PRICE))
         seen = self.seen.read(partitions=distinct_values(batch, STAMP_DAY))
-        is_repeat = [new[name].eqNullSafe(seen[name]) for name in OBSERVATION]
-        self.seen.append(new.join(seen, is_repeat, "left_anti"), batch_id=batch_id)
+        pooled = seen.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        firsts = first_per_key(pooled, OBSERVATION, "is_new", INGEST_DATE, smallest(PRICE))
+        self.seen.append(firsts.where("is_new").drop("is_new"), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.seen.read().drop(STAMP_DAY)

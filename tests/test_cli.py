@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import shlex
 
 import pytest
 
@@ -17,7 +18,7 @@ def run(spark, tmp_path):
     write_drop(tmp_path / "drops", "2025-03-01", *["Soap,5,2025-03-01 3:03:30,ecommerce_01"] * 2)
     second_day = ["Soap,6,2025-03-02 3:03:30,ecommerce_01", "Late,7,2025-01-01 0:0:0,ecommerce_02"]
     write_drop(tmp_path / "drops", "2025-03-02", *second_day)
-    return lambda line: main([word.replace("@", f"{os.path.relpath(tmp_path)}/") for word in line.split()], spark)
+    return lambda line: main([word.replace("@", f"{os.path.relpath(tmp_path)}/") for word in shlex.split(line)], spark)
 
 
 def test_the_life_of_a_price_table(spark, run, tmp_path, capsys):
@@ -34,6 +35,14 @@ def test_the_life_of_a_price_table(spark, run, tmp_path, capsys):
     assert_rows(prices.select("product_name", "sale_price"), [("soap", 6.0), ("late", 7.0)])
 
 
+def test_other_ways_to_merge(spark, run, tmp_path):
+    paths = "--drops @drops --table @prices"
+    assert run(f"load {paths} --date 2025-03-01 --dedup") == 0
+    assert run(f"force-batch {paths} --out @rejects --stamp '2025-03-01 3:03:30'") == 1
+    assert run(f"load-per-shop {paths} --out @aside --date 2025-03-02") == 0
+    assert_rows(Table(spark, str(tmp_path / "prices")).read().select("sale_price"), [(6.0,), (7.0,)])
+
+
 @pytest.mark.parametrize("command", ["hash-split", "dedup-split"])
 def test_exports_print_their_folders(run, capsys, command):
     assert run(f"{command} @drops --out @export") == 0
