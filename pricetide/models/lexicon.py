@@ -29,9 +29,9 @@ def with_terms(titles: DataFrame, name: str = NAME, terms: str = "terms") -> Dat
     """Add a raw title's distinct words in order, ending with its pack size in base units, as in `1500 ml`."""
     titles = compute_once(titles, terms, F.regexp_replace(F.lower(ascii_digits(name)), r"[(\p{Cf}]", ""))
     titles = compute_once(titles, "_size", pack_size(terms))
-    size = F.concat(F.format_number("_size.quantity", 1), F.lit(" "), "_size.base_unit")
+    size = F.concat(F.call_function("format_number", "_size.quantity", F.lit("0.###")), F.lit(" "), "_size.base_unit")
     words = F.regexp_extract_all(F.regexp_replace(terms, SIZE, " "), F.lit(TERM), 0)
-    all_terms = F.array_compact(F.array_append(words, F.replace(size, F.lit(".0 "), F.lit(" "))))
+    all_terms = F.array_compact(F.array_append(words, size))
     return compute_once(titles, terms, F.array_distinct(all_terms)).drop("_size")
 
 
@@ -115,7 +115,8 @@ def _associate(examples: DataFrame, min_share: float) -> DataFrame:
     """For each `term` of the `source` arrays, as its `meaning`, the `target` items that go with it.
 
     An item must accompany the term in `min_share` of its examples. Dice's coefficient then weeds
-    out items that are merely common, which matters for terms seen only once or twice.
+    out items that are merely common. A term that is left with more items than it has examples could
+    mean any of them, and stays unknown.
     """
     sources = examples.select(F.explode("source").alias("term"), "target")
     together = sources.select("term", F.explode("target").alias("item")).groupBy("term", "item").count()
@@ -126,4 +127,5 @@ def _associate(examples: DataFrame, min_share: float) -> DataFrame:
     dice = 2 * F.col("count") / (F.col("term_count") + F.col("item_count"))
     scored = frequent.join(item_counts, "item").withColumn("best", F.max(dice).over(Window.partitionBy("term")))
     kept = scored.where(dice > F.col("best") / 2)
-    return kept.groupBy("term").agg(F.sort_array(F.collect_list("item")).alias("meaning"))
+    meanings = kept.groupBy("term", "term_count").agg(F.sort_array(F.collect_list("item")).alias("meaning"))
+    return meanings.where(F.size("meaning") <= F.col("term_count")).drop("term_count")

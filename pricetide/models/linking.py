@@ -26,15 +26,16 @@ def link_thai_titles(feed: DataFrame, labels: DataFrame) -> DataFrame:
     candidate that contradicts the title, say in scent or size, is ruled out, so a product that the
     other shop does not sell keeps a null link. Words without a translation count by how they sound.
     """
-    words = lexicon.learn_lexicon(labels)
     titles = materialize(feed.where(F.col(SHOP).isin(*SHOPS) & F.isnotnull(NAME)).groupBy(NAME, SHOP).count())
+    words = lexicon.learn_lexicon(labels)
     readings = lexicon.interpret(titles.select(NAME).distinct(), words)
     roles = materialize(_roles(titles.withColumn("title_id", text_key(NAME)).join(readings, "title_id")))
 
     # Titles that read the same are searched as one, and an English one is shown by its plainest spelling.
     plainest = first_by(NAME, has_thai(NAME), -F.col("count"), NAME)
     sets = materialize(roles.groupBy("id", "block", "is_thai", "tokens", "unknown").agg(plainest.alias(NAME)))
-    links = _best_links(similar_sets(sets.where(F.size("tokens") > 0), MIN_SIMILARITY, "is_thai"), sets, words)
+    similar = similar_sets(sets.where(F.size("tokens") > 0), MIN_SIMILARITY, "is_thai").select("id_a", "id_b")
+    links = _best_links(similar.union(_only_choices(sets)), sets, words)
     return join_lookup(roles.where("is_thai"), links, ["id"], "left").select(
         name_key(NAME).alias(KEY),
         NAME,
@@ -58,6 +59,15 @@ def _roles(titles: DataFrame) -> DataFrame:
     )
 
 
+def _only_choices(sets: DataFrame) -> DataFrame:
+    """Candidates for titles with too many unknown words to look similar: the brand's one title in that size."""
+    sized = sets.withColumn("size", F.array_join(F.filter("tokens", lambda term: term.contains(" ")), " "))
+    targets = sized.where("NOT is_thai AND size != ''").groupBy("block", "size")
+    only = targets.agg(F.min("id").alias("id_b"), F.count("*").alias("choices")).where("choices = 1")
+    searchers = sized.where(F.col("is_thai") & (F.size("unknown") > 0))
+    return join_lookup(searchers, only, ["block", "size"]).select(F.col("id").alias("id_a"), "id_b")
+
+
 def _best_links(candidates: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:
     """The `linked_name` and `link_score`, from 0 to 1, of every Thai set `id` with a consistent candidate."""
     sounds = sets.select("id", F.explode(lexicon.letter_pairs(F.array_join("unknown", " "))).alias("term"))
@@ -74,7 +84,8 @@ def _best_links(candidates: DataFrame, sets: DataFrame, words: DataFrame) -> Dat
     leftover = F.array_except(english["terms"], thai["terms"])
     spelling = lexicon.letter_pairs(F.array_join(leftover, " "))
     likeness = F.try_divide(F.array_size(F.array_intersect(spelling, "sounds")), F.size(spelling))
-    matched = F.col("shared") + F.coalesce(likeness, F.lit(0)) * F.least(F.size(leftover), F.size(thai["unknown"]))
+    shared = F.size(english["terms"]) - F.size(leftover)
+    matched = shared + F.coalesce(likeness, F.lit(0)) * F.least(F.size(leftover), F.size(thai["unknown"]))
     score = matched / F.size(F.array_union(thai["terms"], english["terms"]))
     scored = pairs.where(is_consistent).select(F.col("id_a").alias("id"), "linked_name", score.alias("link_score"))
     return first_per_key(scored, ["id"], -F.col("link_score"), "linked_name")
