@@ -1,3 +1,5 @@
+"""Runs the command line for `python -m pricetide` and spark-submit."""
+
 import sys
 
 from pricetide.cli import main

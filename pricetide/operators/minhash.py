@@ -52,8 +52,8 @@ def nearest_sets(
 def _summaries(sets: DataFrame, bands: int) -> DataFrame:
     """Each set's `size`, `bitmap` and `buckets`. Two sets share a bucket if all of a band's minima agree.
 
-    Every token is rehashed over a hundred times, which numpy does some ten times faster than
-    generated code. Multiplying by an odd number permutes the 64-bit token hashes.
+    Every token is rehashed over a hundred times, too many columns for whole-stage code generation,
+    so numpy does it in bulk. Multiplying by an odd number permutes the 64-bit token hashes.
     """
     multipliers = np.random.default_rng(0).integers(-(2**63), 2**63, (bands, HASHES_PER_BAND)) | 1
 

@@ -50,14 +50,16 @@ class Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    format: str = PARQUET.name
+    read_options: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of rows that changes all at once. It expects one writer at a time.
 
-    Partition values should be dates, numbers or plain labels. With an `initial_schema`, the table
-    reads as empty until it is first written.
+    Readers need only the path. Partition values should be dates, numbers or plain labels. With an
+    `initial_schema`, the table reads as empty until it is first written.
     """
 
     spark: SparkSession
@@ -83,7 +85,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self.current().folders]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or unpublished writes, which the current version does not use."""
+        """Folders that the current version does not use. While a job is writing, its draft is among them."""
         used = {folder.split("/")[0] for folder in self.current().folders}
         writes = [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{_WRITE}=")]
         return [f"{self.path}/{name}" for name in writes if name not in used]
@@ -101,7 +103,7 @@ class Table:
         if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
-        reader = reader.format(self.file_format.name).options(basePath=self.path, **self.file_format.read_options)
+        reader = reader.format(version.format).options(basePath=self.path, **version.read_options)
         with bundled_listing(self.spark):
             rows = reader.load([f"{self.path}/{folder}" for folder in folders])
         return rows.select(*[f"`{name}`" for name in schema.names])
@@ -116,8 +118,14 @@ class Table:
         else:
             writer = rows.write
         writer.format(self.file_format.name).options(**self.file_format.write_options).save(f"{self.path}/{folder}")
-        folders = self._partitions(folder) if self.partition_by else [folder]
-        return Version(previous.number + 1, rows.schema.jsonValue(), folders, {**previous.notes, **notes})
+        return Version(
+            number=previous.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=self._partitions(folder) if self.partition_by else [folder],
+            notes={**previous.notes, **notes},
+            format=self.file_format.name,
+            read_options=dict(self.file_format.read_options),
+        )
 
     def publish(self, draft: Version, keeping: Iterable[str] = ()) -> None:
         """Make a draft current. Fails if another writer has published since the draft was begun."""
@@ -126,9 +134,11 @@ class Table:
         files.create_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", text)
 
     def replace(self, rows: DataFrame, **notes) -> None:
+        """Make `rows` the whole table."""
         self.publish(self.draft(rows, **notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
+        """Add `rows`, which have the table's columns."""
         earlier = self.current().folders
         self.publish(self.draft(rows, **notes), keeping=earlier)
 

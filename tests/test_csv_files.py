@@ -13,6 +13,7 @@ from pricetide.schemas import RAW, STAMP
 from pricetide.session import small_frame
 from pricetide.sinks.csv_files import batch_split_export, csv_export
 from pricetide.sources import csv_files
+from pricetide.storage.table import Table
 from tests.support import HEADER, assert_rows, rows, utc, write_drop, write_file
 
 MONDAY, TUESDAY = "2025-03-03 3:03:30", "2025-03-04 3:03:30"
@@ -24,7 +25,7 @@ TEXT = st.none() | st.text(st.sampled_from('a ,;"\\\r\n\t#\0ก🔥'), max_size=
 @example([("", None, None, ""), (None, None, None, None), ("NULL", 1e300, "\\N", " a\r\n")], ",")
 def test_export_reads_back_unchanged(spark, tmp_path_factory, content, sep):
     export = csv_export(small_frame(spark, content, RAW), str(tmp_path_factory.mktemp("export")), sep)
-    assert_rows(export.read(), content)
+    assert_rows(Table(spark, export.path).read(), content)
 
 
 def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
