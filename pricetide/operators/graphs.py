@@ -16,32 +16,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.relational import first_per_key, union_batches
+from pricetide.operators.skew import join_lookup
 from pricetide.storage.workspace import materialize
 
 # A task solves a block of this many edges in a few seconds and a few hundred megabytes.
 MAX_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label both ends of all edges: `id` and `component`, which is the id of one of its members.
 
-    In a large block every node merges into its neighbour of smallest hash, and the edges are renamed
-    accordingly. With a fresh hash per pass the block shrinks by a constant factor whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every node merges into the node of smallest hash within two steps, and the edges are renamed
+    accordingly. Stars and cliques are done in one pass. With a fresh hash per pass any other shape
+    shrinks by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
-    solved, merges = [], []
-    for seed in itertools.count():
-        small, large = _split_by_size(edges.select("block", "id_a", "id_b"), max_edges_per_task)
-        solved.append(_union_find(small))
-        if large is None:
-            break
-        merges.append(materialize(_merge_targets(large, seed)))
-        edges = _contract(large, merges[-1])
+    edges, merges = materialize(edges.select("id_a", "id_b")), []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
 
-    labels = materialize(solved.pop())
+    labels = merges.pop()
     while merges:
         merged = merges.pop().join(labels.toDF("component", "final"), "component", "left")
-        labels = materialize(solved.pop().union(merged.select("id", F.coalesce("final", "component"))))
+        labels = materialize(merged.select("id", F.coalesce("final", "component").alias("component")))
     return labels
 
 
@@ -75,40 +73,16 @@ def _split_by_size(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame |
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ("id_a", "id_b")]
-    offers = edges.select(F.explode(F.array("id_a", "id_b")).alias("id"), F.least(*ends).alias("offer"))
-    return offers.groupBy("id").agg(F.min("offer")["id"].alias("component"))
+    arcs = edges.toDF("id", "other").union(edges.select("id_b", "id_a"))
+    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ("id", "other")]
+    nearby = arcs.groupBy("other").agg(F.min(F.least(*ends)).alias("offer"))
+    return join_lookup(arcs, nearby, ["other"]).groupBy("id").agg(F.min("offer")["id"].alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     renamed = edges.join(merged.toDF("id_a", "a"), "id_a").join(merged.toDF("id_b", "b"), "id_b")
     between = renamed.where(F.col("a") != F.col("b"))
-    return between.select("block", F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def root(parents: dict, node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        labels = []
-        for _, block in itertools.groupby(rows, key=lambda row: row[0]):
-            parents = {}
-            for _, a, b in block:
-                parents[root(parents, a)] = root(parents, b)
-            labels += [{"id": node, "component": root(parents, node)} for node in parents]
-            if len(labels) >= 10_000:
-                yield pa.RecordBatch.from_pylist(labels)
-                labels = []
-        if labels:
-            yield pa.RecordBatch.from_pylist(labels)
-
-    schema = edges.select("id_a", "id_b").toDF("id", "component").schema
-    return edges.repartition("block").sortWithinPartitions("block").mapInArrow(label, schema)
+    return between.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
 
 
 def _walk(edges: DataFrame, order: Sequence[Column | str]) -> DataFrame:

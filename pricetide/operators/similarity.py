@@ -48,7 +48,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, across: str | None = None
     pairs = compute_once(pairs, "shared", F.size(F.array_intersect("a", "b")))
     sizes = F.size("a") + F.size("b")
     in_order = F.col("side") if across else F.col("id_a") < F.col("id_b")
-    return pairs.where(F.col("shared") >= _needed(sizes, threshold)).select(
+    return pairs.where(F.col("shared") >= needed_overlap(sizes, threshold)).select(
         "block",
         F.when(in_order, F.col("id_a")).otherwise(F.col("id_b")).alias("id_a"),
         F.when(in_order, F.col("id_b")).otherwise(F.col("id_a")).alias("id_b"),
@@ -78,7 +78,7 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     subsets = short.join(masks, "size").withColumns(digest).select("id", "block", "size", "shared", *digest)
 
     hubs = subsets.groupBy(*digest).agg(F.count("*").alias("holders"), F.min(F.struct("size", "id")).alias("hub"))
-    is_close = F.col("shared") >= _needed(F.col("size") + F.col("hub.size"), threshold)
+    is_close = F.col("shared") >= needed_overlap(F.col("size") + F.col("hub.size"), threshold)
     spokes = join_lookup(subsets, hubs.where(F.col("holders") > 1), digest).where(is_close)
     links = spokes.select("block", F.col("id").alias("id_a"), F.col("hub.id").alias("id_b")).where("id_a != id_b")
     return links.union(similar_sets(sets, threshold, min_size=MAX_ENUMERATED_SIZE + 1).select(*links.columns))
@@ -97,7 +97,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int, partner_s
     """Distinct (`id_a`, `id_b`) that may be close enough, the smaller set first."""
     smaller = _signatures(ranked, 2 * threshold / (1 + threshold), Fraction(1), F.col("side")).alias("a")
     larger = _signatures(ranked.where(F.size("tokens") >= min_size), threshold, threshold, partner_side).alias("b")
-    needed = _needed(F.col("a.size") + F.col("b.size"), threshold)
+    needed = needed_overlap(F.col("a.size") + F.col("b.size"), threshold)
     is_promising = F.least("a.room", "b.room", most_shared("a", "b")) >= needed
     in_size_order = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
     # Size estimates do not allow for exploded rows, so neither side may be broadcast on their word.
@@ -112,10 +112,10 @@ def _signatures(ranked: DataFrame, min_share: Fraction, min_partner: Fraction, s
     `min_partner` of this set's. `room` is the most that can be shared after that choice.
     """
     size = F.size("tokens")
-    may_miss = size - _ceil(size, min_share)
+    may_miss = size - share_of(size, min_share)
     firsts = ranked.select("*", F.explode(F.sequence(F.lit(0), may_miss)).alias("i"))
     alone = (size == 1) | (size > MAX_PAIRED_SIZE)
-    paired = (size > 1) & (_ceil(size, min_partner) <= MAX_PAIRED_SIZE)
+    paired = (size > 1) & (share_of(size, min_partner) <= MAX_PAIRED_SIZE)
     i, j = F.col("i"), F.col("j")
     seconds = F.sequence(F.when(alone, i).otherwise(i + 1), F.when(paired, may_miss + 1).otherwise(i))
     return firsts.withColumn("j", F.explode(seconds)).select(
@@ -127,11 +127,12 @@ def _signatures(ranked: DataFrame, min_share: Fraction, min_partner: Fraction, s
     )
 
 
-def _needed(sizes: Column, threshold: Fraction) -> Column:
+def needed_overlap(sizes: Column, threshold: Fraction) -> Column:
     """How many tokens two sets with these many tokens between them must share to be close."""
-    return _ceil(sizes, threshold / (1 + threshold))
+    return share_of(sizes, threshold / (1 + threshold))
 
 
-def _ceil(count: Column, share: Fraction) -> Column:
+def share_of(count: Column, share: Fraction) -> Column:
     """`count` times `share`, rounded up, in whole numbers so that no borderline pair is lost."""
-    return F.call_function("div", count * share.numerator + share.denominator - 1, F.lit(share.denominator)).cast("int")
+    scaled = count.cast("long") * share.numerator + share.denominator - 1
+    return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")

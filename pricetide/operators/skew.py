@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from pricetide.storage.workspace import materialize
 
+# The list of keys to spread is broadcast, so it names this many at most, the hottest first. Any other
+# key causes less than this fraction of the work, and is joined whole like all the rest.
+_SPREAD_KEYS = 20_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed `rows` to a derived `lookup` that has few rows per key.
@@ -20,6 +24,46 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(materialize(lookup), list(on), how)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, how: str = "inner", slice_rows: int = 1000
+) -> DataFrame:
+    """Join `rows` to a `lookup` that has few rows per key, dealing each hot key out over many tasks.
+
+    A hot key's rows are cut into slices by the hash of `row_id`, and every slice gets its own copy
+    of the key's lookup rows. `rows` is read twice, so it should be stored or cheap.
+    """
+    counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / slice_rows).alias("_salt"))
+    hot = _hottest(counts, on, F.col("_salt"))
+    dealt = rows.join(hot, list(on), "left").withColumn("_salt", _one_slice("_salt", row_id))
+    copied = lookup.join(hot, list(on), "left").withColumn("_salt", _every_slice("_salt"))
+    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str, slice_rows: int = 500
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both sides are read twice.
+
+    Such a key is small in bytes but costs the product of its row counts, which adaptive execution
+    does not see. Its rows are cut into slices on either side, and each pair of slices is a tile
+    that any task can take. The sides may have no column in common but the keys.
+    """
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    counts = sides.groupBy(*on).agg(
+        F.ceil(F.count_if("_is_left") / slice_rows).alias("_down"),
+        F.ceil(F.count_if(~F.col("_is_left")) / slice_rows).alias("_across"),
+    )
+    hot = _hottest(counts, on, F.col("_down") * F.col("_across"))
+
+    def in_tiles(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        sliced = side.join(hot, list(on), "left").withColumn(own, _one_slice(own, row_id))
+        return sliced.withColumn(other, _every_slice(other))
+
+    left, right = in_tiles(left, left_id, "_down", "_across"), in_tiles(right, right_id, "_across", "_down")
+    # Size estimates do not allow for exploded rows, so neither side may be broadcast on their word.
+    return left.join(right.hint("merge"), [*on, "_down", "_across"]).drop("_down", "_across")
+
+
 def sum_before(value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
     """Window: the total of `value` over the key's earlier rows, 0 for the first. For summary rows only."""
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -38,3 +82,15 @@ def number_rows(df: DataFrame, keys: Sequence[str], chunk: str, order: str, name
     inside = F.row_number().over(Window.partitionBy(*place).orderBy(order))
     joined = df.join(offsets.withColumns(of_key), place)
     return joined.select(*df.columns, *of_key, (F.col("_offset") + inside).alias(name))
+
+
+def _hottest(counts: DataFrame, keys: Sequence[str], parts: Column) -> DataFrame:
+    return F.broadcast(counts.where(parts > 1).orderBy(parts.desc(), *keys).limit(_SPREAD_KEYS))
+
+
+def _one_slice(slices: str, row_id: str) -> Column:
+    return F.pmod(F.xxhash64(row_id), F.coalesce(slices, F.lit(1)))
+
+
+def _every_slice(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))

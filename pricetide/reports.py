@@ -9,14 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import pricetide
+from pricetide import models, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def dataset_queries() -> dict[str, Query]:
-    """The public functions of all `queries` modules, by name."""
-    found = pkgutil.walk_packages(pricetide.__path__, f"{pricetide.__name__}.")
+    """The public functions of the price jobs' `queries` modules, by name."""
+    packages = (models, plans, streaming)
+    found = (module for root in packages for module in pkgutil.walk_packages(root.__path__, f"{root.__name__}."))
     modules = [importlib.import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.session import settings
 from pricetide.storage import files
 from pricetide.storage.table import Table
 
@@ -63,9 +64,11 @@ def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
     """Compute `df` once into the shared folder, or into the folder `within`, and read it back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
-    real size of the rows instead of an estimate.
+    real size of the rows instead of an estimate. Spark drops the step's shuffle files as soon as it
+    ends, so a chain of steps needs the disk of the largest and not of all together.
     """
     spark = df.sparkSession
     path = posixpath.join(within, uuid.uuid4().hex) if within else new_folder(spark, "step")
-    df.write.parquet(path)
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -85,12 +85,11 @@ def test_a_crowd_of_near_copies_needs_one_link_each(spark):
     assert spanning_links(set_frame(spark, crowd), Fraction(7, 10)).count() < len(crowd)
 
 
-@pytest.mark.parametrize("limit", [MAX_EDGES_PER_TASK, 10])
-def test_connected_components_of_a_long_chain_a_star_and_scraps(spark, limit):
+def test_connected_components_of_a_long_chain_a_star_and_scraps(spark):
     chain = [(0, node, node + 1) for node in range(200) if node != 77]
     star = [(1, 1000, node) for node in range(1001, 1100)]
     edges = [*chain, *star, (2, 2000, 2001), (2, 2001, 2000), (2, 2002, 2002)]
-    labels = rows(connected_components(small_frame(spark, edges, "block int, id_a long, id_b long"), limit))
+    labels = rows(connected_components(small_frame(spark, edges, "block int, id_a long, id_b long")))
     assert len(labels) == len(dict(labels)) == 304
     found = {frozenset(node for node, other in labels if other == component) for _, component in labels}
     assert found == groups(edge[1:] for edge in edges)
