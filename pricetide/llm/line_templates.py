@@ -64,7 +64,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     lines = recurring_lines(docs, tree)
     if keep_first:
         lines = lines.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
-    dropped = materialize(lines.groupBy(_document()).agg(F.collect_set("line_no").alias("dropped")))
+    dropped = lines.groupBy(_document()).agg(F.collect_set("line_no").alias("dropped"))
 
     def rest(all_lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
@@ -72,8 +72,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
 
     text = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), rest))
     row = F.col("row").withField("text", text).withField("n_dropped_lines", F.coalesce(F.array_size("dropped"), F.lit(0)))
-    joined = docs.select(_document(_text_key()), F.struct("*").alias("row")).join(dropped, "document", "left")
-    return joined.select(F.inline(F.array(row)))
+    return _with_lists(docs, F.struct("*").alias("row"), dropped, "left").select(F.inline(F.array(row)))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -91,7 +90,7 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataF
     shapes = salted_join(lines, busy, ["leaf"], "text_key", "left_semi").groupBy("leaf", "shape")
     places = shapes.agg(F.min(F.struct(_document(), "line_no")).alias("place"))
     wanted = places.groupBy("place.document").agg(F.collect_list(F.struct("leaf", "shape", "place.line_no")).alias("at"))
-    texts = docs.select(_document(_text_key()), "text").join(materialize(wanted), "document")
+    texts = _with_lists(docs, F.col("text"), wanted, "inner")
 
     def picked(all_lines: Column) -> Column:
         return F.transform("at", lambda at: at.withField("tokens", _masked_tokens(all_lines[at["line_no"]])))
@@ -132,6 +131,14 @@ def _masked_tokens(line: Column | str) -> Column:
     return F.split(F.when(line.contains("  ") | line.rlike(r"[0-9\x09-\x0D]"), masked).otherwise(line), " ")
 
 
+def _with_lists(docs: DataFrame, content: Column, lists: DataFrame, how: str) -> DataFrame:
+    """Join each row's `content` to its document's list of lines, without sorting the texts.
+
+    Such lists are many times larger in memory than stored, so their stored size must not get them broadcast.
+    """
+    return docs.select(_document(_text_key()), content).join(materialize(lists).hint("shuffle_hash"), "document", how)
+
+
 def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
