@@ -53,7 +53,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes, steps = _layout(len(ids))
     grid = np.zeros(lanes * steps, np.int32)
     grid[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
-    grid = np.vstack([np.zeros(lanes, np.int32), grid.reshape(lanes, steps).T])
+    grid = np.ascontiguousarray(np.vstack([np.zeros(lanes, np.int32), grid.reshape(lanes, steps).T]))
 
     model, coder = _Model(len(alphabet)), _Encoder(lanes, steps)
     for first, last in _stretches(steps):

@@ -10,6 +10,7 @@ frames them, so that retried tasks cannot leave half a file and readers can spli
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -35,7 +36,8 @@ _FRAMING = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_REMEMBERED_WORDS = 1_000_000
+# About 100 MB in each worker.
+_REMEMBERED_WORDS = 690_000
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: bytes, end_id: int, block_ids: int = 1 << 21) -> None:
@@ -105,6 +107,8 @@ class WordwiseTokenizer:
     """
 
     def __init__(self, tokenizer_json: bytes) -> None:
+        # A task has one core, so handing texts to a thread pool only costs time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -113,7 +117,7 @@ class WordwiseTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by `end_id`."""
@@ -130,18 +134,26 @@ class WordwiseTokenizer:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Frequent words are met early, so the memory keeps the oldest."""
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new_words = coded.dictionary[len(self.words) :]
-        spelled = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        lists = (spelled[first : first + 1000] for first in range(0, len(spelled), 1000))
-        encodings = (self.tokenizer.encode_batch_fast([some], True, False)[0].ids for some in lists)
-        new_ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.known.get, distinct)), pa.large_binary())
+        is_new = ids.is_null()
+        new_ids = self._tokenize(*flat_bytes(coded.dictionary.filter(is_new)))
+        if room := _REMEMBERED_WORDS - len(self.known):
+            new_words = distinct[is_new.to_numpy(zero_copy_only=False)]
+            self.known.update(zip(new_words[:room], new_ids[:room].to_numpy(zero_copy_only=False), strict=True))
+        return pc.replace_with_mask(ids, is_new, new_ids).take(coded.indices)
+
+    def _tokenize(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The library's ids for each word. It is faster on running text, so words are joined where that is safe."""
+        is_joined = _is_spaced_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        is_joined[::100] = False
+        texts = as_binaries(data, np.append(offsets[:-1][~is_joined], len(data))).cast(pa.large_string()).to_pylist()
+        batches = (texts[first : first + 50] for first in range(0, len(texts), 50))
+        encodings = chain.from_iterable(self.tokenizer.encode_batch_fast(some, False, False) for some in batches)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         # A token's name has one character per byte, so counting bytes tells which word it is from.
-        offsets = np.searchsorted(offsets_of(self.token_bytes[new_ids]), flat_bytes(new_words)[1])
-        ids = pa.concat_arrays([self.ids, as_binaries(new_ids, offsets)])
-        found = ids.take(coded.indices[len(self.words) :])
-        self.words, self.ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return found
+        return as_binaries(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
 
 def _is_plain_byte_level(config: dict) -> bool:
@@ -163,13 +175,18 @@ def _safe_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    # The UTF-8 of all other white space starts with one of the bytes C2 and E1 to E3.
-    is_visible = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
-    is_cut[:-2] |= (data[:-1] == 0x20) & is_visible[1:]
+    is_cut[:-1] |= _is_spaced_word(data)
     is_cut[text_starts] = True
     return np.flatnonzero(is_cut)
 
 
+def _is_spaced_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space before something that surely is no white space."""
+    # The UTF-8 of all other white space starts with one of the bytes C2 and E1 to E3.
+    is_visible = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
+    return (data == 0x20) & np.append(is_visible, False)[1:]
+
+
 def _in_blocks(documents: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
     for batch in documents:
