@@ -84,7 +84,8 @@ def fit_languages(docs: DataFrame, min_script_share: float = 0.02, max_languages
     labelled = docs.where(F.isnotnull("lang"))
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"There are more than {max_languages} different values of lang")
-    partial = ids_and_texts(labelled, F.col("lang").cast("string")).mapInArrow(count, "lang string, feature long, n double")
+    texts = ids_and_texts(labelled, F.col("lang").cast("string"))
+    partial = texts.mapInArrow(count, "lang string, feature long, n double")
     summed = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     entry = F.struct(F.col("feature").cast("int").alias("feature"), "n")
     table = summed.groupBy("lang").agg(F.collect_list(entry).alias("entries")).toArrow().sort_by("lang")

@@ -71,7 +71,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
         return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
     text = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), rest))
-    row = F.col("row").withField("text", text).withField("n_dropped_lines", F.coalesce(F.array_size("dropped"), F.lit(0)))
+    count = F.coalesce(F.array_size("dropped"), F.lit(0))
+    row = F.col("row").withField("text", text).withField("n_dropped_lines", count)
     return _with_lists(docs, F.struct("*").alias("row"), dropped, "left").select(F.inline(F.array(row)))
 
 
@@ -89,7 +90,8 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataF
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     shapes = salted_join(lines, busy, ["leaf"], "text_key", "left_semi").groupBy("leaf", "shape")
     places = shapes.agg(F.min(F.struct(_document(), "line_no")).alias("place"))
-    wanted = places.groupBy("place.document").agg(F.collect_list(F.struct("leaf", "shape", "place.line_no")).alias("at"))
+    request = F.struct("leaf", "shape", "place.line_no")
+    wanted = places.groupBy("place.document").agg(F.collect_list(request).alias("at"))
     texts = _with_lists(docs, F.col("text"), wanted, "inner")
 
     def picked(all_lines: Column) -> Column:
@@ -108,7 +110,8 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = shapes.select("leaf", "shape", F.posexplode("tokens").alias("at", "token"))
     tokens = tokens.select("shape", "at", F.xxhash64("leaf", "at", "token").alias("slot"))
     counted = salted_join(tokens, tokens.groupBy("slot").count(), ["slot"], "shape")
-    supports = counted.groupBy("shape").agg(F.sort_array(F.collect_list(F.struct("at", "count")))["count"].alias("supports"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "count")))["count"]
+    supports = counted.groupBy("shape").agg(in_order.alias("supports"))
 
     def generalised(weakest: Column) -> Column:
         return F.zip_with("tokens", "supports", lambda token, n: F.when(2 * n > weakest, token).otherwise(FIELD))

@@ -87,8 +87,8 @@ def sample_batch(vocabulary: Vocabulary, texts: pa.Array, keys: Sequence[int], s
     ids = as_lists(lattice.piece.take(np.concatenate(paths)), offsets_of(list(map(len, paths))))
     by_text = offsets_of([len(search.found) for search in searches])
     is_lossless = pc.equal(vocabulary.decode(ids), texts.fill_null("").take(row_numbers(by_text)))
-    fields = {"ids": ids, "log_probability": log_probabilities, "log_inclusion": log_inclusions, "is_lossless": is_lossless}
-    return as_lists(pa.record_batch(fields).to_struct_array(), by_text)
+    names = ["ids", "log_probability", "log_inclusion", "is_lossless"]
+    return as_lists(pa.StructArray.from_arrays([ids, log_probabilities, log_inclusions, is_lossless], names), by_text)
 
 
 @dataclass(order=True)

@@ -135,8 +135,8 @@ def estimate_spread(paths: DataFrame) -> Spread:
         F.sum(total * total / n).alias("by_path"),
         F.sum(n * n).alias("path_sizes"),
     )
-    more = {"hosts": F.lit(1), "by_host": total * total / n, "host_sizes": n * n, "nested_sizes": F.col("path_sizes") / n}
-    hosts = hosts.withColumns(more).drop("host")
+    sizes = {"hosts": F.lit(1), "host_sizes": n * n, "nested_sizes": F.col("path_sizes") / n}
+    hosts = hosts.withColumns({**sizes, "by_host": total * total / n}).drop("host")
     sums = hosts.agg(*[F.sum(name).alias(name) for name in hosts.columns]).first()
     if not sums.n:
         return Spread(0.5, 0.25, 0.0, 0.0)
@@ -181,7 +181,8 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_rows: int, penalty: f
     for _ in range(25):
         chance = 0.5 + 0.5 * np.tanh((base + inputs @ fitted) / 2)
         rooted = inputs * np.sqrt(chance * (1 - chance))[:, None]
-        step = np.linalg.solve(rooted.T @ rooted + penalty * np.eye(len(fitted)), (good - chance) @ inputs - penalty * fitted)
+        slope = (good - chance) @ inputs - penalty * fitted
+        step = np.linalg.solve(rooted.T @ rooted + penalty * np.eye(len(fitted)), slope)
         fitted += step
         if np.abs(step).max() < 1e-3:
             break

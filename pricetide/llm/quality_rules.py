@@ -142,8 +142,8 @@ def _words_in_repeats(windows: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
             return entry["window"].isin(F.get(in_order, rank - 1)["window"], F.get(in_order, rank + 1)["window"])
 
-        starts = F.filter(in_order, has_twin)["at"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))))
+        places = F.transform(F.filter(in_order, has_twin)["at"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     placed = F.transform(windows, lambda window, at: _struct({"window": window, "at": at}))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(placed), covered))

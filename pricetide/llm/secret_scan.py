@@ -48,11 +48,13 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{24,}"),
 )
 
-# From the narrowest class to the widest. Random strings pass each threshold in about 98 windows of 100.
+# From the narrowest class to the widest. Nearly every random key of 32 characters passes its threshold.
 ALPHABETS = (
     Alphabet("entropy_hex", "0-9A-Fa-f", window=20, min_bits=2.9, needs=r"[0-9][A-Fa-f]|[A-Fa-f][0-9]"),
     Alphabet("entropy_base32", "A-Z0-9", window=20, min_bits=3.4, needs=r"[A-Z][0-9]+[A-Z]"),
-    Alphabet("entropy_base64", "A-Za-z0-9+/_-", window=24, min_bits=3.9, needs=r"[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]{2}[a-z]"),
+    Alphabet(
+        "entropy_base64", "A-Za-z0-9+/_-", window=24, min_bits=3.9, needs=r"[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]{2}[a-z]"
+    ),
 )
 
 # Random-looking strings that are no secrets: UUIDs, labelled digests, inline images, placeholders, alphabets.

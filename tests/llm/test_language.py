@@ -73,6 +73,7 @@ def test_no_rows_no_words_no_languages_and_repeats(spark, model):
     blanks = corpus(spark, [None, "", ""], doc_id=[None, 1, 1])
     assert [row.lang_pred for row in identify_languages(blanks, model).collect()] == ["und"] * 3
     assert identify_languages(corpus(spark, []), model).collect() == []
-    assert identify_languages(corpus(spark, ["text"]), fit_languages(corpus(spark, []))).collect() == [(0, "und", 0, [])]
+    untrained = fit_languages(corpus(spark, []))
+    assert identify_languages(corpus(spark, ["text"]), untrained).collect() == [(0, "und", 0, [])]
     with pytest.raises(ValueError, match="more than 1"):
         fit_languages(corpus(spark, ["a", "b"], lang=["x", "y"]), max_languages=1)

@@ -49,8 +49,8 @@ def assert_exact_mix(docs, recipe):
 def docs(spark):
     chance = random.Random(0)
     texts = [*ODD_TEXTS, sentence(chance, 20_000), *(sentence(chance, chance.randint(1, 9)) for _ in range(12_000))]
-    sources = ["blank", "blank", *chance.choices(["hot", "Z", "a", "é", "", None], [30, 20, 1, 9, 3, 5], k=len(texts) - 2)]
-    return corpus(spark, texts, source=sources)
+    sources = chance.choices(["hot", "Z", "a", "é", "", None], [30, 20, 1, 9, 3, 5], k=len(texts) - 2)
+    return corpus(spark, texts, source=["blank", "blank", *sources])
 
 
 def test_shared_documents(spark):
@@ -59,7 +59,8 @@ def test_shared_documents(spark):
 
 
 @pytest.mark.parametrize(
-    "recipe", [queries.TRAINING_MIX, Recipe({"hot": 1, None: 2, "a": 9, "Z": 0}, scale=0.3), Recipe([1], 9, max_epochs=3)]
+    "recipe",
+    [queries.TRAINING_MIX, Recipe({"hot": 1, None: 2, "a": 9, "Z": 0}, scale=0.3), Recipe([1], 9, max_epochs=3)],
 )
 def test_every_source_gets_its_budget_to_the_word(docs, recipe):
     assert_exact_mix(docs, recipe)

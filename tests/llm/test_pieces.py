@@ -3,7 +3,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from statistics import mean
 
 import pyarrow as pa
 import pytest
@@ -55,8 +54,8 @@ def test_samples_follow_the_law_of_drawing_without_replacement():
         assert abs(pairs[a, b] - expected) <= 4 * math.sqrt(expected) + 2 * (a != b)
 
     # Weighing by the inclusion probabilities makes a sum over the samples an unbiased estimate.
-    estimates = [sum(len(s["ids"]) * math.exp(s["log_probability"] - s["log_inclusion"]) for s in both) for both in drawn]
-    assert mean(estimates) == pytest.approx(sum(len(ids) * chance for ids, chance in chances.items()), rel=0.04)
+    total = sum(len(s["ids"]) * math.exp(s["log_probability"] - s["log_inclusion"]) for both in drawn for s in both)
+    assert total / trials == pytest.approx(sum(len(ids) * chance for ids, chance in chances.items()), rel=0.04)
 
 
 def test_samples_are_distinct_and_decode_to_their_text_in_the_library():

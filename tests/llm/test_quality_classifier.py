@@ -37,7 +37,8 @@ def simulated_sites(hosts: int, seed: int) -> list[tuple]:
 def test_held_out_labels_are_predicted(spark):
     data_dir = dataset("sf0.01")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scores = by_id(score_quality(queries.read_documents(spark, data_dir), labels.where("doc_id % 3 > 0"), "source", "lang"))
+    docs = queries.read_documents(spark, data_dir)
+    scores = by_id(score_quality(docs, labels.where("doc_id % 3 > 0"), "source", "lang"))
     held_out = rows(labels.where("doc_id % 3 = 0").select("doc_id", "quality"))
     for quality, least in ((0, 0.85), (1, 0.97)):
         assert mean(scores[doc_id]["kept"] == quality for doc_id, label in held_out if label == quality) >= least

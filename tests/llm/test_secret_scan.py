@@ -61,7 +61,9 @@ def test_the_allow_list_suppresses_guesses_but_not_known_shapes():
     assert scan_text(RANDOM_KEY, allowed=[r"q7Z\w+"]) == []
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits])
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits]
+)
 def test_random_keys_are_nearly_always_found(alphabet):
     chance = random.Random(0)
     assert mean(bool(scan_text(f"see {''.join(chance.choices(alphabet, k=32))} here")) for _ in range(500)) > 0.97
@@ -73,7 +75,8 @@ def test_prose_raises_no_false_alarm(spark):
 
 
 def test_the_report_counts_code_points_and_digests_only_known_shapes(spark, tmp_path):
-    corpus(spark, [None, f"🔥 {RANDOM_KEY} apikey={'a' * 24} {ACCESS_KEY}"]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = corpus(spark, [None, f"🔥 {RANDOM_KEY} apikey={'a' * 24} {ACCESS_KEY}"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     base = "assign:31:62,hex:38:62,access:63:83"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("", base)]
     expected = [(0, 0, 0, 0, digests[0], ""), (1, 1, 1, 1, digests[1], f"entropy_base64:2:30,{base}")]

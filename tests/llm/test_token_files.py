@@ -46,7 +46,8 @@ def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(texts):
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
     other = WordwiseTokenizer(read_vocabulary("word_bpe_49k.json"))
-    assert other.encode(pa.array(ODD_TEXTS), 2).to_pylist() == [library_ids(text, other.tokenizer) for text in ODD_TEXTS]
+    expected = [library_ids(text, other.tokenizer) for text in ODD_TEXTS]
+    assert other.encode(pa.array(ODD_TEXTS), 2).to_pylist() == expected
 
 
 @pytest.mark.parametrize("count", [1, 2, 5, 511, 512, 513, 1025, 70_001])
@@ -66,7 +67,8 @@ def test_each_order_learns_what_the_lower_ones_cannot():
         return 8 * len(block) / len(ids)
 
     # Each source is uniform over 16 ids, and so 4 bits, to every order below its own.
-    assert all(bits_per_id(rule) < 0.7 for rule in (lambda b, a: 7, lambda b, a: (a + 1) % 16, lambda b, a: (a + b) % 16))
+    for source in (lambda b, a: 7, lambda b, a: (a + 1) % 16, lambda b, a: (a + b) % 16):
+        assert bits_per_id(source) < 0.7
 
 
 def test_damage_is_noticed():
