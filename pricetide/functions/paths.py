@@ -14,5 +14,6 @@ def percent_decode(text: Column | str) -> Column:
 
 
 def relative_path(uri: Column | str, root: str) -> Column:
-    """The plain path of a URI below `root`, which is an absolute path without scheme and host."""
-    return F.regexp_replace(percent_decode(uri), rf"\A[^/]*(?://[^/]*)?{re.escape(root.rstrip('/'))}/", "")
+    """The plain path of a URI below `root`, an absolute path without scheme and host; else its absolute path."""
+    scheme_and_host = r"[A-Za-z][\w+.-]*:(?://[^/]*)?(?=/)"
+    return F.regexp_replace(percent_decode(uri), rf"\A(?:{scheme_and_host})?(?:{re.escape(root.rstrip('/'))}/)?", "")

@@ -12,6 +12,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,9 +30,6 @@ DATA_FILE = "data_file"
 # Later protocols add column mapping and deletion vectors, which change what a data file means.
 MAX_READER_VERSION = 1
 
-# Up to this many files are named to the scan. Beyond it, the folder is scanned and joined to the log.
-MAX_NAMED_FILES = 200_000
-
 _FILE_ACTIONS = "add struct<path: string, partitionValues: map<string, string>>, remove struct<path: string>"
 _LOG = (
     f"{_FILE_ACTIONS}, protocol struct<minReaderVersion: int>, "
@@ -70,7 +68,7 @@ class Lake:
             F.max("commitInfo.operation").alias("operation"),
         )
         actions = _adds_and_removes(log)
-        rows = _read_data(path, log, actions.where("is_add"), MAX_NAMED_FILES, with_file=True)
+        rows = _read_data(path, log, actions.where("is_add"), with_file=True)
         plain_name = relative_path(DATA_FILE, files.absolute_path(spark, path))
         return cls(commits, actions.select(VERSION, plain_name.alias(DATA_FILE), "is_add"), rows)
 
@@ -92,37 +90,47 @@ def last_actions(actions: DataFrame, *by: str) -> DataFrame:
     return first_per_key(actions, [DATA_FILE, *by], -F.col(VERSION), ~F.col("is_add"))
 
 
-def delta_scan(
-    spark: SparkSession, path: str, version: int | None = None, max_named_files: int = MAX_NAMED_FILES
-) -> DataFrame:
-    """The rows of a Delta-format folder at `version`, by default the latest, with its logged schema."""
+def delta_scan(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of a Delta-format folder at `version`, by default the latest, with its logged schema.
+
+    Exactly the live files are read, wherever the log says they lie. One that is absent raises.
+    """
     log = _read_log(spark, path, version)
-    return _read_data(path, log, last_actions(_adds_and_removes(log)).where("is_add"), max_named_files)
+    return _read_data(path, log, last_actions(_adds_and_removes(log)).where("is_add"))
 
 
-def _read_data(path: str, log: DataFrame, adds: DataFrame, max_named_files: int, with_file: bool = False) -> DataFrame:
-    """The rows of the files that `adds` name, with their logged partition values and, if asked, their file."""
+def _read_data(path: str, log: DataFrame, adds: DataFrame, with_file: bool = False) -> DataFrame:
+    """The rows of the files that `adds` name, with their logged partition values and, if asked, their file.
+
+    Spark plans any scan from a list of its files, so their names, and nothing else, are collected.
+    """
     spark = log.sparkSession
     schema, partition_columns = _logged_schema(path, log)
     columns = [DATA_FILE, *schema.names] if with_file else schema.names
     adds = adds.dropDuplicates([DATA_FILE])
-    named = [_location(path, name) for (name,) in adds.select(DATA_FILE).take(max_named_files + 1)]
+    named = [_location(path, name) for name in adds.select(DATA_FILE).toArrow()[DATA_FILE].to_pylist()]
     if not named:
         return small_frame(spark, [], schema).withColumn(DATA_FILE, F.lit("")).select(*columns)
 
-    all_named = len(named) <= max_named_files
     reader = spark.read.schema(StructType([column for column in schema if column.name not in partition_columns]))
-    with bundled_listing(spark):
-        rows = reader.parquet(*(named if all_named else [path]), recursiveFileLookup=True)
-    if all_named and not partition_columns and not with_file:
+    try:
+        with bundled_listing(spark):
+            rows = reader.option("ignoreMissingFiles", False).parquet(*named, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise UnreadableLake(f"A live file of {path} is absent: {error.getMessageParameters()['path']}") from error
+    if not partition_columns and not with_file:
         return rows
 
     root = files.absolute_path(spark, path)
     rows = rows.withColumn(DATA_FILE, relative_path("_metadata.file_path", root))
+    if not partition_columns:
+        return rows.select(*columns)
     adds = adds.select(relative_path(DATA_FILE, root).alias(DATA_FILE), "partition_values")
-    values = {name: F.nullif(F.col("partition_values")[name], F.lit("")) for name in partition_columns}
-    typed_values = {name: value.cast(schema[name].dataType) for name, value in values.items()}
-    return join_lookup(rows, adds, [DATA_FILE]).withColumns(typed_values).select(*columns)
+    logged = F.coalesce("partition_values", F.raise_error(F.format_string("No partition values for %s", DATA_FILE)))
+    values = {name: F.nullif(logged[name], F.lit("")).cast(schema[name].dataType) for name in partition_columns}
+    return join_lookup(rows, adds, [DATA_FILE], "left").withColumns(values).select(*columns)
 
 
 def _logged_schema(path: str, log: DataFrame) -> tuple[StructType, list[str]]:
@@ -181,5 +189,5 @@ def _last_stated(field: str) -> Column:
 
 def _location(table_path: str, logged_path: str) -> str:
     """Where a logged file lies, escaped so that Spark does not read its name as a glob."""
-    plain = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(logged_path))
+    plain = files.escape_glob(unquote(logged_path))
     return plain if urlparse(logged_path).scheme or plain.startswith("/") else f"{table_path}/{plain}"

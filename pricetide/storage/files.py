@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with scheme and host."""
     system, location = resolve(spark, path)
@@ -36,7 +43,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(map(posixpath.basename, _paths(spark, system.listStatus(location))))
+
+
+def list_tree(spark: SparkSession, root: str) -> list[str]:
+    """The paths from `root` to everything below it that holds nothing more, hidden names included.
+
+    It takes one listing per level, however many folders there are.
+    """
+    root = qualified(spark, root).rstrip("/")
+    pattern, found = escape_glob(root), set()
+    while True:
+        system, location = resolve(spark, pattern := f"{pattern}/*")
+        if not (level := _paths(spark, system.globStatus(location))):
+            return sorted(path[len(root) + 1 :] for path in found - set(map(posixpath.dirname, found)))
+        found.update(level)
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches this very path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -75,3 +101,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if not system.rename(resolve(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM as one string instead of entry by entry."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")

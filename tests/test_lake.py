@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pricetide.plans.lake import archive, queries
 from pricetide.plans.lake.history import delta_to_csv, row_changes, snapshot_as_of
 from pricetide.sources.dataset import read_feed
-from pricetide.sources.lake import MAX_NAMED_FILES, Lake, UnreadableLake, delta_scan
+from pricetide.sources.lake import Lake, UnreadableLake, delta_scan
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_rows, utc, write_dataset, write_file
 
@@ -55,12 +55,27 @@ def lake(spark, tmp_path):
     return folder
 
 
-@pytest.mark.parametrize("max_named_files", [MAX_NAMED_FILES, 1])
-def test_only_live_files_are_read_with_the_logged_schema(spark, lake, max_named_files):
+def test_only_live_files_are_read_with_the_logged_schema(spark, lake):
     commit(lake, 0, protocol(1), metadata("name string"), add("a.parquet"), add("b.parquet"))
     commit(lake, 1, remove("a.parquet"), add("c%20%5B1%5D.parquet"), metadata("name string, added_later int"))
-    assert_rows(delta_scan(spark, str(lake), None, max_named_files), [("b", None), ("c", None)])
-    assert_rows(delta_scan(spark, str(lake), 0, max_named_files), [("a",), ("b",)])
+    assert_rows(delta_scan(spark, str(lake)), [("b", None), ("c", None)])
+    assert_rows(delta_scan(spark, str(lake), 0), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize("prefix", ["", "file://"])
+def test_a_file_logged_by_absolute_path_is_read(spark, lake, tmp_path, prefix):
+    pq.write_table(pa.table({"name": ["x"]}), tmp_path / "elsewhere.parquet")
+    adds = [add("a.parquet", day="1"), add(f"{prefix}{tmp_path}/elsewhere.parquet", day="2")]
+    commit(lake, 0, metadata("day int, name string", "day"), *adds)
+    assert_rows(delta_scan(spark, str(lake)), [(1, "a"), (2, "x")])
+    assert_rows(Lake.from_folder(spark, str(lake)).snapshot(), [(1, "a"), (2, "x")])
+
+
+@pytest.mark.parametrize("lost", ["lost.parquet", "lost%5B2%5D.parquet"])
+def test_a_lost_live_file_is_an_error(spark, lake, lost):
+    commit(lake, 0, metadata("name string"), add("a.parquet"), add(lost))
+    with pytest.raises(UnreadableLake, match="lost"):
+        delta_scan(spark, str(lake))
 
 
 def test_history_of_a_folder(spark, lake):
