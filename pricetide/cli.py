@@ -7,7 +7,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     session = spark or build_session(arguments.master)
     try:
         return 0 if arguments.run(session, arguments) else 1
-    except (FileNotFoundError, UnreadableLake) as refusal:
+    except (FileExistsError, FileNotFoundError, UnreadableLake) as refusal:
         log.error("%s", refusal)
         return 1
     finally:
@@ -95,8 +95,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
 
 def _load_per_shop(spark: SparkSession, args: Namespace) -> bool:
     """Load one day with a high-water mark per shop, writing unusable rows to the output folder."""
-    drop = daily_partition_scan(spark, args.drops, ingest_date=args.date)
-    merges.load_per_shop(drop, Table(spark, args.table), Table(spark, args.out))
+    day = args.date or datetime.now(timezone.utc).date()
+    drop = daily_partition_scan(spark, args.drops, ingest_date=day)
+    merges.load_per_shop(drop, Table(spark, args.table), Table(spark, args.out), day)
     return True
 
 
@@ -147,18 +148,27 @@ def _lake_changes(spark: SparkSession, args: Namespace) -> bool:
 def _audit_uploads(spark: SparkSession, args: Namespace) -> bool:
     """Inspect every upload without loading it."""
     Table(spark, args.out).replace(inspection.audit_files(landing.read_lines(spark, args.uploads)))
-    return True
+    return _all_uploads_read(spark, args.uploads, args.out)
 
 
 def _load_uploads(spark: SparkSession, args: Namespace) -> bool:
     """Clean the sound lines of new uploads and quarantine the others."""
     loaded, quarantine = Table(spark, f"{args.out}/loaded"), Table(spark, f"{args.out}/quarantine")
     readers.load_with_quarantine(landing.read_lines(spark, args.uploads), loaded, quarantine)
-    return True
+    return _all_uploads_read(spark, args.uploads, args.out)
+
+
+def _all_uploads_read(spark: SparkSession, uploads: str, out: str) -> bool:
+    unread = Table(spark, f"{out}/unread")
+    unread.replace(landing.unread_uploads(spark, uploads))
+    if count := unread.read().count():
+        log.error("%d uploads are empty or have hidden names, and were not read; see %s", count, unread.path)
+    return not count
 
 
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Start or resume a streaming job on a folder of drops or, for `uploads`, a landing folder."""
+    is_complete = args.job != "uploads" or _all_uploads_read(spark, args.watch, args.out)
     if args.job == "uploads":
         job, stream = ingest.LandingIngest(spark, args.out, args.watch), landing.stream_text(spark, args.watch)
     else:
@@ -167,7 +177,7 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
         job.drain(stream)
-    return True
+    return is_complete
 
 
 def _report(spark: SparkSession, args: Namespace) -> bool:

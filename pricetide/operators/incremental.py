@@ -45,7 +45,8 @@ def plan_merge(target: DataFrame, source: DataFrame, keys: Sequence[str], unique
     already reduced the source to one row per key passes `unique_source` and saves counting it.
     """
     keys = list(keys)
-    stored = target.select(*keys).distinct()
+    # A small source is broadcast to the target's scan, and only the keys that it touches are shuffled.
+    stored = target.select(*keys).join(source.select(*keys), keys, "left_semi").distinct()
     if unique_source:
         planned = source.join(stored.withColumn(ACTION, F.lit(UPDATE)), keys, "left")
     else:

@@ -15,19 +15,15 @@ from pricetide.schemas import HASHED, KEY, NAME, OBSERVATION, PRICE, RAW, STAMP
 from pricetide.session import small_frame
 from pricetide.sinks.csv_files import BATCH, batch_split_export
 from pricetide.sources.csv_files import csv_scan_inferred
-from pricetide.storage.table import Table
+from pricetide.storage.export import Export
 
 log = logging.getLogger(__name__)
 
 
 def read_batches(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Unite CSV files, folders of them and earlier exports in one scan, with names from their header."""
-    current = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        export = Table(spark, path)
-        current += export.folders() if export.exists() else [path]
     try:
-        return csv_scan_inferred(spark, current, text_columns=OBSERVATION)
+        return csv_scan_inferred(spark, paths, text_columns=OBSERVATION)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -42,14 +38,14 @@ def with_raw_hash(raw: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
 
 def hash_and_split(
     spark: SparkSession, paths: str | Sequence[str], out: str, stamps: Sequence[str] | None = None
-) -> Table:
+) -> Export:
     """Put the hash of the raw name first, and write the listed batches, or all, to `out`."""
     return batch_split_export(with_raw_hash(read_batches(spark, paths)), out, STAMP, stamps)
 
 
 def dedup_and_split(
     spark: SparkSession, paths: str | Sequence[str], out: str, stamps: Sequence[str] | None = None
-) -> Table:
+) -> Export:
     """Keep one row per raw name, stamp and shop, and write the listed batches, or all, to `out`.
 
     Copies may differ in price. The lowest is kept, so that a rerun writes the same rows.
@@ -57,7 +53,7 @@ def dedup_and_split(
     return batch_split_export(dedup_by_key(read_batches(spark, paths), OBSERVATION, [PRICE]), out, STAMP, stamps)
 
 
-def batch_manifest(export: Table) -> DataFrame:
+def batch_manifest(export: Export) -> DataFrame:
     """Control totals for every output of an export, counted from its files."""
     return (
         export.read()

@@ -13,7 +13,7 @@ from pricetide.schemas import INGEST_DATE, PRICE, RAW, STAMP
 from pricetide.sinks.csv_files import batch_split_export
 from pricetide.sources.dataset import read_feed
 from pricetide.sources.replay import daily_drops
-from pricetide.storage.table import Table
+from pricetide.storage.export import Export
 from pricetide.storage.workspace import new_folder
 
 # The two morning crawls that are exported unless others are asked for.
@@ -44,6 +44,6 @@ def feed_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame
     return batches.with_raw_hash(first_rows, leading=["row_no"])
 
 
-def _contents(export: Table) -> DataFrame:
+def _contents(export: Export) -> DataFrame:
     """Inference makes whole-number prices long and all-empty prices text; reports always show doubles."""
     return export.read().withColumn(PRICE, F.col(PRICE).cast("double"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pricetide.operators.skew import join_lookup
 from pricetide.sinks.csv_files import csv_export
 from pricetide.sources.lake import DATA_FILE, VERSION, Lake, delta_scan, last_actions
-from pricetide.storage.table import Table
+from pricetide.storage.export import Export
 
 
-def delta_to_csv(spark: SparkSession, table_path: str, out: str, version: int | None = None) -> Table:
+def delta_to_csv(spark: SparkSession, table_path: str, out: str, version: int | None = None) -> Export:
     """Export a snapshot of a Delta-format folder. A refused log raises and leaves an earlier export alone."""
     return csv_export(delta_scan(spark, table_path, version), out)
 

@@ -118,10 +118,13 @@ def upsert_listings(target: Table, batch: DataFrame, **notes) -> int:
     """Merge a batch with one row per listing into the price table, and return the batch's size."""
     stored = target.read()
     with scratch_folder(target.spark, "upsert") as scratch:
-        planned = materialize(plan_merge(stored, batch, LISTING, unique_source=True), scratch)
+        planned = materialize(plan_merge(stored, materialize(batch, scratch), LISTING, unique_source=True), scratch)
         size = planned.count()
         if size:
             table_materialize(apply_merge(stored, planned, LISTING), target, **notes)
+        else:
+            # An earlier run may have stopped between publishing its rows and re-pointing the name.
+            target.renew_name()
     return size
 
 

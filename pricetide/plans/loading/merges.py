@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.names import clean_name, name_key
 from pricetide.functions.ordering import newest, smallest
-from pricetide.functions.stamps import is_unreadable
+from pricetide.functions.stamps import batch_label, is_unreadable, try_parse_timestamp
 from pricetide.operators.incremental import ACTION, REJECT, apply_merge, high_water_mark, plan_merge
-from pricetide.operators.relational import first_per_key, latest_per_key
+from pricetide.operators.relational import compute_once, first_per_key, latest_per_key
 from pricetide.operators.skew import join_lookup
 from pricetide.plans.cleaning import clean_prices
 from pricetide.plans.loading.daily import upsert_listings
-from pricetide.schemas import KEY, LISTING, NAME, PRICE, SHOP, STAMP, TIME
+from pricetide.schemas import INGEST_DATE, KEY, LISTING, NAME, PRICE, SHOP, STAMP, TIME
+from pricetide.sinks.catalog import table_materialize
+from pricetide.sinks.csv_files import BATCH
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import materialize, scratch_folder
 
@@ -33,31 +38,46 @@ def split_placeable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placeable, raw.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
+def newest_by_title(raw: DataFrame) -> DataFrame:
+    """The newest placeable row of each raw title and shop, the cheapest if several, as a clean row.
+
+    A listing's newest row is among these, and each title is cleaned once instead of on every row.
+    """
+    timed = compute_once(raw.dropna(subset=[NAME, SHOP]), TIME, try_parse_timestamp(STAMP)).dropna(subset=TIME)
+    latest = latest_per_key(timed.select(NAME, PRICE, SHOP, TIME), [NAME, SHOP], TIME, [PRICE])
+    return latest.select(name_key(NAME).alias(KEY), clean_name(NAME).alias(NAME), PRICE, SHOP, TIME)
+
+
 def force_batch(raw: DataFrame, target: Table, rejects: Table) -> int:
     """Merge raw rows whatever their time, for example a corrected crawl; return how many were rejected.
 
-    Rows that would update one listing more than once are left out and written to `rejects`.
+    Rows that would update one listing more than once are left out and written to `rejects`, where
+    they replace the earlier rejects of the same crawls only.
     """
     stored = target.read()
     with scratch_folder(target.spark, "merge") as scratch:
-        planned = materialize(plan_merge(stored, clean_prices(raw), LISTING), scratch)
-        rejected = planned.where(F.col(ACTION) == REJECT).drop(ACTION)
-        rejects.replace(rejected.withColumn("reason", F.lit("several_rows_for_one_listing")))
-        target.replace(apply_merge(stored, planned, LISTING))
-    count = rejects.read().count()
+        rows = clean_prices(raw.withColumn(BATCH, batch_label(STAMP)), keep=[BATCH])
+        planned = materialize(plan_merge(stored, rows, LISTING), scratch)
+        is_rejected = F.col(ACTION) == REJECT
+        by_crawl = dict(planned.groupBy(BATCH).agg(F.count_if(is_rejected)).collect())
+        rejected = planned.where(is_rejected).drop(ACTION).withColumn("reason", F.lit("several_rows_for_one_listing"))
+        dataclasses.replace(rejects, partition_by=BATCH).replace_partitions(rejected, by_crawl)
+        table_materialize(apply_merge(stored, planned, LISTING), target)
+    count = sum(by_crawl.values())
     if count:
         log.error("Rejected %d rows that would update a listing more than once; see %s", count, rejects.path)
     return count
 
 
-def load_per_shop(raw: DataFrame, target: Table, set_aside: Table) -> int:
+def load_per_shop(raw: DataFrame, target: Table, set_aside: Table, ingest_date: date) -> int:
     """An incremental load with a high-water mark per shop; return how many listings it wrote.
 
     One shop's crawl can then neither make the other's look late nor displace its prices. Rows that
-    cannot be placed go to `set_aside` instead of refusing the day.
+    cannot be placed go to `set_aside` instead of refusing the day, and replace that day's only.
     """
     rows, unplaceable = split_placeable(raw)
-    set_aside.replace(unplaceable)
+    of_day = unplaceable.withColumn(INGEST_DATE, F.lit(ingest_date))
+    dataclasses.replace(set_aside, partition_by=INGEST_DATE).replace_partitions(of_day, [ingest_date])
     latest = latest_per_key(rows, LISTING, TIME, [PRICE, NAME])
     marked = join_lookup(latest, high_water_mark(target.read(), TIME, by=[SHOP]), [SHOP], "left")
     mark = F.col("high_water_mark")
@@ -71,8 +91,8 @@ def backfill(raw: DataFrame, target: Table) -> DataFrame:
     new table's rows with their `origin`, 'stored' or 'feed'.
     """
     stored = target.read().dropna(subset=[KEY, SHOP, TIME]).withColumn("origin", F.lit("stored"))
-    history = split_placeable(raw)[0].withColumn("origin", F.lit("feed"))
+    history = newest_by_title(raw).withColumn("origin", F.lit("feed"))
     order = [newest(TIME), F.col("origin") != "stored", smallest(PRICE), smallest(NAME)]
     winners = materialize(first_per_key(stored.unionByName(history), LISTING, *order))
-    target.replace(winners.drop("origin"))
+    table_materialize(winners.drop("origin"), target)
     return winners

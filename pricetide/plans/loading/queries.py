@@ -15,14 +15,7 @@ from pricetide.plans.loading.catch_up import catch_up
 from pricetide.schemas import CLEAN, INGEST_DATE, STAMP
 from pricetide.session import small_frame
 from pricetide.sinks.catalog import view_materialize
-from pricetide.sources.dataset import (
-    read_drop,
-    read_feed,
-    read_spread_feed,
-    read_stored_prices,
-    read_table,
-    working_copy,
-)
+from pricetide.sources.dataset import read_drop, read_feed, read_stored_prices, read_table, working_copy
 from pricetide.sources.replay import daily_drops
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import new_table
@@ -75,7 +68,7 @@ def price_load_and_check(spark: SparkSession, data_dir: str, ingest_date: date =
 def price_load_per_shop(spark: SparkSession, data_dir: str, ingest_date: date = NEXT_DAY) -> DataFrame:
     """The price table after loading one day with a high-water mark per shop."""
     table = working_copy(spark, data_dir)
-    merges.load_per_shop(read_drop(spark, data_dir, ingest_date), table, new_table(spark, "set_aside"))
+    merges.load_per_shop(read_drop(spark, data_dir, ingest_date), table, new_table(spark, "set_aside"), ingest_date)
     return _contents(table)
 
 
@@ -88,7 +81,7 @@ def merge_upsert_batch(spark: SparkSession, data_dir: str, stamp: str = NEXT_CRA
 
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest price of every listing across the price table and the whole feed."""
-    return with_hex_keys(merges.backfill(read_spread_feed(spark, data_dir), working_copy(spark, data_dir)))
+    return with_hex_keys(merges.backfill(read_feed(spark, data_dir), working_copy(spark, data_dir)))
 
 
 def load_change_report(spark: SparkSession, data_dir: str, ingest_date: date = NEXT_DAY) -> DataFrame:

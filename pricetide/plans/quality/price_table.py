@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.operators.quality import AcceptedValues, Between, NotNull, UniqueCombination, check_suite, is_outside
 from pricetide.operators.relational import latest_per_key
 from pricetide.schemas import CLEAN, LISTING, MAX_PRICE, MIN_PRICE, NAME, PRICE, SHOP, SHOPS, TIME
+from pricetide.sinks.catalog import named
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import materialize, scratch_folder
 
@@ -85,7 +86,7 @@ def repair(table: Table, removed: Table) -> None:
         valid = rows.where(F.isnull("reason")).drop("reason")
         kept = materialize(latest_per_key(valid, LISTING, TIME, [PRICE, NAME, "_id"]), scratch)
 
-        draft = table.draft(kept.drop("_id"))
+        draft = table.draft(kept.drop("_id"), **named(table))
         report = CheckReport.of(table.read(draft))
         if not report.passed:
             raise ChecksFailed(f"The repaired {table.name} fails its checks: {report.failed}")

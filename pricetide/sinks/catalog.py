@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
-from pricetide.storage.table import Table
+from pricetide.storage.table import CATALOG_NAME, PARQUET, Table
 
 
 def view_materialize(df: DataFrame, name: str) -> DataFrame:
@@ -14,6 +16,16 @@ def view_materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_materialize(df: DataFrame, target: Table, **notes) -> DataFrame:
-    """Store `df` as the whole of `target`, and read it back by the table's name."""
-    target.replace(df, **notes)
-    return view_materialize(target.read(), target.name)
+    """Store `df` as the whole of `target`, and give the table its name in the catalog.
+
+    The name is a lasting view, which other sessions see and which every later write re-points.
+    """
+    target.replace(df, **named(target), **notes)
+    return target.read()
+
+
+def named(table: Table) -> dict[str, str]:
+    """The note that enters a table in the catalog under its folder's name, with `_` for other characters."""
+    if table.partition_by or table.file_format != PARQUET:
+        raise ValueError("Only an unpartitioned Parquet table can be entered in the catalog")
+    return {CATALOG_NAME: re.sub(r"\W", "_", table.name, flags=re.ASCII)}

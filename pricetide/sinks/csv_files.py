@@ -1,4 +1,4 @@
-"""CSV exports that read back unchanged, and that replace earlier exports all at once."""
+"""CSV exports that read back unchanged, and that replace earlier exports at the same paths."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pricetide.functions.stamps import LABEL_FORMAT, STAMP_FORMAT, batch_label
 from pricetide.operators.relational import batch_filter
 from pricetide.sources.csv_files import DIALECT, READ_OPTIONS
-from pricetide.storage.table import FileFormat, Table
+from pricetide.storage.export import Export
+from pricetide.storage.table import FileFormat
 
 BATCH = "batch"
 
@@ -30,15 +31,15 @@ def csv_format(sep: str = ",", **write_options: str) -> FileFormat:
     return FileFormat("csv", {**WRITE_OPTIONS, "sep": sep, **write_options}, {**READ_OPTIONS, "sep": sep})
 
 
-def csv_export(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> Table:
+def csv_export(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> Export:
     """Write `df` as CSV files with headers. `single_file` uses one task, so it is for small results only."""
     file_format = csv_format(sep, maxRecordsPerFile="0") if single_file else csv_format(sep)
-    export = Table(df.sparkSession, path, file_format=file_format)
-    export.replace(df.repartition(1) if single_file else df)
+    export = Export(df.sparkSession, path)
+    export.replace(df.repartition(1) if single_file else df, file_format)
     return export
 
 
-def batch_split_export(df: DataFrame, root: str, stamp_col: str, stamps: Sequence[str] | None = None) -> Table:
+def batch_split_export(df: DataFrame, root: str, stamp_col: str, stamps: Sequence[str] | None = None) -> Export:
     """Write one CSV output per batch, as `batch=YYYYMMDDTHHMMSS`, in a single pass.
 
     With `stamps`, only rows with exactly one of those texts are written; without, all rows with a
@@ -46,6 +47,7 @@ def batch_split_export(df: DataFrame, root: str, stamp_col: str, stamps: Sequenc
     """
     labels = [datetime.strptime(stamp.strip(" "), STAMP_FORMAT).strftime(LABEL_FORMAT) for stamp in stamps or ()]
     rows = df if stamps is None else batch_filter(df, stamp_col, *stamps)
-    export = Table(df.sparkSession, root, BATCH, csv_format())
-    export.replace_partitions(rows.select(batch_label(stamp_col).alias(BATCH), "*").where(F.isnotnull(BATCH)), labels)
+    labelled = rows.select(batch_label(stamp_col).alias(BATCH), "*").where(F.isnotnull(BATCH))
+    export = Export(df.sparkSession, root)
+    export.replace_partitions(labelled, csv_format(), BATCH, labels)
     return export

@@ -37,16 +37,6 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_feed")
 
 
-def read_spread_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed for jobs that clean every title, which costs several times more than shuffling it.
-
-    A feed so small that its file splits would leave most cores idle is dealt out to all of them.
-    A larger one is returned as it is.
-    """
-    feed, cores = read_feed(spark, data_dir), spark.sparkContext.defaultParallelism
-    return feed.repartition(cores) if 3 * feed.rdd.getNumPartitions() <= cores else feed
-
-
 def read_drop(spark: SparkSession, data_dir: str, ingest_date: date) -> DataFrame:
     """The raw rows that arrived on one day."""
     return read_feed(spark, data_dir).where(F.col(INGEST_DATE) == ingest_date).select(*RAW.names)

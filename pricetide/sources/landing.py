@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.paths import percent_decode, relative_path
 from pricetide.operators.skew import number_rows
-from pricetide.session import bundled_listing
+from pricetide.session import bundled_listing, small_frame
 from pricetide.storage import files
 
 FILE = "file_path"
@@ -30,6 +30,19 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         return number_lines(_with_position(spark.read.options(**_TEXT_OPTIONS).text(root)), root)
 
 
+def unread_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The `*.csv` files that give no line, as `file_path` and `reason`.
+
+    Spark passes over a file that is 'empty', or 'hidden' by a name that starts with `_` or `.`.
+    """
+    listed = [(path,) for path in files.list_tree(spark, root) if path.endswith(".csv")]
+    with bundled_listing(spark):
+        visible = spark.read.load(root, "binaryFile", recursiveFileLookup=True).where(F.col("length") > 0)
+    read = visible.select(relative_path("_metadata.file_path", files.absolute_path(spark, root)).alias(FILE))
+    reason = F.when(F.col(FILE).rlike(r"(\A|/)[_.]"), "hidden").otherwise("empty")
+    return small_frame(spark, listed, f"{FILE} string").join(read, FILE, "left_anti").withColumn("reason", reason)
+
+
 def stream_text(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The text of uploads as they land. Pass each micro-batch to `number_lines`."""
     reader = spark.readStream.options(**_TEXT_OPTIONS)

@@ -26,6 +26,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pricetide.session import bundled_listing, small_frame
 from pricetide.storage import files
 
+# The note under which a table keeps its name in the catalog.
+CATALOG_NAME = "catalog_name"
+
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -132,6 +135,15 @@ class Table:
         version = dataclasses.replace(draft, folders=[*keeping, *draft.folders])
         text = json.dumps(dataclasses.asdict(version))
         files.create_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", text)
+        self.renew_name(version)
+
+    def renew_name(self, version: Version | None = None) -> None:
+        """Point the table's name in the catalog, if it has one, at its current rows."""
+        version = version or self.current()
+        if name := version.notes.get(CATALOG_NAME):
+            root = files.escape_glob(files.qualified(self.spark, self.path)).replace("`", "``")
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{root}/{folder}`" for folder in version.folders)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {parts}")
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""

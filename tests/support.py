@@ -29,6 +29,8 @@ HEADER = ",".join(RAW.names)
 
 def dataset(scale: str) -> str:
     """The folder of a shared test dataset, such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

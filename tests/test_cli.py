@@ -74,3 +74,14 @@ def test_commands_that_fill_a_table(spark, run, tmp_path, line, table, size):
 def test_reports(spark, run, awkward_data, tmp_path):
     assert run(f"report price_table_checks --data {awkward_data} --out @report") == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 8
+
+
+@pytest.mark.parametrize("command", ["audit-uploads --uploads", "load-uploads --uploads", "stream uploads --watch"])
+def test_uploads_that_spark_passes_over_are_reported(spark, run, tmp_path, command):
+    write_drop(tmp_path / "drops", "2025-03-01", "Soap,5,,", name="_june.csv")
+    write_drop(tmp_path / "drops" / ".old", "2025-03-01", "Soap,5,,", name="a b.csv")
+    write_drop(tmp_path / "drops", "2025-03-01", "Soap,5,,", name="read + loaded.csv")
+    (tmp_path / "drops" / "nothing.csv").touch()
+    assert run(f"{command} @drops --out @out") == 1
+    hidden = [("ingest_date=2025-03-01/_june.csv", "hidden"), (".old/ingest_date=2025-03-01/a b.csv", "hidden")]
+    assert_rows(Table(spark, str(tmp_path / "out" / "unread")).read(), [*hidden, ("nothing.csv", "empty")])

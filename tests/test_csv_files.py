@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
@@ -13,7 +14,8 @@ from pricetide.schemas import RAW, STAMP
 from pricetide.session import small_frame
 from pricetide.sinks.csv_files import batch_split_export, csv_export
 from pricetide.sources import csv_files
-from pricetide.storage.table import Table
+from pricetide.storage import files
+from pricetide.storage.export import Export
 from tests.support import HEADER, assert_rows, rows, utc, write_drop, write_file
 
 MONDAY, TUESDAY = "2025-03-03 3:03:30", "2025-03-04 3:03:30"
@@ -25,7 +27,7 @@ TEXT = st.none() | st.text(st.sampled_from('a ,;"\\\r\n\t#\0ก🔥'), max_size=
 @example([("", None, None, ""), (None, None, None, None), ("NULL", 1e300, "\\N", " a\r\n")], ",")
 def test_export_reads_back_unchanged(spark, tmp_path_factory, content, sep):
     export = csv_export(small_frame(spark, content, RAW), str(tmp_path_factory.mktemp("export")), sep)
-    assert_rows(Table(spark, export.path).read(), content)
+    assert_rows(Export(spark, export.path).read(), content)
 
 
 def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
@@ -116,3 +118,34 @@ def test_deduplicating_its_own_output_in_place_changes_nothing(spark, tmp_path):
     once = rows(dedup_and_split(spark, [first, second], out).read())
     assert len(once) == 4
     assert_rows(dedup_and_split(spark, out, out).read(), once)
+
+
+def test_plain_readers_see_each_row_once_at_a_fixed_path_after_a_rerun(spark, tmp_path):
+    source = write_file(tmp_path / "in.csv", HEADER, f"a,1,{MONDAY},s", f"b,2,{MONDAY},s", f"c,3,{TUESDAY},s")
+    for _ in range(2):
+        hash_and_split(spark, source, str(tmp_path / "batches"))
+        csv_export(spark.range(3), str(tmp_path / "whole"))
+    for folder, count in (("batches", 3), ("batches/batch=20250303T030330", 2), ("whole", 3)):
+        assert spark.read.csv(str(tmp_path / folder), header=True).count() == count
+        assert sum(part.read_text().count("\n") - 1 for part in (tmp_path / folder).rglob("*.csv")) == count
+
+
+def test_a_run_that_stops_while_writing_or_swapping_leaves_the_earlier_export(spark, tmp_path):
+    export, move = csv_export(spark.range(2), str(tmp_path / "out")), files.move
+
+    def move_or_fail(session, source, target):
+        if source.endswith("/new"):
+            raise OSError("simulated crash")
+        move(session, source, target)
+
+    with pytest.raises(Exception, match="simulated crash"):
+        csv_export(spark.range(8).selectExpr("if(id < 7, id, raise_error('simulated crash'))"), export.path)
+    with mock.patch.object(files, "move", move_or_fail), pytest.raises(OSError, match="simulated crash"):
+        csv_export(spark.range(8), export.path)
+    assert_rows(export.read(), [(0,), (1,)])
+
+
+def test_an_export_does_not_take_over_a_folder_of_other_files(spark, tmp_path):
+    write_file(tmp_path / "notes.txt", "mine")
+    with pytest.raises(FileExistsError):
+        csv_export(spark.range(1), str(tmp_path))

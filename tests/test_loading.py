@@ -155,7 +155,7 @@ def test_catch_up_equals_daily_loads_even_when_stopped(spark, drops, table, tmp_
 
     with failing_publish("prices", after=2):
         catch_up(spark, str(drops), table, days_per_commit=2)
-    assert table.current().notes == {"loaded_through": "2025-03-03"}
+    assert table.current().notes == {"loaded_through": "2025-03-03", "catalog_name": "prices"}
     catch_up(spark, str(drops), table, days_per_commit=1)
     assert_rows(table.read(), rows(day_by_day.read()))
 
@@ -169,10 +169,36 @@ def test_forcing_a_batch_rejects_rows_that_hit_one_listing_twice(spark, drops, l
 
 def test_loading_per_shop_sets_rows_aside_and_can_be_repeated(spark, drops, loaded, tmp_path):
     drop, set_aside = daily_partition_scan(spark, str(drops), RAW, SECOND), Table(spark, str(tmp_path / "aside"))
-    assert [merges.load_per_shop(drop, loaded, set_aside) for _ in range(2)] == [4, 0]
+    assert [merges.load_per_shop(drop, loaded, set_aside, SECOND) for _ in range(2)] == [4, 0]
     assert_rows(set_aside.read().select(NAME, "reason"), [("Blank Balm", "null_stamp")])
 
 
+def test_set_aside_rows_and_rejects_of_other_days_stay(spark, loaded, tmp_path):
+    set_aside, rejects = Table(spark, str(tmp_path / "aside")), Table(spark, str(tmp_path / "rejects"))
+    for day in (SECOND, THIRD, SECOND):
+        merges.load_per_shop(small_frame(spark, [(f"{day}", 1.0, None, "s")], RAW), loaded, set_aside, day)
+        twice = [("Zinc Tabs", float(day.day), f"{day} 1:00:00", "ecommerce_01")] * 2
+        assert merges.force_batch(small_frame(spark, twice, RAW), loaded, rejects) == 2
+    assert_rows(set_aside.read().select(NAME), [("2025-03-02",), ("2025-03-03",)])
+    assert_rows(rejects.read().select(PRICE), [(2.0,), (2.0,), (3.0,), (3.0,)])
+
+
+def test_the_name_follows_every_write_also_in_another_session(spark, drops, loaded, tmp_path):
+    other, second_day = spark.newSession(), daily_partition_scan(spark, str(drops), RAW, SECOND)
+    writes = [
+        lambda: None,
+        lambda: repair(loaded, Table(spark, str(tmp_path / "removed"))),
+        lambda: merges.backfill(second_day, loaded),
+        lambda: merges.force_batch(second_day, loaded, Table(spark, str(tmp_path / "rejects"))),
+        lambda: Table(spark, loaded.path).append(loaded.read()),
+        lambda: loaded.replace(loaded.read().limit(0)),
+    ]
+    for write in writes:
+        write()
+        for session in (spark, other):
+            assert_rows(session.sql("SELECT * FROM prices"), rows(loaded.read()))
+
+
 def test_repair_loses_no_row_survives_a_stop_and_is_idempotent(spark, awkward_data, tmp_path):
     table, removed = working_copy(spark, awkward_data), Table(spark, str(tmp_path / "removed"))
     with failing_publish(table.name):

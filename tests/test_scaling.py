@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.operators.incremental import merge_upsert
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import join_lookup, salted_join, tiled_join
 from pricetide.reports import dataset_queries
 from pricetide.session import settings
 from tests.support import dataset, physical_plan
@@ -41,9 +41,7 @@ SHUFFLES = {
 
 
 def plan_of(spark, name: str) -> str:
-    """The plan for a feed with more file splits than cores."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        return physical_plan(QUERIES[name](spark, dataset("sf0.001")))
+    return physical_plan(QUERIES[name](spark, dataset("sf0.001")))
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
@@ -90,3 +88,20 @@ def test_a_merge_splits_a_hot_key_of_the_target(spark, skewed):
         merged = merge_upsert(skewed, source, ["key"])
         assert "skew=true" in physical_plan(merged, run=True)
         assert merged.where("key = 0 AND value = 'new'").count() == 30_000
+
+
+def rows_per_task(spark, joined) -> list[int]:
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        return [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, skewed):
+    lookup = spark.range(0, 90_000, 2).toDF("key")
+    counts = rows_per_task(spark, salted_join(skewed, lookup, ["key"], "value", "left"))
+    assert sum(counts) == 90_000 and max(counts) < 9_000
+
+
+def test_a_tiled_join_spreads_the_pairs_of_a_hot_key_and_finds_each_once(spark):
+    left, right = (spark.range(2500).selectExpr("if(id < 2000, 0, id) AS key", f"id AS {name}") for name in "ab")
+    counts = rows_per_task(spark, tiled_join(left, right, ["key"], "a", "b", slice_rows=200))
+    assert sum(counts) == 2000**2 + 500 and max(counts) < sum(counts) / 8
