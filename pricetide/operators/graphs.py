@@ -1,27 +1,14 @@
-"""Connected components and greedy matching over edges (`block`, `id_a`, `id_b`).
-
-No node is in more than one block, so blocks are solved side by side, each within one task. A block
-with too many edges for that is first shrunk by passes that only join and aggregate. The functions
-that run inside tasks are nested, so that they are shipped by value and executors do not need this
-package.
-"""
+"""Connected components and greedy matching over edges (`id_a`, `id_b`), by joins and aggregations alone."""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.relational import first_per_key, union_batches
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import join_lookup, number_rows
 from pricetide.storage.workspace import materialize
 
-# A task solves a block of this many edges in a few seconds and a few hundred megabytes.
-MAX_EDGES_PER_TASK = 1_000_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label both ends of all edges: `id` and `component`, which is the id of one of its members.
@@ -43,33 +30,60 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def greedy_matching(
-    edges: DataFrame, order: Sequence[Column | str], max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
-    """The edges that a walk in `order`, which has no ties, accepts if it takes each whose ends are both free.
+def greedy_matching(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """What a walk by falling `similarity`, then `id_a`, then `id_b` accepts if it takes every pair of free nodes.
+
+    Nodes with the same candidates are given as one class. `members` has each node's unique `id`, a binary
+    hash, and its `class`. `edges` joins left to right classes as `class_a`, `class_b`, `similarity`.
 
-    `id_a` is a left and `id_b` a right node. In a large block, an edge that is the best of both its
-    ends is sure to be accepted, and rules out its neighbours.
+    A pair that is the first choice of both its ends is sure to be accepted, so each pass takes all
+    of those. Tied nodes would yield one such pair per pass; they queue up and are paired by rank.
     """
-    accepted = []
+    ends = [
+        F.struct(F.col(own).alias("class"), F.col(other).alias("other"), F.lit(own == "class_a").alias("is_left"))
+        for own, other in (("class_a", "class_b"), ("class_b", "class_a"))
+    ]
+    arcs = materialize(edges.select(F.inline(F.array(*ends)), "similarity"))
+    free = members.select("id", "class")
+    accepted = [free.select("id", "id", F.lit(0.0)).toDF("id_a", "id_b", "similarity").limit(0)]
     while True:
-        small, large = _split_by_size(edges, max_edges_per_task)
-        accepted.append(_walk(small, order))
-        if large is None:
+        free = materialize(free.join(arcs, "class", "left_semi"))
+        heads = free.groupBy("class").agg(F.min("id")).toDF("other", "head")
+        arcs = materialize(arcs.drop("head").join(free, "class", "left_semi").join(heads, "other"))
+        if arcs.isEmpty():
             return union_batches(accepted)
-        best_left, best_right = (first_per_key(large, [end], *order) for end in ("id_a", "id_b"))
-        sure = materialize(best_left.join(best_right, ["id_a", "id_b"], "left_semi"))
-        accepted.append(sure)
-        edges = large.join(sure, "id_a", "left_anti").join(sure, "id_b", "left_anti")
+        accepted.append(materialize(_paired_by_rank(materialize(free.join(_queues(arcs), "class")))))
+        free = free.join(accepted[-1].select(F.explode(F.array("id_a", "id_b")).alias("id")), "id", "left_anti")
 
 
-def _split_by_size(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the blocks within the limit, and those of the larger blocks if there are any."""
-    edges = materialize(edges)
-    large = materialize(edges.groupBy("block").count().where(F.col("count") > limit))
-    if large.isEmpty():
-        return edges, None
-    return edges.join(large, "block", "left_anti"), edges.join(large, "block", "left_semi")
+def _queues(arcs: DataFrame) -> DataFrame:
+    """Each `class` with its `queue`, which it shares with all classes that have the same best candidates.
+
+    A queue's first choice lies in the queue `partner`, and it prefers that queue's nodes up to the id `until`.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "other", "similarity")).alias(f"hash{seed}") for seed in range(2)]
+    levels = arcs.groupBy("class", "is_left", "similarity").agg(F.struct(*digests).alias("queue"))
+    queues = materialize(first_per_key(levels, ["class"], -F.col("similarity")))
+    partners = queues.select("class", "queue").toDF("other", "partner")
+    best = arcs.join(queues, ["class", "similarity"]).join(partners, "other")
+    by_head = Window.partitionBy("queue").orderBy("head")
+    heads = best.groupBy("queue", "partner").agg(F.min("head").alias("head"))
+    choices = heads.withColumn("choice", F.rank().over(by_head))
+    first_two = choices.where(F.col("choice") <= 2).withColumn("until", F.lead("head").over(by_head))
+    return queues.join(first_two.where(F.col("choice") == 1).select("queue", "partner", "until"), "queue")
+
+
+def _paired_by_rank(waiting: DataFrame) -> DataFrame:
+    """Two queues that choose each other pair off in id order, until either would rather turn elsewhere."""
+    ranked = number_rows(waiting.withColumn("chunk", F.substring("id", 1, 1)), ["queue"], "chunk", "id", "rank")
+    is_left = F.col("is_left")
+    meeting = F.when(is_left, F.array("queue", "partner")).otherwise(F.array("partner", "queue"))
+    node = F.struct("id", "until")
+    sides = [F.max(F.when(is_left, node)).alias("a"), F.max(F.when(~is_left, node)).alias("b")]
+    a, b = F.col("a"), F.col("b")
+    met = ranked.groupBy(meeting, "rank", "similarity").agg(*sides).where(a.isNotNull() & b.isNotNull())
+    agreed = met.where((a["until"].isNull() | (b["id"] < a["until"])) & (b["until"].isNull() | (a["id"] < b["until"])))
+    return agreed.select(a["id"].alias("id_a"), b["id"].alias("id_b"), "similarity")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -83,21 +97,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     renamed = edges.join(merged.toDF("id_a", "a"), "id_a").join(merged.toDF("id_b", "b"), "id_b")
     between = renamed.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")).distinct()
-
-
-def _walk(edges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, taken_left, taken_right = None, set(), set()
-        for batch in batches:
-            verdicts = []
-            for block, left, right in zip(*batch.select(["block", "id_a", "id_b"]).to_pydict().values(), strict=True):
-                if block != current:
-                    current, taken_left, taken_right = block, set(), set()
-                is_free = left not in taken_left and right not in taken_right
-                verdicts.append(is_free)
-                if is_free:
-                    taken_left.add(left)
-                    taken_right.add(right)
-            yield batch.filter(pa.array(verdicts, pa.bool_()))
-
-    return edges.repartition("block").sortWithinPartitions("block", *order).mapInArrow(accept, edges.schema)

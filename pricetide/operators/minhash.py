@@ -6,46 +6,36 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.bitmaps import bitmap_of, most_shared
 from pricetide.functions.ordering import first_by
 from pricetide.operators.relational import compute_once, first_per_key
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import tiled_join
 from pricetide.storage.workspace import materialize
 
 HASHES_PER_BAND = 6
 
 
-def nearest_sets(
-    sets: DataFrame, threshold: float, recall: float = 0.95, tolerance: float = 0.05, max_bucket_size: int = 1000
-) -> DataFrame:
-    """For each probe, the most similar target found with a Jaccard similarity of at least `threshold`.
+def nearest_sets(sets: DataFrame, threshold: float, recall: float = 0.95) -> DataFrame:
+    """For each probe, the most similar target in its buckets with a Jaccard similarity of at least `threshold`.
 
     `sets` has a unique `id`, `is_probe`, and `tokens`, a non-empty array of distinct 64-bit hashes;
     it is read several times. A pair right at the threshold shares a bucket with probability `recall`,
     and a closer pair more surely. The result has `probe_id`, `target_id` and their exact `similarity`.
 
-    A crowd of near-copies fills buckets beyond `max_bucket_size` targets. These are never paired up
-    in full. Their probes try the smallest target, and an exact search on rare tokens then finds any
-    other that is better by `tolerance`.
+    A probe first tries the smallest target of each of its buckets. It is then compared with all the
+    others by bitmap, and only those that may beat that first result are verified. So a crowd of
+    equally close near-copies yields few pairs, and its buckets are spread over many tasks.
     """
     bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**HASHES_PER_BAND))
     entries = materialize(_summaries(sets, bands)).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    entries = entries.withColumn("wanted", F.lit(threshold))
     probes, targets = entries.where("is_probe"), entries.where("NOT is_probe")
-    crowds = materialize(targets.groupBy("bucket").count().where(F.col("count") > max_bucket_size))
-    candidates = _promising(probes, targets.join(crowds, "bucket", "left_anti"))
-    if crowds.isEmpty():
-        return _best(candidates, sets, threshold)
-
-    crowded = materialize(entries.join(crowds, "bucket", "left_semi"))
-    smallest = materialize(first_per_key(crowded.where("NOT is_probe"), ["bucket"], "size", "id"))
-    found = materialize(_best(candidates.union(_promising(crowded.where("is_probe"), smallest)), sets, threshold))
-    to_beat = found.select(F.col("probe_id").alias("id"), (F.col("similarity") + tolerance).alias("wanted"))
-    members = crowded.select("id", "size", "bitmap").distinct().join(sets, "id").join(to_beat, "id", "left")
-    better = _rare_token_candidates(materialize(members.fillna(threshold, ["wanted"])))
+    smallest = first_per_key(targets, ["bucket"], "size", "id")
+    found = materialize(_best(_promising(probes.withColumn("wanted", F.lit(threshold)), smallest), sets, threshold))
+    to_beat = found.select(F.col("probe_id").alias("id"), (F.col("similarity") + 1e-9).alias("wanted"))
+    better = _promising(probes.join(to_beat, "id", "left").fillna(threshold, ["wanted"]), targets)
     return _best(better.union(found.select("probe_id", "target_id")), sets, threshold)
 
 
@@ -74,31 +64,12 @@ def _promising(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The pairs within a bucket whose bitmaps allow the similarity that the probe has `wanted`."""
     shared = most_shared("p", "t")
     at_most = shared / (F.col("p.size") + F.col("t.size") - shared)
-    # Size estimates do not allow for exploded rows, so neither side may be broadcast on their word.
-    pairs = probes.alias("p").join(targets.alias("t").hint("merge"), "bucket").where(at_most >= F.col("p.wanted"))
+    probes = probes.select("bucket", F.struct("id", "size", "bitmap", "wanted").alias("p"))
+    targets = targets.select("bucket", F.struct("id", "size", "bitmap").alias("t"))
+    pairs = tiled_join(probes, targets, ["bucket"], "p.id", "t.id").where(at_most >= F.col("p.wanted"))
     return pairs.select(F.col("p.id").alias("probe_id"), F.col("t.id").alias("target_id"))
 
 
-def _rare_token_candidates(members: DataFrame) -> DataFrame:
-    """Every pair that can reach its probe's `wanted` similarity.
-
-    A target of a given size may lack only so many of the probe's tokens, so it must hold one of
-    the rarest that many plus one.
-    """
-    tokens = members.withColumn("token", F.explode("tokens")).drop("tokens")
-    targets = tokens.where("NOT is_probe")
-    probes = join_lookup(tokens.where("is_probe"), targets.groupBy("token").count(), ["token"], "left")
-    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "token")) - 1
-    size, wanted = F.col("size"), F.col("wanted") - 1e-9
-    least, most = F.ceil(wanted * size), F.floor((size - F.col("rarer")) * (1 + wanted) / wanted - size)
-    probes = probes.withColumn("rarer", rarer).where(F.isnotnull("count") & (least <= most))
-    probes = probes.withColumn("target_size", F.explode(F.sequence(least, most)))
-    return _promising(
-        probes.withColumn("bucket", F.xxhash64("token", F.col("target_size").cast("int"))),
-        targets.withColumn("bucket", F.xxhash64("token", "size")),
-    )
-
-
 def _best(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     tokens = sets.select("id", "tokens")
     pairs = candidates.distinct().join(tokens.toDF("probe_id", "a"), "probe_id")

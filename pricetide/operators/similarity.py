@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.bitmaps import bitmap_of, most_shared
 from pricetide.operators.relational import compute_once
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import join_lookup, tiled_join
 from pricetide.session import small_frame
 from pricetide.storage.workspace import materialize
 
@@ -84,6 +84,29 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return links.union(similar_sets(sets, threshold, min_size=MAX_ENUMERATED_SIZE + 1).select(*links.columns))
 
 
+def blank_one_sided(titles: DataFrame, across: str) -> DataFrame:
+    """Replace the `words` that no title of the other side has by numbered blanks, and add the titles' `class`.
+
+    `titles` is a stored table with a unique `id`, the array of `blocks` in which it is compared, and
+    the boolean column `across`. Blanks match nothing on the other side, just like the words that they
+    stand for, so titles of one class, such as near-copies that differ in a seller's name, have the
+    same candidates and need only one search. Titles that would be all blanks are left out.
+    """
+    uses = titles.select("id", across, "words", F.explode("blocks").alias("block"))
+    uses = uses.select("id", across, "block", F.explode("words").alias("word"))
+    sides = uses.groupBy("block", "word").agg((F.bool_or(across) & ~F.bool_and(across)).alias("on_both"))
+    shared = join_lookup(uses, sides.where("on_both"), ["block", "word"], "left_semi")
+    shared = shared.groupBy("id").agg(F.collect_set("word").alias("shared"))
+    own = compute_once(titles.join(shared, "id"), "own", F.array_except("words", "shared"))
+
+    def blanked(word: Column) -> Column:
+        number = F.array_position("own", word)
+        return F.when(number == 0, word).otherwise(F.concat_ws(" ", F.col(across).cast("string"), number))
+
+    classed = own.withColumn("words", F.transform("words", blanked)).drop("shared", "own")
+    return classed.withColumn("class", F.unhex(F.sha2(F.to_json(F.struct(across, "blocks", "words")), 256)))
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their tokens ordered by frequency in the block, and a `bitmap` of hashed tokens."""
     tokens = sets.withColumn("token", F.explode("tokens")).drop("tokens")
@@ -95,13 +118,14 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int, partner_side: Column) -> DataFrame:
     """Distinct (`id_a`, `id_b`) that may be close enough, the smaller set first."""
-    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), Fraction(1), F.col("side")).alias("a")
-    larger = _signatures(ranked.where(F.size("tokens") >= min_size), threshold, threshold, partner_side).alias("b")
+    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), Fraction(1), F.col("side"))
+    larger = _signatures(ranked.where(F.size("tokens") >= min_size), threshold, threshold, partner_side)
+    entry = F.struct("id", "bitmap", "size", "room")
+    a, b = smaller.select("signature", entry.alias("a")), larger.select("signature", entry.alias("b"))
     needed = needed_overlap(F.col("a.size") + F.col("b.size"), threshold)
     is_promising = F.least("a.room", "b.room", most_shared("a", "b")) >= needed
     in_size_order = F.struct("a.size", "a.id") < F.struct("b.size", "b.id")
-    # Size estimates do not allow for exploded rows, so neither side may be broadcast on their word.
-    pairs = smaller.join(larger.hint("merge"), "signature").where(is_promising & in_size_order)
+    pairs = tiled_join(a, b, ["signature"], "a.id", "b.id").where(is_promising & in_size_order)
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
 
 

@@ -12,8 +12,7 @@ from pricetide.functions.pack_sizes import SIZE
 from pricetide.functions.stamps import stamp_day
 from pricetide.operators.graphs import greedy_matching
 from pricetide.operators.relational import compute_once
-from pricetide.operators.similarity import similar_sets
-from pricetide.plans.catalog.titles import word_sets
+from pricetide.operators.similarity import blank_one_sided, similar_sets
 from pricetide.schemas import NAME, SHOP, SHOPS, STAMP
 from pricetide.storage.workspace import materialize
 
@@ -25,43 +24,37 @@ def renamed_listings(feed: DataFrame, threshold: Fraction = Fraction(11, 20), ma
     brand, and shares `threshold` of the words. Each title has at most one successor and one
     predecessor, the most similar first.
     """
-    handovers = materialize(_handovers(word_sets(_lifetimes(feed)), max_gap_days))
-    details = handovers.select("id", F.struct("listing", SHOP, "text", "day"))
-    pairs = (
-        similar_sets(handovers, threshold, across="is_old")
-        .join(details.toDF("id_a", "old"), "id_a")
-        .join(details.toDF("id_b", "new"), "id_b")
-        .where(_is_same_product(names.words("old.text"), names.words("new.text")))
+    roles = materialize(blank_one_sided(materialize(_roles(_lifetimes(feed), max_gap_days)), "is_old"))
+    classes = roles.select("class", "is_old", "words", F.explode("blocks").alias("block")).distinct()
+    searched = {"id": F.concat("class", F.col("block").cast("binary")), "tokens": F.array_distinct("words")}
+    classes = materialize(classes.withColumns(searched))
+    candidates = (
+        similar_sets(classes, threshold, across="is_old")
+        .join(classes.select("id", "class", "words").toDF("id_a", "class_a", "old"), "id_a")
+        .join(classes.select("id", "class", "words").toDF("id_b", "class_b", "new"), "id_b")
+        .where(_is_same_product(F.col("old"), F.col("new")))
+    )
+    return (
+        greedy_matching(roles, candidates)
+        .join(roles.select("id", "text", SHOP).toDF("id_a", "old_text", SHOP), "id_a")
+        .join(roles.select("id", "text", "first_day").toDF("id_b", "new_text", "renamed_on"), "id_b")
+        .withColumns({"old_key": names.text_key("old_text"), "new_key": names.text_key("new_text")})
+        .select(SHOP, "old_key", "new_key", "old_text", "new_text", "renamed_on", "similarity")
     )
-    report = {
-        SHOP: F.col("old")[SHOP],
-        "old_key": names.text_key("old.text"),
-        "new_key": names.text_key("new.text"),
-        "old_text": F.col("old.text"),
-        "new_text": F.col("new.text"),
-        "renamed_on": F.col("new.day"),
-    }
-    ends = {
-        "block": F.concat_ws(" ", report[SHOP], names.first_word("old.text")),
-        "id_a": F.col("old.listing"),
-        "id_b": F.col("new.listing"),
-    }
-    edges = pairs.withColumns({**report, **ends}).drop("old", "new")
-    return greedy_matching(edges, [-F.col("similarity"), "old_key", "new_key"]).select(*report, "similarity")
 
 
-def _handovers(listings: DataFrame, max_gap_days: int) -> DataFrame:
-    """Each listing as a new title on its first `day`, and as an old title on the days after its last.
+def _roles(listings: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each listing as a new title on its first day, and as an old title on the days after its last.
 
-    The shop and day become part of the `block`, so only titles that could replace each other are compared.
+    The shop, day and brand form its `blocks`, so only titles that could replace each other are compared.
     """
-    days = [F.col("first_day"), *[F.date_add("last_day", gap) for gap in range(1, max_gap_days + 1)]]
-    return listings.select("*", F.posexplode(F.array(*days)).alias("gap", "day")).withColumns(
+    after = F.sequence(F.date_add("last_day", 1), F.date_add("last_day", max_gap_days))
+    days = F.when(F.col("is_old"), after).otherwise(F.array("first_day"))
+    return listings.withColumn("is_old", F.explode(F.lit([False, True]))).withColumns(
         {
-            "is_old": F.col("gap") > 0,
-            "listing": names.text_key(F.concat_ws(" ", SHOP, "text")),
-            "id": names.text_key(F.concat_ws(" ", SHOP, F.col("gap").cast("string"), "text")),
-            "block": F.concat_ws(" ", SHOP, F.col("day").cast("string"), "block"),
+            "id": F.concat(names.text_key("text"), F.concat_ws(" ", SHOP, "is_old").cast("binary")),
+            "blocks": F.transform(days, lambda day: F.concat_ws(" ", SHOP, day, names.first_word("text"))),
+            "words": names.words("text"),
         }
     )
 

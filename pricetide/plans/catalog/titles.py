@@ -11,7 +11,7 @@ from pricetide.functions import names
 from pricetide.operators.graphs import connected_components, greedy_matching
 from pricetide.operators.minhash import nearest_sets
 from pricetide.operators.relational import compute_once, first_per_key
-from pricetide.operators.similarity import similar_sets, spanning_links
+from pricetide.operators.similarity import blank_one_sided, similar_sets, spanning_links
 from pricetide.operators.skew import join_lookup
 from pricetide.schemas import KEY, NAME, SHOP, SHOPS
 from pricetide.storage.workspace import materialize
@@ -75,8 +75,12 @@ def one_to_one_matches(feed: DataFrame, threshold: Fraction = Fraction(3, 5)) ->
     """
     titles = distinct_titles(feed)
     equal = titles.where(F.col("in_01") & F.col("in_02")).select("id", "id", F.lit(1.0))
-    candidates = similar_sets(word_sets(titles.where(F.col("in_01") != F.col("in_02"))), threshold, across="in_01")
-    similar = greedy_matching(candidates, [-F.col("similarity"), "id_a", "id_b"]).select("id_a", "id_b", "similarity")
+    others = word_sets(titles.where(F.col("in_01") != F.col("in_02")))
+    others = others.select("id", "in_01", F.array("block").alias("blocks"), F.col("tokens").alias("words"))
+    members = materialize(blank_one_sided(others, "in_01"))
+    classes = members.select("class", "in_01", F.col("blocks")[0], "words").toDF("id", "in_01", "block", "tokens")
+    candidates = similar_sets(classes.distinct(), threshold, across="in_01")
+    similar = greedy_matching(members, candidates.withColumnsRenamed({"id_a": "class_a", "id_b": "class_b"}))
     return similar.union(equal).toDF("key_01", "key_02", "similarity")
 
 

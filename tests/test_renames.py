@@ -4,7 +4,8 @@ from datetime import date
 
 from pricetide.plans.catalog.queries import renamed_listings
 from pricetide.schemas import SHOPS
-from tests.support import assert_rows, write_dataset
+from tests.products import product_of
+from tests.support import assert_rows, dataset, rows, write_dataset
 
 FIRST, SECOND = SHOPS
 
@@ -44,3 +45,9 @@ def test_only_a_timely_successor_for_the_same_product_in_the_same_shop_is_a_rena
             (SECOND, "bravo rice wet wipes 20 pcs staff pick", "bravo rice wet wipes 20 pcs ส่งฟรี", date(2025, 6, 3)),
         ],
     )
+
+
+def test_renamings_in_the_shared_data_keep_the_product(spark):
+    found = rows(renamed_listings(spark, dataset("sf0.1")).select("old_text", "new_text"))
+    verdicts = [product_of(old) == product_of(new) for old, new in found if product_of(old) or product_of(new)]
+    assert len(verdicts) > 50 and sum(verdicts) >= 0.98 * len(verdicts)

@@ -1,18 +1,24 @@
-"""The similarity and graph operators against brute force, with their size limits lowered to reach every path."""
+"""The similarity and graph operators against brute force."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.operators.graphs import MAX_EDGES_PER_TASK, connected_components, greedy_matching
+from pricetide.operators import graphs
+from pricetide.operators.graphs import connected_components, greedy_matching
 from pricetide.operators.minhash import nearest_sets
 from pricetide.operators.similarity import similar_sets, spanning_links
 from pricetide.plans.catalog import queries
+from pricetide.plans.catalog.titles import one_to_one_matches
+from pricetide.plans.cleaning import with_hex_keys
+from pricetide.schemas import RAW, SHOPS
 from pricetide.session import small_frame
 from tests.support import assert_rows, dataset, rows, select
 
@@ -95,14 +101,27 @@ def test_connected_components_of_a_long_chain_a_star_and_scraps(spark):
     assert found == groups(edge[1:] for edge in edges)
 
 
-@pytest.mark.parametrize("limit", [MAX_EDGES_PER_TASK, 10])
-def test_greedy_matching_equals_a_sequential_walk(spark, limit):
+@pytest.mark.parametrize(("classes", "most_members"), [(30, 1), (5, 6)])
+def test_greedy_matching_equals_a_sequential_walk(spark, classes, most_members):
     chance = random.Random(4)
-    ends = {(chance.randrange(30), chance.randrange(30)) for _ in range(150)} | {(40, 40), (40, 41)}
-    edges = [(left, right, chance.randrange(3), left // 40) for left, right in sorted(ends)]
-    frame = small_frame(spark, edges, "id_a int, id_b int, cost int, block int")
-    accepted = greedy_matching(frame, ["cost", "id_a", "id_b"], limit).select(*frame.columns)
-    assert_rows(accepted, walk(sorted(edges, key=lambda edge: (edge[2], edge))))
+    ends = {(chance.randrange(classes), -1 - chance.randrange(classes)) for _ in range(3 * classes)}
+    edges = [(left, right, chance.choice([0.6, 0.8])) for left, right in sorted(ends)]
+    numbers = range(-classes, classes)
+    nodes = {at: [chance.randbytes(4) for _ in range(chance.randint(1, most_members))] for at in numbers}
+    members = small_frame(spark, [(node, at) for at in nodes for node in nodes[at]], "id binary, class int")
+    pairs = [(a, b, similarity) for left, right, similarity in edges for a in nodes[left] for b in nodes[right]]
+    accepted = greedy_matching(members, small_frame(spark, edges, "class_a int, class_b int, similarity double"))
+    assert_rows(accepted, walk(sorted(pairs, key=lambda pair: (-pair[2], pair))))
+
+
+def test_two_crowds_of_near_copies_are_matched_in_one_pass(spark):
+    crowds = [[f"acme face mask sheet 10 pcs seller{n}" for n in range(first, 2400, 2)] for first in (0, 1)]
+    feed = [(title, 1.0, None, shop) for crowd, shop in zip(crowds, SHOPS, strict=True) for title in crowd]
+    with mock.patch.object(graphs, "_paired_by_rank", side_effect=graphs._paired_by_rank) as passes:
+        matches = one_to_one_matches(small_frame(spark, feed, RAW))
+    keys = [sorted(hashlib.sha256(title.encode()).hexdigest() for title in crowd) for crowd in crowds]
+    assert_rows(with_hex_keys(matches, "key_01", "key_02"), [(a, b, 0.75) for a, b in zip(*keys, strict=True)])
+    assert passes.call_count == 1
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
@@ -145,4 +164,4 @@ def test_nearest_sets_in_crowded_buckets(spark):
     frame = set_frame(spark, [set(map(str, tokens)) for tokens in sets]).withColumnRenamed("is_even", "is_probe")
     frame = frame.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
     probes, targets = ({number: sets[number] for number in range(start, 500, 2)} for start in (0, 1))
-    assert_nearly_nearest(rows(nearest_sets(frame, 0.7, max_bucket_size=0)), probes, targets)
+    assert_nearly_nearest(rows(nearest_sets(frame, 0.7)), probes, targets)
