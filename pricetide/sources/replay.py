@@ -5,8 +5,9 @@ Rows are neither added nor changed. A large day, upload or data file is written
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,6 +93,26 @@ def lake_folder(lake: Lake) -> Iterator[str]:
         yield f"{scratch}/prices"
 
 
+@contextmanager
+def data_files(lake_rows: DataFrame) -> Iterator[Callable[[list[str]], DataFrame]]:
+    """For the length of the `with` block, a function that reads the named data files and opens no others.
+
+    An archived file without rows leaves no trace, so an unknown name reads as empty.
+    """
+    spark = lake_rows.sparkSession
+    with scratch_folder(spark, "files") as scratch:
+        filed = lake_rows.withColumn("file", F.sha2(DATA_FILE, 256))
+        filed.hint("rebalance", "file").write.partitionBy("file").parquet(scratch, mode="append")
+        written = set(files.list_names(spark, scratch))
+
+        def read(names: list[str]) -> DataFrame:
+            folders = written & {f"file={hashlib.sha256(name.encode()).hexdigest()}" for name in names}
+            with bundled_listing(spark):
+                return spark.read.schema(lake_rows.schema).parquet(*[f"{scratch}/{name}" for name in sorted(folders)])
+
+        yield read
+
+
 def _commit_lines(commits: DataFrame) -> DataFrame:
     info = _line("commitInfo", timestamp=F.unix_millis("committed_at"), operation=F.col("operation"))
     protocol = _line("protocol", minReaderVersion=F.col("min_reader_version"), minWriterVersion=F.lit(2))

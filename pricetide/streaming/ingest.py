@@ -12,11 +12,12 @@ from pricetide.operators.relational import first_per_key, latest_per_key
 from pricetide.plans.cleaning import clean_prices
 from pricetide.plans.lake.archive import STAMP_DAY
 from pricetide.plans.landing.records import DEFECT, bind_raw_columns, csv_records
-from pricetide.plans.loading.merges import split_placeable
+from pricetide.plans.loading.merges import newest_by_title
 from pricetide.schemas import CLEAN, FEED, INGEST_DATE, KEY, LISTING, NAME, OBSERVATION, PRICE, STAMP, TIME
 from pricetide.sources.landing import FILE, LINE, LINE_NO, number_lines
 from pricetide.storage.workspace import materialize, scratch_folder
 from pricetide.streaming.job import StreamJob, distinct_values, lacks
+from pricetide.streaming.state import FoldedState
 
 
 class LandingIngest(StreamJob):
@@ -55,15 +56,12 @@ class PriceUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.prices = self.table("current_prices", CLEAN)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return split_placeable(stream)[0]
+        table = self.table("current_prices", CLEAN)
+        self.prices = FoldedState(table, lambda rows: latest_per_key(rows, LISTING, TIME, [PRICE, NAME]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.prices, batch_id):
-            pooled = self.prices.read().unionByName(batch)
-            self.prices.replace(latest_per_key(pooled, LISTING, TIME, [PRICE, NAME]), batch_id=batch_id)
+        if lacks(self.prices.table, batch_id):
+            self.prices.add(newest_by_title(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.prices.read()

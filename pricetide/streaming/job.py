@@ -62,5 +62,5 @@ def lacks(table: Table, batch_id: int) -> bool:
 
 
 def distinct_values(df: DataFrame, column: Column | str) -> list:
-    """The values of a column that has few of them, such as days."""
+    """The values of a column that has few of them, such as the days or files of a micro-batch."""
     return [value for (value,) in df.select(column).distinct().collect()]

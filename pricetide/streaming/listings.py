@@ -8,11 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.stamps import DAY, HOUR, later, period_number
+from pricetide.functions.stamps import DAY, HOUR, period_number
+from pricetide.operators.relational import latest_per_key
 from pricetide.plans.prices import series
 from pricetide.schemas import INGEST_DATE, KEY, LISTING, PRICE, SHOP, TIME
 from pricetide.storage.workspace import materialize, scratch_folder
 from pricetide.streaming.job import StreamJob, distinct_values, lacks
+from pricetide.streaming.state import FoldedState
 
 EPOCH_DAY = "epoch_day"
 
@@ -30,31 +32,22 @@ class PriceDropAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, ratio: float = 0.75) -> None:
         super().__init__(spark, folder)
         self.ratio = ratio
-        self.last_known = self.table("last_known_prices", _POINT)
+        table = self.table("last_known_prices", _POINT)
+        self.last_known = FoldedState(table, lambda points: latest_per_key(points, LISTING, TIME))
         self.alerts = self.table("alerts", f"{_POINT}, previous_time timestamp, previous_price double")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Alerts are published before the prices they were judged against, so a stop between is safe."""
-        if not lacks(self.last_known, batch_id):
+        if not lacks(self.last_known.table, batch_id):
             return
-        points = self.last_known.read().unionByName(series.price_points(batch, INGEST_DATE), allowMissingColumns=True)
-        arrival = Window.partitionBy(*LISTING).orderBy(F.asc_nulls_first(INGEST_DATE), TIME)
-        newest_so_far = F.max(TIME).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
-        accepted = points.withColumn("is_new", F.coalesce(F.col(TIME) > newest_so_far, F.lit(True))).where("is_new")
-        steps = accepted.select(
-            *LISTING,
-            TIME,
-            PRICE,
-            F.lag(TIME).over(arrival).alias("previous_time"),
-            F.lag(PRICE).over(arrival).alias("previous_price"),
-            F.lead(TIME).over(arrival).isNull().alias("is_last"),
-        )
         is_drop = F.col(PRICE) <= self.ratio * F.col("previous_price")
         with scratch_folder(self.spark, "steps") as scratch:
-            steps = materialize(steps.where(is_drop | F.col("is_last")), scratch)
+            points = materialize(series.price_points(batch, INGEST_DATE), scratch)
+            pooled = self.last_known.read(points.select(*LISTING)).unionByName(points, allowMissingColumns=True)
+            steps = materialize(_accepted_steps(pooled).where(is_drop | F.col("is_last")), scratch)
             if lacks(self.alerts, batch_id):
                 self.alerts.append(steps.where(is_drop).drop("is_last"), batch_id=batch_id)
-            self.last_known.replace(steps.where("is_last").select(*LISTING, TIME, PRICE), batch_id=batch_id)
+            self.last_known.add(steps.where("is_last").select(*LISTING, TIME, PRICE), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -89,27 +82,35 @@ class Undercuts(StreamJob):
         return self.pairs.read().drop(EPOCH_DAY)
 
     def _pairs(self, points: DataFrame, offer_days: list[int]) -> DataFrame:
-        """A point goes to every day that it can be a rival on, so that each product-day is paired on its own."""
-        own_day = period_number(TIME, DAY)
-        points = (
-            points.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, period_number(later(TIME, self.span), DAY))))
-            .where(F.col(EPOCH_DAY).isin(offer_days))
-            .repartition(KEY, EPOCH_DAY)
-            .groupBy(*LISTING, EPOCH_DAY, TIME)
-            .agg(F.min(PRICE).alias(PRICE))
+        """Each listing's points are gathered by hour, 3,600 at most, and hours are paired before points are.
+
+        Two hours meet only if they are of different shops, close enough, and the one's lowest price is
+        below the other's highest. So the work follows the points plus the pairs that are found.
+        """
+        points = points.withColumn("hour", period_number(TIME, HOUR)).repartition(KEY, "hour")
+        lowest = points.groupBy(*LISTING, "hour", TIME).agg(F.min(PRICE).alias(PRICE))
+        hours = lowest.groupBy(*LISTING, "hour").agg(
+            F.min(PRICE).alias("low"), F.max(PRICE).alias("high"), F.collect_list(F.struct(TIME, PRICE)).alias("points")
         )
-        hours_before = Window.partitionBy(KEY, EPOCH_DAY).orderBy(F.unix_seconds(TIME)).rangeBetween(-self.span, 0)
-        pairs = (
-            points.withColumn("recent", F.collect_list(F.struct(SHOP, TIME, PRICE)).over(hours_before))
-            .where(F.col(EPOCH_DAY) == own_day)
-            .withColumn("rival", F.explode("recent"))
+        reach = math.ceil(self.span / HOUR)
+        own_day, last_day = (F.floor((F.col("hour") + ahead) * HOUR / DAY) for ahead in (0, reach))
+        offers = hours.withColumn(EPOCH_DAY, own_day).where(F.col(EPOCH_DAY).isin(offer_days)).alias("offers")
+        rivals = hours.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, last_day))).alias("rivals")
+        met = offers.join(rivals.hint("merge"), [KEY, EPOCH_DAY]).where(
+            (F.col(f"offers.{SHOP}") != F.col(f"rivals.{SHOP}"))
+            & (F.col("offers.hour") - F.col("rivals.hour")).between(0, reach)
+            & (F.col("offers.low") < F.col("rivals.high"))
         )
-        rival = F.col("rival")
-        return pairs.where((rival[SHOP] != F.col(SHOP)) & (F.col(PRICE) < rival[PRICE])).select(
-            *LISTING,
-            F.col(TIME).alias("offer_time"),
+        offer, rival = F.col("offer"), F.col("rival")
+        cheap = met.withColumn("offer", F.explode("offers.points")).where(offer[PRICE] < F.col("rivals.high"))
+        pairs = cheap.withColumn("rival", F.explode("rivals.points"))
+        age = F.unix_seconds(offer[TIME]) - F.unix_seconds(rival[TIME])
+        return pairs.where((offer[PRICE] < rival[PRICE]) & age.between(0, self.span)).select(
+            KEY,
+            f"offers.{SHOP}",
+            offer[TIME].alias("offer_time"),
             rival[TIME].alias("rival_time"),
-            PRICE,
+            offer[PRICE].alias(PRICE),
             rival[PRICE].alias("rival_price"),
             EPOCH_DAY,
         )
@@ -125,24 +126,40 @@ class ListingSpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 60) -> None:
         super().__init__(spark, folder)
         self.gap = gap_hours * HOUR
-        self.spells = self.table("spells", f"{_LISTING}, first_seen timestamp, last_seen timestamp, row_count bigint")
+        table = self.table("spells", f"{_LISTING}, first_seen timestamp, last_seen timestamp, row_count bigint")
+        self.spells = FoldedState(table, self._merged)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.spells, batch_id):
+        if not lacks(self.spells.table, batch_id):
             return
         moments = series.sightings(batch).select(
             *LISTING, F.col(TIME).alias("first_seen"), F.col(TIME).alias("last_seen"), F.lit(1).alias("row_count")
         )
         # Times within one period as long as the gap always belong to the same spell.
-        pieces = self.spells.read().unionByName(_united(moments, period_number("first_seen", self.gap)))
-        in_time = Window.partitionBy(*LISTING).orderBy("first_seen")
-        seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        pieces = pieces.withColumn("after_gap", F.unix_seconds("first_seen") - F.unix_seconds(seen_until) > self.gap)
-        self.spells.replace(_united(pieces, F.count_if("after_gap").over(in_time)), batch_id=batch_id)
+        self.spells.add(_united(moments, period_number("first_seen", self.gap)), batch_id)
 
     def result(self) -> DataFrame:
         return self.spells.read()
 
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(*LISTING).orderBy("first_seen")
+        seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        pieces = pieces.withColumn("after_gap", F.unix_seconds("first_seen") - F.unix_seconds(seen_until) > self.gap)
+        return _united(pieces, F.count_if("after_gap").over(in_time))
+
+
+def _accepted_steps(points: DataFrame) -> DataFrame:
+    """The arriving points that are newer than all before them, with the point before. Stored points have no day."""
+    arrival = Window.partitionBy(*LISTING).orderBy(F.asc_nulls_first(INGEST_DATE), TIME)
+    newest_so_far = F.max(TIME).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    accepted = points.withColumn("is_new", F.coalesce(F.col(TIME) > newest_so_far, F.lit(True))).where("is_new")
+    steps = {
+        "previous_time": F.lag(TIME).over(arrival),
+        "previous_price": F.lag(PRICE).over(arrival),
+        "is_last": F.lead(TIME).over(arrival).isNull(),
+    }
+    return accepted.withColumns(steps).where(F.isnotnull(INGEST_DATE)).select(*LISTING, TIME, PRICE, *steps)
+
 
 def _united(pieces: DataFrame, spell: Column) -> DataFrame:
     spells = pieces.withColumn("spell", spell).groupBy(*LISTING, "spell")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from pricetide.functions.stamps import try_parse_timestamp
 from pricetide.operators.relational import compute_once, first_per_key
 from pricetide.plans.quality.price_table import has_bad_price
 from pricetide.schemas import NAME, PRICE, SHOP, STAMP, TIME
-from pricetide.sources.lake import DATA_FILE, file_actions, last_actions
+from pricetide.sources.lake import DATA_FILE, VERSION, file_actions, last_actions
 from pricetide.storage.workspace import materialize, scratch_folder
-from pricetide.streaming.job import StreamJob, lacks
+from pricetide.streaming.job import StreamJob, distinct_values, lacks
+from pricetide.streaming.state import FoldedState
 
 
 class QualityWindows(StreamJob):
@@ -55,30 +58,31 @@ class QualityWindows(StreamJob):
 class LakeTotals(StreamJob):
     """Follows the lake's log and keeps totals per stamp and shop. Versions must arrive whole and in order.
 
-    A maximum cannot be taken back, so subtotals are kept per live file. A commit drops those of the
-    files it touches and totals only the files it adds. `lake_rows` holds the rows of all data files.
+    A maximum cannot be taken back, so subtotals are kept per file. A micro-batch writes a row for each
+    file that it touches, and reads only those that it adds: `read_files` is given their names, and
+    returns their rows with a column `data_file`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lake_rows: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, read_files: Callable[[list[str]], DataFrame]) -> None:
         super().__init__(spark, folder)
-        self.lake_rows = lake_rows
+        self.read_files = read_files
         counts = f"{STAMP} string, {SHOP} string, row_count bigint, priced_rows bigint"
-        self.subtotals = self.table("file_totals", f"{DATA_FILE} string, {counts}, price_sum double, max_price double")
+        parts = f"parts array<struct<{counts}, price_sum double, max_price double>>"
+        table = self.table("file_totals", f"{DATA_FILE} string, {VERSION} bigint, is_add boolean, {parts}")
+        self.subtotals = FoldedState(table, last_actions)
         self.totals = self.table("batch_totals", f"{counts}, mean_price double, max_price double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return file_actions(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.subtotals, batch_id):
+        if lacks(self.subtotals.table, batch_id):
             with scratch_folder(self.spark, "actions") as scratch:
                 touched = materialize(last_actions(batch), scratch)
-                untouched = self.subtotals.read().join(touched, DATA_FILE, "left_anti")
-                # Catalyst moves this join below the aggregation whenever the file list can be broadcast.
-                added = _file_subtotals(self.lake_rows).join(touched.where("is_add"), DATA_FILE, "left_semi")
-                self.subtotals.replace(untouched.unionByName(added), batch_id=batch_id)
+                added = self.read_files(distinct_values(touched.where("is_add"), DATA_FILE))
+                self.subtotals.add(touched.join(_file_subtotals(added), DATA_FILE, "left"), batch_id)
         if lacks(self.totals, batch_id):
-            self.totals.replace(_batch_totals(self.subtotals.read()), batch_id=batch_id)
+            self.totals.replace(_batch_totals(self.subtotals.read().select(F.inline("parts"))), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -86,12 +90,13 @@ class LakeTotals(StreamJob):
 
 def _file_subtotals(rows: DataFrame) -> DataFrame:
     price = F.when(~has_bad_price(), F.col(PRICE))
-    return rows.groupBy(DATA_FILE, STAMP, SHOP).agg(
+    parts = rows.groupBy(DATA_FILE, STAMP, SHOP).agg(
         F.count("*").alias("row_count"),
         F.count(price).alias("priced_rows"),
         F.sum(price).alias("price_sum"),
         F.max(price).alias("max_price"),
     )
+    return parts.groupBy(DATA_FILE).agg(F.collect_list(F.struct(*parts.drop(DATA_FILE).columns)).alias("parts"))
 
 
 def _batch_totals(subtotals: DataFrame) -> DataFrame:

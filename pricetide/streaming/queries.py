@@ -20,7 +20,7 @@ from pricetide.session import bundled_listing
 from pricetide.sources.dataset import read_feed, read_table
 from pricetide.sources.lake import VERSION
 from pricetide.sources.landing import FILE, stream_text
-from pricetide.sources.replay import write_daily_drops, write_uploads
+from pricetide.sources.replay import data_files, write_daily_drops, write_uploads
 from pricetide.storage.workspace import new_folder, scratch_folder
 from pricetide.streaming.ingest import Deduplication, LandingIngest, PriceUpsert
 from pricetide.streaming.job import StreamJob, distinct_values
@@ -45,8 +45,8 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, deliveries: int =
 
 def stream_lake_totals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The lake's totals per batch and shop, kept current through its whole log."""
-    job = LakeTotals(spark, new_folder(spark, "stream"), read_table(spark, data_dir, "lake_rows"))
-    with scratch_folder(spark, "log") as root:
+    with data_files(read_table(spark, data_dir, "lake_rows")) as read_files, scratch_folder(spark, "log") as root:
+        job = LakeTotals(spark, new_folder(spark, "stream"), read_files)
         for delivery in _deliveries(read_table(spark, data_dir, "lake_actions"), F.col(VERSION), deliveries):
             delivery.write.parquet(root, mode="append")
             job.drain(lake_log_stream(spark, root))

@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.schemas import INGEST_DATE, KEY, SHOP
+from pricetide.session import small_frame
 from pricetide.sources.dataset import read_feed
-from pricetide.sources.replay import write_daily_drops
+from pricetide.sources.replay import data_files, write_daily_drops
+from pricetide.storage.table import Table
 from pricetide.streaming import queries
 from pricetide.streaming.ingest import PriceUpsert
 from pricetide.streaming.job import StreamJob
 from pricetide.streaming.listings import ListingSpells, PriceDropAlerts, Undercuts
-from pricetide.streaming.monitors import QualityWindows
+from pricetide.streaming.monitors import LakeTotals, QualityWindows
 from pricetide.streaming.sources import feed_stream
+from pricetide.streaming.state import FoldedState
 from tests.support import assert_matches_definition, assert_rows, failing_publish, rows, utc, write_drop
 
 # Each job with the table that it publishes last, so that a crash there leaves a micro-batch half done.
@@ -109,3 +112,49 @@ def test_a_job_started_on_an_empty_folder_takes_drops_as_they_come(spark, tmp_pa
     finally:
         running.stop()
     assert job.result().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name"),
+    [(PriceUpsert, "current_prices"), (ListingSpells, "spells"), (PriceDropAlerts, "last_known_prices")],
+)
+def test_a_one_row_delivery_writes_one_row_of_state(spark, tmp_path, job_type, name):
+    job, root, state = job_type(spark, str(tmp_path)), tmp_path / "drops", Table(spark, str(tmp_path / name))
+    deliver(job, root, "2025-03-01", *[f"Soap {number},9,2025-03-01 0:00:00,ecommerce_01" for number in range(500)])
+    (before,) = state.folders()
+    deliver(job, root, "2025-03-02", "Soap 7,5,2025-03-02 0:00:00,ecommerce_01")
+    untouched, added = state.folders()
+    assert untouched == before and spark.read.parquet(added).count() == 1
+
+
+def test_small_changes_are_folded_together_without_rewriting_the_rest(spark, tmp_path):
+    state = FoldedState(Table(spark, str(tmp_path)), lambda changes: changes.groupBy("id").agg(F.sum("n").alias("n")))
+    state.add(spark.range(20_000).withColumn("n", F.lit(1)), 0)
+    (bulk,) = state.table.folders()
+    for batch_id in range(1, 8):
+        state.add(spark.range(1).withColumn("n", F.lit(1)), batch_id)
+    assert state.table.folders()[0] == bulk and len(state.table.folders()) <= 6
+    assert_rows(state.read(spark.range(2)), [(0, 8), (1, 1)])
+
+
+def test_lake_totals_open_only_the_files_that_a_commit_adds(spark, tmp_path):
+    columns = ["string(id) data_file", "double(id) sale_price", "'t' ingest_timestamp_utc", "'s' ecommerce_name"]
+    with data_files(spark.range(9).selectExpr(*columns)) as read_files:
+        reads = mock.Mock(side_effect=read_files)
+        job = LakeTotals(spark, str(tmp_path), reads)
+        commits = [[(name, True) for name in "1238"], [("8", False), ("4", True)], [("1", False)]]
+        for version, actions in enumerate(commits):
+            log = [(version, *action) for action in actions]
+            job.process(small_frame(spark, log, "commit_version long, data_file string, is_add boolean"), version)
+        assert [len(read_files(*call.args).inputFiles()) for call in reads.call_args_list] == [4, 1, 0]
+    assert_rows(job.result(), [("t", "s", 3, 3, 3.0, 4.0)])
+
+
+def test_a_title_stamped_every_second_costs_only_the_undercuts_that_it_has(spark, tmp_path):
+    def offer(second, price, shop):
+        return f"Soap,{price},2025-03-01 {second // 3600}:{second // 60 % 60}:{second % 60},ecommerce_0{shop}"
+
+    steady = [offer(second, 10, shop) for second in range(50_000) for shop in (1, 2)]
+    job = Undercuts(spark, str(tmp_path / "job"))
+    found = deliver(job, tmp_path / "drops", "2025-03-01", *steady, offer(45_000, 9, 2))
+    assert found.count() == 12 * 3600 + 1
