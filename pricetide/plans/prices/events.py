@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.medians import exact_median
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import salted_join
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import PRICE_DAY
 from pricetide.schemas import KEY, LISTING, PRICE, SHOP, TIME
@@ -53,12 +53,12 @@ def promotion_episodes(feed: DataFrame, sale_ratio: float = 0.9) -> DataFrame:
 
 def outliers(feed: DataFrame, factor: float = 4, min_rows: int = 5) -> DataFrame:
     """Offers more than `factor` times above or below the median of their own listing."""
-    offers = materialize(series.offers(feed).select(*LISTING, TIME, PRICE))
+    offers = materialize(series.offers(feed).select(*LISTING, TIME, PRICE, F.monotonically_increasing_id().alias("id")))
     # The median lies between a listing's extremes, so only listings with a wide range can have outliers.
     is_suspect = (F.count("*") >= min_rows) & (F.max(PRICE) > factor * F.min(PRICE))
     suspects = offers.groupBy(*LISTING).agg(is_suspect.alias("is_suspect")).where("is_suspect")
-    offers = materialize(join_lookup(offers, suspects, LISTING, "left_semi"))
-    judged = join_lookup(offers, exact_median(offers, LISTING, PRICE, "median_price"), LISTING)
+    offers = materialize(salted_join(offers, suspects, LISTING, "id", "left_semi"))
+    judged = salted_join(offers, exact_median(offers, LISTING, PRICE, "median_price"), LISTING, "id").drop("id")
     median = F.col("median_price")
     direction = F.when(F.col(PRICE) > factor * median, "high").when(F.col(PRICE) < median / factor, "low")
     return judged.withColumn("direction", direction).where(F.isnotnull("direction"))

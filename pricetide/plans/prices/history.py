@@ -9,6 +9,7 @@ from pricetide.functions.stamps import DAY, period_number
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import PRICE_DAY
 from pricetide.schemas import LISTING, PRICE, TIME
+from pricetide.storage.workspace import materialize
 
 
 def price_intervals(feed: DataFrame, period_days: int = series.PERIOD_DAYS) -> DataFrame:
@@ -79,8 +80,9 @@ def daily_bars(feed: DataFrame) -> DataFrame:
 
 def filled_prices(feed: DataFrame, max_age_days: int = 7) -> DataFrame:
     """A price for every calendar day: each daily price is carried on until the next, or until it is too old."""
-    feed_end = series.offers(feed).agg(F.max(PRICE_DAY)).scalar()
-    daily = series.daily_prices(feed).withColumn("next_day", F.lead(PRICE_DAY).over(series.listing_days()))
+    daily = materialize(series.daily_prices(feed))
+    feed_end = daily.agg(F.max(PRICE_DAY)).scalar()
+    daily = daily.withColumn("next_day", F.lead(PRICE_DAY).over(series.listing_days()))
     last_age = F.least(F.datediff("next_day", PRICE_DAY) - 1, F.datediff(feed_end, PRICE_DAY), F.lit(max_age_days))
     aged = daily.withColumn("last_age", last_age).withColumn("age_days", F.explode(F.sequence(F.lit(0), "last_age")))
     return aged.select(*LISTING, F.date_add(PRICE_DAY, "age_days").alias(PRICE_DAY), PRICE, "age_days")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.names import first_word, text_key
+from pricetide.functions.names import first_word
 from pricetide.functions.pack_sizes import pack_size
 from pricetide.operators.medians import exact_median
 from pricetide.operators.relational import compute_once
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import KEY_TEXT, PRICE_DAY
-from pricetide.schemas import KEY, LISTING, NAME, PRICE, SHOP
+from pricetide.schemas import KEY, LISTING, NAME, PRICE, SHOP, TIME
 from pricetide.storage.workspace import materialize
 
 ROLLUP_LEVELS = {"brand_shop": ("brand", SHOP), "brand": ("brand",), "shop": (SHOP,), "total": ()}
@@ -38,8 +38,9 @@ def assortment_churn(feed: DataFrame) -> DataFrame:
 
 def brand_rollup(feed: DataFrame) -> DataFrame:
     """Current price levels by brand and shop, by brand, by shop and overall, with exact medians."""
-    listings = series.offers(feed).groupBy(KEY_TEXT, SHOP).agg(series.closing_price().alias(PRICE))
-    current = materialize(listings.withColumns({KEY: text_key(KEY_TEXT), "brand": first_word(KEY_TEXT)}).drop(KEY_TEXT))
+    titles = series.by_title(feed, F.max(TIME).alias(TIME), series.closing_price().alias(PRICE))
+    listings = titles.groupBy(*LISTING, first_word(KEY_TEXT).alias("brand"))
+    current = materialize(listings.agg(series.closing_price().alias(PRICE)))
     groups = [
         F.struct(
             F.lit(level).alias("group_level"),

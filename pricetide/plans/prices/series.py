@@ -31,9 +31,7 @@ def sightings(feed: DataFrame) -> DataFrame:
     """
     named = feed.where(F.isnotnull(NAME) & F.col(SHOP).isin(*SHOPS))
     timed = compute_once(named, TIME, try_parse_timestamp(STAMP)).where(F.isnotnull(TIME))
-    # The key cannot be null here. Saying so keeps joins from hashing every name again just to check.
-    key = F.coalesce(text_key(key_text(NAME)), F.lit(b""))
-    return timed.withColumns({KEY: key, KEY_TEXT: key_text(NAME), PRICE_DAY: utc_day(TIME)})
+    return timed.withColumns({**_keys(), PRICE_DAY: utc_day(TIME)})
 
 
 def offers(feed: DataFrame) -> DataFrame:
@@ -41,6 +39,11 @@ def offers(feed: DataFrame) -> DataFrame:
     return sightings(feed.where((F.col(PRICE) > 0) & (F.col(PRICE) <= MAX_PRICE)))
 
 
+def by_title(feed: DataFrame, *aggregates: Column) -> DataFrame:
+    """Offers aggregated per raw title and shop, and only then keyed, so that each title is cleaned once."""
+    return offers(feed).groupBy(NAME, SHOP).agg(*aggregates).withColumns(_keys())
+
+
 def price_points(feed: DataFrame, *by: str) -> DataFrame:
     """One row per listing, time and `by`, with the lowest price stamped then."""
     return offers(feed).groupBy(*LISTING, TIME, *by).agg(F.min(PRICE).alias(PRICE))
@@ -77,3 +80,8 @@ def previous_shop_day() -> Column:
     """Window over per-day summaries: the shop's last day before this one that has any row."""
     earlier = Window.partitionBy(SHOP).orderBy(F.unix_date(PRICE_DAY)).rangeBetween(Window.unboundedPreceding, -1)
     return F.max(PRICE_DAY).over(earlier)
+
+
+def _keys() -> dict[str, Column]:
+    # The key cannot be null here. Saying so keeps joins from hashing every name again just to check.
+    return {KEY: F.coalesce(text_key(key_text(NAME)), F.lit(b"")), KEY_TEXT: key_text(NAME)}
