@@ -8,25 +8,21 @@ with their Thai equivalent, without a dictionary.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import clean_name, name_key
 from pricetide.functions.ordering import first_by
 from pricetide.models.lexicon import with_terms
+from pricetide.operators.graphs import connected_components
 from pricetide.operators.medians import exact_median
 from pricetide.operators.skew import join_lookup
 from pricetide.plans.prices import series
 from pricetide.schemas import KEY, NAME, PRICE
-from pricetide.session import small_frame
 from pricetide.storage.workspace import materialize
 
 UNCATEGORIZED = "other"
 
-# Pack sizes are hashed into this many slots, so that a word's profile has a bounded size.
-SIZE_SLOTS = 2048
 # A title with more words than this shares the same weight among them.
 USUAL_WORDS = 10
 # A word's concentration is damped as if this many more pairs of its uses had differed in size.
@@ -37,30 +33,28 @@ MIN_LIFT = 4
 USUAL_SIZE_SHARE = 0.05
 # How alike two words' sizes and prices must be, from 0 to 1, to share a category.
 MIN_LIKENESS = 0.75
+# The width, in log price, of the bands in which words look for their like.
+PRICE_BAND = 0.3
 
 
-def categorize(feed: DataFrame, vocabulary_size: int = 2000) -> DataFrame:
+def categorize(feed: DataFrame) -> DataFrame:
     """One row per priced product: its `category`, its typical price, and that price against the category's median.
 
     `category_word` is the word that decided. A title without one takes the category that is most
-    likely for its pack size and price. There are at most `vocabulary_size` category words, and so categories.
+    likely for its pack size and price. If there is none it is 'other', and has no relative price.
     """
     products = materialize(_products(feed))
     # Some sellers append long lists of search terms, so long titles and late words count for less.
     weight = (USUAL_WORDS / F.greatest(F.size("words"), F.lit(USUAL_WORDS))).alias("weight")
     uses = products.select("*", weight, F.posexplode("words").alias("position", "category_word"))
-    vocabulary = small_frame(
-        feed.sparkSession,
-        _group_words(_word_profiles(products, uses, vocabulary_size)),
-        "category_word string, category string, concentration double",
-    )
+    vocabulary = _group_words(materialize(_word_cells(products, uses)))
     evidence = F.col("concentration") / F.sqrt(F.col("position") + 2)
     choice = first_by(F.struct("category", "category_word"), -evidence, "category_word")
-    chosen = uses.join(F.broadcast(vocabulary), "category_word").groupBy(KEY).agg(choice.alias("choice"))
+    chosen = join_lookup(uses, vocabulary, ["category_word"]).groupBy(KEY).agg(choice.alias("choice"))
     placed = materialize(products.join(chosen.select(KEY, "choice.*"), KEY, "left"))
 
     completed = placed.join(_guesses(placed), KEY, "left").withColumn("category", F.coalesce("category", "guess"))
-    named = completed.join(F.broadcast(_labels(placed)), "category", "left").select(
+    named = join_lookup(completed, _labels(placed), ["category"], "left").select(
         KEY,
         NAME,
         F.coalesce("label", "category", F.lit(UNCATEGORIZED)).alias("category"),
@@ -71,9 +65,11 @@ def categorize(feed: DataFrame, vocabulary_size: int = 2000) -> DataFrame:
 
 
 def _with_relative_price(placed: DataFrame) -> DataFrame:
-    medians = exact_median(placed, ["category"], "typical_price", "category_median_price")
+    comparable = placed.where(F.col("category") != UNCATEGORIZED)
+    medians = exact_median(comparable, ["category"], "typical_price", "category_median_price")
     relative_price = F.try_divide("typical_price", "category_median_price").alias("relative_price")
-    return join_lookup(placed, medians, ["category"]).select(*placed.columns, "category_median_price", relative_price)
+    compared = join_lookup(placed, medians, ["category"], "left")
+    return compared.select(*placed.columns, "category_median_price", relative_price)
 
 
 def _products(feed: DataFrame) -> DataFrame:
@@ -89,56 +85,65 @@ def _products(feed: DataFrame) -> DataFrame:
         "log_price",
         F.get("terms", 0).alias("brand"),
         F.filter("terms", lambda term, position: (position > 0) & ~term.rlike(r"\d")).alias("words"),
-        F.when(size.isNotNull(), F.pmod(F.hash(size), SIZE_SLOTS)).alias("slot"),
+        size.alias("slot"),
     )
 
 
-def _word_profiles(products: DataFrame, uses: DataFrame, vocabulary_size: int) -> pd.DataFrame:
-    """The commonest concentrated words with their number of brands per size slot, strongest first."""
+def _word_cells(products: DataFrame, uses: DataFrame) -> DataFrame:
+    """Every concentrated `word` with its `strength`, and per `slot` its `share` of uses and its price `level`."""
     total = F.sum("brands")
     concentration = F.sum(F.col("brands") * (F.col("brands") - 1)) / (total * (total - 1) + DAMPING)
     sizes = products.dropna(subset="slot").groupBy("slot")
     baseline = sizes.agg(F.count_distinct("brand").cast("double").alias("brands")).agg(concentration).scalar()
 
-    cells = (
+    cells = materialize(
         uses.dropna(subset="slot")
-        .groupBy("category_word", "slot", "brand")
+        .groupBy(F.col("category_word").alias("word"), "slot", "brand")
         .agg(F.max("weight").alias("weight"), F.avg("log_price").alias("level"))
-        .groupBy("category_word", "slot")
+        .groupBy("word", "slot")
         .agg(F.sum("weight").alias("brands"), F.avg("level").alias("level"))
     )
-    words = cells.groupBy("category_word").agg(
-        total.alias("support"),
-        concentration.alias("concentration"),
-        F.collect_list(F.struct("slot", "brands", "level")).alias("profile"),
+    words = cells.groupBy("word").agg(total.alias("support"), concentration.alias("concentration"))
+    strength = F.struct(F.round(F.col("support") * F.col("concentration") ** 2, 9), "word")
+    return join_lookup(cells, words.where(F.col("concentration") > MIN_LIFT * baseline), ["word"]).withColumns(
+        {"share": F.col("brands") / F.col("support"), "strength": strength}
     )
-    concentrated = words.where(F.col("concentration") > MIN_LIFT * baseline)
-    strength = F.col("support") * F.col("concentration") ** 2
-    return concentrated.orderBy(F.desc(strength), "category_word").limit(vocabulary_size).toArrow().to_pandas()
 
 
-def _group_words(words: pd.DataFrame) -> list[tuple[str, str, float]]:
-    """Each word joins the likest of the stronger words that founded a category, or else founds one.
+def _group_words(cells: DataFrame) -> DataFrame:
+    """Each word joins the likest of some stronger words, and a group is known by its strongest as `category`.
+
+    Likeness is the share of the word's uses that come in one of the stronger word's usual sizes,
+    reduced by how far their prices differ at those sizes.
+    """
+    stronger = cells.select("word", "slot", "share", "level").toDF("leader", "slot", "its_share", "its_level")
+    covered = F.col("share") * F.least(F.col("its_share") / USUAL_SIZE_SHARE, F.lit(1.0))
+    price_gap = F.sum(covered * (F.col("its_level") - F.col("level")))
+    compared = _likely_leaders(cells).join(cells, "word").join(stronger, ["leader", "slot"]).groupBy("word", "leader")
+    alike = compared.agg((F.sum(covered) * F.exp(-(price_gap**2))).alias("likeness"))
+    joins = alike.where(F.col("likeness") >= MIN_LIKENESS).groupBy("word")
+    joins = joins.agg(first_by("leader", -F.col("likeness"), "leader")).toDF("id_a", "id_b")
+
+    words = cells.select("word", "concentration", "strength").distinct()
+    words = words.join(connected_components(joins).toDF("word", "group"), "word", "left")
+    words = words.withColumn("group", F.coalesce("group", "word"))
+    named = join_lookup(words, words.groupBy("group").agg(F.max("strength")["word"].alias("category")), ["group"])
+    return named.select(F.col("word").alias("category_word"), "category", "concentration")
+
+
+def _likely_leaders(cells: DataFrame) -> DataFrame:
+    """Each `word` with the strongest `leader` for any two of its usual sizes in each nearby price band.
 
-    Likeness is the share of the word's uses that come in one of the founder's usual sizes, reduced
-    by how far their prices differ at those sizes.
+    A word has twenty usual sizes at most, so it meets a bounded number of others.
     """
-    shares, levels = np.zeros((2, len(words), SIZE_SLOTS))
-    founders, founder_of = [], []
-    for row, word in enumerate(words.itertuples()):
-        slots, brands, level = (np.array([cell[name] for cell in word.profile]) for name in ("slot", "brands", "level"))
-        shares[row, slots], levels[row, slots] = brands / word.support, level
-        cells = np.ix_(founders, slots)
-        covered = shares[row, slots] * np.minimum(shares[cells] / USUAL_SIZE_SHARE, 1)
-        price_gap = (covered * (levels[cells] - level)).sum(axis=1)
-        likeness = covered.sum(axis=1) * np.exp(-(price_gap**2))
-        if founders and likeness.max() >= MIN_LIKENESS:
-            founder_of.append(founders[likeness.argmax()])
-        else:
-            founders.append(row)
-            founder_of.append(row)
-    spellings = words["category_word"]
-    return list(zip(spellings, spellings.iloc[founder_of], words["concentration"], strict=True))
+    usual = cells.where(F.col("share") >= USUAL_SIZE_SHARE)
+    niches = usual.join(usual.select("word", F.col("slot").alias("second_slot")), "word")
+    niches = niches.withColumn("band", F.floor(F.col("level") / PRICE_BAND))
+    niche = ["slot", "second_slot", "band"]
+    nearby = niches.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    met = join_lookup(nearby, niches.groupBy(*niche).agg(F.max("strength").alias("strongest")), niche)
+    led = met.where(F.col("strongest") > F.col("strength"))
+    return led.select("word", F.col("strongest.word").alias("leader")).distinct()
 
 
 def _labels(placed: DataFrame) -> DataFrame:
@@ -146,8 +151,8 @@ def _labels(placed: DataFrame) -> DataFrame:
     placed = placed.where(F.isnotnull("category"))
     words = placed.select("category", F.posexplode("words").alias("position", "word")).groupBy("category", "word")
     words = words.agg(F.count("*").alias("uses"), F.avg("position").alias("position"))
-    sizes = F.broadcast(placed.groupBy("category").count())
-    usual = words.join(sizes, "category").where(2 * F.col("uses") > F.col("count"))
+    counted = join_lookup(words, placed.groupBy("category").count(), ["category"])
+    usual = counted.where(2 * F.col("uses") > F.col("count"))
     label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], " ")
     return usual.groupBy("category").agg(label.alias("label"))
 

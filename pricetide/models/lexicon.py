@@ -15,7 +15,7 @@ from pricetide.operators.relational import compute_once
 from pricetide.schemas import NAME
 from pricetide.storage.workspace import materialize
 
-TERM = rf"\d++(?:[.-][a-z0-9]++)++|[a-z0-9]++|{THAI_SCRIPT}++"
+TERM = rf"\d++(?:[.-][a-z0-9]++)++|[a-z0-9]++|{THAI_SCRIPT}++\d*+"
 
 # A term is filler if in this share of its pairs, and in two at least, an otherwise alike title lacks it.
 FILLER_SHARE = 0.25
@@ -40,11 +40,12 @@ def learn_lexicon(labels: DataFrame) -> DataFrame:
     pairs = labels.where("same_product").select("name_01", "name_02").dropna().distinct()
     pairs = with_terms(with_terms(pairs, "name_01", "a"), "name_02", "b")
     shorter, longer = F.least(F.size("a"), F.size("b")), F.greatest(F.size("a"), F.size("b"))
-    # Titles that share not even the brand were confirmed by mistake, and one stuffed with search terms
-    # would make filler of real words.
-    pairs = pairs.where(F.arrays_overlap("a", "b") & (longer <= 3 * shorter))
+    # Titles that share not even the brand were confirmed by mistake.
+    pairs = pairs.where(F.arrays_overlap("a", "b"))
+    # A title stuffed with search terms would make filler of real words, so a lopsided pair counts for less.
+    weight = F.least(3 * shorter / longer, F.lit(1.0)) ** 2
     are_alike = 2 * F.size(F.array_intersect("a", "b")) > shorter
-    pairs = materialize(pairs.select("a", "b", are_alike.alias("are_alike")))
+    pairs = materialize(pairs.select("a", "b", are_alike.alias("are_alike"), weight.alias("weight")))
     meanings = _filler(pairs).unionByName(_translations(pairs.where(~F.col("are_alike"))))
     return materialize(meanings.groupBy("term").agg(F.min("meaning").alias("meaning")))
 
@@ -53,7 +54,7 @@ def learn_sounds(lexicon: DataFrame) -> DataFrame:
     """A lexicon of letter pairs, for product names that Thai titles spell by sound and no reviewed pair has."""
     words = lexicon.where(F.size("meaning") == 1)
     spellings = words.select(letter_pairs("term").alias("source"), letter_pairs(F.get("meaning", 0)).alias("target"))
-    return _associate(spellings, SOUND_SHARE)
+    return _settled(associate(spellings.withColumn("weight", F.lit(1.0)), SOUND_SHARE))
 
 
 def interpret(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -91,11 +92,31 @@ def letter_pairs(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=(\S\S))."), 1))
 
 
+def associate(examples: DataFrame, min_share: float, min_count: float = 0) -> DataFrame:
+    """Each `term` of the `source` arrays, its `term_count`, and as `meaning` the `target` items that go with it.
+
+    Examples count by their `weight`. An item must accompany the term `min_count` times, and in
+    `min_share` of its examples. Dice's coefficient then weeds out items that are merely common.
+    """
+    total = F.round(F.sum("weight"), 9)
+    sources = examples.select(F.explode("source").alias("term"), "target", "weight")
+    together = sources.withColumn("item", F.explode("target")).groupBy("term", "item").agg(total.alias("count"))
+    term_counts = sources.groupBy("term").agg(total.alias("term_count"))
+    item_counts = examples.withColumn("item", F.explode("target")).groupBy("item").agg(total.alias("item_count"))
+    is_frequent = F.col("count") >= F.greatest(min_share * F.col("term_count"), F.lit(min_count))
+    frequent = together.join(term_counts, "term").where(is_frequent)
+    dice = 2 * F.col("count") / (F.col("term_count") + F.col("item_count"))
+    scored = frequent.join(item_counts, "item").withColumn("best", F.max(dice).over(Window.partitionBy("term")))
+    kept = scored.where(dice > F.col("best") / 2)
+    return kept.groupBy("term", "term_count").agg(F.sort_array(F.collect_list("item")).alias("meaning"))
+
+
 def _filler(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("shared", F.array_intersect("a", "b"))
     terms = pairs.withColumn("term", F.explode(F.array_union("a", "b")))
-    one_sided = F.count_if(F.col("are_alike") & ~F.array_contains("shared", F.col("term")))
-    judged = terms.groupBy("term").agg((one_sided >= F.greatest(FILLER_SHARE * F.count("*"), F.lit(2))).alias("filler"))
+    one_sided = F.sum(F.when(F.col("are_alike") & ~F.array_contains("shared", F.col("term")), F.col("weight")))
+    is_filler = one_sided >= F.greatest(FILLER_SHARE * F.sum("weight"), F.lit(2))
+    judged = terms.groupBy("term").agg(is_filler.alias("filler"))
     is_size = F.col("term").contains(" ")
     return judged.where(F.col("filler") & ~is_size).select("term", F.array().cast("array<string>").alias("meaning"))
 
@@ -108,24 +129,10 @@ def _translations(pairs: DataFrame) -> DataFrame:
         )
         for thai, english in ("ab", "ba")
     ]
-    return _associate(pairs.select(F.inline(F.array(*directions))).where(F.size("source") > 0), TRANSLATION_SHARE)
-
+    examples = pairs.select(F.inline(F.array(*directions)), "weight").where(F.size("source") > 0)
+    return _settled(associate(examples, TRANSLATION_SHARE))
 
-def _associate(examples: DataFrame, min_share: float) -> DataFrame:
-    """For each `term` of the `source` arrays, as its `meaning`, the `target` items that go with it.
 
-    An item must accompany the term in `min_share` of its examples. Dice's coefficient then weeds
-    out items that are merely common. A term that is left with more items than it has examples could
-    mean any of them, and stays unknown.
-    """
-    sources = examples.select(F.explode("source").alias("term"), "target")
-    together = sources.select("term", F.explode("target").alias("item")).groupBy("term", "item").count()
-    term_counts = sources.groupBy("term").agg(F.count("*").alias("term_count"))
-    items = examples.select(F.explode("target").alias("item"))
-    item_counts = items.groupBy("item").agg(F.count("*").alias("item_count"))
-    frequent = together.join(term_counts, "term").where(F.col("count") >= min_share * F.col("term_count"))
-    dice = 2 * F.col("count") / (F.col("term_count") + F.col("item_count"))
-    scored = frequent.join(item_counts, "item").withColumn("best", F.max(dice).over(Window.partitionBy("term")))
-    kept = scored.where(dice > F.col("best") / 2)
-    meanings = kept.groupBy("term", "term_count").agg(F.sort_array(F.collect_list("item")).alias("meaning"))
+def _settled(meanings: DataFrame) -> DataFrame:
+    """A term that is left with more items than it has examples could mean any of them, and stays unknown."""
     return meanings.where(F.size("meaning") <= F.col("term_count")).drop("term_count")

@@ -13,29 +13,41 @@ from pricetide.models import lexicon
 from pricetide.operators.relational import first_per_key
 from pricetide.operators.similarity import similar_sets
 from pricetide.operators.skew import join_lookup
-from pricetide.schemas import KEY, NAME, SHOP, SHOPS
+from pricetide.schemas import KEY, MAX_PRICE, NAME, PRICE, SHOP, SHOPS
 from pricetide.storage.workspace import materialize
 
 MIN_SIMILARITY = Fraction(11, 20)
+# The share of two titles' words that must be accounted for to link them.
+MIN_SCORE = 0.5
+# Shops ask much the same for a product: within so many bands of this width in log price.
+PRICE_BAND, NEARBY_BANDS = 0.02, 18
+# A word is taken for the name of a product line if this share of the brands use it at most, or two.
+NAME_SHARE = 0.05
+# The feed suggests a meaning if it fits this share of the brands that use a word, and two at least.
+HINT_SHARE = 0.5
 
 
 def link_thai_titles(feed: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per shop and raw title with Thai script: its `english_terms` and its best English counterpart.
 
-    Translated titles are searched for among the other shop's English titles of the same brand. A
-    candidate that contradicts the title, say in scent or size, is ruled out, so a product that the
-    other shop does not sell keeps a null link. Words without a translation count by how they sound.
+    Translated titles are searched for among the other shop's English titles of the same brand. Every
+    word in which a candidate differs needs evidence, so a product that the other shop only sells in
+    another scent or size keeps a null link.
     """
-    titles = materialize(feed.where(F.col(SHOP).isin(*SHOPS) & F.isnotnull(NAME)).groupBy(NAME, SHOP).count())
+    log_price = F.avg(F.when(F.col(PRICE) <= MAX_PRICE, F.log(PRICE))).alias("log_price")
+    titles = feed.where(F.col(SHOP).isin(*SHOPS) & F.isnotnull(NAME)).groupBy(NAME, SHOP)
+    titles = materialize(titles.agg(F.count("*").alias("count"), log_price))
     words = lexicon.learn_lexicon(labels)
     readings = lexicon.interpret(titles.select(NAME).distinct(), words)
     roles = materialize(_roles(titles.withColumn("title_id", text_key(NAME)).join(readings, "title_id")))
 
     # Titles that read the same are searched as one, and an English one is shown by its plainest spelling.
     plainest = first_by(NAME, has_thai(NAME), -F.col("count"), NAME)
-    sets = materialize(roles.groupBy("id", "block", "is_thai", "tokens", "unknown").agg(plainest.alias(NAME)))
+    band = F.floor(first_by("log_price", -F.col("count"), NAME) / PRICE_BAND)
+    sets = roles.groupBy("id", "block", "is_thai", "tokens", "unknown")
+    sets = materialize(sets.agg(plainest.alias(NAME), F.coalesce(band, F.lit(0)).alias("band")))
     similar = similar_sets(sets.where(F.size("tokens") > 0), MIN_SIMILARITY, "is_thai").select("id_a", "id_b")
-    links = _best_links(similar.union(_only_choices(sets)), sets, words)
+    links = _best_links(materialize(_consistent(similar.union(_shelf_mates(sets)).distinct(), sets)), sets, words)
     return join_lookup(roles.where("is_thai"), links, ["id"], "left").select(
         name_key(NAME).alias(KEY),
         NAME,
@@ -59,33 +71,82 @@ def _roles(titles: DataFrame) -> DataFrame:
     )
 
 
-def _only_choices(sets: DataFrame) -> DataFrame:
-    """Candidates for titles with too many unknown words to look similar: the brand's one title in that size."""
-    sized = sets.withColumn("size", F.array_join(F.filter("tokens", lambda term: term.contains(" ")), " "))
-    targets = sized.where("NOT is_thai AND size != ''").groupBy("block", "size")
-    only = targets.agg(F.min("id").alias("id_b"), F.count("*").alias("choices")).where("choices = 1")
-    searchers = sized.where(F.col("is_thai") & (F.size("unknown") > 0))
-    return join_lookup(searchers, only, ["block", "size"]).select(F.col("id").alias("id_a"), "id_b")
-
-
-def _best_links(candidates: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:
-    """The `linked_name` and `link_score`, from 0 to 1, of every Thai set `id` with a consistent candidate."""
-    sounds = sets.select("id", F.explode(lexicon.letter_pairs(F.array_join("unknown", " "))).alias("term"))
-    sounds = join_lookup(sounds, lexicon.learn_sounds(words), ["term"])
-    sounds = sounds.groupBy("id").agg(F.flatten(F.collect_list("meaning")).alias("sounds"))
-    reading = [F.col("tokens").alias("terms"), "unknown"]
-    thai_side = sets.where("is_thai").join(sounds, "id", "left").select("id", F.struct(*reading), "sounds")
-    english_side = sets.select("id", F.struct(*reading), NAME)
-    pairs = candidates.join(thai_side.toDF("id_a", "thai", "sounds"), "id_a")
-    pairs = pairs.join(english_side.toDF("id_b", "english", "linked_name"), "id_b")
+def _shelf_mates(sets: DataFrame) -> DataFrame:
+    """Candidates for titles with too many unknown words to look similar.
 
+    They are the brand's titles in the same size or model, the shortest in each nearby price band.
+    """
+    size = F.array_max(F.filter("tokens", lambda term: term.contains(" ")))
+    sized = sets.withColumn("size", F.coalesce(size, F.array_max(lexicon.numbered_terms("tokens"))))
+    shelf = ["block", "size", "band"]
+    targets = sized.where("NOT is_thai").groupBy(*shelf).agg(first_by("id", F.size("tokens"), "id").alias("id_b"))
+    nearby = F.explode(F.sequence(F.col("band") - NEARBY_BANDS, F.col("band") + NEARBY_BANDS))
+    searchers = sized.where(F.col("is_thai") & (F.size("unknown") > 0)).withColumn("band", nearby)
+    return join_lookup(searchers, targets, shelf).select(F.col("id").alias("id_a"), "id_b")
+
+
+def _consistent(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidates that no known word contradicts, with the English words that are `leftover`."""
+    reading = F.struct(F.col("tokens").alias("terms"), "unknown")
+    pairs = candidates.join(sets.select("id", reading, "block").toDF("id_a", "thai", "block"), "id_a")
+    pairs = pairs.join(sets.select("id", reading, NAME).toDF("id_b", "english", "linked_name"), "id_b")
     thai, english = F.col("thai"), F.col("english")
     is_consistent = F.least(lexicon.unexplained_terms(thai, english), lexicon.unexplained_terms(english, thai)) == 0
-    leftover = F.array_except(english["terms"], thai["terms"])
-    spelling = lexicon.letter_pairs(F.array_join(leftover, " "))
-    likeness = F.try_divide(F.array_size(F.array_intersect(spelling, "sounds")), F.size(spelling))
-    shared = F.size(english["terms"]) - F.size(leftover)
-    matched = shared + F.coalesce(likeness, F.lit(0)) * F.least(F.size(leftover), F.size(thai["unknown"]))
+    return pairs.where(is_consistent).withColumn("leftover", F.array_except(english["terms"], thai["terms"]))
+
+
+def _best_links(pairs: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:
+    """The `linked_name` and `link_score`, from 0 to 1, of every Thai set `id` with a well-founded candidate.
+
+    An unknown word is accounted for by a leftover word that the feed suggests for it or, if it is a
+    name, by a leftover name; the likest in sound scores best. Unless the English title has nothing
+    left over, every Thai word must be accounted for.
+    """
+    names = materialize(_names(sets))
+    pairs = (
+        pairs.join(_evidence(pairs, sets, words), "id_a", "left")
+        .join(names.toDF("id_a", "thai_names"), "id_a")
+        .join(names.toDF("id_b", "english_names"), "id_b")
+    )
+    thai, english, leftover = F.col("thai"), F.col("english"), F.col("leftover")
+    hints = F.filter(F.coalesce("hints", F.array()), lambda hint: F.arrays_overlap(hint["meaning"], leftover))
+    hinted = F.array_intersect(leftover, F.flatten(hints["meaning"]))
+    open_words = F.array_except(F.concat(thai["terms"], thai["unknown"]), F.concat(english["terms"], hints["term"]))
+    open_names = F.array_intersect(F.array_except(leftover, hinted), "english_names")
+    are_names = (F.size(F.array_except(open_words, "thai_names")) == 0) & (F.size(open_words) <= F.size(open_names))
+
+    spelling = lexicon.letter_pairs(F.array_join(open_names, " "))
+    likeness = F.coalesce(F.try_divide(F.array_size(F.array_intersect(spelling, "sounds")), F.size(spelling)), F.lit(0))
+    by_name = (1 + likeness) / 2 * F.least(F.size(open_words), F.size(open_names))
+    matched = F.size(english["terms"]) - F.size(leftover) + F.size(hinted) + by_name
     score = matched / F.size(F.array_union(thai["terms"], english["terms"]))
-    scored = pairs.where(is_consistent).select(F.col("id_a").alias("id"), "linked_name", score.alias("link_score"))
+    is_accounted_for = are_names & (F.size(hints) <= F.size(hinted))
+    founded = pairs.where((is_accounted_for | (F.size(leftover) == 0)) & (score >= MIN_SCORE))
+    scored = founded.select(F.col("id_a").alias("id"), "linked_name", score.alias("link_score"))
     return first_per_key(scored, ["id"], -F.col("link_score"), "linked_name")
+
+
+def _evidence(pairs: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:
+    """For every set `id_a` with unknown words: `hints` at their meanings, and their `sounds` as letter pairs.
+
+    A hint is a word that is left over wherever the unknown word is, brand after brand.
+    """
+    open_pairs = pairs.select("block", "leftover", F.explode("thai.unknown").alias("term"))
+    by_brand = open_pairs.withColumn("item", F.explode("leftover")).groupBy("block", F.array("term").alias("source"))
+    examples = materialize(by_brand.agg(F.collect_set("item").alias("target"), F.lit(1.0).alias("weight")))
+    unknown = sets.select(F.col("id").alias("id_a"), F.explode("unknown").alias("term"))
+    hints = join_lookup(unknown, lexicon.associate(examples, HINT_SHARE, min_count=2), ["term"])
+    hints = hints.groupBy("id_a").agg(F.collect_list(F.struct("term", "meaning")).alias("hints"))
+    letters = unknown.withColumn("term", F.explode(lexicon.letter_pairs("term")))
+    sounds = join_lookup(letters, lexicon.learn_sounds(words), ["term"])
+    return sounds.groupBy("id_a").agg(F.flatten(F.collect_list("meaning")).alias("sounds")).join(hints, "id_a", "full")
+
+
+def _names(sets: DataFrame) -> DataFrame:
+    """Every set `id` with those of its words, in either language, that few brands use."""
+    branded = sets.withColumn("brand", F.substring_index("block", " ", -1))
+    few = branded.agg(F.greatest(NAME_SHARE * F.count_distinct("brand"), F.lit(2))).scalar()
+    uses = branded.select("id", "brand", F.explode(F.concat("tokens", "unknown")).alias("word"))
+    words = uses.groupBy("word").agg(F.count_distinct("brand").alias("brands"))
+    names = words.where(F.col("brands") <= few).withColumn("name", F.col("word"))
+    return join_lookup(uses, names, ["word"], "left").groupBy("id").agg(F.collect_list("name"))

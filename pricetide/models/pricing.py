@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import words
 from pricetide.models.fitting import feature_array, with_probability
+from pricetide.operators.skew import join_lookup
 from pricetide.plans.prices import series
 from pricetide.plans.prices.series import KEY_TEXT, PRICE_DAY
-from pricetide.schemas import KEY, LISTING, PRICE, SHOP, SHOPS
+from pricetide.schemas import KEY, LISTING, PRICE, SHOP, SHOPS, TIME
 from pricetide.storage.workspace import materialize
 
-# The price model has a coefficient for this many of the commonest words.
-VOCABULARY_SIZE = 2**18
+# A word is common if it makes up this share of all words in titles, so there are 1,000 such at most.
+COMMON_SHARE = 0.001
 # Ridge penalty: every word is treated as if this many more listings had shown it to have no effect.
 WORD_PRIOR = 1.0
 # A listing with fewer offers than this counts for less, since a lone price may be a crawling error.
@@ -29,32 +29,50 @@ TRUSTED_OFFERS = 8
 def predict_first_prices(feed: DataFrame, learn_before: date) -> DataFrame:
     """For listings first seen from a day on, their `first_price` and the price that their title suggests.
 
-    The model is a ridge regression of an earlier listing's mean log price on its words and shop.
-    Predictions are kept within the range of prices it has seen.
+    An earlier listing's mean log price is modelled as a sum of effects of its shop and of all its
+    words. Common words overlap, so a ridge regression fits them together. Every other word has its
+    effect in a table: first the brands, then the rest. Predictions stay within the prices seen.
     """
     is_early = F.col(PRICE_DAY) < learn_before
-    listings = materialize(
-        series.offers(feed)
-        .groupBy(*LISTING, KEY_TEXT)
-        .agg(
-            series.opening_price().alias("first_price"),
-            F.avg(F.when(is_early, F.log(PRICE))).alias("label"),
-            F.least(F.count_if(is_early) / TRUSTED_OFFERS, F.lit(1.0)).alias("weight"),
-        )
+    titles = series.by_title(
+        feed,
+        F.min(F.struct(TIME, PRICE)).alias("first"),
+        F.sum(F.when(is_early, F.log(PRICE))).alias("log_sum"),
+        F.count_if(is_early).alias("early"),
+    )
+    listings = titles.groupBy(*LISTING, KEY_TEXT).agg(
+        F.min("first")[PRICE].alias("first_price"),
+        F.try_divide(F.sum("log_sum"), F.sum("early")).alias("label"),
+        F.least(F.sum("early") / TRUSTED_OFFERS, F.lit(1.0)).alias("weight"),
     )
-    count, lowest, highest = listings.agg(F.count("label"), F.min("label"), F.max("label")).first()
+    tokens = F.array_append(F.array_distinct(words(KEY_TEXT)), F.col(SHOP))
+    listings = materialize(listings.withColumn("tokens", tokens))
+    training = listings.where(F.isnotnull("label"))
+    count, uses, low, high = training.agg(F.count("*"), F.sum(F.size("tokens")), F.min("label"), F.max("label")).first()
     if not count:
         return listings.select(*LISTING, "first_price", F.lit(None).cast("double").alias("predicted_price")).limit(0)
 
-    tokens = listings.withColumn("tokens", F.array_append(words(KEY_TEXT), F.col(SHOP)))
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    ridge = LinearRegression(
-        weightCol="weight", regParam=WORD_PRIOR / count, standardization=False, solver="l-bfgs", maxIter=30
-    )
-    model = Pipeline(stages=[vectorizer, ridge]).fit(tokens.where(F.isnotnull("label")))
-    predicted = model.transform(tokens.where(F.isnull("label")))
-    price = F.exp(F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction")))
-    return predicted.select(*LISTING, "first_price", price.alias("predicted_price"))
+    counts = training.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    common = sorted({*SHOPS, *(row.word for row in counts.where(F.col("count") >= COMMON_SHARE * uses).collect())})
+    vectorizer = CountVectorizerModel.from_vocabulary(common, "tokens", "features", binary=True)
+    ridge = LinearRegression(weightCol="weight", regParam=WORD_PRIOR / count, standardization=False, solver="normal")
+    estimated = ridge.fit(vectorizer.transform(training)).transform(vectorizer.transform(listings)).drop("features")
+    brand, others = F.slice("tokens", 1, 1), F.slice("tokens", 2, F.size("tokens"))
+    for some in (brand, others):
+        estimated = _add_effects(materialize(estimated), F.filter(some, lambda word: ~word.isin(common)))
+    price = F.exp(F.greatest(F.lit(low), F.least(F.lit(high), "prediction")))
+    return estimated.where(F.isnull("label")).select(*LISTING, "first_price", price.alias("predicted_price"))
+
+
+def _add_effects(listings: DataFrame, chosen: Column) -> DataFrame:
+    """Add to `prediction` the effects of the `chosen` words, which share out what it has left unexplained."""
+    uses = listings.withColumn("chosen", chosen).withColumn("word", F.explode("chosen"))
+    weight, unexplained = F.col("weight"), F.col("label") - F.col("prediction")
+    effect = F.sum(weight * unexplained) / (F.sum(weight * F.size("chosen")) + WORD_PRIOR)
+    effects = uses.where(F.isnotnull("label")).groupBy("word").agg(effect.alias("effect"))
+    sums = join_lookup(uses, effects, ["word"]).groupBy(*LISTING).agg(F.sum("effect").alias("effect"))
+    summed = listings.join(sums, list(LISTING), "left").fillna(0.0, ["effect"])
+    return summed.withColumn("prediction", F.col("prediction") + F.col("effect")).drop("effect")
 
 
 def predict_changes(feed: DataFrame, learn_before: date) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.stamps import stamp_day
 from pricetide.models import linking, matching, pricing, queries
-from pricetide.schemas import PRICE, SHOPS
+from pricetide.schemas import KEY, PRICE, SHOPS
 from pricetide.sources.dataset import read_feed, read_table
 from tests.support import assert_rows, dataset, rows, select, utc, write_dataset
 
@@ -67,6 +68,14 @@ def test_titles_predict_first_prices_far_better_than_the_median(spark):
     assert error < 0.4 * mean(abs(math.log(median / price)) for _, _, price, _ in found)
 
 
+def test_the_rarest_words_still_move_the_predicted_price(spark, tmp_path):
+    usual = {f"brand{number}": [10.0, 1000.0][number % 2] for number in range(3000)}
+    feed = [offer(f"{brand} {kind}", SHOPS[0], price) for brand, price in usual.items() for kind in "abcd"] * 8
+    feed += [(f"{brand} e", price, "2025-06-20 3:03:30", SHOPS[0], None, None) for brand, price in usual.items()]
+    found = rows(queries.price_from_name_model(spark, write_dataset(tmp_path, price_feed=feed)))
+    assert len(found) == len(usual) and all(0.5 < predicted / price < 2 for _, _, price, predicted in found)
+
+
 def test_change_probabilities_beat_the_constant_share(spark):
     data_dir = dataset("sf0.01")
     outcomes = select(
@@ -121,12 +130,24 @@ def test_categories_follow_the_kind_of_product_across_languages(spark):
         assert members >= 0.9 * sum(row.category == category for row in plain)
 
 
-def test_every_category_has_its_median_at_a_relative_price_of_one(spark, awkward_data):
+def test_prices_are_compared_within_a_category_and_not_among_the_rest(spark):
     relative_prices = defaultdict(list)
-    for row in queries.product_categories(spark, awkward_data).collect():
+    for row in queries.product_categories(spark, dataset("sf0.001")).collect():
         relative_prices[row.category].append(row.relative_price)
-    assert relative_prices and None not in relative_prices
-    assert all(min(prices) <= 1 <= max(prices) for prices in relative_prices.values())
+    assert set(relative_prices.pop("other")) == {None}
+    assert relative_prices and all(min(prices) <= 1 <= max(prices) for prices in relative_prices.values())
+
+
+def test_every_awkward_product_gets_a_category(spark, awkward_data):
+    categorized = queries.product_categories(spark, awkward_data).dropna(subset="category")
+    assert_rows(categorized.select(KEY), select(awkward_data, "SELECT DISTINCT name_key FROM offers"))
+
+
+def test_thousands_of_category_words_all_count(spark, tmp_path):
+    kinds = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    feed = [offer(f"{brand} kind{kind} {size}ml", SHOPS[0]) for size, kind in enumerate(kinds, 1) for brand in "ABCD"]
+    found = queries.product_categories(spark, write_dataset(tmp_path, price_feed=feed))
+    assert_rows(found.groupBy("category").count(), [(f"kind{kind}", 4) for kind in kinds])
 
 
 def test_thai_titles_of_unreviewed_brands_are_linked_or_left_alone(spark, tmp_path):
