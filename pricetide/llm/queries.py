@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import jaccard, language, line_templates, mixing, pieces, quality_classifier, quality_rules
+from pricetide.llm import jaccard, language, line_templates, mixing, pieces, quality_classifier, quality_rules, simhash
 from pricetide.llm.secret_scan import SHAPES, find_secrets
 from pricetide.llm.token_files import read_tokens, write_tokens
 from pricetide.llm.vocabularies import read_vocabulary
@@ -52,6 +52,11 @@ def token_stream_index(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return read_tokens(spark, folder, with_ids=False)
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, how many others lie within three bits of it, and the class that such steps reach."""
+    return simhash.neighbourhoods(simhash.fingerprints(read_documents(spark, data_dir)))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates."""
     return jaccard.near_duplicate_classes(read_documents(spark, data_dir))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.llm import queries
+from pricetide.llm.__main__ import main
 from pricetide.llm.definitions import RULE_COUNTS
 from pricetide.llm.quality_rules import BASE_RULES, Rule, assess, keep_passing
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sentence, sql_rows
@@ -71,3 +72,8 @@ def test_no_rows_no_rules_and_unknown_measures(spark):
     assert keep_passing(corpus(spark, [None]), rules=[]).count() == 1
     with pytest.raises(ValueError, match="n_typos"):
         assess(corpus(spark, []), [Rule("n_typos", at_most=1)])
+
+
+def test_the_command_line_stores_the_verdicts(spark, tmp_path):
+    main(["rule_verdicts", "--data", dataset("sf0.001"), "--out", str(tmp_path / "out")], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), rows(queries.rule_verdicts(spark, dataset("sf0.001"))))
