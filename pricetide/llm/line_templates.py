@@ -97,7 +97,8 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataF
     def picked(all_lines: Column) -> Column:
         return F.transform("at", lambda at: at.withField("tokens", _masked_tokens(all_lines[at["line_no"]])))
 
-    return texts.select(F.inline(let(F.split("text", "\n"), picked))).drop("line_no")
+    # A repeated row answers once per copy.
+    return texts.select(F.inline(let(F.split("text", "\n"), picked))).drop("line_no").distinct()
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:

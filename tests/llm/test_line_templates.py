@@ -74,3 +74,9 @@ def test_odd_rows_and_the_bound_on_documents(spark):
 
 def test_no_documents(spark):
     assert drop_recurring_lines(corpus(spark, [])).collect() == []
+
+
+def test_repeated_rows_do_not_change_a_template(spark):
+    lines = [f"Posted by {name} in the forum" for name in ("ann", "ann", "ann", "bo", "cy", "di", "ed")]
+    found = recurring_lines(corpus(spark, lines, doc_id=[0, 0, 0, 1, 2, 3, 4]))
+    assert_rows(found.select("template", "n_documents"), [("Posted by <*> in the forum", 5)] * 7)
