@@ -27,12 +27,14 @@ class TemplateTree:
     """How lines become templates, and when a template is boilerplate.
 
     The lines of a leaf agree in length and in their `leading_tokens`. At least `fixed_percent` of a
-    line's tokens stay in its template. A template recurs if `min_documents` documents hold it.
+    line's tokens stay in its template. A template recurs if `min_documents` documents hold it. Lines
+    below `min_tokens`, such as a lone "Yes.", recur by chance and are left alone.
     """
 
     leading_tokens: int = 2
     fixed_percent: int = 60
     min_documents: int = 5
+    min_tokens: int = 2
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -80,7 +82,8 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Where each line stands, its `leaf`, and its `shape`: the hash of its masked tokens. No text is kept."""
     keyed = docs.select("doc_id", _text_key().alias("text_key"), "text")
     lines = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = compute_once(lines, "tokens", _masked_tokens("line")).where(F.col("tokens")[0] != "")
+    lines = compute_once(lines, "tokens", _masked_tokens("line"))
+    lines = lines.where((F.col("tokens")[0] != "") & (F.size("tokens") >= tree.min_tokens))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     return lines.select("doc_id", "text_key", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
 

@@ -92,6 +92,7 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     Sources reach their ceilings in the order of ceiling per weight. Supposing that exactly those
     before a source do gives a level that is never too high, and the right one for some source.
+    These windows see one row per source.
     """
     weight, ceiling = F.col("weight"), F.col("source_size") * recipe.max_epochs
     in_order = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "pool")

@@ -26,7 +26,7 @@ def plainly_cleaned(documents: list[tuple], tree: TemplateTree = TemplateTree())
         weakest = sorted(counts)[-math.ceil(len(shape) * tree.fixed_percent / 100)]
         template[shape] = tuple(token if 2 * n > weakest else "<*>" for token, n in zip(shape, counts, strict=True))
     for doc_id, shape in lines:
-        if doc_id is not None and set(template[shape]) - {"<*>"}:
+        if doc_id is not None and len(shape) >= tree.min_tokens and set(template[shape]) - {"<*>"}:
             holders[template[shape]].add(doc_id)
 
     def cleaned(text):
