@@ -15,7 +15,7 @@ from pricetide.plans.loading.catch_up import catch_up
 from pricetide.schemas import CLEAN, INGEST_DATE, STAMP
 from pricetide.session import small_frame
 from pricetide.sinks.catalog import view_materialize
-from pricetide.sources.dataset import read_drop, read_feed, read_stored_prices, read_table, working_copy
+from pricetide.sources.dataset import WORKING_COPY, read_drop, read_feed, read_stored_prices, read_table, working_copy
 from pricetide.sources.replay import daily_drops
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import new_table
@@ -28,7 +28,7 @@ NEXT_CRAWL = "2025-06-01 3:03:30"
 
 def price_load_initial(spark: SparkSession, data_dir: str, ingest_date: date = REFRESH_DAY) -> DataFrame:
     """A new price table built from one day's CSV drop; no rows if the drop is missing or refused."""
-    table = new_table(spark, "product_prices")
+    table = new_table(spark, WORKING_COPY)
     with daily_drops(read_feed(spark, data_dir)) as root:
         report = daily.price_load_initial(spark, root, table, ingest_date)
     return with_hex_keys(spark.table(table.name) if report.succeeded else small_frame(spark, [], CLEAN))
@@ -45,7 +45,7 @@ def price_load_incremental(spark: SparkSession, data_dir: str, ingest_date: date
 def price_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every logged call of the daily load, starting without a table."""
     with daily_drops(read_feed(spark, data_dir)) as root:
-        return routine.replay_runs(read_table(spark, data_dir, "load_runs"), root, new_table(spark, "product_prices"))
+        return routine.replay_runs(read_table(spark, data_dir, "load_runs"), root, new_table(spark, WORKING_COPY))
 
 
 def price_load_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pricetide.storage.workspace import new_table
 
 _RAW, _FEED, _CLEAN = (", ".join(f"{c.name} {c.dataType.simpleString()}" for c in s) for s in (RAW, FEED, CLEAN))
 
+# Queries work on a table of this name, so that they never re-point the real table's name in the catalog.
+WORKING_COPY = "product_prices_working_copy"
+
 TABLES = {
     "price_feed": f"{_FEED}, file_name string",
     "stored_prices": _CLEAN,
@@ -49,6 +52,6 @@ def read_stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_copy(spark: SparkSession, data_dir: str) -> Table:
     """A copy of the archived price table that a job may change."""
-    table = new_table(spark, "product_prices")
+    table = new_table(spark, WORKING_COPY)
     table.replace(read_stored_prices(spark, data_dir))
     return table
