@@ -18,6 +18,7 @@ from pricetide.llm.secret_scan import find_secrets, scan_text, window_entropies
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support import assert_rows, dataset, rows
 
+# Made up for the test; neither is a real key.
 ACCESS_KEY = "AKIA" + "MADEUP0FOR1TEST2"
 RANDOM_KEY = "q7Zp2LmX9vKc4RtB8nWy3HsD6fGj"
 
