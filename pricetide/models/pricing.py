@@ -18,8 +18,8 @@ from pricetide.plans.prices.series import KEY_TEXT, PRICE_DAY
 from pricetide.schemas import KEY, LISTING, PRICE, SHOP, SHOPS, TIME
 from pricetide.storage.workspace import materialize
 
-# A word is common if it makes up this share of all words in titles, so there are 1,000 such at most.
-COMMON_SHARE = 0.001
+# A word is common if it makes up this share of all words in titles, so there are 4,000 such at most.
+COMMON_SHARE = 1 / 4000
 # Ridge penalty: every word is treated as if this many more listings had shown it to have no effect.
 WORD_PRIOR = 1.0
 # A listing with fewer offers than this counts for less, since a lone price may be a crawling error.
