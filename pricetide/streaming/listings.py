@@ -94,8 +94,9 @@ class Undercuts(StreamJob):
         )
         reach = math.ceil(self.span / HOUR)
         own_day, last_day = (F.floor((F.col("hour") + ahead) * HOUR / DAY) for ahead in (0, reach))
-        offers = hours.withColumn(EPOCH_DAY, own_day).where(F.col(EPOCH_DAY).isin(offer_days)).alias("offers")
-        rivals = hours.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, last_day))).alias("rivals")
+        days = hours.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, last_day)))
+        days = days.where(F.col(EPOCH_DAY).isin(offer_days)).dropna(subset=["low", "high"])
+        offers, rivals = days.where(F.col(EPOCH_DAY) == own_day).alias("offers"), days.alias("rivals")
         met = offers.join(rivals.hint("merge"), [KEY, EPOCH_DAY]).where(
             (F.col(f"offers.{SHOP}") != F.col(f"rivals.{SHOP}"))
             & (F.col("offers.hour") - F.col("rivals.hour")).between(0, reach)
