@@ -71,6 +71,12 @@ def test_a_text_that_the_model_normalizes_is_marked():
     assert [sample["is_lossless"] for (sample,) in draw(["a▁b", None], 1)] == [False, True]
 
 
+def test_without_byte_pieces_a_foreign_character_is_one_unknown_piece(monkeypatch):
+    monkeypatch.setattr(VOCABULARY, "byte_pieces", [])
+    ((sample,),) = draw(["a\U000e0041b"], 1)
+    assert sample["ids"].count(LIBRARY.unk_id()) == 1 and not sample["is_lossless"]
+
+
 def test_samples_depend_on_the_key_and_not_on_the_batch():
     chance = random.Random(1)
     text, other = sentence(chance, 300), sentence(chance, 300)
