@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.plans.cleaning import with_hex_keys
-from pricetide.plans.prices import events, history, indexes, market, rivals
+from pricetide.plans.prices import events, history, indexes, market, rivals, survival
 from pricetide.sources.dataset import read_feed
 from pricetide.storage.workspace import new_table
 
@@ -47,6 +47,11 @@ def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex_keys(events.promotion_episodes(read_feed(spark, data_dir)))
 
 
+def price_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a new price lasts in each shop after a rise or a cut, counting the prices still in force."""
+    return survival.survival_curves(survival.price_spells(read_feed(spark, data_dir)))
+
+
 def cross_shop_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shop is cheaper for each product that both sell."""
     return with_hex_keys(rivals.price_gaps(read_feed(spark, data_dir)))
