@@ -17,13 +17,16 @@ from pricetide.plans.lake.history import delta_to_csv, row_changes
 from pricetide.plans.landing import inspection, readers
 from pricetide.plans.loading import daily, merges, routine
 from pricetide.plans.loading.catch_up import catch_up
+from pricetide.plans.loading.drops import read_drops
 from pricetide.plans.quality import price_table
+from pricetide.plans.quality.stamp_repair import QUARANTINED, StampRepair
 from pricetide.reports import dataset_queries
-from pricetide.schemas import FEED, KEY, LISTING, STAMP
+from pricetide.schemas import FEED, FILE_NAME, KEY, LISTING, STAMP
 from pricetide.session import build_session
 from pricetide.sources import landing
-from pricetide.sources.csv_files import csv_scan_typed, daily_partition_scan
+from pricetide.sources.csv_files import csv_scan_typed, daily_partition_scan, delivered_days
 from pricetide.sources.lake import VERSION, Lake, UnreadableLake
+from pricetide.storage import files
 from pricetide.storage.table import Table
 from pricetide.storage.workspace import clean_up
 from pricetide.streaming import ingest, listings, monitors
@@ -121,6 +124,19 @@ def _repair(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _repair_stamps(spark: SparkSession, args: Namespace) -> bool:
+    """Copy drops to <out>/drops with faulty stamps restored from the file names, or else quarantined."""
+    repair = StampRepair(spark, args.out)
+    if files.qualified(spark, repair.drops.path) == files.qualified(spark, args.drops):
+        raise FileExistsError(f"The repaired drops would replace the originals in {args.drops}")
+    days = [day for day in delivered_days(spark, args.drops) if args.date in (None, day)]
+    if not days:
+        raise FileNotFoundError(f"There is no drop to repair in {args.drops}")
+    outcomes = repair.run(read_drops(spark, args.drops, days).select("*", f"_metadata.{FILE_NAME}"), days)
+    print(*(f"{outcome}: {count}" for outcome, count in outcomes.items()), sep="\n")
+    return not outcomes[QUARANTINED]
+
+
 def _hash_split(spark: SparkSession, args: Namespace) -> bool:
     """Unite CSV files, add the raw name's hash, and write one output per batch."""
     print(*batches.hash_and_split(spark, args.paths, args.out, args.stamp).folders(), sep="\n")
@@ -219,6 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     force.add_argument("--stamp", required=True, help="exact stamp of the crawl")
     command("check", _check, "table")
     command("repair", _repair, "table", "out")
+    restore = command("repair-stamps", _repair_stamps, "drops", "out")
+    restore.add_argument("--date", type=date.fromisoformat, help="the day to repair; all by default")
     for name, run in (("hash-split", _hash_split), ("dedup-split", _dedup_split)):
         split = command(name, run, "out")
         split.add_argument("paths", nargs="+", help="CSV files, folders of them, or earlier exports")

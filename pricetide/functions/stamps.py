@@ -44,6 +44,12 @@ def batch_label(stamp: Column | str) -> Column:
     return F.translate(_wall_clock(stamp).cast("string"), " -:", "T")
 
 
+def file_stamp(file_name: Column | str) -> Column:
+    """The label that ends a CSV file's name, spelled as the crawlers do; unreadable unless it is a real time."""
+    label = F.regexp_extract(file_name, rf"({LABEL_PATTERN})\.csv\z", 1)
+    return F.regexp_replace(label, r"(\d{4})(\d\d)(\d\d)T0?(\d\d?)(\d\d)(\d\d)", "$1-$2-$3 $4:$5:$6")
+
+
 def later(time: Column | str, seconds: int) -> Column:
     """A time of whole seconds moved on. Adding an interval of days would follow the session's summer time."""
     return F.timestamp_seconds(F.unix_seconds(time) + seconds)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.operators import quality
 from pricetide.plans.cleaning import with_hex_keys
 from pricetide.plans.quality import feed_health, price_table
+from pricetide.plans.quality.stamp_repair import StampRepair
 from pricetide.schemas import LISTING, MAX_PRICE, MIN_PRICE, PRICE, SHOP, SHOPS
 from pricetide.session import small_frame
 from pricetide.sources.dataset import read_feed, read_stored_prices, working_copy
-from pricetide.storage.workspace import new_table
+from pricetide.storage.workspace import new_folder, new_table
 
 
 def price_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,13 @@ def price_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex_keys(table.read())
 
 
+def feed_stamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row after faulty stamps were restored from file names, read from the new drops and the quarantine."""
+    repair = StampRepair(spark, new_folder(spark, "repaired"))
+    repair.run(read_feed(spark, data_dir))
+    return repair.read()
+
+
 def daily_check_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight checks applied to every daily drop."""
     return feed_health.daily_check_trend(read_feed(spark, data_dir))

@@ -7,6 +7,7 @@ NAME = "product_name"
 PRICE = "sale_price"
 SHOP = "ecommerce_name"
 INGEST_DATE = "ingest_date"
+FILE_NAME = "file_name"
 
 # One column name, two types: the crawler's text (the stamp) in raw rows, its UTC time in clean rows.
 STAMP = "ingest_timestamp_utc"
