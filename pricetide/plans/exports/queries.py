@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.relational import preview
-from pricetide.plans.exports import batches
-from pricetide.schemas import INGEST_DATE, PRICE, RAW, STAMP
+from pricetide.operators.relational import preview, union_batches
+from pricetide.plans.exports import batches, publishing
+from pricetide.schemas import FILE_NAME, INGEST_DATE, PRICE, RAW, STAMP
 from pricetide.sinks.csv_files import batch_split_export
-from pricetide.sources.dataset import read_feed
+from pricetide.sources.dataset import read_feed, read_table
+from pricetide.sources.lake import VERSION, Lake
 from pricetide.sources.replay import daily_drops
 from pricetide.storage.export import Export
 from pricetide.storage.workspace import new_folder
 
 # The two morning crawls that are exported unless others are asked for.
 EXPORTED_CRAWLS = ("2025-06-19 3:03:30", "2025-06-20 3:03:30")
+# When they were first published. Late rows kept arriving afterwards.
+FIRST_PUBLISHED = date(2025, 6, 20)
 
 
 def hash_and_split(spark: SparkSession, data_dir: str, stamps: Sequence[str] = EXPORTED_CRAWLS) -> DataFrame:
@@ -38,9 +42,23 @@ def batch_split_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.batch_manifest(batch_split_export(raw, new_folder(spark, "batches"), STAMP))
 
 
+def csv_exports_republish(
+    spark: SparkSession, data_dir: str, stamps: Sequence[str] = EXPORTED_CRAWLS, first_published: date = FIRST_PUBLISHED
+) -> DataFrame:
+    """What CSV tools find in the three exports before the late rows and the lake's last version, and after a rerun."""
+    feed, lake, root = read_feed(spark, data_dir), Lake.from_dataset(spark, data_dir), new_folder(spark, "exports")
+    newest = read_table(spark, data_dir, "lake_actions").agg(F.max(VERSION)).first()[0] or 0
+    runs = {1: (feed.where(F.col(INGEST_DATE) <= first_published), newest - 1), 2: (feed, newest)}
+    totals = []
+    for run_no, (arrived, version) in runs.items():
+        publishing.publish_exports(arrived, lake.snapshot(version), root, stamps)
+        totals.append(publishing.published_totals(spark, root).select(F.lit(run_no).alias("run_no"), "*"))
+    return union_batches(totals)
+
+
 def feed_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first rows of the hashed feed, the same on every run."""
-    first_rows = preview(read_feed(spark, data_dir), rows, order_by=[INGEST_DATE, "file_name", *RAW.names])
+    first_rows = preview(read_feed(spark, data_dir), rows, order_by=[INGEST_DATE, FILE_NAME, *RAW.names])
     return batches.with_raw_hash(first_rows, leading=["row_no"])
 
 
