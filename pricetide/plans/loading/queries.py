@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.stamps import is_unreadable
-from pricetide.operators.relational import batch_filter
+from pricetide.operators.relational import batch_filter, union_batches
 from pricetide.plans.cleaning import clean_prices, with_hex_keys
 from pricetide.plans.loading import audit, daily, merges, routine
 from pricetide.plans.loading.catch_up import catch_up
+from pricetide.plans.quality import price_table
 from pricetide.schemas import CLEAN, INGEST_DATE, STAMP
 from pricetide.session import small_frame
-from pricetide.sinks.catalog import view_materialize
+from pricetide.sinks.catalog import read_by_name, snapshot_by_name, table_materialize, view_materialize
 from pricetide.sources.dataset import WORKING_COPY, read_drop, read_feed, read_stored_prices, read_table, working_copy
 from pricetide.sources.replay import daily_drops
 from pricetide.storage.table import Table
@@ -25,6 +26,9 @@ REFRESH_DAY = date(2025, 6, 20)
 NEXT_DAY = date(2025, 6, 1)
 NEXT_CRAWL = "2025-06-01 3:03:30"
 
+# The name under which `price_table_by_name` shows its copy to other sessions.
+SHARED_NAME = "product_price_raw_data"
+
 
 def price_load_initial(spark: SparkSession, data_dir: str, ingest_date: date = REFRESH_DAY) -> DataFrame:
     """A new price table built from one day's CSV drop; no rows if the drop is missing or refused."""
@@ -84,6 +88,24 @@ def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex_keys(merges.backfill(read_feed(spark, data_dir), working_copy(spark, data_dir)))
 
 
+def price_table_by_name(
+    spark: SparkSession, data_dir: str, name: str = SHARED_NAME, ingest_date: date = NEXT_DAY
+) -> DataFrame:
+    """What another session finds under the price table's name after a daily load, a backfill and a repair."""
+    table, feed, seen = new_table(spark, name), read_feed(spark, data_dir), {}
+    table_materialize(read_stored_prices(spark, data_dir), table)
+    with daily_drops(feed.where(F.col(INGEST_DATE) == ingest_date)) as root:
+        daily.price_load_incremental(spark, root, table, ingest_date)
+    seen["loaded"] = snapshot_by_name(spark, name)
+    merges.backfill(feed, table)
+    seen["backfilled"] = snapshot_by_name(spark, name)
+    price_table.repair(table, new_table(spark, "removed_prices"))
+    seen["repaired"] = snapshot_by_name(spark, name)
+    if failed := price_table.validate(read_by_name(spark, name)).failed:
+        raise price_table.ChecksFailed(f"The repaired {name} fails its checks when read by name: {failed}")
+    return with_hex_keys(union_batches(rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in seen.items()))
+
+
 def load_change_report(spark: SparkSession, data_dir: str, ingest_date: date = NEXT_DAY) -> DataFrame:
     """What the daily load would insert or update."""
     drop = read_drop(spark, data_dir, ingest_date)

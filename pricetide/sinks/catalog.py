@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame
 
 from pricetide.storage.table import CATALOG_NAME, PARQUET, Table
+from pricetide.storage.workspace import new_folder
 
 
 def view_materialize(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +25,18 @@ def table_materialize(df: DataFrame, target: Table, **notes) -> DataFrame:
     return target.read()
 
 
+def read_by_name(spark: SparkSession, name: str) -> DataFrame:
+    """A table as others see it: from a new session, which has the catalog but none of this one's views or settings."""
+    return spark.newSession().table(f"`{spark.catalog.currentDatabase()}`.`{name}`")
+
+
+def snapshot_by_name(spark: SparkSession, name: str) -> DataFrame:
+    """A stored copy, for this session, of the rows that others find under the name now."""
+    found, folder = read_by_name(spark, name), new_folder(spark, "snapshot")
+    found.write.parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
+
+
 def named(table: Table) -> dict[str, str]:
     """The note that enters a table in the catalog under its folder's name, with `_` for other characters."""
     if table.partition_by or table.file_format != PARQUET:
