@@ -40,15 +40,7 @@ def link_thai_titles(feed: DataFrame, labels: DataFrame) -> DataFrame:
     words = lexicon.learn_lexicon(labels)
     readings = lexicon.interpret(titles.select(NAME).distinct(), words)
     roles = materialize(_roles(titles.withColumn("title_id", text_key(NAME)).join(readings, "title_id")))
-
-    # Titles that read the same are searched as one, and an English one is shown by its plainest spelling.
-    plainest = first_by(NAME, has_thai(NAME), -F.col("count"), NAME)
-    band = F.floor(first_by("log_price", -F.col("count"), NAME) / PRICE_BAND)
-    sets = roles.groupBy("id", "block", "is_thai", "tokens", "unknown")
-    sets = materialize(sets.agg(plainest.alias(NAME), F.coalesce(band, F.lit(0)).alias("band")))
-    similar = similar_sets(sets.where(F.size("tokens") > 0), MIN_SIMILARITY, "is_thai").select("id_a", "id_b")
-    links = _best_links(materialize(_consistent(similar.union(_shelf_mates(sets)).distinct(), sets)), sets, words)
-    return join_lookup(roles.where("is_thai"), links, ["id"], "left").select(
+    return join_lookup(roles.where("is_thai"), find_links(roles, words), ["id"], "left").select(
         name_key(NAME).alias(KEY),
         NAME,
         SHOP,
@@ -59,6 +51,21 @@ def link_thai_titles(feed: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def find_links(roles: DataFrame, words: DataFrame) -> DataFrame:
+    """The `linked_name` and `link_score` of every searching reading `id` that has a counterpart in its `block`.
+
+    `roles` is a stored table of titles read through the lexicon `words`, as `tokens` and `unknown`
+    words, with their `count` and `log_price`. Those marked `is_thai` search among the others.
+    """
+    # Titles that read the same are searched as one, and an English one is shown by its plainest spelling.
+    plainest = first_by(NAME, has_thai(NAME), -F.col("count"), NAME)
+    band = F.floor(first_by("log_price", -F.col("count"), NAME) / PRICE_BAND)
+    sets = roles.groupBy("id", "block", "is_thai", "tokens", "unknown")
+    sets = materialize(sets.agg(plainest.alias(NAME), F.coalesce(band, F.lit(0)).alias("band")))
+    similar = similar_sets(sets.where(F.size("tokens") > 0), MIN_SIMILARITY, "is_thai").select("id_a", "id_b")
+    return _best_links(materialize(_consistent(similar.union(_shelf_mates(sets)).distinct(), sets)), sets, words)
+
+
 def _roles(titles: DataFrame) -> DataFrame:
     """Titles as searchers (`is_thai`) and as targets. An English title with a Thai slogan is both."""
     roles = F.array_compact(F.array(F.when(has_thai(NAME), True), F.when(F.col("is_english"), False)))

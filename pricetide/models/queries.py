@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricetide.models import categories, linking, matching, pricing
+from pricetide.models import categories, linking, matching, pricing, products
 from pricetide.plans.cleaning import with_hex_keys
 from pricetide.schemas import KEY
+from pricetide.sinks.catalog import table_materialize
 from pricetide.sources.dataset import read_feed, read_table
+from pricetide.storage.workspace import new_table
 
 # Where learning ends and scoring begins.
 NEW_LISTINGS_FROM = date(2025, 6, 15)
@@ -41,3 +44,10 @@ def thai_english_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Thai title with its English reading and the other shop's English title for the product."""
     links = linking.link_thai_titles(read_feed(spark, data_dir), read_table(spark, data_dir, "match_labels"))
     return with_hex_keys(links, KEY, "linked_key")
+
+
+def price_comparison_catalog(spark: SparkSession, data_dir: str, learn_before: datetime = NEW_PAIRS_FROM) -> DataFrame:
+    """Every listing's product across shops and languages, with both shops' latest prices, stored as a table."""
+    labels = read_table(spark, data_dir, "match_labels").where(F.col("queued_at") < learn_before)
+    catalog = products.comparison_catalog(read_feed(spark, data_dir), labels)
+    return with_hex_keys(table_materialize(catalog, new_table(spark, "price_comparison")), KEY, products.PRODUCT)
