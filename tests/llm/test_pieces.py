@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import struct
 from collections import Counter
 
 import pyarrow as pa
@@ -77,6 +78,24 @@ def test_without_byte_pieces_a_foreign_character_is_one_unknown_piece(monkeypatc
     assert sample["ids"].count(LIBRARY.unk_id()) == 1 and not sample["is_lossless"]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file of hand-written pieces, as protocol buffer fields: each has a text, a score and a type."""
+    normal, unknown = 1, 2
+    pieces = [(b"<unk>", 0.0, unknown), *((text.encode(), score, normal) for text, score in scores.items())]
+    records = [b"\n%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind) for text, score, kind in pieces]
+    return b"".join(b"\n%c%b" % (len(record), record) for record in records)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores():
+    vocabulary = Vocabulary(unigram_model({"▁": -2.1, "a": -2.7, "b": -3.4, "ab": -2.3, "ba": -4.9, "▁a": -1.6}))
+    library, text = vocabulary.processor, "abab aba"
+    (samples,) = sample_batch(vocabulary, pa.array([text]), [0], 100, alpha=1.0).to_pylist()
+    chances = {tuple(sample["ids"]): math.exp(sample["log_probability"]) for sample in samples}
+    weights = {tuple(ids): math.exp(sum(library.get_score(ids))) for ids in library.nbest_encode_as_ids(text, 100)}
+    assert chances == pytest.approx({ids: weight / sum(weights.values()) for ids, weight in weights.items()})
+    assert list(max(chances, key=chances.get)) == library.encode(text) and all(s["is_lossless"] for s in samples)
+
+
 def test_samples_depend_on_the_key_and_not_on_the_batch():
     chance = random.Random(1)
     text, other = sentence(chance, 300), sentence(chance, 300)
