@@ -17,8 +17,10 @@ from pricetide.llm.columns import SPACES, WORD, words
 from pricetide.operators.skew import sum_before
 from pricetide.storage.workspace import materialize
 
-# The leading bits of a key name its range, so each source is sorted in 4,096 pieces.
-_RANGE_BITS = 12
+# The leading bits of a key name its range. A source is sorted in 4,096 pieces at least, and in
+# several per shuffle partition, so that even a source with most of the rows loads all tasks evenly.
+_LEAST_RANGE_BITS = 12
+_RANGES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,13 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _allot(docs: DataFrame, row: Column, recipe: Recipe) -> DataFrame:
     key = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_bits = max((_RANGES_PER_PARTITION * partitions).bit_length(), _LEAST_RANGE_BITS)
     keyed = docs.select(
         row.alias("row"),
         # Inside a struct, a null source equals itself in joins.
         F.struct("source").alias("pool"),
-        F.shiftright(key, 64 - _RANGE_BITS).alias("range"),
+        F.shiftright(key, 64 - range_bits).alias("range"),
         key.alias("key"),
         F.size(words("text")).cast("long").alias("size"),
     )

@@ -7,6 +7,7 @@ import pytest
 
 from pricetide.llm import queries
 from pricetide.llm.mixing import Recipe, mix_documents, plan_mix
+from pricetide.session import settings
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sentence, words_of
 from tests.support import assert_rows, dataset, physical_plan, rows
 
@@ -84,3 +85,10 @@ def test_the_mixed_texts_hold_the_planned_words(docs):
 def test_repeated_rows_null_ids_and_no_rows(spark):
     assert_exact_mix(corpus(spark, ["a b c"] * 7, doc_id=[1] * 4 + [None] * 3), queries.TRAINING_MIX)
     assert mix_documents(corpus(spark, []), queries.TRAINING_MIX).collect() == []
+
+
+def test_a_larger_cluster_sorts_in_finer_ranges_and_takes_the_same_words(spark, docs):
+    in_one_piece = docs.coalesce(1)
+    expected = rows(plan_mix(in_one_piece, queries.TRAINING_MIX))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert_rows(plan_mix(in_one_piece, queries.TRAINING_MIX), expected)
