@@ -82,7 +82,9 @@ def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file of hand-written pieces, as protocol buffer fields: each has a text, a score and a type."""
     normal, unknown = 1, 2
     pieces = [(b"<unk>", 0.0, unknown), *((text.encode(), score, normal) for text, score in scores.items())]
-    records = [b"\n%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind) for text, score, kind in pieces]
+    records = [
+        b"\n%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind) for text, score, kind in pieces
+    ]
     return b"".join(b"\n%c%b" % (len(record), record) for record in records)
 
 
