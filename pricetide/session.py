@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Also the least size of a file split. A feed row takes about 5 bytes of Parquet, and cleaning it is costly.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
