@@ -32,7 +32,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates. Texts without words all stay."""
+    """The document with the smallest id of each class of near duplicates, null last. Texts without words all stay."""
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -51,9 +51,9 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     model = read_vocabulary(PIECE_MODEL)
     sampled = pieces.sample_segmentations(distinct, model, TRAINING_MIX.max_epochs, keep=["source", "copies"])
     epochs, samples = F.sequence(F.lit(0), F.col("copies").cast("int") - 1), F.col("samples")
-    by_epoch = F.transform(epochs, lambda epoch: samples[epoch % F.size(samples)])
-    repeated = sampled.select("doc_id", "source", F.posexplode(by_epoch).alias("epoch", "sample"))
-    return repeated.select("doc_id", "source", "epoch", "sample.*")
+    repeated = sampled.withColumn("epoch", F.explode(epochs))
+    chosen = repeated.withColumn("sample", samples[F.col("epoch") % F.size(samples)])
+    return chosen.select("doc_id", "source", "epoch", "sample.*")
 
 
 STAGES = [

@@ -30,7 +30,9 @@ ODD_TEXTS = [
     "x" * 5000,
 ]
 # Names that the operators use for their own results and intermediate columns.
-CLASHING = "size key id row range pool words score kept epoch taken document dropped n_dropped_lines turn label".split()
+CLASHING = """
+    size key id row range pool words score kept epoch taken document dropped n_dropped_lines turn label text_key number
+""".split()
 
 
 def prose(chance: random.Random, count: int) -> list[str]:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from pricetide.llm import queries
 from pricetide.llm.pieces import decode_pieces
@@ -40,7 +42,15 @@ def test_every_stage_takes_odd_rows_on_its_own(spark):
     docs = corpus(spark, [*ODD_TEXTS, "twice", "twice", "no id"], doc_id=[*range(len(ODD_TEXTS)), 50, 50, None])
     counts = {name: stage(spark, docs, "").count() for name, stage in corpus_pipeline.STAGES}
     assert counts.pop("source_mix") > 10
-    assert counts == {"quality_rules": 0, "line_dedup": 13, "near_duplicates": 11, "sentencepiece": 13}
+    assert counts == {"quality_rules": 0, "line_dedup": 13, "near_duplicates": 12, "sentencepiece": 13}
+
+
+def test_the_repeats_of_a_long_text_need_not_fit_in_memory_together(spark):
+    text, copies = sentence(random.Random(1), 4000), 5000
+    docs = spark.range(copies).select(F.lit(7).alias("doc_id"), F.lit("a").alias("source"), F.lit(text).alias("text"))
+    encoded = corpus_pipeline.encode_pieces(spark, docs, "")
+    by_sample = encoded.groupBy(F.xxhash64("ids"), "is_lossless").agg(F.count_distinct("epoch").alias("epochs"))
+    assert_rows(by_sample.select("is_lossless", "epochs"), [(True, copies // 2)] * 2)
 
 
 def test_a_folder_without_documents(spark, tmp_path):
