@@ -67,15 +67,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: bytes, end_id: in
     in_order = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ids_and_texts(in_order).mapInArrow(pack, _BLOCKS).write.options(**_FRAMING).parquet(f"{folder}/blocks")
 
-    lengths = _blocks(spark, folder).select("shard", F.explode("lengths").alias("length"))
-    shards = lengths.groupBy("shard").agg(F.sum("length").alias("n_tokens"))
+    shards = _per_shard(_block_sizes(spark, folder))
     shards.withColumn("start", sum_before("n_tokens", [], ["shard"])).write.parquet(f"{folder}/shards")
 
 
 def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Decode every block: per document `doc_id`, `start` in the stream, `n_tokens`, `ids_crc32`, and `ids`.
 
-    Without `with_ids` the ids are decoded and verified but not returned. A damaged block fails the job.
+    Without `with_ids` the ids are decoded and verified but not returned. A damaged block fails the job,
+    and a folder with a lost or surplus file of blocks is refused with `CorruptBlock`.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +91,12 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
             }
             yield pa.record_batch(columns | ({"ids": as_lists(ids, offsets)} if with_ids else {}))
 
+    shards = spark.read.schema("shard int, n_tokens long, start long").parquet(f"{folder}/shards")
+    surplus = _per_shard(_block_sizes(spark, folder).union(shards.select("shard", -F.col("n_tokens"))))
+    if (wrong := surplus.where(F.col("n_tokens") != 0).agg(F.min("shard")).first()[0]) is not None:
+        raise CorruptBlock(f"Shard {wrong} of {folder} does not have the blocks that were written")
     # There is one small row per task of the write.
-    shards = F.broadcast(spark.read.schema("shard int, start long").parquet(f"{folder}/shards"))
-    placed = _blocks(spark, folder).join(shards, "shard")
+    placed = _blocks(spark, folder).join(F.broadcast(shards), "shard")
     placed = placed.select((F.col("start") + F.col("offset")).alias("start"), "doc_ids", "lengths", "block")
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     return placed.mapInArrow(unpack, f"{schema}, ids array<int>" if with_ids else schema)
@@ -201,3 +204,13 @@ def _in_blocks(documents: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
+
+
+def _block_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block's `shard` and `n_tokens`, from its index alone."""
+    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda so_far, length: so_far + length)
+    return _blocks(spark, folder).select("shard", total.alias("n_tokens"))
+
+
+def _per_shard(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))

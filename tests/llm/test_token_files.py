@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 import struct
 import zlib
 
@@ -93,6 +94,16 @@ def test_the_stream_runs_through_many_shards_and_blocks(spark, tmp_path):
     assert_rows(read_tokens(spark, str(tmp_path)), expected_stream(documents))
 
 
+def test_a_copy_with_lost_or_surplus_blocks_is_refused(spark, tmp_path):
+    write_tokens(corpus(spark, ["one two", "three", "four five"]), f"{tmp_path}/whole", VOCABULARY, 2, block_ids=1)
+    blocks = spark.read.parquet(f"{tmp_path}/whole/blocks")
+    for name, copied in [("lost", blocks.where("doc_ids[0] != 1")), ("surplus", blocks.union(blocks))]:
+        copied.write.parquet(f"{tmp_path}/{name}/blocks")
+        shutil.copytree(tmp_path / "whole" / "shards", tmp_path / name / "shards")
+        with pytest.raises(CorruptBlock, match="blocks that were written"):
+            read_tokens(spark, f"{tmp_path}/{name}")
+
+
 def test_shared_documents(spark):
     data_dir = dataset("sf0.001")
     documents = sorted(rows(queries.read_documents(spark, data_dir).select("doc_id", "text")))
