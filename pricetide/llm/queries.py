@@ -53,8 +53,9 @@ def token_stream_index(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SimHash, how many others lie within three bits of it, and the class that such steps reach."""
-    return simhash.neighbourhoods(simhash.fingerprints(read_documents(spark, data_dir)))
+    """Every document's SimHash, how many near copies it has, and the class that such steps reach."""
+    printed = read_documents(spark, data_dir).select("doc_id", F.inline(F.array(simhash.simhashes("text"))))
+    return simhash.near_copies(printed).drop("wide")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
