@@ -27,14 +27,17 @@ class TemplateTree:
     """How lines become templates, and when a template is boilerplate.
 
     The lines of a leaf agree in length and in their `leading_tokens`. At least `fixed_percent` of a
-    line's tokens stay in its template. A template recurs if `min_documents` documents hold it. Lines
-    below `min_tokens`, such as a lone "Yes.", recur by chance and are left alone.
+    line's tokens stay in its template. A template recurs if `min_documents` documents hold it. From
+    `long_tokens` on, fields included, a line does not repeat by chance, and `min_documents_if_long`
+    are enough. Lines below `min_tokens`, such as a lone "Yes.", recur by chance and are left alone.
     """
 
     leading_tokens: int = 2
     fixed_percent: int = 60
     min_documents: int = 5
     min_tokens: int = 2
+    long_tokens: int = 10
+    min_documents_if_long: int = 2
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -46,12 +49,13 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     lines = materialize(_parsed_lines(docs, tree))
     templates = materialize(_templates(materialize(_busy_shapes(docs, lines, tree)), tree))
     keys = templates.select("shape", F.xxhash64("template").alias("key"))
-    keyed = materialize(salted_join(lines.drop("leaf"), keys, ["shape"], "text_key").drop("shape"))
+    keyed = materialize(salted_join(lines.drop("leaf", "needed"), keys, ["shape"], "text_key").drop("shape"))
     counts = keyed.groupBy("key").agg(
         F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_doc_id")
     )
-    spelled = templates.select(F.xxhash64("template").alias("key"), "template").distinct()
-    recurring = counts.where(F.col("n_documents") >= tree.min_documents).join(spelled, "key")
+    spelled = templates.select(F.xxhash64("template").alias("key"), "template", "needed").distinct()
+    repeated = counts.where(F.col("n_documents") >= min(tree.min_documents, tree.min_documents_if_long))
+    recurring = repeated.join(spelled, "key").where(F.col("n_documents") >= F.col("needed")).drop("needed")
     return salted_join(keyed, recurring, ["key"], "text_key").drop("key")
 
 
@@ -85,12 +89,19 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = compute_once(lines, "tokens", _masked_tokens("line"))
     lines = lines.where((F.col("tokens")[0] != "") & (F.size("tokens") >= tree.min_tokens))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return lines.select("doc_id", "text_key", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"))
+    shape = F.xxhash64("tokens").alias("shape")
+    return lines.select("doc_id", "text_key", "line_no", leaf.alias("leaf"), shape, _needed(tree))
+
+
+def _needed(tree: TemplateTree) -> Column:
+    """How many documents must hold the template of a line with these `tokens`. A leaf's lines all agree in it."""
+    if_long = min(tree.min_documents, tree.min_documents_if_long)
+    return F.when(F.size("tokens") >= tree.long_tokens, if_long).otherwise(tree.min_documents).alias("needed")
 
 
 def _busy_shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `tokens` of each distinct line in a leaf with enough lines to hold a recurring template."""
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    busy = lines.groupBy("leaf", "needed").count().where(F.col("count") >= F.col("needed")).select("leaf")
     shapes = salted_join(lines, busy, ["leaf"], "text_key", "left_semi").groupBy("leaf", "shape")
     places = shapes.agg(F.min(F.struct(_document(), "line_no")).alias("place"))
     request = F.struct("leaf", "shape", "place.line_no")
@@ -124,7 +135,7 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     template = let(F.element_at(F.sort_array("supports", asc=False), frame), generalised)
     templates = compute_once(shapes.join(supports, "shape"), "template", template)
     worded = templates.where(F.exists("template", lambda token: token != FIELD))
-    return worded.select("shape", F.array_join("template", " ").alias("template"))
+    return worded.select("shape", F.array_join("template", " ").alias("template"), _needed(tree))
 
 
 def _masked_tokens(line: Column | str) -> Column:

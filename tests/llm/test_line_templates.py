@@ -29,8 +29,12 @@ def plainly_cleaned(documents: list[tuple], tree: TemplateTree = TemplateTree())
         if doc_id is not None and len(shape) >= tree.min_tokens and set(template[shape]) - {"<*>"}:
             holders[template[shape]].add(doc_id)
 
+    def recurs(shape):
+        count = len(holders[template[shape]])
+        return count >= tree.min_documents or (len(shape) >= tree.long_tokens and count >= tree.min_documents_if_long)
+
     def cleaned(text):
-        kept = [line for line in text.split("\n") if len(holders[template[tokens(line)]]) < tree.min_documents]
+        kept = [line for line in text.split("\n") if not recurs(tokens(line))]
         return "\n".join(kept), text.count("\n") + 1 - len(kept)
 
     return [(doc_id, None, 0) if text is None else (doc_id, *cleaned(text)) for doc_id, text in documents]
@@ -80,3 +84,12 @@ def test_repeated_rows_do_not_change_a_template(spark):
     lines = [f"Posted by {name} in the forum" for name in ("ann", "ann", "ann", "bo", "cy", "di", "ed")]
     found = recurring_lines(corpus(spark, lines, doc_id=[0, 0, 0, 1, 2, 3, 4]))
     assert_rows(found.select("template", "n_documents"), [("Posted by <*> in the forum", 5)] * 7)
+
+
+def test_long_lines_recur_from_two_documents_and_short_ones_do_not(spark):
+    chance = random.Random(2)
+    passage, ten, nine, own, frame = (sentence(chance, count) for count in (60, 10, 9, 30, 12))
+    texts = [f"{passage}\n{nine}", f"{nine}\n{passage}", f"{ten}\n{nine}", f"{nine}\n{ten}", f"{own}\n{own}"]
+    texts += [f"{frame} ann", f"{frame} bo"]
+    cleaned = drop_recurring_lines(corpus(spark, texts))
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([*[nine] * 4, texts[4], "", ""]))
