@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.names import has_thai, name_key, text_key
@@ -12,15 +12,13 @@ from pricetide.functions.ordering import first_by
 from pricetide.models import lexicon
 from pricetide.operators.relational import first_per_key
 from pricetide.operators.similarity import similar_sets
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import join_lookup, tiled_join
 from pricetide.schemas import KEY, MAX_PRICE, NAME, PRICE, SHOP, SHOPS
 from pricetide.storage.workspace import materialize
 
 MIN_SIMILARITY = Fraction(11, 20)
 # The share of two titles' words that must be accounted for to link them.
 MIN_SCORE = 0.5
-# Shops ask much the same for a product: within so many bands of this width in log price.
-PRICE_BAND, NEARBY_BANDS = 0.02, 18
 # A word is taken for the name of a product line if this share of the brands use it at most, or two.
 NAME_SHARE = 0.05
 # The feed suggests a meaning if it fits this share of the brands that use a word, and two at least.
@@ -59,9 +57,9 @@ def find_links(roles: DataFrame, words: DataFrame) -> DataFrame:
     """
     # Titles that read the same are searched as one, and an English one is shown by its plainest spelling.
     plainest = first_by(NAME, has_thai(NAME), -F.col("count"), NAME)
-    band = F.floor(first_by("log_price", -F.col("count"), NAME) / PRICE_BAND)
+    log_price = first_by("log_price", -F.col("count"), NAME)
     sets = roles.groupBy("id", "block", "is_thai", "tokens", "unknown")
-    sets = materialize(sets.agg(plainest.alias(NAME), F.coalesce(band, F.lit(0)).alias("band")))
+    sets = materialize(sets.agg(plainest.alias(NAME), log_price.alias("log_price")))
     similar = similar_sets(sets.where(F.size("tokens") > 0), MIN_SIMILARITY, "is_thai").select("id_a", "id_b")
     return _best_links(materialize(_consistent(similar.union(_shelf_mates(sets)).distinct(), sets)), sets, words)
 
@@ -81,25 +79,31 @@ def _roles(titles: DataFrame) -> DataFrame:
 def _shelf_mates(sets: DataFrame) -> DataFrame:
     """Candidates for titles with too many unknown words to look similar.
 
-    They are the brand's titles in the same size or model, the shortest in each nearby price band.
+    They are all of the brand's titles in the same size or model that no known word contradicts.
     """
     size = F.array_max(F.filter("tokens", lambda term: term.contains(" ")))
     sized = sets.withColumn("size", F.coalesce(size, F.array_max(lexicon.numbered_terms("tokens"))))
-    shelf = ["block", "size", "band"]
-    targets = sized.where("NOT is_thai").groupBy(*shelf).agg(first_by("id", F.size("tokens"), "id").alias("id_b"))
-    nearby = F.explode(F.sequence(F.col("band") - NEARBY_BANDS, F.col("band") + NEARBY_BANDS))
-    searchers = sized.where(F.col("is_thai") & (F.size("unknown") > 0)).withColumn("band", nearby)
-    return join_lookup(searchers, targets, shelf).select(F.col("id").alias("id_a"), "id_b")
+    shelf = ["block", "size"]
+    searchers = sized.where(F.col("is_thai") & (F.size("unknown") > 0)).select(*shelf, "id", _reading())
+    targets = sized.where("NOT is_thai").select(*shelf, "id", _reading()).toDF(*shelf, "id_b", "english")
+    met = tiled_join(searchers.toDF(*shelf, "id_a", "thai"), targets, shelf, "id_a", "id_b")
+    return met.where(_agree(F.col("thai"), F.col("english"))).select("id_a", "id_b")
 
 
 def _consistent(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """The candidates that no known word contradicts, with the English words that are `leftover`."""
-    reading = F.struct(F.col("tokens").alias("terms"), "unknown")
-    pairs = candidates.join(sets.select("id", reading, "block").toDF("id_a", "thai", "block"), "id_a")
-    pairs = pairs.join(sets.select("id", reading, NAME).toDF("id_b", "english", "linked_name"), "id_b")
+    pairs = candidates.join(sets.select("id", _reading(), "block").toDF("id_a", "thai", "block"), "id_a")
+    pairs = pairs.join(sets.select("id", _reading(), NAME).toDF("id_b", "english", "linked_name"), "id_b")
     thai, english = F.col("thai"), F.col("english")
-    is_consistent = F.least(lexicon.unexplained_terms(thai, english), lexicon.unexplained_terms(english, thai)) == 0
-    return pairs.where(is_consistent).withColumn("leftover", F.array_except(english["terms"], thai["terms"]))
+    return pairs.where(_agree(thai, english)).withColumn("leftover", F.array_except(english["terms"], thai["terms"]))
+
+
+def _reading() -> Column:
+    return F.struct(F.col("tokens").alias("terms"), "unknown", "log_price")
+
+
+def _agree(thai: Column, english: Column) -> Column:
+    return F.least(lexicon.unexplained_terms(thai, english), lexicon.unexplained_terms(english, thai)) == 0
 
 
 def _best_links(pairs: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def _best_links(pairs: DataFrame, sets: DataFrame, words: DataFrame) -> DataFram
 
     An unknown word is accounted for by a leftover word that the feed suggests for it or, if it is a
     name, by a leftover name; the likest in sound scores best. Unless the English title has nothing
-    left over, every Thai word must be accounted for.
+    left over, every Thai word must be accounted for. Of equal scores the nearest in price wins.
     """
     names = materialize(_names(sets))
     pairs = (
@@ -129,8 +133,9 @@ def _best_links(pairs: DataFrame, sets: DataFrame, words: DataFrame) -> DataFram
     score = matched / F.size(F.array_union(thai["terms"], english["terms"]))
     is_accounted_for = are_names & (F.size(hints) <= F.size(hinted))
     founded = pairs.where((is_accounted_for | (F.size(leftover) == 0)) & (score >= MIN_SCORE))
-    scored = founded.select(F.col("id_a").alias("id"), "linked_name", score.alias("link_score"))
-    return first_per_key(scored, ["id"], -F.col("link_score"), "linked_name")
+    gap = F.coalesce(F.abs(thai["log_price"] - english["log_price"]), F.lit(float("inf"))).alias("gap")
+    scored = founded.select(F.col("id_a").alias("id"), "linked_name", score.alias("link_score"), gap)
+    return first_per_key(scored, ["id"], -F.col("link_score"), F.round("gap", 9), "linked_name").drop("gap")
 
 
 def _evidence(pairs: DataFrame, sets: DataFrame, words: DataFrame) -> DataFrame:

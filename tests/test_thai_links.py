@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from pricetide.models import queries
+from pricetide.models import linking, queries
 from pricetide.schemas import SHOPS
+from pricetide.session import small_frame
 from tests.products import ENDINGS, any_of, product_of
 from tests.support import dataset, rows, select
 
@@ -26,3 +27,20 @@ def test_titles_are_linked_to_their_product_or_to_nothing(spark, scale, least_pr
     assert 50 < findable < 0.9 * len(judged)
     assert right >= least_precision * sum(bool(linked) for _, linked in judged)
     assert right >= least_recall * findable
+
+
+def test_a_title_meets_its_counterpart_on_a_crowded_shelf_at_any_price(spark):
+    # Made-up titles. Two unknown names keep the Thai ones from looking similar to any other.
+    titles = [
+        ("ginger", True, ["ginger"], ["ซากา", "โมลี"], 5.0),
+        ("lime", True, ["lime"], ["โดรอ", "นูนี"], 5.0),
+        ("Saka Moli Ginger", False, ["ginger", "saka", "moli", "tea"], [], 5.0),
+        ("Doro Nuni Lime", False, ["lime", "doro", "nuni", "tea"], [], 6.0),
+        *((f"Other {scent}", False, [scent, "herbal", "soap"], [], 5.0) for scent in ("rose", "rice", "mint")),
+    ]
+    content = [(name, name, "alfa", 1, thai, ["48 pcs", "alfa", *own], *rest) for name, thai, own, *rest in titles]
+    schema = """id string, product_name string, block string, count long, is_thai boolean,
+                tokens array<string>, unknown array<string>, log_price double"""
+    words = small_frame(spark, [], "term string, meaning array<string>")
+    links = linking.find_links(small_frame(spark, content, schema), words)
+    assert dict(rows(links.select("id", "linked_name"))) == {"ginger": "Saka Moli Ginger", "lime": "Doro Nuni Lime"}
