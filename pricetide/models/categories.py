@@ -16,7 +16,7 @@ from pricetide.functions.ordering import first_by
 from pricetide.models.lexicon import with_terms
 from pricetide.operators.graphs import connected_components
 from pricetide.operators.medians import exact_median
-from pricetide.operators.skew import join_lookup
+from pricetide.operators.skew import join_lookup, tiled_join
 from pricetide.plans.prices import series
 from pricetide.schemas import KEY, NAME, PRICE
 from pricetide.storage.workspace import materialize
@@ -33,8 +33,6 @@ MIN_LIFT = 4
 USUAL_SIZE_SHARE = 0.05
 # How alike two words' sizes and prices must be, from 0 to 1, to share a category.
 MIN_LIKENESS = 0.75
-# The width, in log price, of the bands in which words look for their like.
-PRICE_BAND = 0.3
 
 
 def categorize(feed: DataFrame) -> DataFrame:
@@ -111,15 +109,18 @@ def _word_cells(products: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _group_words(cells: DataFrame) -> DataFrame:
-    """Each word joins the likest of some stronger words, and a group is known by its strongest as `category`.
+    """Each word joins the likest of all stronger words, and a group is known by its strongest as `category`.
 
     Likeness is the share of the word's uses that come in one of the stronger word's usual sizes,
-    reduced by how far their prices differ at those sizes.
+    reduced by how far their prices differ at those sizes. It is 0 without a common size, so words
+    meet at every size that they share.
     """
-    stronger = cells.select("word", "slot", "share", "level").toDF("leader", "slot", "its_share", "its_level")
+    own = cells.select("slot", "word", "share", "level", "strength")
+    others = own.toDF("slot", "leader", "its_share", "its_level", "its_strength")
+    met = tiled_join(own, others, ["slot"], "word", "leader")
     covered = F.col("share") * F.least(F.col("its_share") / USUAL_SIZE_SHARE, F.lit(1.0))
     price_gap = F.sum(covered * (F.col("its_level") - F.col("level")))
-    compared = _likely_leaders(cells).join(cells, "word").join(stronger, ["leader", "slot"]).groupBy("word", "leader")
+    compared = met.where(F.col("its_strength") > F.col("strength")).groupBy("word", "leader")
     alike = compared.agg((F.sum(covered) * F.exp(-(price_gap**2))).alias("likeness"))
     joins = alike.where(F.col("likeness") >= MIN_LIKENESS).groupBy("word")
     joins = joins.agg(first_by("leader", -F.col("likeness"), "leader")).toDF("id_a", "id_b")
@@ -131,21 +132,6 @@ def _group_words(cells: DataFrame) -> DataFrame:
     return named.select(F.col("word").alias("category_word"), "category", "concentration")
 
 
-def _likely_leaders(cells: DataFrame) -> DataFrame:
-    """Each `word` with the strongest `leader` for any two of its usual sizes in each nearby price band.
-
-    A word has twenty usual sizes at most, so it meets a bounded number of others.
-    """
-    usual = cells.where(F.col("share") >= USUAL_SIZE_SHARE)
-    niches = usual.join(usual.select("word", F.col("slot").alias("second_slot")), "word")
-    niches = niches.withColumn("band", F.floor(F.col("level") / PRICE_BAND))
-    niche = ["slot", "second_slot", "band"]
-    nearby = niches.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
-    met = join_lookup(nearby, niches.groupBy(*niche).agg(F.max("strength").alias("strongest")), niche)
-    led = met.where(F.col("strongest") > F.col("strength"))
-    return led.select("word", F.col("strongest.word").alias("leader")).distinct()
-
-
 def _labels(placed: DataFrame) -> DataFrame:
     """Name each category by the words that most of its titles have, in their usual order."""
     placed = placed.where(F.isnotnull("category"))

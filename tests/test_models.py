@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.stamps import stamp_day
 from pricetide.models import linking, matching, pricing, queries
+from pricetide.models.categories import _group_words
 from pricetide.schemas import KEY, PRICE, SHOPS
+from pricetide.session import small_frame
 from pricetide.sources.dataset import read_feed, read_table
 from tests.support import assert_rows, dataset, rows, select, utc, write_dataset
 
@@ -150,6 +152,18 @@ def test_thousands_of_category_words_all_count(spark, tmp_path):
     assert_rows(found.groupBy("category").count(), [(f"kind{kind}", 4) for kind in kinds])
 
 
+def test_synonyms_unite_although_unlike_words_are_strongest_at_all_their_sizes(spark):
+    sizes = {"สบู่": (50, 70, 90), "soap": (50, 70, 90), "balm": (50, 70), "mask": (50, 90), "scrub": (70, 90)}
+    cells = [
+        (word, f"{size} g", 1 / len(own), 5.0, 0.5, rank)
+        for rank, (word, own) in enumerate(sizes.items())
+        for size in own
+    ]
+    schema = "word string, slot string, share double, level double, concentration double, rank long"
+    grouped = _group_words(small_frame(spark, cells, schema).withColumn("strength", F.struct("rank", "word")))
+    assert_rows(grouped.select("category_word", "category"), ({word: word for word in sizes} | {"สบู่": "soap"}).items())
+
+
 def test_thai_titles_of_unreviewed_brands_are_linked_or_left_alone(spark, tmp_path):
     chance, feed, labels, expected = random.Random(0), [], [], {}
     for brand in ["Alfa", "Bravo", "Coda", "Dune", "Echo"]:
