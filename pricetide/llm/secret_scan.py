@@ -32,7 +32,9 @@ class Alphabet:
     """A character class in which `window` characters with an entropy of `min_bits` or more look random.
 
     Long words reach such entropies too, so a run of the class is a candidate only if the pattern
-    that it `needs` is found in it.
+    that it `needs` is found in it. A run below the window's length is one too if it has `min_length`
+    characters and also the pattern `short_needs`. It is scored as one window, and must reach the same
+    share of the highest entropy that its length allows.
     """
 
     kind: str
@@ -40,6 +42,12 @@ class Alphabet:
     window: int
     min_bits: float
     needs: str = ""
+    min_length: int | None = None
+    short_needs: str = ""
+
+    @property
+    def shortest(self) -> int:
+        return self.min_length or self.window
 
 
 SHAPES = (
@@ -53,7 +61,13 @@ ALPHABETS = (
     Alphabet("entropy_hex", "0-9A-Fa-f", window=20, min_bits=2.9, needs=r"[0-9][A-Fa-f]|[A-Fa-f][0-9]"),
     Alphabet("entropy_base32", "A-Z0-9", window=20, min_bits=3.4, needs=r"[A-Z][0-9]+[A-Z]"),
     Alphabet(
-        "entropy_base64", "A-Za-z0-9+/_-", window=24, min_bits=3.9, needs=r"[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]{2}[a-z]"
+        "entropy_base64",
+        "A-Za-z0-9+/_-",
+        window=24,
+        min_bits=3.9,
+        needs=r"[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]{2}[a-z]",
+        min_length=16,
+        short_needs=r"[a-z].*[A-Z]|[A-Z].*[a-z]",
     ),
 )
 
@@ -134,19 +148,21 @@ def _random_spans(text: str, alphabets: Sequence[Alphabet]) -> Iterator[Span]:
     """The stretches covered by high-entropy windows. The text is searched once, for runs of any class."""
     if not alphabets:
         return
-    shortest = min(alphabet.window for alphabet in alphabets)
+    shortest = min(alphabet.shortest for alphabet in alphabets)
     for run in re.finditer(rf"(?<!\S)\S{{{shortest},}}", text):
         for alphabet in alphabets:
-            pattern = re.compile(f"[{alphabet.characters}]{{{alphabet.window},}}")
+            pattern = re.compile(f"[{alphabet.characters}]{{{alphabet.shortest},}}")
             for candidate in pattern.finditer(text, *run.span()):
-                if re.search(alphabet.needs, candidate[0]):
+                fits = len(candidate[0]) >= alphabet.window or re.search(alphabet.short_needs, candidate[0])
+                if fits and re.search(alphabet.needs, candidate[0]):
                     yield from _joined_windows(candidate, alphabet)
 
 
 def _joined_windows(candidate: re.Match, alphabet: Alphabet) -> list[Span]:
-    spans = []
-    for start, bits in enumerate(window_entropies(candidate[0], alphabet.window), candidate.start()):
-        if bits >= alphabet.min_bits:
+    spans, window = [], min(alphabet.window, len(candidate[0]))
+    min_bits = alphabet.min_bits * (math.log(window, alphabet.window) if window < alphabet.window else 1)
+    for start, bits in enumerate(window_entropies(candidate[0], window), candidate.start()):
+        if bits >= min_bits:
             first = spans.pop()[1] if spans and spans[-1][2] >= start else start
-            spans.append((alphabet.kind, first, start + alphabet.window))
+            spans.append((alphabet.kind, first, start + window))
     return spans

@@ -70,6 +70,15 @@ def test_random_keys_are_nearly_always_found(alphabet):
     assert mean(bool(scan_text(f"see {''.join(chance.choices(alphabet, k=32))} here")) for _ in range(500)) > 0.97
 
 
+@pytest.mark.parametrize(("length", "padding", "least"), [(16, "", 0.85), (20, "", 0.9), (22, "==", 0.9)])
+def test_keys_shorter_than_the_window_are_found_whole(length, padding, least):
+    chance = random.Random(0)
+    # Made up for the test; none is a real key.
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits + "+/", k=length)) for _ in range(500)]
+    assert mean(found(f"see {key}{padding} here") == [("entropy_base64", key)] for key in keys) > least
+    assert found(f"{'z1Y' * (length // 3 + 1)} {'internationalizationsABC'[:length]}") == []
+
+
 def test_prose_raises_no_false_alarm(spark):
     spans = [spans for (spans,) in rows(queries.secret_findings(spark, dataset("sf0.01")).select("spans"))]
     assert any(spans) and not any("entropy" in listed for listed in spans)
