@@ -24,6 +24,8 @@ COMMON_SHARE = 1 / 4000
 WORD_PRIOR = 1.0
 # A listing with fewer offers than this counts for less, since a lone price may be a crawling error.
 TRUSTED_OFFERS = 8
+# A task works out the histories of about this many feed rows.
+HISTORY_ROWS = 200_000
 
 
 def predict_first_prices(feed: DataFrame, learn_before: date) -> DataFrame:
@@ -82,7 +84,9 @@ def predict_changes(feed: DataFrame, learn_before: date) -> DataFrame:
     after the day itself. It learns only from days whose outcome was also known before `learn_before`.
     """
     listing_days = series.listing_days()
-    daily = series.daily_prices(feed).repartition(KEY).withColumns(
+    # Each window's sort holds all rows of its task, which take many times their shuffled bytes. So rows set the tasks.
+    tasks = feed.count() // HISTORY_ROWS + 1
+    daily = series.daily_prices(feed).repartition(tasks, KEY).withColumns(
         {
             "changed": F.col(PRICE) != series.days_away(PRICE, 1, listing_days),
             "move": F.log(F.col(PRICE) / F.lag(PRICE).over(listing_days)),

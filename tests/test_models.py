@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
 from statistics import mean
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,16 @@ def test_change_probabilities_beat_the_constant_share(spark):
     assert error < 0.95 * mean((share - changed) ** 2 for changed, _ in known)
 
 
+def test_a_larger_feed_gets_more_history_tasks_and_not_larger_ones(spark):
+    feed = read_feed(spark, dataset("sf0.01"))
+    with mock.patch.object(pricing, "materialize", wraps=pricing.materialize) as storing:
+        with mock.patch.object(pricing, "HISTORY_ROWS", 2000):
+            pricing.predict_changes(feed, date(2025, 6, 22))
+    histories = storing.call_args.args[0]
+    per_task = [count for _, count in histories.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) <= 2000 < sum(per_task) / 8
+
+
 def test_price_models_do_not_look_ahead(spark):
     feed = read_feed(spark, dataset("sf0.001"))
     today = date(2025, 6, 22)
