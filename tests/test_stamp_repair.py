@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pricetide.cli import main
 from pricetide.plans.loading import daily
 from pricetide.plans.quality.stamp_repair import StampRepair, restore_stamps
-from pricetide.schemas import FILE_NAME, NAME, STAMP
+from pricetide.schemas import FILE_NAME, NAME, RAW, STAMP
 from pricetide.session import small_frame
 from pricetide.sources.dataset import TABLES
 from pricetide.storage.table import Table
-from tests.support import assert_rows, failing_publish, write_drop
+from tests.support import assert_rows, failing_publish, physical_plan, rows, write_drop
 
 DAY, NEXT_DAY = date(2025, 6, 9), date(2025, 6, 10)
 FILE = "crawl_20250609T030330.csv"
@@ -76,3 +76,22 @@ def test_the_command_makes_a_refused_day_loadable(spark, repair, tmp_path):
     assert main(["repair-stamps", "--drops", str(drops), "--out", repair.path], spark) == 0
     assert daily.price_load(spark, repair.drops.path, table, DAY).rows_loaded == 2
     assert originals == {path: path.read_bytes() for path in drops.rglob("*") if path.is_file()}
+
+
+def test_copies_share_a_journal_entry_and_the_drops_are_shuffled_once(spark, repair):
+    feed = feed_of(spark, *[("Soap", None, DAY, FILE)] * 300, ("Soap", None, DAY, f"b{FILE}"), (None, "", DAY, FILE))
+    repair.run(feed)
+    assert_rows(repair.journal.read().select("copies", F.length("row_digest")), [(300, 12), (1, 12), (1, 12)])
+    assert_rows(repair.read(), rows(restore_stamps(feed)))
+    plan = physical_plan(repair.read())
+    assert (plan.count("FileScan csv"), plan.count("Exchange")) == (1, 2)
+
+
+def test_a_journal_with_whole_digests_and_no_counts_is_still_read(spark, repair):
+    feed = feed_of(spark, *[("Soap", None, DAY, FILE)] * 2, ("Gel", None, NEXT_DAY, FILE))
+    repair.run(feed)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW.names)), 256))
+    repair.journal.replace(restore_stamps(feed).withColumn("row_digest", digest).drop(*RAW.names))
+    assert_rows(repair.read(), rows(restore_stamps(feed)))
+    repair.run(feed.where(F.col(NAME) == "Gel"))
+    assert_rows(repair.read(), rows(restore_stamps(feed)))
