@@ -20,6 +20,8 @@ EPOCH_DAY = "epoch_day"
 
 _LISTING = f"{KEY} binary, {SHOP} string"
 _POINT = f"{_LISTING}, {TIME} timestamp, {PRICE} double"
+# Pairing holds a task's points several times over, so their number, and not their shuffled size, sets the tasks.
+_POINTS_PER_TASK = 200_000
 
 
 class PriceDropAlerts(StreamJob):
@@ -85,20 +87,23 @@ class Undercuts(StreamJob):
         """Each listing's points are gathered by hour, 3,600 at most, and hours are paired before points are.
 
         Two hours meet only if they are of different shops, close enough, and the one's lowest price is
-        below the other's highest. So the work follows the points plus the pairs that are found.
+        below the other's highest. So the work follows the points plus the pairs that are found. Points are
+        shuffled once, to each day whose offers they can meet, and both sides of the join read that shuffle.
         """
-        points = points.withColumn("hour", period_number(TIME, HOUR)).repartition(KEY, "hour")
-        lowest = points.groupBy(*LISTING, "hour", TIME).agg(F.min(PRICE).alias(PRICE))
-        hours = lowest.groupBy(*LISTING, "hour").agg(
+        reach = math.ceil(self.span / HOUR)
+        own_day, last_day = (F.floor((period_number(TIME, HOUR) + ahead) * HOUR / DAY) for ahead in (0, reach))
+        days = points.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, last_day)))
+        tasks = max(points.count() // _POINTS_PER_TASK + 1, self.spark.sparkContext.defaultParallelism)
+        days = days.where(F.col(EPOCH_DAY).isin(offer_days)).repartition(tasks, KEY, EPOCH_DAY)
+        lowest = days.groupBy(*LISTING, EPOCH_DAY, TIME).agg(F.min(PRICE).alias(PRICE))
+        hours = lowest.groupBy(*LISTING, EPOCH_DAY, period_number(TIME, HOUR).alias("hour")).agg(
             F.min(PRICE).alias("low"), F.max(PRICE).alias("high"), F.collect_list(F.struct(TIME, PRICE)).alias("points")
         )
-        reach = math.ceil(self.span / HOUR)
-        own_day, last_day = (F.floor((F.col("hour") + ahead) * HOUR / DAY) for ahead in (0, reach))
-        days = hours.withColumn(EPOCH_DAY, F.explode(F.sequence(own_day, last_day)))
-        days = days.where(F.col(EPOCH_DAY).isin(offer_days)).dropna(subset=["low", "high"])
-        offers, rivals = days.where(F.col(EPOCH_DAY) == own_day).alias("offers"), days.alias("rivals")
-        met = offers.join(rivals.hint("merge"), [KEY, EPOCH_DAY]).where(
-            (F.col(f"offers.{SHOP}") != F.col(f"rivals.{SHOP}"))
+        # The offer is the later of the two. A filter on its side alone would be pushed down and need its own shuffle.
+        is_of_the_day = F.greatest("offers.hour", "rivals.hour") * HOUR >= F.col(EPOCH_DAY) * DAY
+        met = hours.alias("offers").join(hours.alias("rivals").hint("merge"), [KEY, EPOCH_DAY]).where(
+            is_of_the_day
+            & (F.col(f"offers.{SHOP}") != F.col(f"rivals.{SHOP}"))
             & (F.col("offers.hour") - F.col("rivals.hour")).between(0, reach)
             & (F.col("offers.low") < F.col("rivals.high"))
         )

@@ -20,7 +20,7 @@ from pricetide.streaming.listings import ListingSpells, PriceDropAlerts, Undercu
 from pricetide.streaming.monitors import LakeTotals, QualityWindows
 from pricetide.streaming.sources import feed_stream
 from pricetide.streaming.state import FoldedState
-from tests.support import assert_matches_definition, assert_rows, failing_publish, rows, utc, write_drop
+from tests.support import assert_matches_definition, assert_rows, failing_publish, physical_plan, rows, utc, write_drop
 
 # Each job with the table that it publishes last, so that a crash there leaves a micro-batch half done.
 LAST_TABLES = {
@@ -158,3 +158,14 @@ def test_a_title_stamped_every_second_costs_only_the_undercuts_that_it_has(spark
     job = Undercuts(spark, str(tmp_path / "job"))
     found = deliver(job, tmp_path / "drops", "2025-03-01", *steady, offer(45_000, 9, 2))
     assert found.count() == 12 * 3600 + 1
+
+
+def test_undercuts_shuffle_their_points_once(spark, tmp_path):
+    job = Undercuts(spark, str(tmp_path / "job"))
+    evening = ["Soap,9,2025-03-01 20:00:00,ecommerce_01", "Soap,8,2025-03-01 21:00:00,ecommerce_02"]
+    found = deliver(job, tmp_path / "drops", "2025-03-02", *evening, "Soap,7,2025-03-02 3:00:00,ecommerce_02")
+    assert_rows(found.select("sale_price", "rival_price"), [(8.0, 9.0), (7.0, 9.0)])
+    points = job.points.read()
+    pairs = job._pairs(points, [day for (day,) in rows(points.select("epoch_day").distinct())])
+    final_plan = physical_plan(pairs, run=True).split("Initial Plan")[0]
+    assert final_plan.count("- Exchange") == 1
