@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.csv_records import BYTE_ORDER_MARK
+from pricetide.operators.skew import join_lookup
 from pricetide.schemas import FEED, INGEST_DATE
 from pricetide.session import bundled_listing
 from pricetide.sinks.csv_files import MAX_ROWS_PER_FILE, WRITE_OPTIONS
@@ -61,9 +62,10 @@ def write_uploads(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_P
 def write_lake(lake: Lake, path: str) -> None:
     """Write an archived lake as a Delta-format folder, with its versions counted from 0.
 
-    An archived data file becomes one or more Parquet files, and its log actions are repeated for each.
+    Archived data files with the same log actions together become one or more Parquet files, and those
+    actions are repeated for each. Every version has the same rows, in files that are sized by their bytes.
     """
-    spark = lake.rows.sparkSession
+    spark, lake = lake.rows.sparkSession, _bundled(lake)
     lake.rows.hint("rebalance", DATA_FILE).write.partitionBy(DATA_FILE).parquet(path)
     with bundled_listing(spark):
         written = spark.read.schema(lake.rows.schema).parquet(path)
@@ -113,6 +115,16 @@ def data_files(lake_rows: DataFrame) -> Iterator[Callable[[list[str]], DataFrame
         yield read
 
 
+def _bundled(lake: Lake) -> Lake:
+    """The lake with one data file for all those that are added and removed together, and one for the unlogged."""
+    history = F.sort_array(F.collect_set(F.struct(VERSION, "is_add"))).alias("history")
+    logged = lake.actions.groupBy(DATA_FILE).agg(history).withColumn("bundle", F.sha2(F.to_json("history"), 256))
+    actions = logged.select(F.col("bundle").alias(DATA_FILE), F.inline("history")).distinct()
+    rows = join_lookup(lake.rows, logged.select(DATA_FILE, F.col("bundle").alias("_bundle")), [DATA_FILE], "left")
+    rows = rows.withColumn(DATA_FILE, F.coalesce("_bundle", F.lit("unlogged"))).drop("_bundle")
+    return Lake(lake.commits, actions, rows)
+
+
 def _commit_lines(commits: DataFrame) -> DataFrame:
     info = _line("commitInfo", timestamp=F.unix_millis("committed_at"), operation=F.col("operation"))
     protocol = _line("protocol", minReaderVersion=F.col("min_reader_version"), minWriterVersion=F.lit(2))

@@ -11,6 +11,7 @@ from pricetide.plans.lake import archive, queries
 from pricetide.plans.lake.history import delta_to_csv, row_changes, snapshot_as_of
 from pricetide.sources.dataset import read_feed
 from pricetide.sources.lake import Lake, UnreadableLake, delta_scan
+from pricetide.sources.replay import write_lake
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_rows, utc, write_dataset, write_file
 
@@ -126,3 +127,20 @@ def test_topping_up_twice_adds_nothing(spark, awkward_data):
     once = archive.top_up(Lake.from_dataset(spark, awkward_data).snapshot(), feed)
     assert not once.where("from_feed").isEmpty()
     assert archive.top_up(once, feed).where("from_feed").isEmpty()
+
+
+def test_small_files_with_one_history_are_laid_out_together(spark, tmp_path):
+    names = [f"file{at}" for at in range(200)]
+    log = [(0, add, names[:150]), (1, remove, names[:100]), (2, add, names[50:120]), (2, remove, names[110:130])]
+    data_dir = write_dataset(
+        tmp_path / "data",
+        lake_commits=[(version, utc("2025-06-01"), "WRITE", None, None) for version in range(3)],
+        lake_actions=[(version, json.dumps(action(name))) for version, action, some in log for name in some],
+        lake_rows=[(name, name, 1.0, None, None) for name in names * 2],
+    )
+    folder = tmp_path / "lake"
+    write_lake(Lake.from_dataset(spark, data_dir), str(folder))
+    for version, live in enumerate([names[:150], names[100:150], names[50:120] + names[130:150]]):
+        assert_rows(delta_scan(spark, str(folder), version).select("product_name"), zip(live * 2))
+    sizes = [pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")]
+    assert sum(sizes) == 400 and len(sizes) < 10
