@@ -9,11 +9,17 @@ and no leaf has to fit in a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.llm.arrays import as_lists, in_portions, offsets_of, row_numbers
 from pricetide.llm.columns import let
 from pricetide.operators.relational import compute_once
 from pricetide.operators.skew import salted_join
@@ -21,6 +27,9 @@ from pricetide.storage.workspace import materialize
 
 FIELD = "<*>"
 
+# A leaf whose distinct lines have more tokens than this is counted by many tasks.
+_LEAF_TOKENS = 100_000
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -90,17 +99,17 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = lines.where((F.col("tokens")[0] != "") & (F.size("tokens") >= tree.min_tokens))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     shape = F.xxhash64("tokens").alias("shape")
-    return lines.select("doc_id", "text_key", "line_no", leaf.alias("leaf"), shape, _needed(tree))
+    return lines.select("doc_id", "text_key", "line_no", leaf.alias("leaf"), shape, _needed(F.size("tokens"), tree))
 
 
-def _needed(tree: TemplateTree) -> Column:
-    """How many documents must hold the template of a line with these `tokens`. A leaf's lines all agree in it."""
+def _needed(size: Column, tree: TemplateTree) -> Column:
+    """How many documents must hold the template of a line of `size` tokens. A leaf's lines all agree in it."""
     if_long = min(tree.min_documents, tree.min_documents_if_long)
-    return F.when(F.size("tokens") >= tree.long_tokens, if_long).otherwise(tree.min_documents).alias("needed")
+    return F.when(size >= tree.long_tokens, if_long).otherwise(tree.min_documents).alias("needed")
 
 
 def _busy_shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `tokens` of each distinct line in a leaf with enough lines to hold a recurring template."""
+    """Each distinct masked `line` and its `size` in tokens, in leaves with enough lines for a recurring template."""
     busy = lines.groupBy("leaf", "needed").count().where(F.col("count") >= F.col("needed")).select("leaf")
     shapes = salted_join(lines, busy, ["leaf"], "text_key", "left_semi").groupBy("leaf", "shape")
     places = shapes.agg(F.min(F.struct(_document(), "line_no")).alias("place"))
@@ -111,8 +120,10 @@ def _busy_shapes(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataF
     def picked(all_lines: Column) -> Column:
         return F.transform("at", lambda at: at.withField("tokens", _masked_tokens(all_lines[at["line_no"]])))
 
+    found = texts.select(F.inline(let(F.split("text", "\n"), picked)))
+    found = found.select("leaf", "shape", F.size("tokens").alias("size"), F.array_join("tokens", " ").alias("line"))
     # A repeated row answers once per copy.
-    return texts.select(F.inline(let(F.split("text", "\n"), picked))).drop("line_no").distinct()
+    return found.distinct()
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -121,7 +132,44 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     A token's support is the number of distinct lines in the leaf that have it in that place. The
     best-supported `fixed_percent` of a line's tokens are its frame, and a token with at most half
     the support of the frame's weakest is a field.
+
+    Nearly all leaves are small, and are shuffled as one row. Only the others need a row per token.
     """
+    sizes = shapes.groupBy("leaf").agg(F.sum("size").alias("total"))
+    large = materialize(sizes.where(F.col("total") > _LEAF_TOKENS).select("leaf"))
+    leaves = shapes.join(large, "leaf", "left_anti").groupBy("leaf", "size")
+    leaves = leaves.agg(F.collect_list(F.struct("shape", "line")).alias("lines"))
+    leaves = leaves.select("size", F.col("lines.shape").alias("shapes"), F.array_join("lines.line", " ").alias("text"))
+    percent = tree.fixed_percent
+    found = leaves.mapInArrow(lambda some: _small_templates(some, percent), "shape long, template string, size int")
+    if not large.isEmpty():
+        found = found.unionByName(_large_templates(shapes.join(large, "leaf", "left_semi"), tree))
+    return found.select("shape", "template", _needed(F.col("size"), tree))
+
+
+def _small_templates(batches: Iterator[pa.RecordBatch], fixed_percent: int) -> Iterator[pa.RecordBatch]:
+    """The templates of whole leaves, whose `text` holds `size` tokens for each of their `shapes`."""
+    for batch in in_portions(batches):
+        tokens = pc.split_pattern(batch["text"], " ").flatten()
+        widths, heights = batch["size"].to_numpy(), batch["shapes"].value_lengths().to_numpy()
+        sizes = np.repeat(widths, heights)
+        offsets = offsets_of(sizes)
+        line = row_numbers(offsets)
+        place = np.arange(len(tokens)) + (np.repeat(offsets_of(widths)[:-1], heights) - offsets[:-1])[line]
+        slot, _ = pd.factorize(place * len(tokens) + tokens.dictionary_encode().indices.to_numpy())
+        support = np.bincount(slot)[slot]
+        frame = np.ceil(sizes.astype(np.int64) * fixed_percent / 100).astype(np.int64)
+        weakest = np.sort(line << 32 | support)[offsets[1:] - frame] & 0xFFFFFFFF
+        kept = pc.if_else(2 * support > weakest[line], tokens, FIELD)
+        is_worded = np.logical_or.reduceat(pc.not_equal(kept, FIELD).to_numpy(zero_copy_only=False), offsets[:-1])
+        templates = pc.binary_join(as_lists(kept, offsets), pa.scalar(" ", kept.type))
+        found = pa.record_batch({"shape": batch["shapes"].flatten(), "template": templates, "size": sizes})
+        yield found.filter(is_worded)
+
+
+def _large_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The templates of leaves of any size, by counting and joining single tokens."""
+    shapes = shapes.withColumn("tokens", F.split("line", " "))
     tokens = shapes.select("leaf", "shape", F.posexplode("tokens").alias("at", "token"))
     tokens = tokens.select("shape", "at", F.xxhash64("leaf", "at", "token").alias("slot"))
     counted = salted_join(tokens, tokens.groupBy("slot").count(), ["slot"], "shape")
@@ -135,7 +183,7 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     template = let(F.element_at(F.sort_array("supports", asc=False), frame), generalised)
     templates = compute_once(shapes.join(supports, "shape"), "template", template)
     worded = templates.where(F.exists("template", lambda token: token != FIELD))
-    return worded.select("shape", F.array_join("template", " ").alias("template"), _needed(tree))
+    return worded.select("shape", F.array_join("template", " ").alias("template"), "size")
 
 
 def _masked_tokens(line: Column | str) -> Column:

@@ -4,8 +4,9 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
-from pricetide.llm import queries
+from pricetide.llm import line_templates, queries
 from pricetide.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.support import ODD_TEXTS, corpus, sentence, words_of
 from tests.support import assert_rows, dataset, rows
@@ -93,3 +94,15 @@ def test_long_lines_recur_from_two_documents_and_short_ones_do_not(spark):
     texts += [f"{frame} ann", f"{frame} bo"]
     cleaned = drop_recurring_lines(corpus(spark, texts))
     assert_rows(cleaned.select("doc_id", "text"), enumerate([*[nine] * 4, texts[4], "", ""]))
+
+
+def test_only_large_leaves_are_counted_token_by_token(spark):
+    chance = random.Random(3)
+    posts = [f"Posted by {sentence(chance, 1)} on day {at} in the forum" for at in range(300)]
+    edits = [f"Edited by {sentence(chance, 1)} on day {at} in the wiki" for at in range(10)]
+    texts = [f"{line}\nIt is {sentence(chance, 8 + at % 40)}" for at, line in enumerate([*posts, *edits])]
+    with mock.patch.object(line_templates, "_large_templates", wraps=line_templates._large_templates) as by_token:
+        with mock.patch.object(line_templates, "_LEAF_TOKENS", 1000):
+            cleaned = drop_recurring_lines(corpus(spark, texts))
+    assert_rows(cleaned.select("doc_id", "text", "n_dropped_lines"), plainly_cleaned(list(enumerate(texts))))
+    assert {line.split()[0] for (line,) in rows(by_token.call_args.args[0].select("line"))} == {"Posted"}
