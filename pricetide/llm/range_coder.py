@@ -119,6 +119,11 @@ def _stretches(steps: int) -> list[tuple[int, int]]:
     return list(pairwise([0, *(step for step in _UPDATES if step < steps), steps]))
 
 
+def _table(*columns: np.ndarray) -> np.ndarray:
+    """Columns side by side in 32 bits. Every id looks up a row at random, so the table should fit the CPU's cache."""
+    return np.stack(columns, axis=1, dtype=np.int32)
+
+
 class _Model:
     """Predicts a symbol `x` after `b, a` by mixing three orders:
 
@@ -147,7 +152,7 @@ class _Model:
 
     def interval(self, entry: np.ndarray, guess_start: np.ndarray, boost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of entries, once order 2 has widened its guess and pushed the later ones up."""
-        start, width = self._intervals.take(entry, axis=0).T
+        start, width = self._intervals.take(entry, axis=0).T.copy()
         return start + boost * (start > guess_start), width + boost * (start == guess_start)
 
     def slot_tables(self) -> tuple[np.ndarray, np.ndarray]:
@@ -196,12 +201,18 @@ class _Model:
         slots = np.empty_like(widths)
         slots[self._order] = offsets_of(widths[self._order])[:-1]
         starts, totals = slots - slots[context], np.diff(slots[:size], append=widths.sum())[self.symbol]
-        self._intervals = np.column_stack([starts, widths])
+        self._intervals = _table(starts, widths)
 
         surplus = self.hits - self.tries * (widths[self.guess] / totals) + 0.05
         odds = np.maximum(surplus, 0) / (self.tries - self.hits + 2) * (self.guess > 0)
         boosts = np.minimum(odds * totals, _DIGIT // 4).astype(np.int64)
-        self.states = np.column_stack([totals + boosts, slots[self.symbol], starts[self.guess], boosts])
+        self.states = _table(totals + boosts, slots[self.symbol], starts[self.guess], boosts)
+
+
+def _short_lanes(lanes: np.ndarray | slice, ranges: np.ndarray) -> np.ndarray:
+    """Those of the `lanes` whose range has fallen below one digit."""
+    (short,) = (ranges < _DIGIT).nonzero()
+    return short if isinstance(lanes, slice) else lanes[short]
 
 
 class _Encoder:
@@ -214,8 +225,8 @@ class _Encoder:
     def put(self, lanes: np.ndarray | slice, start: np.ndarray, width: np.ndarray, total: np.ndarray) -> None:
         unit = self.range[lanes] // total
         self.low[lanes] += unit * start
-        self.range[lanes] = unit * width
-        self._shift(np.flatnonzero(self.range < _DIGIT))
+        self.range[lanes] = narrowed = unit * width
+        self._shift(_short_lanes(lanes, narrowed))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """The digits of one lane after the other, and how many each has."""
@@ -256,8 +267,8 @@ class _Decoder:
     def take(self, lanes: np.ndarray | slice, start: np.ndarray, width: np.ndarray) -> None:
         """Narrow the lanes that were just peeked at to the intervals that hold their slots."""
         self.code[lanes] -= self.unit * start
-        self.range[lanes] = self.unit * width
-        short = np.flatnonzero(self.range < _DIGIT)
+        self.range[lanes] = narrowed = self.unit * width
+        short = _short_lanes(lanes, narrowed)
         cursor = self.cursor[short]
         self.code[short] = self.code[short] << _DIGIT_BITS | self.digits[cursor]
         self.cursor[short] = cursor + 1

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricetide.llm import queries
-from pricetide.llm.range_coder import MAX_ID, CorruptBlock, decode_block, encode_block
+from pricetide.llm.range_coder import MAX_ID, CorruptBlock, _Model, decode_block, encode_block
 from pricetide.llm.token_files import WordwiseTokenizer, read_tokens, write_tokens
 from pricetide.llm.vocabularies import read_vocabulary
 from pricetide.session import settings as session_settings
@@ -113,3 +113,8 @@ def test_shared_documents(spark):
 def test_no_documents(spark, tmp_path):
     write_tokens(corpus(spark, []), str(tmp_path), VOCABULARY, 2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
+
+
+def test_the_models_lookup_tables_take_24_bytes_an_entry():
+    model = _Model(1000)
+    assert model.states.nbytes + model._intervals.nbytes == 24 * 1000
